@@ -4,6 +4,9 @@ Spark's CSV reader forgives stray quotes and padded numbers, which lets damaged
 data. Here a field is either wholly quoted, with quotes doubled inside, or has no quote at all.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +20,12 @@ def has_fields(line: Column, count: int) -> Column:
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
 
 
+def spells(line: Column, texts: Sequence[str]) -> Column:
+    """Whether the line's fields, quoted or not, are exactly these plain texts."""
+    fields = ",".join(f'(?:{text}|"{text}")' for text in map(re.escape, texts))
+    return line.rlike(rf"\A{fields}\z")
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a well-formed line, still in their quotes."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))

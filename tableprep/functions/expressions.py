@@ -70,7 +70,7 @@ def pick(values: Iterable, element_type: str, index: str | Column = "column_no")
     return F.get(constant_array(values, element_type), index)
 
 
-def coarsen(value: Column, bits: int) -> Column:
+def coarsen_sql(value: str, bits: int) -> str:
     """Map doubles to cells of neighbouring values that agree in ``bits`` significant bits.
 
     Greater values never get a smaller cell, and no knowledge of the data's range is needed:
@@ -79,6 +79,6 @@ def coarsen(value: Column, bits: int) -> Column:
     """
     if bits >= DOUBLE_BITS:
         return value
-    scaled = value * 2.0**-64
-    product = scaled * (2.0 ** (DOUBLE_BITS - bits) + 1)
-    return F.nanvl(product - (product - scaled), scaled)
+    scaled = f"({value} * {constant_sql(2.0**-64)})"
+    product = f"({scaled} * {constant_sql(2.0 ** (DOUBLE_BITS - bits) + 1)})"
+    return f"nanvl({product} - ({product} - {scaled}), {scaled})"

@@ -115,7 +115,8 @@ def scatter_grid(
     for i, x in enumerate(map(number_sql, columns)):
         axes[f"x{i}"] = x
         if not whole_axes:
-            axes |= {f"x{i}_plotted": f"nvl2({y}, {x}, NULL)", f"y{i}_plotted": f"nvl2({x}, {y}, NULL)"}
+            axes[f"x{i}_plotted"] = f"nvl2({y}, {x}, NULL)"
+            axes[f"y{i}_plotted"] = f"nvl2({x}, {y}, NULL)"
     measured = df.selectExpr(*[f"{sql} AS {name}" for name, sql in axes.items()])
     found = aggregate_each(measured, list(axes), "min", "max", "avg")
 

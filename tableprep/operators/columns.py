@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DoubleType, NumericType, StringType, StructType
 
 from tableprep.functions.expressions import quoted, value_sql

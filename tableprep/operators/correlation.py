@@ -1,8 +1,9 @@
 """Spearman's rank correlation, each pair of columns on the rows that have both.
 
 Ranking every pair separately would sort the table twice per pair. Instead, each column's
-distinct values are counted once, with one count per partner column, and a single running total
-ranks them for all partners. Rows then only look their ranks up.
+distinct values are counted once, with one count per *scope*: all rows, or the rows in which a
+column with gaps has a value. A single running total ranks the values in all scopes, and rows
+then only look their ranks up.
 """
 
 import math
@@ -12,106 +13,129 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tableprep.functions.expressions import DOUBLE_BITS, array_sql, coarsen, number, pick
+from tableprep.functions.expressions import DOUBLE_BITS, array_sql, coarsen_sql, number_sql, pick
 from tableprep.operators.joins import lookup_join
+from tableprep.operators.missing import count_filled
 from tableprep.operators.ordering import running_totals
 from tableprep.session import materialize
 
-_FIRST_BITS = 10
-_STEP_BITS = 8
+_FIRST_BITS = 11
+_STEP_BITS = 7
 
 
 @dataclass(frozen=True)
 class _Ranks:
-    """Average ranks, less their mean, of every column's values within each partner's rows.
-
-    ``table`` has ``column_no``, the value's ``cell`` and one of ``ranks`` per partner. ``totals``
-    gives each column's number of ``cells``, and per partner the rows ``n``, the sum of squared
-    ranks ``spread``, and ``blur``: the most that sharing cells can have taken from that sum.
+    """Average ranks, less their mean, of every column's values in every scope.
+
+    Attributes:
+        bits: the significant bits to which each column's values are told apart, as cells.
+        scopes: for each column, the scope in which its partners are ranked against it.
+        table: ``column_no``, ``cell`` and its ``ranks`` by scope.
+        totals: per column with values, its number of ``cells`` and, by scope, its rows ``n``, the
+            sum of squared ranks ``spread``, and ``blur``: the most that values sharing a cell
+            can have taken from that sum.
     """
 
+    bits: list[int]
+    scopes: list[int]
     table: DataFrame
     totals: dict[int, Row]
-    bits: list[int]
 
     def angle(self, column_no: int) -> float:
         """The greatest possible angle between the column's true ranks and these."""
         own = self.totals[column_no]
         return max(math.atan2(math.sqrt(b), math.sqrt(s)) for b, s in zip(own.blur, own.spread))
 
+    def matrix(self, total: str) -> list[list[float]]:
+        """One of the totals for every column, in the scope of every partner."""
+        return [
+            [self.totals[i][total][scope] if i in self.totals else 0 for scope in self.scopes]
+            for i in range(len(self.scopes))
+        ]
+
 
-def _with_cells(df: DataFrame, columns: Sequence[str], bits: Sequence[int]) -> DataFrame:
-    values = df.select(*[number(name).alias(f"value_{i}") for i, name in enumerate(columns)])
-    cells = {f"cell_{i}": coarsen(F.col(f"value_{i}"), own) for i, own in enumerate(bits)}
-    return values.withColumns(cells)
+def _with_gaps(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    rows, filled = count_filled(df, columns)
+    return [name for name in columns if filled[name] < rows]
 
 
-def _rank(df: DataFrame, columns: Sequence[str], bits: list[int]) -> _Ranks:
-    partners = range(len(columns))
+def _rank(df: DataFrame, columns: Sequence[str], gappy: list[str], bits: list[int]) -> _Ranks:
+    in_scope = ["1", *[f"int({number_sql(name)} IS NOT NULL)" for name in gappy]]
+    weights = [f"n{scope}" for scope in range(len(in_scope))]
 
-    def each(template: str) -> str:
-        return array_sql(template.format(j=j) for j in partners)
+    def by_scope(template: str, name: str) -> str:
+        terms = (template.format(n=n, rank=f"ranks[{scope}]") for scope, n in enumerate(weights))
+        return f"{array_sql(terms)} AS {name}"
 
-    weights = [f"with_{j}" for j in partners]
     tallies = (
-        _with_cells(df, columns, bits)
-        .selectExpr(
-            *[f"int(value_{j} IS NOT NULL) AS with_{j}" for j in partners],
-            f"{each('value_{j}')} AS exact",
-            f"{each('cell_{j}')} AS cells",
-        )
-        .selectExpr("*", "posexplode_outer(cells) AS (column_no, cell)")
-        .where("cell IS NOT NULL")
-        .groupBy("column_no", "cell")
-        .agg(
-            F.expr("min(exact[column_no]) < max(exact[column_no]) AS mixed"),
-            *[F.expr(f"sum({weight}) AS {weight}") for weight in weights],
+        df.selectExpr(
+            *[f"{test} AS {n}" for test, n in zip(in_scope, weights)],
+            f"{array_sql(map(number_sql, columns))} AS numbers",
         )
+        .selectExpr(*weights, "posexplode_outer(numbers) AS (column_no, value)")
+        .where("value IS NOT NULL")
+        .groupBy("column_no", F.expr(f"{_cell_by_column_sql(bits)} AS cell"))
+        .agg(F.expr("min(value) < max(value) AS mixed"), *[F.sum(n).alias(n) for n in weights])
     )
+    ranks = by_scope("{n}_before + ({n} - {n}_total) / 2", "ranks")
     table = materialize(
-        running_totals(tallies, ["cell"], weights).selectExpr(
-            "column_no",
-            "cell",
-            "mixed",
-            *weights,
-            each("with_{j}_before + (with_{j} - with_{j}_total) / 2") + " AS ranks",
-        )
+        running_totals(tallies, ["cell"], weights).selectExpr(*tallies.columns, ranks)
     )
     totals = table.groupBy("column_no").agg(
         F.expr("count(*) AS cells"),
-        F.expr(each("sum(with_{j})") + " AS n"),
-        F.expr(each("sum(with_{j} * ranks[{j}] * ranks[{j}])") + " AS spread"),
-        F.expr(each("sum(if(mixed, pow(with_{j}, 3) - with_{j}, 0)) / 12") + " AS blur"),
+        F.expr(by_scope("sum({n})", "n")),
+        F.expr(by_scope("sum({n} * {rank} * {rank})", "spread")),
+        F.expr(by_scope("sum(if(mixed, pow({n}, 3) - {n}, 0)) / 12", "blur")),
     )
-    return _Ranks(table, {row.column_no: row for row in totals.collect()}, bits)
+    scopes = [gappy.index(name) + 1 if name in gappy else 0 for name in columns]
+    return _Ranks(bits, scopes, table, {row.column_no: row for row in totals.collect()})
 
 
-def _correlate(df: DataFrame, columns: Sequence[str], ranks: _Ranks) -> DataFrame:
-    totals = ranks.totals
-    rows = _with_cells(df, columns, ranks.bits).select(*[f"cell_{i}" for i in totals])
+def _cell_by_column_sql(bits: list[int]) -> str:
+    cell = coarsen_sql("value", min(bits))
+    for i, own in enumerate(bits):
+        if own > min(bits):
+            cell = f"if(column_no = {i}, {coarsen_sql('value', own)}, {cell})"
+    return cell
+
+
+def _rank_products(df: DataFrame, columns: Sequence[str], ranks: _Ranks) -> DataFrame:
+    """For every column ``a`` and partner ``b``, the sum of the ``product`` of their ranks."""
+    numbers = range(len(columns))
+    cells = [ranks.totals[i].cells if i in ranks.totals else 0 for i in numbers]
+    rows = df.selectExpr(
+        *[f"{coarsen_sql(number_sql(columns[i]), ranks.bits[i])} AS cell{i}" for i in numbers]
+    )
     # Long rank lists come first: if they need a shuffle, the rows are still narrow.
-    for i in sorted(totals, key=lambda i: -totals[i].cells):
-        own = ranks.table.where(f"column_no = {i}").selectExpr(f"cell cell_{i}", f"ranks ranks_{i}")
-        size = totals[i].cells * 8 * (len(columns) + 8)
-        rows = lookup_join(rows, own, [f"cell_{i}"], lookup_bytes=size)
-
-    pairs = [(a, b) for a in range(len(columns)) for b in range(a)]
-    products, counts, scales = [], [], []
-    for a, b in pairs:
-        ranked = a in totals and b in totals
-        products.append(f"sum(ranks_{a}[{b}] * ranks_{b}[{a}])" if ranked else "double(NULL)")
-        counts.append(totals[a].n[b] if ranked else 0)
-        scales.append(math.sqrt(totals[a].spread[b] * totals[b].spread[a]) if ranked else 0.0)
-    rho = F.try_divide("product", pick(scales, "double", "pair_no"))
+    for i in sorted(numbers, key=lambda i: -cells[i]):
+        own = ranks.table.where(f"column_no = {i}").selectExpr(f"cell cell{i}", f"ranks ranks{i}")
+        size = cells[i] * 8 * (max(ranks.scopes) + 9)
+        rows = lookup_join(rows, own, [f"cell{i}"], lookup_bytes=size)
+    own_ranks = array_sql(f"ranks{i}" for i in numbers)
+    products = array_sql(f"sum(own[{ranks.scopes[b]}] * ranks{b}[scope])" for b in numbers)
     return (
-        rows.selectExpr("count(*)", f"CAST({array_sql(products)} AS array<double>) AS products")
-        .selectExpr("posexplode(products) AS (pair_no, product)")
-        .select(
-            pick([columns[a] for a, _ in pairs], "string", "pair_no").alias("column_a"),
-            pick([columns[b] for _, b in pairs], "string", "pair_no").alias("column_b"),
-            pick(counts, "bigint", "pair_no").alias("n"),
-            F.when(F.abs(rho) > 1, F.signum(rho)).otherwise(rho).alias("rho"),
-        )
+        rows.selectExpr("*", f"posexplode({own_ranks}) AS (a, own)")
+        .withColumn("scope", pick(ranks.scopes, "int", "a"))
+        .groupBy("a")
+        .agg(F.expr(f"{products} AS products"))
+    )
+
+
+def _correlate(df: DataFrame, columns: Sequence[str], ranks: _Ranks) -> DataFrame:
+    if ranks.totals:
+        per_column = _rank_products(df, columns, ranks)
+    else:
+        numbers = df.sparkSession.range(len(columns))
+        per_column = numbers.selectExpr("int(id) AS a", "array(0D) AS products")
+    pairs = per_column.where("a > 0").selectExpr("*", "explode(sequence(0, a - 1)) AS b")
+    spread_a = F.get(pick(ranks.matrix("spread"), "array<double>", "a"), "b")
+    spread_b = F.get(pick(ranks.matrix("spread"), "array<double>", "b"), "a")
+    rho = F.try_divide(F.get("products", "b"), F.sqrt(spread_a * spread_b))
+    return pairs.select(
+        pick(columns, "string", "a").alias("column_a"),
+        pick(columns, "string", "b").alias("column_b"),
+        F.get(pick(ranks.matrix("n"), "array<bigint>", "a"), "b").alias("n"),
+        F.when(F.abs(rho) > 1, F.signum(rho)).otherwise(rho).alias("rho"),
     )
 
 
@@ -120,7 +144,8 @@ def spearman(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Equal values share their average rank. ``rho`` is null where either column is constant.
     """
-    return _correlate(df, columns, _rank(df, columns, [DOUBLE_BITS] * len(columns)))
+    ranks = _rank(df, columns, _with_gaps(df, columns), [DOUBLE_BITS] * len(columns))
+    return _correlate(df, columns, ranks)
 
 
 def estimate_spearman(df: DataFrame, columns: Sequence[str], tolerance: float = 0.02) -> DataFrame:
@@ -131,9 +156,9 @@ def estimate_spearman(df: DataFrame, columns: Sequence[str], tolerance: float =
     and is off by no more than the angles by which sharing turned the two. Columns whose angle
     could be too wide are ranked again more finely, in the end exactly.
     """
-    bits = [_FIRST_BITS] * len(columns)
+    gappy, bits = _with_gaps(df, columns), [_FIRST_BITS] * len(columns)
     while True:
-        ranks = _rank(df, columns, bits)
+        ranks = _rank(df, columns, gappy, bits)
         too_coarse = {i for i in ranks.totals if ranks.angle(i) > tolerance / 2}
         if not too_coarse:
             return _correlate(df, columns, ranks)

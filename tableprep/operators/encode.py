@@ -77,10 +77,9 @@ class OneHotEncoder(Fitted):
         """Add one ``<column>_<value>`` column per indicator."""
         located, indicators = self._with_positions(df)
         wanted = [f"{name}_{value}" for name, own in self.categories.items() for value in own]
-        added = zip(chain(*indicators.values()), _distinct_names(wanted, df.columns))
-        return located.selectExpr(
-            *map(quoted, df.columns), *[f"{sql} AS {quoted(name)}" for sql, name in added]
-        )
+        encoded = located.selectExpr(*map(quoted, df.columns), *chain(*indicators.values()))
+        # The names come from the data, so they must never be parsed as SQL.
+        return encoded.toDF(*df.columns, *_distinct_names(wanted, df.columns))
 
     def with_flag_arrays(self, df: DataFrame) -> DataFrame:
         """Add each column's indicators as one array, ``<column>_flags``."""

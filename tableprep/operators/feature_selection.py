@@ -1,6 +1,5 @@
 """Ranking features from their ``Moments``, without reading the rows again."""
 
-import math
 import sys
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -19,7 +18,7 @@ _SMALLEST_P_VALUE = 1e-300
 def _weakest(strengths: Mapping[str, float]) -> str:
     """The feature of least absolute strength; of several, the earliest."""
     least = min(map(abs, strengths.values()))
-    return next(name for name, own in strengths.items() if math.isclose(abs(own), least, rel_tol=_TIE))
+    return next(name for name, own in strengths.items() if abs(own) <= least * (1 + _TIE))
 
 
 def strongest(strengths: Mapping[str, float], k: int) -> list[str]:

@@ -32,11 +32,6 @@ def measure_bytes(df: DataFrame) -> int:
     return df.selectExpr(f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {width}), 0)").collect()[0][0]
 
 
-def fits_broadcast(size_bytes: int) -> bool:
-    """Whether a table of this measured size may be copied to every executor."""
-    return size_bytes <= BROADCAST_BYTES
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -52,7 +47,7 @@ def lookup_join(
     clashing = sorted(set(rows.columns) & set(lookup.columns) - set(keys))
     if clashing:
         raise ValueError(f"Both sides have the columns {clashing}; rename them on one side")
-    if fits_broadcast(measure_bytes(lookup) if lookup_bytes is None else lookup_bytes):
+    if (measure_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, keys, how)
 

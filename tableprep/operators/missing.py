@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tableprep.functions.expressions import array_sql, column, fold_sql, pick, value_sql
 from tableprep.operators.columns import drop_columns
+from tableprep.session import checkpoint
 
 
 def _counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -55,8 +56,11 @@ def missing_by_row(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def most_missing_first(by_row: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Sort the result of ``missing_by_row``. The key lets many tasks share one count's rows."""
-    return by_row.orderBy(F.desc("num_cols_missing"), *map(column, key))
+    """Sort the result of ``missing_by_row``. The key lets many tasks share one count's rows.
+
+    A sort reads its input twice, so the narrow counts are first taken off the wide table.
+    """
+    return checkpoint(by_row).orderBy(F.desc("num_cols_missing"), *map(column, key))
 
 
 def required_count(share: float | Fraction, total: int) -> int:

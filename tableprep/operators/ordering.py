@@ -22,9 +22,11 @@ _POSITION_BITS = 33
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "row_no") -> DataFrame:
     """Sort the table and put a gapless number, from 1, in front of each row.
 
-    The result is delivered in that order, and it takes a single shuffle.
+    The result is delivered in that order, and it takes a single shuffle. Ties go by the partition
+    that a row came from, which lets many tasks share a flood of equal rows.
     """
-    ranged = checkpoint(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    in_order = df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
+    ranged = checkpoint(in_order.drop("_origin").withColumn("_id", F.monotonically_increasing_id()))
     range_no = F.expr(f"int(shiftright(_id, {_POSITION_BITS}))")
     sizes = dict(ranged.groupBy(range_no).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tableprep.functions.expressions import (
     column,
-    constant_array,
     constant_sql,
     fold_sql,
     number,
     number_sql,
     pick,
+    quoted,
 )
 from tableprep.operators.cells import name_columns, numeric_cells, with_every_column
 from tableprep.operators.columns import numeric_columns, require_columns, with_sql
@@ -22,7 +22,7 @@ from tableprep.operators.filters import require_present
 from tableprep.operators.fitted import Fitted
 from tableprep.operators.joins import lookup_join
 from tableprep.operators.profile import continuous_columns, describe_cells
-from tableprep.operators.quantiles import grouped_quartiles, quartiles
+from tableprep.operators.quantiles import Cuts, cell_quantiles, grouped_quartiles, quartiles
 from tableprep.operators.sketches import estimate_quantiles
 from tableprep.session import checkpoint
 
@@ -43,7 +43,7 @@ class Bounds(NamedTuple):
 class Fences(Fitted):
     """Each column's ``[q1, median, q3]``, all taken before any row is removed."""
 
-    quartiles: dict[str, list[float] | None]
+    quartiles: Cuts
     k: float = 1.5
 
     @classmethod
@@ -90,20 +90,19 @@ class Fences(Fitted):
         return {name: self.bounds(name)._asdict() for name in self.columns}
 
     def _sql(self, template: str, name: str) -> str:
-        *_, lower, upper = self.bounds(name)
-        return template.format(
-            x=number_sql(name), lower=constant_sql(lower), upper=constant_sql(upper)
-        )
+        *_, lower, upper = map(constant_sql, self.bounds(name))
+        return template.format(raw=quoted(name), x=number_sql(name), lower=lower, upper=upper)
 
     def inside(self, inclusive: bool = False, keep_missing: bool = False) -> Column:
         """Whether a row lies inside the fences of every column.
 
-        By default a value on a fence fails, and so does a missing one.
+        By default a value on a fence fails, and so does a missing one. NaN is greater than any
+        number, so the tests can mostly be on the raw column, where they reach the scan.
         """
-        test = "{x} >= {lower} AND {x} <= {upper}" if inclusive else "{x} > {lower} AND {x} < {upper}"
-        if keep_missing:
-            test = f"({test}) IS NOT FALSE"
-        return F.expr(fold_sql("AND", [self._sql(test, name) for name in self.columns], "true"))
+        less, top = "<=" if inclusive else "<", "{x}" if keep_missing else "{raw}"
+        test = f"{{lower}} {less} {{raw}} AND {top} {less} {{upper}}"
+        tests = fold_sql("AND", [self._sql(test, name) for name in self.columns], "true")
+        return F.expr(f"{tests} IS NOT FALSE" if keep_missing else tests)
 
     def verdict(self, name: str) -> Column:
         """``missing``, ``low``, ``high`` or ``kept``; a value on a fence is not kept."""
@@ -119,7 +118,7 @@ class Fences(Fitted):
 
     def with_upper_distances(self, df: DataFrame, suffix: str = DISTANCE_SUFFIX) -> DataFrame:
         """Add, per column, how far the value lies above the upper fence; 0 if it does not."""
-        distance = "if({x} <= {upper}, 0D, {x} - {upper})"
+        distance = "nanvl(if({raw} <= {upper}, 0D, {raw} - {upper}), NULL)"
         return with_sql(df, {name + suffix: self._sql(distance, name) for name in self.columns})
 
     def per_cell(self) -> dict[str, Column]:
@@ -202,11 +201,9 @@ def describe_upper_outliers(df: DataFrame, fences: Fences) -> DataFrame:
     """Per column: its upper fence, and a description of the distances of the values above it."""
     above = _fenced_cells(df, fences).where("value > upper_fence")
     distances = checkpoint(above.selectExpr("column_no", "value - upper_fence AS value"))
-    described = describe_cells(distances, fences.columns)
-    position = F.array_position(constant_array(fences.columns, "string"), F.col("column_name"))
-    return described.withColumn("column_no", position.cast("int") - 1).select(
-        "column_name", fences.per_cell()["upper_fence"].alias("upper_fence"), *described.columns[1:]
-    )
+    described = describe_cells(distances, cell_quantiles(lambda _: distances, fences.columns, 4))
+    fence = fences.per_cell()["upper_fence"].alias("upper_fence")
+    return name_columns(described.select(fence, "*"), fences.columns)
 
 
 def outliers_within_groups(

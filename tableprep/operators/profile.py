@@ -15,23 +15,26 @@ from tableprep.operators.cells import (
 )
 from tableprep.operators.columns import numeric_columns
 from tableprep.operators.joins import lookup_join
-from tableprep.operators.quantiles import cell_quantiles
+from tableprep.operators.quantiles import Cuts, quantiles
 from tableprep.session import checkpoint
 
 # The least and greatest value of each column; both are None for a column without values.
 Extremes = dict[str, list[float | None]]
 
 
-def sample_std(name: str) -> Column:
+def sample_std(value: str) -> Column:
     """Aggregate for the sample standard deviation that is exactly 0 for a constant."""
-    return F.expr(f"stddev_samp({name}) * int(min({name}) < max({name}))")
+    return F.expr(f"stddev_samp({value}) * int(min({value}) < max({value}))")
 
 
-def moments() -> list[Column]:
-    """Aggregates for the mean, spread and extremes of the ``value`` of cells."""
+def moments(origin: str = "0") -> list[Column]:
+    """Aggregates for the mean, spread and extremes of the ``value`` of cells.
+
+    Measuring from an ``origin`` among the values keeps the digits of long, similar numbers.
+    """
     return [
-        F.expr("avg(value) AS mean_value"),
-        sample_std("value").alias("std_value"),
+        F.expr(f"min({origin}) + avg(value - {origin}) AS mean_value"),
+        sample_std(f"value - {origin}").alias("std_value"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
     ]
@@ -48,28 +51,25 @@ def extremes(df: DataFrame, columns: Sequence[str]) -> Extremes:
     return aggregate_each(df, columns, "min", "max")
 
 
-def describe_cells(
-    cells: DataFrame, columns: Sequence[str], cuts: dict[str, list[float] | None] | None = None
-) -> DataFrame:
-    """As ``describe``, for ``numeric_cells``. Pass their five quartile ``cuts`` if known."""
-    cuts = cuts or cell_quantiles(cells, columns, 4)
+def describe_cells(cells: DataFrame, cuts: Cuts) -> DataFrame:
+    """As ``describe``, by ``column_no``, for ``numeric_cells`` and their cuts into four parts."""
     quartiles = [
-        pick([cuts[name] and cuts[name][j] for name in columns], "double").alias(alias)
+        pick([own and own[j] for own in cuts.values()], "double").alias(alias)
         for j, alias in enumerate(["q1", "median_value", "q3"], start=1)
     ]
-    per_column = (
-        with_every_column(cells, columns)
+    return (
+        with_every_column(cells.withColumn("origin", quartiles[1]), list(cuts))
         .groupBy("column_no")
-        .agg(F.count("value").alias("n"), *moments())
+        .agg(F.count("value").alias("n"), *moments("origin"))
         .select("column_no", "n", "mean_value", "std_value", "min_value", *quartiles, "max_value")
     )
-    return name_columns(per_column, columns)
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the numeric columns."""
     columns = numeric_columns(df) if columns is None else columns
-    return describe_cells(numeric_cells(df, columns), columns)
+    described = describe_cells(numeric_cells(df, columns), quantiles(df, columns, 4))
+    return name_columns(described, columns)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], with_missing: bool = False) -> DataFrame:

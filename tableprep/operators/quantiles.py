@@ -5,81 +5,130 @@ are instead counted in coarse cells, which tells in which cell each wanted posit
 those cells are counted again, more finely, until each holds a single value. Counts combine
 before the shuffle, so repeated values and large groups cost nothing extra. Two scans settle
 most columns at any size, and no data needs more than four.
+
+Windows here run over cells, never over rows: at first a few hundred cells per power of two that
+the values span, then at most ``2 ** STEP_BITS`` per cell that is counted again.
+
+A *run* is all copies of one value in sorted order. Searches take SQL, ``wanted``, that tells
+whether the ``size`` positions from ``before`` on, among a group's ``n``, include a wanted one.
 """
 
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.functions.expressions import coarsen, column, number
+from tableprep.functions.expressions import coarsen_sql, column, number, pick
 from tableprep.operators.cells import numeric_cells
-from tableprep.operators.joins import lookup_join
-from tableprep.session import materialize
+from tableprep.operators.joins import lookup_join, measure_bytes
+from tableprep.session import checkpoint
 
 FIRST_BITS = 9
 STEP_BITS = 15
 
+# Gives the numeric cells of at least the columns with these numbers.
+CellReader = Callable[[Sequence[int]], DataFrame]
+
+# Each column's ascending cuts, or None for a column without values.
+Cuts = dict[str, list[float] | None]
+
+
+class Run(NamedTuple):
+    """The ``size`` copies of ``value`` that follow ``before`` smaller ones among ``n``."""
+
+    before: int
+    size: int
+    n: int
+    value: float
+
 
-def _count_cells(values: DataFrame, within: Sequence[str], cell: Column) -> DataFrame:
-    """Count values per cell; ``before`` counts those in the earlier cells of the same parent."""
-    cells = values.groupBy(*within, cell.alias("cell")).agg(
+def _count_cells(values: DataFrame, within: Sequence[str], cell: str, *derived: str) -> DataFrame:
+    cells = values.groupBy(*within, F.expr(f"{cell} AS cell")).agg(
         F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
     )
-    so_far = Window.partitionBy(*within).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
-    return cells.withColumn("before", F.sum("size").over(so_far) - F.col("size"))
+    return cells.selectExpr("*", *derived)
+
+
+def _earlier_sql(within: Sequence[str]) -> str:
+    parent = f"PARTITION BY {', '.join(within)} ORDER BY low ROWS UNBOUNDED PRECEDING"
+    return f"sum(size) OVER ({parent}) - size"
+
+
+def _first_cells(values: DataFrame, group: str) -> DataFrame:
+    totals = [f"{_earlier_sql([group])} AS before", f"sum(size) OVER (PARTITION BY {group}) AS n"]
+    return _count_cells(values, [group], coarsen_sql("value", FIRST_BITS), *totals)
+
+
+def _with_cell(values: DataFrame, bits: int) -> DataFrame:
+    return values.selectExpr("*", f"{coarsen_sql('value', bits)} AS cell")
+
 
+def _finer_cells(located: DataFrame, carried: Sequence[str], bits: int) -> DataFrame:
+    """Count again the values that have been joined to their cell; a small cell value by value."""
+    inside = located.where("value BETWEEN low AND high").withColumnRenamed("before", "start")
+    within = [*carried, "start"]
+    finer = f"if(size <= {1 << STEP_BITS}, value, {coarsen_sql('value', bits)})"
+    before = f"start + {_earlier_sql(within)} AS before"
+    return _count_cells(inside, within, finer, before).drop("start")
 
-def find_runs(
-    values: DataFrame,
-    group: str,
-    wanted: str,
-    few_groups: bool,
-    targets: DataFrame | None = None,
+
+def cell_reader(df: DataFrame, columns: Sequence[str]) -> CellReader:
+    """A reader that scans only the columns asked for."""
+
+    def read(numbers: Sequence[int]) -> DataFrame:
+        cells = numeric_cells(df, [columns[i] for i in numbers])
+        return cells.withColumn("column_no", pick(numbers, "int"))
+
+    return read
+
+
+def column_runs(read: CellReader, columns: int, wanted: str) -> dict[int, list[Run]]:
+    """The wanted runs, in order, of each column that has values.
+
+    Only the cells that hold a wanted position are collected, and broadcast for the next scan.
+    """
+    runs, bits = defaultdict(list), FIRST_BITS
+    cells = _first_cells(read(range(columns)), "column_no")
+    while True:
+        found = cells.where(wanted).toArrow()
+        for cell in found.filter(pc.equal(found["low"], found["high"])).to_pylist():
+            run = Run(cell["before"], cell["size"], cell["n"], cell["low"])
+            runs[cell["column_no"]].append(run)
+        mixed = found.filter(pc.less(found["low"], found["high"]))
+        if mixed.num_rows == 0:
+            return {column_no: sorted(own) for column_no, own in runs.items()}
+        values = _with_cell(read(sorted(set(mixed["column_no"].to_pylist()))), bits)
+        parents = F.broadcast(values.sparkSession.createDataFrame(mixed))
+        bits += STEP_BITS
+        cells = _finer_cells(values.join(parents, ["column_no", "cell"]), ["column_no", "n"], bits)
+
+
+def group_runs(
+    values: DataFrame, group: str, wanted: str, targets: DataFrame | None = None
 ) -> DataFrame:
-    """Find the runs of equal values that lie at wanted positions of each group's sorted order.
-
-    Args:
-        values: the ``group`` column and a non-null double ``value``.
-        group: the name of a non-null column.
-        wanted: SQL that tells whether the ``size`` positions from ``before`` on, of a group's
-            ``n``, include a wanted one.
-        few_groups: whether the number of groups is known to be small. The wanted cells, a few
-            per group, are then broadcast between scans; otherwise they stay in a table.
-        targets: one row per group, with further columns for ``wanted`` to use.
-
-    Returns:
-        One row per run: the group, its targets, ``n``, ``before``, ``size`` and ``value``.
+    """The wanted runs of any number of groups, as a table of the group and the fields of ``Run``.
+
+    ``values`` has the non-null columns ``group`` and ``value``. ``targets`` has one row per group,
+    with further columns for ``wanted`` to use; they are passed on to the result.
     """
-    spark, value, bits = values.sparkSession, F.col("value"), FIRST_BITS
-    cells = _count_cells(values, [group], coarsen(value, bits))
-    cells = cells.withColumn("n", F.sum("size").over(Window.partitionBy(group)))
-    carried = [group, "n"]
+    cells, carried = _first_cells(values, group), [group, "n"]
     if targets is not None:
         cells, carried = cells.join(targets, group), [*targets.columns, "n"]
-
-    settled = []
+    runs, bits = [], FIRST_BITS
     while True:
-        cells = cells.where(wanted)
-        cells = spark.createDataFrame(cells.toArrow()) if few_groups else materialize(cells)
-        settled.append(
-            cells.where("low = high").selectExpr(*carried, "before", "size", "low AS value")
-        )
-        mixed = cells.where("low < high").withColumnRenamed("before", "start")
-        if mixed.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        located, keys = values.withColumn("cell", coarsen(value, bits)), [group, "cell"]
-        if few_groups:
-            located = located.join(F.broadcast(mixed), keys)
-        else:
-            located = lookup_join(located, mixed, keys, "inner")
+        found = checkpoint(cells.where(wanted))
+        runs.append(found.where("low = high").selectExpr(*carried, "before", "size", "low value"))
+        mixed = found.where("low < high")
+        if (size := measure_bytes(mixed)) == 0:
+            return reduce(DataFrame.union, runs)
+        located = lookup_join(_with_cell(values, bits), mixed, [group, "cell"], "inner", size)
         bits += STEP_BITS
-        finer = F.when(F.col("size") <= 1 << STEP_BITS, value).otherwise(coarsen(value, bits))
-        cells = _count_cells(located.where("value BETWEEN low AND high"), [*carried, "start"], finer)
-        cells = cells.withColumn("before", F.expr("start + before")).drop("start")
+        cells = _finer_cells(located, carried, bits)
 
 
 def _near_cut_sql(parts: str) -> str:
@@ -91,10 +140,8 @@ def _near_cut_sql(parts: str) -> str:
     )
 
 
-def _interpolate(runs: list[Row], parts: int) -> list[float]:
-    runs = sorted(runs, key=lambda run: run.before)
-    starts = [run.before for run in runs]
-    cuts = []
+def _interpolate(runs: list[Run], parts: int) -> list[float]:
+    starts, cuts = [run.before for run in runs], []
     for j in range(parts + 1):
         position, remainder = divmod((runs[0].n - 1) * j, max(parts, 1))
         below = runs[bisect_right(starts, position) - 1].value
@@ -104,44 +151,38 @@ def _interpolate(runs: list[Row], parts: int) -> list[float]:
 
 
 def cell_quantiles(
-    cells: DataFrame, columns: Sequence[str], parts: int, at_most_values: bool = False
-) -> dict[str, list[float] | None]:
-    """As ``quantiles``, for a table that is already in the form of ``numeric_cells``."""
+    read: CellReader, columns: Sequence[str], parts: int, at_most_values: bool = False
+) -> Cuts:
+    """As ``quantiles``, for any source of numeric cells."""
     if parts < 1:
         raise ValueError(f"parts must be at least 1, not {parts}")
     wanted = _near_cut_sql(f"least({parts}, n - 1)" if at_most_values else str(parts))
-    runs = defaultdict(list)
-    for run in find_runs(cells, "column_no", wanted, few_groups=True).collect():
-        runs[columns[run.column_no]].append(run)
     return dict.fromkeys(columns) | {
-        name: _interpolate(own, min(parts, own[0].n - 1) if at_most_values else parts)
-        for name, own in runs.items()
+        columns[i]: _interpolate(runs, min(parts, runs[0].n - 1) if at_most_values else parts)
+        for i, runs in column_runs(read, len(columns), wanted).items()
     }
 
 
 def quantiles(
     df: DataFrame, columns: Sequence[str], parts: int, at_most_values: bool = False
-) -> dict[str, list[float] | None]:
+) -> Cuts:
     """Cut each column into ``parts`` equally full parts; give the cuts from minimum to maximum.
 
     Cut ``j`` is interpolated linearly at position ``(n - 1) * j / parts`` of the sorted values.
-    With ``at_most_values``, a column never gets more cuts than it has values. A column without
-    values gets ``None``.
+    With ``at_most_values``, a column never gets more cuts than it has values.
     """
-    return cell_quantiles(numeric_cells(df, columns), columns, parts, at_most_values)
+    return cell_quantiles(cell_reader(df, columns), columns, parts, at_most_values)
 
 
-def quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, list[float] | None]:
-    """Each column's exact ``[q1, median, q3]``, or ``None`` if it has no values."""
+def quartiles(df: DataFrame, columns: Sequence[str]) -> Cuts:
+    """Each column's exact ``[q1, median, q3]``."""
     return {name: cuts and cuts[1:4] for name, cuts in quantiles(df, columns, 4).items()}
 
 
 def grouped_quartiles(df: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
     """Exact ``q1``, ``median_value`` and ``q3`` per group, for any number and size of groups."""
     values = df.select(F.struct(*map(column, by)).alias("group_key"), number(name).alias("value"))
-    runs = find_runs(
-        values.where("value IS NOT NULL"), "group_key", _near_cut_sql("4"), few_groups=False
-    )
+    runs = group_runs(values.where("value IS NOT NULL"), "group_key", _near_cut_sql("4"))
 
     def quartile(j: int) -> Column:
         below = F.expr(f"max(if(before <= (n - 1) * {j} DIV 4, value, NULL))")

@@ -13,7 +13,7 @@ from tableprep.functions.expressions import constant_array, constant_sql, number
 from tableprep.operators.columns import with_sql
 from tableprep.operators.fitted import Fitted
 from tableprep.operators.profile import Extremes, aggregate_each, extremes
-from tableprep.operators.quantiles import quantiles, quartiles
+from tableprep.operators.quantiles import Cuts, quantiles, quartiles
 from tableprep.operators.sketches import estimate_quantiles
 
 LANDMARKS = 1000
@@ -80,7 +80,7 @@ class StandardScaler(LinearScaler):
 class RobustScaler(LinearScaler):
     """Scales by the middle half of each column, so that outliers do not set the scale."""
 
-    quartiles: dict[str, list[float] | None]
+    quartiles: Cuts
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Self:
@@ -103,7 +103,7 @@ class QuantileScaler(Fitted):
     middle of their levels, and values between landmarks are interpolated.
     """
 
-    landmarks: dict[str, list[float] | None]
+    landmarks: Cuts
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], landmarks: int = LANDMARKS) -> Self:

@@ -3,19 +3,20 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.functions.expressions import array_sql, quoted, value_sql
-from tableprep.operators.cells import name_columns, numeric_cells, with_every_column
+from tableprep.functions.expressions import array_sql, number_sql, quoted, value_sql
+from tableprep.operators.cells import name_columns
 from tableprep.operators.columns import numeric_columns
+from tableprep.operators.quantiles import Cuts
 
-# Estimated quantiles are off by at most this share of the column's values.
-RANK_ERROR = 0.001
+# A KLL sketch of this size misses a rank by under 0.1% of the values, with 99% confidence.
+KLL_SIZE = 4000
+# 2 ** 15 HyperLogLog registers give a standard error of 0.6%.
+REGISTER_BITS = 15
 
-# 2 ** 15 registers give a standard error of 0.6%.
-_REGISTER_BITS = 15
-_SKETCHES_PER_CORE = 4
+_SKETCHES_PER_CORE = 2
 
 
 def _in_few_tasks(df: DataFrame) -> DataFrame:
@@ -23,51 +24,49 @@ def _in_few_tasks(df: DataFrame) -> DataFrame:
     return df.coalesce(_SKETCHES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism)
 
 
-def _inner_cuts(parts: int, rank_error: float) -> Column:
+def _row_per_column(df: DataFrame, aggregates: Sequence[str]) -> DataFrame:
+    """Run each column's aggregates in one scan, as the fields of ``found`` by ``column_no``.
+
+    Sketches are several times faster side by side than grouped by column.
+    """
+    found = array_sql(f"struct({own})" for own in aggregates)
+    one_row = _in_few_tasks(df).selectExpr(f"{found} AS found")
+    return one_row.selectExpr("posexplode_outer(found) AS (column_no, found)")
+
+
+def _sketched(df: DataFrame, columns: Sequence[str], parts: int) -> DataFrame:
+    aggregates = (
+        "count({x}) AS n, avg({x}) AS mean_value, min({x}) AS min_value, max({x}) AS max_value,"
+        f" kll_sketch_agg_double({{x}}, {KLL_SIZE}) AS sketch"
+    )
     levels = array_sql(f"{j / parts!r}D" for j in range(1, parts))
-    return F.expr(f"percentile_approx(value, {levels}, {math.ceil(1 / rank_error)})")
+    found = _row_per_column(df, [aggregates.format(x=number_sql(name)) for name in columns])
+    cuts = f"if(found.n > 0, kll_sketch_get_quantile_double(found.sketch, {levels}), NULL) AS cuts"
+    return found.selectExpr("column_no", "found.*", cuts)
 
 
-def estimate_quantiles(
-    df: DataFrame, columns: Sequence[str], parts: int, rank_error: float = RANK_ERROR
-) -> dict[str, list[float] | None]:
+def estimate_quantiles(df: DataFrame, columns: Sequence[str], parts: int) -> Cuts:
     """As ``quantiles.quantiles``, with exact extremes and estimates of the cuts between them."""
-    per_column = (
-        numeric_cells(_in_few_tasks(df), columns)
-        .groupBy("column_no")
-        .agg(F.min("value"), _inner_cuts(parts, rank_error), F.max("value"))
-    )
-    cuts = {columns[no]: [low, *inner, high] for no, low, inner, high in per_column.collect()}
-    return dict.fromkeys(columns) | cuts
+    found = _sketched(df, columns, parts).select("column_no", "min_value", "cuts", "max_value")
+    return {columns[i]: cuts and [low, *cuts, high] for i, low, cuts, high in found.collect()}
 
 
-def estimate_description(df: DataFrame, rank_error: float = RANK_ERROR) -> DataFrame:
+def estimate_description(df: DataFrame) -> DataFrame:
     """Exact count, mean and extremes of each numeric column, with estimated quartiles."""
     columns = numeric_columns(df)
-    cells = with_every_column(numeric_cells(_in_few_tasks(df), columns), columns)
-    cuts = _inner_cuts(4, rank_error)
-    per_column = cells.groupBy("column_no").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean_value"),
-        F.min("value").alias("min_value"),
-        *[cuts[j].alias(alias) for j, alias in enumerate(["q1", "median_value", "q3"])],
-        F.max("value").alias("max_value"),
+    quartiles = ["cuts[0] AS q1", "cuts[1] AS median_value", "cuts[2] AS q3"]
+    described = _sketched(df, columns, 4).selectExpr(
+        "column_no", "n", "mean_value", "min_value", *quartiles, "max_value"
     )
-    return name_columns(per_column, columns)
+    return name_columns(described, columns)
 
 
 def estimate_distinct(df: DataFrame) -> DataFrame:
     """A HyperLogLog ``distinct_estimate`` per column; small counts come out all but exact."""
-    values = [value_sql(field) for field in df.schema]
-    hashes = array_sql(f"if({value} IS NULL, NULL, xxhash64({value}))" for value in values)
-    cells = _in_few_tasks(df).selectExpr(f"posexplode({hashes}) AS (column_no, value)")
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", _REGISTER_BITS))
-    per_column = (
-        with_every_column(cells.where("value IS NOT NULL"), df.columns)
-        .groupBy("column_no")
-        .agg(estimate.alias("distinct_estimate"))
-    )
-    return name_columns(per_column, df.columns)
+    sketch = f"hll_sketch_agg(nvl2({{x}}, xxhash64({{x}}), NULL), {REGISTER_BITS}) AS sketch"
+    found = _row_per_column(df, [sketch.format(x=value_sql(field)) for field in df.schema])
+    estimate = "hll_sketch_estimate(found.sketch) AS distinct_estimate"
+    return name_columns(found.selectExpr("column_no", estimate), df.columns)
 
 
 def estimate_frequent_codes(

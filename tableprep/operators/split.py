@@ -8,15 +8,15 @@ Finding these takes a few scans of the key alone; the table itself is never shuf
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.functions.expressions import column, constant_sql, quoted, value_sql
-from tableprep.operators.cells import numeric_cells
-from tableprep.operators.joins import fits_broadcast, lookup_join, measure_bytes
+from tableprep.functions.expressions import constant_sql, quoted, value_sql
+from tableprep.operators.joins import lookup_join, measure_bytes
 from tableprep.operators.ordering import number_copies, running_totals
-from tableprep.operators.quantiles import find_runs
+from tableprep.operators.quantiles import cell_reader, column_runs, group_runs
 from tableprep.session import checkpoint, materialize
 
 TRAIN, VALIDATE, TEST = "train", "validate", "test"
@@ -25,8 +25,6 @@ SEED = 1349
 _DRAW_BITS = 52
 _ATTEMPTS = 4
 _COPY_NO = "_copy_no"
-# The search for the cuts keeps a few rows per class, each a few times as wide as the class's quota.
-_SEARCH_BYTES_PER_QUOTA_BYTE = 8
 
 
 @dataclass(frozen=True)
@@ -39,6 +37,10 @@ class Shares:
     kept: Fraction = Fraction(8, 10)
     train: Fraction = Fraction(7, 10)
 
+    def __post_init__(self) -> None:
+        if not (0 < self.kept < 1 and 0 < self.train <= 1):
+            raise ValueError(f"{self} leaves no rows for train or for test")
+
     def ends_sql(self, rows: str) -> tuple[str, str]:
         """The positions at which train and validate end, among this many rows."""
         kept = f"({rows} * {self.kept.numerator} DIV {self.kept.denominator})"
@@ -94,38 +96,28 @@ def split_exactly(
     if key is None:
         keyed = materialize(number_copies(df, _COPY_NO))
         return split_exactly(keyed, keyed.columns, seed, stratify, shares).drop(_COPY_NO)
-    quotas = None if stratify is None else _class_quotas(df, stratify, shares)
+    if stratify is None:
+        cut = partial(_cut_table, df, shares)
+    else:
+        cut = partial(_cut_classes, df, stratify, _class_quotas(df, stratify, shares))
+    # No cut can pass between two rows that drew the same number, so then all rows draw again.
     for attempt in range(_ATTEMPTS):
-        draw = _draw(key, seed, attempt)
-        split = _cut_table(df, draw, shares) if quotas is None else _cut_classes(df, draw, stratify, quotas)
-        if split is not None:
+        if (split := cut(_draw(key, seed, attempt))) is not None:
             return split
     raise ValueError(f"{list(key)} does not identify rows; pass key=None to split repeated rows")
 
 
-def _cuts(
-    draws: DataFrame, group: str, ends: Sequence[str], few_groups: bool, quotas: DataFrame | None
-) -> DataFrame:
-    """Per group, the first draw of validate and of test, and whether either is ``shared``.
+def _holds_sql(position: str) -> str:
+    return f"(before <= {position} AND {position} < before + size)"
 
-    A cut between two rows with the same draw cannot be made; the caller then draws again.
-    """
-    holds = [f"(before <= {end} AND {end} < before + size)" for end in ends]
-    divides = [f"(before < {end} AND {end} < before + size)" for end in ends]
-    runs = find_runs(draws, group, " OR ".join(holds), few_groups, quotas)
-    return runs.groupBy(group).agg(
-        F.expr(f"max(if({holds[0]}, value, NULL)) AS _validate_from"),
-        F.expr(f"max(if({holds[1]}, value, NULL)) AS _test_from"),
-        F.expr(f"bool_or({' OR '.join(divides)}) AS shared"),
-    )
 
-
-def _cut_table(df: DataFrame, draw: Column, shares: Shares) -> DataFrame | None:
-    draws = numeric_cells(df.select(draw.alias("draw")), ["draw"])
-    found = _cuts(draws, "column_no", shares.ends_sql("n"), True, None).collect()
-    _, validate_from, test_from, shared = found[0] if found else (None,) * 4
-    split = _assign(draw, F.lit(validate_from), F.lit(test_from))
-    return None if shared else df.withColumn("split", split)
+def _cut_table(df: DataFrame, shares: Shares, draw: Column) -> DataFrame | None:
+    draws = cell_reader(df.select(draw.alias("draw")), ["draw"])
+    runs = column_runs(draws, 1, " OR ".join(map(_holds_sql, shares.ends_sql("n")))).get(0, [])
+    if any(run.size > 1 for run in runs):
+        return None
+    cuts = [runs[0].value, runs[-1].value] if runs else [None, None]
+    return df.withColumn("split", _assign(draw, *map(F.lit, cuts)))
 
 
 def _class(df: DataFrame, name: str) -> Column:
@@ -160,15 +152,20 @@ def _class_quotas(df: DataFrame, name: str, shares: Shares) -> DataFrame:
     )
 
 
-def _cut_classes(df: DataFrame, draw: Column, name: str, quotas: DataFrame) -> DataFrame | None:
-    size = _SEARCH_BYTES_PER_QUOTA_BYTE * measure_bytes(quotas)
+def _cut_classes(df: DataFrame, name: str, quotas: DataFrame, draw: Column) -> DataFrame | None:
+    holds = [_holds_sql("train_end"), _holds_sql("validate_end")]
     draws = df.select(_class(df, name), draw.alias("value"))
-    cuts = _cuts(draws, "_class", ["train_end", "validate_end"], fits_broadcast(size), quotas)
-    if not cuts.where("shared").isEmpty():
+    runs = group_runs(draws, "_class", " OR ".join(holds), quotas)
+    if not runs.where("size > 1").isEmpty():
         return None
+    cuts = runs.groupBy("_class").agg(
+        F.expr(f"max(if({holds[0]}, value, NULL)) AS _validate_from"),
+        F.expr(f"max(if({holds[1]}, value, NULL)) AS _test_from"),
+    )
+    # A class's two cuts take as much room as its two quotas.
     classed = df.select("*", _class(df, name))
-    return lookup_join(classed, cuts.drop("shared"), ["_class"], lookup_bytes=size).select(
-        *map(column, df.columns),
+    return lookup_join(classed, cuts, ["_class"], lookup_bytes=measure_bytes(quotas)).select(
+        *map(quoted, df.columns),
         _assign(draw, F.col("_validate_from"), F.col("_test_from")).alias("split"),
     )
 

@@ -11,7 +11,7 @@ from tableprep.operators.charts import histogram
 from tableprep.operators.columns import numeric_columns, scalar_columns
 from tableprep.operators.missing import missing_by_row, most_missing_first, table_info
 from tableprep.operators.profile import describe_cells, head, value_counts
-from tableprep.operators.quantiles import cell_quantiles
+from tableprep.operators.quantiles import quantiles
 
 HEAD_ROWS = 3
 
@@ -69,14 +69,13 @@ def summarize(df: DataFrame, key: Sequence[str]) -> Summary:
     """
     numeric = numeric_columns(df)
     others = scalar_columns(df, exclude=numeric)
-    cells = numeric_cells(df, numeric)
-    cuts = cell_quantiles(cells, numeric, 4)
+    cuts = quantiles(df, numeric, 4)
     ranges = {name: [own[0], own[-1]] if own else [None, None] for name, own in cuts.items()}
     frequencies = value_counts(df, others).select("column_no", "text_value", "n")
     return Summary(
         head=head(df, key, HEAD_ROWS),
         info=table_info(df).orderBy("missing_rank", "column_no"),
-        statistics=describe_cells(cells, numeric, cuts),
+        statistics=name_columns(describe_cells(numeric_cells(df, numeric), cuts), numeric),
         frequencies=name_columns(
             frequencies.orderBy("column_no", frequencies["n"].desc(), "text_value"), others
         ),

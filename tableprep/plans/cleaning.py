@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableprep.operators import missing, outliers
 from tableprep.operators.charts import histogram
-from tableprep.operators.columns import double_columns
+from tableprep.operators.columns import double_columns, nan_as_null
 from tableprep.operators.impute import Imputer
 from tableprep.operators.joins import lookup_join
 from tableprep.operators.outliers import DISTANCE_SUFFIX, Fences
@@ -19,6 +19,7 @@ from tableprep.plans.housing import (
     PARCEL,
     POSTAL_AREA,
     read_properties,
+    scan_properties,
     sold_properties,
 )
 from tableprep.session import materialize, run_together
@@ -52,8 +53,8 @@ def drop_sparse(
     row_share: float = 0.75,
 ) -> DataFrame:
     """Store the properties without their mostly empty columns and rows, and list what is left."""
-    dense = missing.drop_sparse(read_properties(spark, data_dir), column_share, row_share)
-    reduced = Workspace(spark, out_dir).save("reduced", dense)
+    dense = missing.drop_sparse(scan_properties(spark, data_dir), column_share, row_share)
+    reduced = Workspace(spark, out_dir).save("reduced", nan_as_null(dense))
     return reduced.select(
         PARCEL,
         missing.filled_cells(reduced, reduced.columns).alias("filled_count"),
@@ -63,7 +64,7 @@ def drop_sparse(
 
 def sparse_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many columns and rows survive each pair of thresholds, to help choose them."""
-    return missing.sweep_sparse_thresholds(read_properties(spark, data_dir), SWEPT_PERCENTS)
+    return missing.sweep_sparse_thresholds(scan_properties(spark, data_dir), SWEPT_PERCENTS)
 
 
 def _filled_and_counted(properties: DataFrame, imputer: Imputer) -> DataFrame:
@@ -89,7 +90,7 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_fences(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
     """Report every measure's outlier fences, and how many rows trimming on it would remove."""
-    properties = read_properties(spark, data_dir)
+    properties = scan_properties(spark, data_dir)
     return outliers.fence_report(properties, Fences.fit(properties, double_columns(properties), k))
 
 
@@ -109,11 +110,11 @@ def remove_outliers_keep_gaps(
 
     Nearly every property lacks some measure, so the strict rule would leave none.
     """
-    workspace, properties = Workspace(spark, out_dir), read_properties(spark, data_dir)
+    workspace, properties = Workspace(spark, out_dir), scan_properties(spark, data_dir)
     fences = Fences.fit(properties, double_columns(properties), k, NEVER_TRIMMED, min_distinct=10)
     workspace.report("fences", fences.findings())
     not_beyond = fences.inside(inclusive=True, keep_missing=True)
-    kept = workspace.save("kept", properties.where(not_beyond))
+    kept = workspace.save("kept", nan_as_null(properties.where(not_beyond)))
     return kept.select(
         PARCEL,
         missing.filled_cells(kept, fences.columns).alias("tested_cells"),
@@ -125,7 +126,7 @@ def approx_remove_outliers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Trim on assessed value and tax with estimated quartiles, which take a single scan."""
-    properties = read_properties(spark, data_dir)
+    properties = scan_properties(spark, data_dir)
     amounts = {"value": ASSESSED_VALUE, "tax": "taxamount"}
     fences = Fences.estimate(properties, list(amounts.values()))
     estimates = [
@@ -133,13 +134,13 @@ def approx_remove_outliers(
         for label, name in amounts.items()
         for quartile in ("q1", "q3")
     ]
-    kept = Workspace(spark, out_dir).save("kept", fences.transform(properties))
+    kept = Workspace(spark, out_dir).save("kept", nan_as_null(fences.transform(properties)))
     return kept.select(PARCEL, *fences.columns, *estimates)
 
 
 def upper_outlier_distance(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
     """Tell for every property how far each measure lies above its upper fence."""
-    properties = read_properties(spark, data_dir)
+    properties = scan_properties(spark, data_dir)
     fences = Fences.fit(properties, double_columns(properties), k)
     distances = [name + DISTANCE_SUFFIX for name in fences.columns]
     return fences.with_upper_distances(properties).selectExpr(PARCEL, *distances)
@@ -149,7 +150,7 @@ def upper_outlier_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: float = 1.5
 ) -> DataFrame:
     """Describe each measure's distances above its upper fence, and store their histograms."""
-    workspace, properties = Workspace(spark, out_dir), read_properties(spark, data_dir)
+    workspace, properties = Workspace(spark, out_dir), scan_properties(spark, data_dir)
     fences = Fences.fit(properties, double_columns(properties), k)
     distances = fences.with_upper_distances(properties, suffix="")
     report, _ = run_together(

@@ -45,7 +45,7 @@ def csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """
     workspace = Workspace(spark, out_dir)
     folder = restore_customer_files(workspace, data_dir)
-    lines = csv_files.read_lines(spark.read, folder, laid_out=True)
+    lines = csv_files.read_lines(spark.read, folder)
     parsed = materialize(csv_files.parse_records(csv_files.records(lines), CUSTOMER_FILE_SCHEMA))
     workspace.save_all(
         {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tableprep.operators.filters import keep_values, require_present
 from tableprep.operators.joins import flag_membership, latest_per_key, lookup_join, measure_bytes
 from tableprep.session import materialize, run_together
-from tableprep.sources.tables import read_table
+from tableprep.sources.tables import read_table, table_path
 
 PROPERTIES = "properties_2017"
 TRANSACTIONS = "predictions_2017"
@@ -65,6 +65,15 @@ def read_properties(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     return read_table(spark, data_dir, PROPERTIES, *columns)
 
 
+def scan_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The properties as stored, for statistics over many columns.
+
+    Operators read NaN as null themselves. Doing it twice for each of dozens of columns makes the
+    generated code too long for the JVM to compile, and several times slower.
+    """
+    return spark.read.parquet(table_path(data_dir, PROPERTIES))
+
+
 def read_transactions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """One row per delivered transaction record; a parcel may have very many."""
     return read_table(spark, data_dir, TRANSACTIONS, *columns)

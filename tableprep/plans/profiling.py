@@ -16,6 +16,7 @@ from tableprep.plans.housing import (
     PARCEL,
     read_properties,
     read_transactions,
+    scan_properties,
 )
 
 __all__ = [
@@ -57,24 +58,24 @@ BROADLY_CORRELATED = [
 
 def nulls_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of every property column, most missing first."""
-    info = missing.table_info(read_properties(spark, data_dir)).orderBy("missing_rank", "column_no")
+    info = missing.table_info(scan_properties(spark, data_dir)).orderBy("missing_rank", "column_no")
     return info.select("column_name", "num_rows_missing", "percent_rows_missing", "missing_rank")
 
 
 def nulls_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of every property, most missing first."""
-    by_row = missing.missing_by_row(read_properties(spark, data_dir), [PARCEL])
+    by_row = missing.missing_by_row(scan_properties(spark, data_dir), [PARCEL])
     return missing.most_missing_first(by_row, [PARCEL])
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact count, mean, spread, extremes and quartiles of every numeric column."""
-    return profile.describe(read_properties(spark, data_dir))
+    return profile.describe(scan_properties(spark, data_dir))
 
 
 def text_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank every value of every text column, however rare or long."""
-    properties = read_properties(spark, data_dir)
+    properties = scan_properties(spark, data_dir)
     counts = profile.ranked_value_counts(properties, text_columns(properties))
     return counts.select("column_name", "text_value", "n", "frequency_rank")
 
@@ -89,13 +90,13 @@ def numeric_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binned_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every measure's values in ten equal-width bins that include their upper edge."""
-    properties = read_properties(spark, data_dir)
+    properties = scan_properties(spark, data_dir)
     return histogram(properties, double_columns(properties), right_closed=True)
 
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each column's type, fill and distinct count, and its role at 10 and at 5 values."""
-    properties = read_properties(spark, data_dir)
+    properties = scan_properties(spark, data_dir)
     is_number = F.col("column_name").isin(numeric_columns(properties))
     roles = [
         profile.role(is_number & (F.col("distinct_count") >= least)).alias(f"role_at_{least}")
@@ -124,24 +125,24 @@ def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_transposed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five properties on their side, one line per cell."""
-    return profile.transposed_head(read_properties(spark, data_dir), [PARCEL])
+    return profile.transposed_head(scan_properties(spark, data_dir), [PARCEL])
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every numeric column in one scan, with quartiles of bounded rank error."""
-    return sketches.estimate_description(read_properties(spark, data_dir))
+    return sketches.estimate_description(scan_properties(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every column's distinct values, while still classing the columns exactly."""
-    properties = read_properties(spark, data_dir)
+    properties = scan_properties(spark, data_dir)
     role = profile.role(F.col("column_name").isin(profile.continuous_columns(properties, 10)))
     return sketches.estimate_distinct(properties).withColumn("column_role", role)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the values that fill at least 1% of a code column, without counting the rare ones."""
-    properties = read_properties(spark, data_dir)
+    properties = scan_properties(spark, data_dir)
     codes = numeric_columns(properties, exclude=double_columns(properties))
     return sketches.estimate_frequent_codes(properties, codes)
 

@@ -24,12 +24,13 @@ from tableprep.plans.shared_sql import (
 
 _STAGES = f"""
     WITH snapshot AS MATERIALIZED (
-        SELECT row_key, column_name, text,
-               CASE WHEN column_name = 'logerror' OR column_name IN (
-                   SELECT name FROM pragma_table_info('properties_2017') WHERE type = 'DOUBLE')
-               THEN TRY_CAST(text AS DOUBLE) END AS x
+        SELECT row_key, column_name,
+               CASE WHEN type = 'DOUBLE' OR column_name = 'logerror'
+                    THEN TRY_CAST(cell AS DOUBLE) + 0 END AS x,
+               coalesce(x::VARCHAR, cell) AS text
         FROM (SELECT parcelid AS row_key, COLUMNS(*)::VARCHAR FROM ({PROPERTY_SNAPSHOT_SQL}))
-        UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE row_key)))),
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE row_key)))
+        LEFT JOIN pragma_table_info('properties_2017') ON name = column_name),
     relevant AS (
         FROM snapshot
         WHERE column_name NOT LIKE '%id%' AND column_name NOT IN {listed(UNUSED_COLUMNS)}

@@ -104,6 +104,7 @@ HOUSING = f"""
             PARTITION BY parcelid ORDER BY transactiondate DESC NULLS LAST, id DESC) = 1)"""
 
 DESCRIPTION = """
-    count(x) AS n, avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value,
+    count(x) AS n, avg(x) AS mean_value,
+    list_stddev_samp([value - min(x) FOR value IN list(x)]) AS std_value, min(x) AS min_value,
     quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median_value,
     quantile_cont(x, 0.75) AS q3, max(x) AS max_value"""

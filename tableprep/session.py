@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles longer methods, which expressions over many columns can produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every Column dominates planning time on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

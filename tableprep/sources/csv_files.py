@@ -17,6 +17,7 @@ from tableprep.functions.csv_fields import (
     has_fields,
     is_number,
     is_whole_number,
+    spells,
     split_fields,
     unquote,
 )
@@ -54,12 +55,12 @@ def lay_out_files(
             "file_name", F.regexp_replace("line_text", _LINE_BREAK, " ").alias("line")
         )
         tops = archive.select("file_name", part).distinct().join(headers, "file_name", "left")
-        # Encoding makes any name a safe folder name, and the dash keeps an empty one from null.
+        # Encoded and prefixed, any name is a safe folder name that is read back as text.
         laid_out = (
             archived_records(archive)
             .select("*", part)
             .unionByName(tops, allowMissingColumns=True)
-            .withColumn("file_name", F.concat(F.lit("-"), F.url_encode("file_name")))
+            .withColumn("file_name", F.concat(F.lit("_"), F.url_encode("file_name")))
             .repartition("file_name", "part")
             .sortWithinPartitions("file_name", "part", F.asc_nulls_first("line_no"))
             .select(F.coalesce("line", F.lit("")).alias("value"), "file_name", "part")
@@ -68,18 +69,14 @@ def lay_out_files(
     return files.folders()[0]
 
 
-def read_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, laid_out: bool = False
-) -> DataFrame:
-    """Read CSV files as ``file_name``, ``line`` and ``is_header``.
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Read a folder of CSV files as ``file_name``, ``line`` and ``is_header``.
 
-    With ``laid_out``, ``path`` comes from ``lay_out_files`` and parts are named after their file.
+    Parts made by ``lay_out_files`` go by the name of the file that they belong to.
     """
-    if laid_out:
-        lines = reader.schema("value string, file_name string, part bigint").text(path)
-        name = "url_decode(substr(file_name, 2))"
-    else:
-        lines, name = reader.text(path), "_metadata.file_name"
+    lines = reader.text(path)
+    laid_out = "file_name" in lines.columns
+    name = "url_decode(substr(file_name, 2))" if laid_out else "_metadata.file_name"
 
     # Text sources have no line number. A task reads its blocks one after another, though, so a
     # header is the line at which the first block of a file begins.
@@ -151,11 +148,8 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 def unexpected_headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The ``file_name`` and ``header`` of files not headed by an unnamed index and ``names``."""
-    expected = unquote(F.substring_index("line", ",", 1)).isNull()
-    for name in names:
-        expected &= column(name).eqNullSafe(name)
-    headers = _with_fields(lines.where("is_header"), names)
-    return headers.where(~expected).selectExpr("file_name", "line AS header").distinct()
+    unexpected = lines.where(F.col("is_header") & ~spells(F.col("line"), ["", *names]))
+    return unexpected.selectExpr("file_name", "line AS header").distinct()
 
 
 def text_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:

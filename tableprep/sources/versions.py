@@ -2,10 +2,11 @@
 
 import json
 import re
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-_ENTRY = re.compile(r"v([0-9]+)(.*)")
+_ENTRY = re.compile(r"/v([0-9]+)([.a-z]*)(?:,|}\Z)")
 
 
 class Versions:
@@ -18,15 +19,19 @@ class Versions:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _entries(self) -> list[tuple[int, str]]:
         """The number and suffix of every commit, data folder and unfinished attempt."""
         root = self._path(self.root)
-        listing = self._files.listStatus(root) if self._files.exists(root) else []
-        matches = (_ENTRY.fullmatch(status.getPath().getName()) for status in listing)
-        return [(int(match[1]), match[2]) for match in matches if match]
+        if not self._files.exists(root):
+            return []
+        # As one text, the listing takes one trip from the JVM instead of several per entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(root))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return [(int(number), suffix) for number, suffix in _ENTRY.findall(listing)]
 
     def next_name(self) -> str:
         """A version name that not even an unfinished attempt has used."""

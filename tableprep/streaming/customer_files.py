@@ -28,7 +28,7 @@ __all__ = ["stream_csv_ingest", "stream_apply_fitted"]
 def _arriving_lines(workspace: Workspace, data_dir: str) -> DataFrame:
     folder = restore_customer_files(workspace, data_dir)
     files = len(workspace.spark.read.text(folder).inputFiles())
-    return csv_files.read_lines(in_batches(workspace.spark, files), folder, laid_out=True)
+    return csv_files.read_lines(in_batches(workspace.spark, files), folder)
 
 
 def _load_summary(customers: DataFrame, quarantine: DataFrame) -> DataFrame:

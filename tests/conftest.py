@@ -8,6 +8,7 @@ import pytest
 from tableprep.operators import joins
 from tableprep.session import build_session
 from tableprep.sources.workspace import Workspace
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import settings
 
 
@@ -40,6 +41,13 @@ def small_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(small_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_tables(folder, small_dir, odd_tables(small_dir))
+    return str(folder)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "out"))

@@ -18,3 +18,8 @@ STATEMENTS = {
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql_on_odd_rows_without_broadcasts(spark, odd_dir, as_if_large, name):
+    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, STATEMENTS[name])
