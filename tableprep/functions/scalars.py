@@ -1,7 +1,6 @@
 """Recoding and strict parsing of single values."""
 
 from collections.abc import Mapping
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +14,10 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def recode(value: Column, mapping: Mapping) -> Column:
     """Replace whole values by their entry in ``mapping``; any other value gives null."""
-    if not mapping:
-        return F.lit(None)
-    entries = [F.lit(item) for item in chain.from_iterable(mapping.items())]
-    return F.try_element_at(F.create_map(*entries), value)
+    recoded = F.when(F.lit(False), None)
+    for new in dict.fromkeys(mapping.values()):
+        recoded = recoded.when(value.isin([old for old in mapping if mapping[old] == new]), new)
+    return recoded
 
 
 def label_code(code: Column, labels: Mapping[int, str]) -> Column:

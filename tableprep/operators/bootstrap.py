@@ -11,7 +11,7 @@ from tableprep.functions.expressions import column, number
 from tableprep.operators.cells import SLOTS, name_columns, typed_cells
 from tableprep.operators.filters import require_present
 from tableprep.operators.joins import lookup_join
-from tableprep.session import checkpoint
+from tableprep.session import checkpoint, shuffle_partitions
 
 MAX_UNITS = 4096
 
@@ -58,10 +58,9 @@ def bootstrap_intervals(
         return pa.table({"category": group["category"][:1], "n": [sizes.sum()], **figures})
 
     # Resampling is heavy for its few bytes, so its tasks must not be merged by size.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     intervals = (
         units.withColumn("stream", F.xxhash64(F.lit(seed), "category"))
-        .repartition(tasks, "category")
+        .repartition(shuffle_partitions(df.sparkSession), "category")
         .groupBy("category")
         .applyInArrow(
             resample,

@@ -103,12 +103,18 @@ class ScatterGrid:
 
 
 def scatter_grid(
-    df: DataFrame, columns: Sequence[str], target: str, bins: int = BINS, whole_axes: bool = False
+    df: DataFrame,
+    columns: Sequence[str],
+    target: str,
+    by: Sequence[str] = (),
+    bins: int = BINS,
+    whole_axes: bool = False,
 ) -> ScatterGrid:
     """Count the rows that have both a column and the target in a grid, for each column.
 
     Axes span the plotted points, or with ``whole_axes`` the whole columns, so that they match
     the columns' histograms. The guides ``x_mean`` and ``y_mean`` are means of the whole columns.
+    Groups are counted separately, but share their axes and guides.
     """
     y = number_sql(target)
     axes = {"y": y}
@@ -127,10 +133,12 @@ def scatter_grid(
     numbers = range(len(columns))
     x_edges = [edges_of(f"x{i}_plotted", f"x{i}") for i in numbers]
     y_edges = [edges_of(f"y{i}_plotted", "y") for i in numbers]
+    groups = [column(name) for name in by]
     counts = (
-        numeric_cells(require_present(df, [target]), columns, [number(target).alias("y")])
+        numeric_cells(require_present(df, [target]), columns, [*groups, number(target).alias("y")])
         .groupBy(
             "column_no",
+            *groups,
             bin_index(F.col("value"), x_edges).alias("x_bin"),
             bin_index(F.col("y"), y_edges).alias("y_bin"),
         )

@@ -10,10 +10,15 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tableprep.functions.expressions import column, fold_sql, quoted
 from tableprep.operators.columns import scalar_columns
+from tableprep.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+# A key is hot if it has more than its share among this many.
 HOT_KEYS = 500
+# Each task makes its own sketch, so beyond this many, tasks take more rows instead.
+MAX_SKETCHES = 20_000
 
+_SALTS_PER_TASK = 8
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -60,6 +65,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     key_hash = F.xxhash64(*map(column, keys))
     total, frequent = (
         rows.select(key_hash.alias("key"))
+        .coalesce(MAX_SKETCHES)
         .selectExpr("count(*)", f"approx_top_k(key, {HOT_KEYS}, {4 * HOT_KEYS})")
         .collect()[0]
     )
@@ -67,8 +73,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if not shares:
         return rows.join(lookup, list(keys), how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = math.ceil(8 * partitions * max(shares.values()))
+    fair_tasks = shuffle_partitions(rows.sparkSession) * max(shares.values())
+    salts = math.ceil(_SALTS_PER_TASK * fair_tasks)
     is_hot = key_hash.isin(list(shares))
     # A retried task must salt its rows as before, so the salt is not random. The partition
     # number separates exact copies, which no hash of their content can.

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.expressions import pick, quoted
-from tableprep.session import checkpoint, small_table
+from tableprep.session import checkpoint, shuffle_partitions, small_table
 
-COPIES_PER_TASK = 100_000
+COPIES_PER_CHUNK = 10_000
 
 # monotonically_increasing_id() holds the row's position in its partition in the low 33 bits.
 _POSITION_BITS = 33
@@ -68,16 +68,15 @@ def number_values(values: DataFrame, order: Sequence[str], name: str) -> DataFra
 def number_copies(df: DataFrame, name: str = "copy_no") -> DataFrame:
     """Number the exact copies of each row from 0, which gives a table without a key one.
 
-    Copies are counted before the shuffle and written out again after it. A row with very many
-    copies is written out by many tasks.
+    Copies are counted before the shuffle, and the counts are dealt out in chunks to be written
+    out again. A row with very many copies is thus never in one task.
     """
     columns = [quoted(column_name) for column_name in df.columns]
-    counted = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    few = counted.where(f"_copies <= {COPIES_PER_TASK}").withColumn("_first", F.lit(0))
-    many = (
-        counted.where(f"_copies > {COPIES_PER_TASK}")
-        .withColumn("_first", F.expr(f"explode(sequence(0, _copies - 1, {COPIES_PER_TASK}))"))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, "_first", *columns)
+    numbers = f"sequence(_first, least(_first + {COPIES_PER_CHUNK}, _copies) - 1)"
+    return (
+        df.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.expr(f"explode(sequence(0, _copies - 1, {COPIES_PER_CHUNK}))"))
+        .repartition(shuffle_partitions(df.sparkSession), "_first", *columns)
+        .selectExpr(*columns, f"explode({numbers}) AS {quoted(name)}")
     )
-    numbers = f"sequence(_first, least(_first + {COPIES_PER_TASK}, _copies) - 1)"
-    return few.unionByName(many).selectExpr(*columns, f"explode({numbers}) AS {quoted(name)}")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tableprep.functions.expressions import array_sql, column, number_sql, pick, value_sql
 from tableprep.operators.cells import (
@@ -145,7 +146,15 @@ def role(is_numeric: Column) -> Column:
 
 
 def head(df: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
-    """The first ``rows`` by ``key``. Each task passes on only its own first rows."""
+    """The first ``rows`` by ``key``.
+
+    A whole-number or text key is scanned alone first. Its last wanted value then lets the scan of
+    the other columns skip nearly all of the table.
+    """
+    leading = column(key[0])
+    if isinstance(df.schema[key[0]].dataType, (IntegralType, StringType)):
+        firsts = df.select(leading).orderBy(leading).take(rows)
+        df = df.where(leading.isNull() | (leading <= (firsts[-1][0] if firsts else None)))
     return df.orderBy(*map(column, key)).limit(rows)
 
 

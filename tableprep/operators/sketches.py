@@ -5,68 +5,88 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from tableprep.functions.expressions import array_sql, number_sql, quoted, value_sql
-from tableprep.operators.cells import name_columns
+from tableprep.operators.cells import name_columns, with_every_column
 from tableprep.operators.columns import numeric_columns
+from tableprep.operators.joins import MAX_SKETCHES
 from tableprep.operators.quantiles import Cuts
 
-# A KLL sketch of this size misses a rank by under 0.1% of the values, with 99% confidence.
-KLL_SIZE = 4000
+# A KLL sketch of this size misses a rank by under 0.15% of the values, with 99% confidence. Its
+# count and extremes are exact.
+KLL_SIZE = 2000
 # 2 ** 15 HyperLogLog registers give a standard error of 0.6%.
 REGISTER_BITS = 15
 
-_SKETCHES_PER_CORE = 2
+_MERGING_TASKS = 128
 
 
-def _in_few_tasks(df: DataFrame) -> DataFrame:
-    """Make the number of sketches to merge follow the size of the cluster, not of the data."""
-    return df.coalesce(_SKETCHES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism)
+def _partial_sketches(df: DataFrame, values: Sequence[str], aggregates: str) -> DataFrame:
+    """Run the ``aggregates`` of ``{x}`` on each value, giving a few rows per ``column_no``.
 
-
-def _row_per_column(df: DataFrame, aggregates: Sequence[str]) -> DataFrame:
-    """Run each column's aggregates in one scan, as the fields of ``found`` by ``column_no``.
-
-    Sketches are several times faster side by side than grouped by column.
+    Sketches fill several times faster side by side than grouped by column. They are merged in
+    two steps, so that no single task has to read them all.
     """
-    found = array_sql(f"struct({own})" for own in aggregates)
-    one_row = _in_few_tasks(df).selectExpr(f"{found} AS found")
-    return one_row.selectExpr("posexplode_outer(found) AS (column_no, found)")
+    inputs = df.selectExpr(*[f"{value} AS x{i}" for i, value in enumerate(values)])
+    found = array_sql(f"struct({aggregates.format(x=name)})" for name in inputs.columns)
+    partial = (
+        inputs.coalesce(MAX_SKETCHES)
+        .withColumn("merger", F.spark_partition_id() % _MERGING_TASKS)
+        .groupBy("merger")
+        .agg(F.expr(f"{found} AS found"))
+        .selectExpr("posexplode_outer(found) AS (column_no, found)")
+        .select("column_no", "found.*")
+    )
+    return with_every_column(partial, values)
 
 
 def _sketched(df: DataFrame, columns: Sequence[str], parts: int) -> DataFrame:
-    aggregates = (
-        "count({x}) AS n, avg({x}) AS mean_value, min({x}) AS min_value, max({x}) AS max_value,"
-        f" kll_sketch_agg_double({{x}}, {KLL_SIZE}) AS sketch"
+    aggregates = f"sum({{x}}) AS total, kll_sketch_agg_double({{x}}, {KLL_SIZE}) AS sketch"
+    levels = array_sql(f"{j / parts!r}D" for j in range(parts + 1))
+    return (
+        _partial_sketches(df, [number_sql(name) for name in columns], aggregates)
+        .groupBy("column_no")
+        .agg(F.sum("total").alias("total"), F.kll_merge_agg_double("sketch", KLL_SIZE).alias("kll"))
+        .withColumn("n", F.kll_sketch_get_n_double("kll"))
+        .selectExpr("*", f"if(n > 0, kll_sketch_get_quantile_double(kll, {levels}), NULL) AS cuts")
     )
-    levels = array_sql(f"{j / parts!r}D" for j in range(1, parts))
-    found = _row_per_column(df, [aggregates.format(x=number_sql(name)) for name in columns])
-    cuts = f"if(found.n > 0, kll_sketch_get_quantile_double(found.sketch, {levels}), NULL) AS cuts"
-    return found.selectExpr("column_no", "found.*", cuts)
 
 
 def estimate_quantiles(df: DataFrame, columns: Sequence[str], parts: int) -> Cuts:
     """As ``quantiles.quantiles``, with exact extremes and estimates of the cuts between them."""
-    found = _sketched(df, columns, parts).select("column_no", "min_value", "cuts", "max_value")
-    return {columns[i]: cuts and [low, *cuts, high] for i, low, cuts, high in found.collect()}
+    found = dict(_sketched(df, columns, parts).select("column_no", "cuts").collect())
+    return {name: found[i] for i, name in enumerate(columns)}
 
 
 def estimate_description(df: DataFrame) -> DataFrame:
     """Exact count, mean and extremes of each numeric column, with estimated quartiles."""
-    columns = numeric_columns(df)
-    quartiles = ["cuts[0] AS q1", "cuts[1] AS median_value", "cuts[2] AS q3"]
+    columns, cuts = numeric_columns(df), ["min_value", "q1", "median_value", "q3", "max_value"]
     described = _sketched(df, columns, 4).selectExpr(
-        "column_no", "n", "mean_value", "min_value", *quartiles, "max_value"
+        "column_no",
+        "n",
+        "try_divide(total, n) AS mean_value",
+        *[f"cuts[{j}] AS {name}" for j, name in enumerate(cuts)],
     )
     return name_columns(described, columns)
 
 
+def _as_bigint_sql(field: StructField) -> str:
+    name = quoted(field.name)
+    if isinstance(field.dataType, LongType):
+        return name
+    return f"nvl2({value_sql(field)}, xxhash64({name}), NULL)"
+
+
 def estimate_distinct(df: DataFrame) -> DataFrame:
     """A HyperLogLog ``distinct_estimate`` per column; small counts come out all but exact."""
-    sketch = f"hll_sketch_agg(nvl2({{x}}, xxhash64({{x}}), NULL), {REGISTER_BITS}) AS sketch"
-    found = _row_per_column(df, [sketch.format(x=value_sql(field)) for field in df.schema])
-    estimate = "hll_sketch_estimate(found.sketch) AS distinct_estimate"
-    return name_columns(found.selectExpr("column_no", estimate), df.columns)
+    hashes = [_as_bigint_sql(field) for field in df.schema]
+    estimates = (
+        _partial_sketches(df, hashes, f"hll_sketch_agg({{x}}, {REGISTER_BITS}) AS sketch")
+        .groupBy("column_no")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("distinct_estimate"))
+    )
+    return name_columns(estimates, df.columns)
 
 
 def estimate_frequent_codes(
@@ -79,7 +99,7 @@ def estimate_frequent_codes(
     of it.
     """
     codes = f"CAST({array_sql(map(quoted, columns))} AS array<bigint>)"
-    cells = _in_few_tasks(df).selectExpr(f"posexplode({codes}) AS (column_no, value)")
+    cells = df.coalesce(MAX_SKETCHES).selectExpr(f"posexplode({codes}) AS (column_no, value)")
     candidates, counters = math.ceil(2 / min_share), math.ceil(14 / min_share)
     frequent = (
         cells.where("value IS NOT NULL")

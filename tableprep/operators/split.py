@@ -2,7 +2,7 @@
 
 Each row draws a number from a hash of its key and the seed, so membership never depends on row
 order, partitioning or task retries. For exact sizes the draws are cut at the right two ranks.
-Finding these takes a few scans of the key alone; the table itself is never shuffled.
+Finding these takes a few scans of the key alone; a table that has a key is never shuffled.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.expressions import constant_sql, quoted, value_sql
-from tableprep.operators.joins import lookup_join, measure_bytes
+from tableprep.operators.joins import lookup_join
 from tableprep.operators.ordering import number_copies, running_totals
 from tableprep.operators.quantiles import cell_reader, column_runs, group_runs
 from tableprep.session import checkpoint, materialize
@@ -24,7 +24,6 @@ SEED = 1349
 
 _DRAW_BITS = 52
 _ATTEMPTS = 4
-_COPY_NO = "_copy_no"
 
 
 @dataclass(frozen=True)
@@ -52,11 +51,15 @@ def train_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("split") == TRAIN)
 
 
-def _draw(key: Sequence[str], seed: int, attempt: int = 0) -> Column:
-    """A uniform double in [1, 2), where doubles are evenly spaced."""
+def _hash_sql(key: Sequence[str], seed: int, attempt: int = 0) -> str:
     # The hash skips nulls, so (1, null) and (null, 1) need the flags to differ.
     parts = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in key)
-    bits = f"shiftrightunsigned(xxhash64({seed:d}L, {attempt}, {parts}), {64 - _DRAW_BITS})"
+    return f"xxhash64({seed:d}L, {attempt}, {parts})"
+
+
+def _draw(key: Sequence[str], seed: int, attempt: int = 0) -> Column:
+    """A uniform double in [1, 2), where doubles are evenly spaced."""
+    bits = f"shiftrightunsigned({_hash_sql(key, seed, attempt)}, {64 - _DRAW_BITS})"
     return F.expr(f"1 + {bits} * {constant_sql(2.0**-_DRAW_BITS)}")
 
 
@@ -88,14 +91,16 @@ def split_exactly(
     Args:
         df: the rows to split.
         key: columns that identify a row. With ``None``, rows are identified by their content and
-            exact copies are drawn independently, which costs one shuffle.
+            exact copies are drawn independently, for which the table has to be shuffled.
         seed: selects one of the possible splits.
         stratify: a column whose classes, null included, keep their share in every split.
         shares: the sizes of the splits.
     """
     if key is None:
-        keyed = materialize(number_copies(df, _COPY_NO))
-        return split_exactly(keyed, keyed.columns, seed, stratify, shares).drop(_COPY_NO)
+        key = ["_content", "_copy_no"]
+        hashed = df.withColumn("_content", F.expr(_hash_sql(df.columns, seed)))
+        keyed = materialize(number_copies(hashed, "_copy_no"))
+        return split_exactly(keyed, key, seed, stratify, shares).drop(*key)
     if stratify is None:
         cut = partial(_cut_table, df, shares)
     else:
@@ -156,15 +161,16 @@ def _cut_classes(df: DataFrame, name: str, quotas: DataFrame, draw: Column) -> D
     holds = [_holds_sql("train_end"), _holds_sql("validate_end")]
     draws = df.select(_class(df, name), draw.alias("value"))
     runs = group_runs(draws, "_class", " OR ".join(holds), quotas)
-    if not runs.where("size > 1").isEmpty():
-        return None
-    cuts = runs.groupBy("_class").agg(
-        F.expr(f"max(if({holds[0]}, value, NULL)) AS _validate_from"),
-        F.expr(f"max(if({holds[1]}, value, NULL)) AS _test_from"),
+    cuts = checkpoint(
+        runs.groupBy("_class").agg(
+            F.expr(f"max(if({holds[0]}, value, NULL)) AS _validate_from"),
+            F.expr(f"max(if({holds[1]}, value, NULL)) AS _test_from"),
+            F.expr("max(size) > 1 AS shared"),
+        )
     )
-    # A class's two cuts take as much room as its two quotas.
-    classed = df.select("*", _class(df, name))
-    return lookup_join(classed, cuts, ["_class"], lookup_bytes=measure_bytes(quotas)).select(
+    if not cuts.where("shared").isEmpty():
+        return None
+    return lookup_join(df.select("*", _class(df, name)), cuts.drop("shared"), ["_class"]).select(
         *map(quoted, df.columns),
         _assign(draw, F.col("_validate_from"), F.col("_test_from")).alias("split"),
     )

@@ -12,6 +12,7 @@ from tableprep.operators.columns import numeric_columns, scalar_columns
 from tableprep.operators.missing import missing_by_row, most_missing_first, table_info
 from tableprep.operators.profile import describe_cells, head, value_counts
 from tableprep.operators.quantiles import quantiles
+from tableprep.session import run_together
 
 HEAD_ROWS = 3
 
@@ -69,16 +70,21 @@ def summarize(df: DataFrame, key: Sequence[str]) -> Summary:
     """
     numeric = numeric_columns(df)
     others = scalar_columns(df, exclude=numeric)
-    cuts = quantiles(df, numeric, 4)
+    cuts, first_rows, by_row = run_together(
+        df.sparkSession,
+        lambda: quantiles(df, numeric, 4),
+        lambda: head(df, key, HEAD_ROWS),
+        lambda: most_missing_first(missing_by_row(df, key), key),
+    )
     ranges = {name: [own[0], own[-1]] if own else [None, None] for name, own in cuts.items()}
     frequencies = value_counts(df, others).select("column_no", "text_value", "n")
     return Summary(
-        head=head(df, key, HEAD_ROWS),
+        head=first_rows,
         info=table_info(df).orderBy("missing_rank", "column_no"),
         statistics=name_columns(describe_cells(numeric_cells(df, numeric), cuts), numeric),
         frequencies=name_columns(
             frequencies.orderBy("column_no", frequencies["n"].desc(), "text_value"), others
         ),
         bins=histogram(df, numeric, right_closed=True, ranges=ranges),
-        missing_by_row=most_missing_first(missing_by_row(df, key), key),
+        missing_by_row=by_row,
     )

@@ -64,7 +64,8 @@ def single_family_from_database(
     spark: SparkSession, database: Database, query: str = SINGLE_FAMILY_QUERY
 ) -> DataFrame:
     """The narrow extract, filtered and joined by the source database so that only it is sent."""
-    rows = database.read_query(spark, query, split_on="transaction_id")
+    span = database.span(spark, TRANSACTIONS, "id")
+    rows = database.read_query(spark, query, "transaction_id", span)
     return _in_lower_case(rows).drop("transaction_id")
 
 

@@ -21,6 +21,7 @@ __all__ = [
     "regression_errors",
     "baseline_errors",
     "residuals",
+    "residual_grid",
     "prediction_curve",
     "errors_by_segment",
 ]
@@ -68,6 +69,25 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(scored, properties, [PARCEL]).select(*scored.columns, *attached)
 
 
+def residual_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each model's scores in a grid of prediction by residual: its residual plot.
+
+    A funnel or a curve in the counts shows errors that depend on the predicted value.
+    """
+    scores = require_present(read_table(spark, data_dir, MODEL_SCORES), [MODEL])
+    grid = charts.scatter_grid(evaluate.with_residuals(scores), ["yhat"], "residual", by=[MODEL])
+    return grid.cells.selectExpr(
+        MODEL,
+        "x_bin AS yhat_bin",
+        "y_bin AS residual_bin",
+        "x_lower_edge AS yhat_from",
+        "x_upper_edge AS yhat_to",
+        "y_lower_edge AS residual_from",
+        "y_upper_edge AS residual_to",
+        "n",
+    )
+
+
 def prediction_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each model's mean actual and predicted value along living area."""
     areas = read_properties(spark, data_dir, PARCEL, LIVING_AREA)

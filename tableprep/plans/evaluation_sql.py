@@ -33,6 +33,16 @@ RESIDUALS_SQL = f"""{_SCORES}
            calculatedfinishedsquarefeet, regionidzip
     FROM scores LEFT JOIN properties USING (parcelid)"""
 
+RESIDUAL_GRID_SQL = f"""{_SCORES},
+    points AS (
+        SELECT 'yhat' AS column_name, model_name, yhat, y - yhat AS residual
+        FROM scores WHERE model_name IS NOT NULL)
+    SELECT model_name, a.bin AS yhat_bin, b.bin AS residual_bin, a.lower_edge AS yhat_from,
+           a.upper_edge AS yhat_to, b.lower_edge AS residual_from, b.upper_edge AS residual_to,
+           count(*) AS n
+    FROM points JOIN {bins_of("points", "yhat")} a ON {in_bin("yhat", "a")}
+    JOIN {bins_of("points", "residual")} b ON {in_bin("residual", "b")} GROUP BY ALL"""
+
 PREDICTION_CURVE_SQL = f"""{_SCORES},
     points AS (
         SELECT 'area' AS column_name, model_name, calculatedfinishedsquarefeet AS x, y, yhat

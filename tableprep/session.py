@@ -20,8 +20,12 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles longer methods, which expressions over many columns can produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs make many similar passes, which can then share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every Column dominates planning time on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +37,16 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session was told to use after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every machine can reach, as named by ``spark.checkpoint.dir``.
 
@@ -42,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all machines can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tableprep-"))
     return context.getCheckpointDir()

@@ -1,17 +1,19 @@
-"""Loading CSV extracts that have a header, one record per line and an unnamed index column.
+"""Loading CSV files that have a header and one record per line.
 
 Files are read as lines, so a large file is shared among tasks, and a malformed line is kept
-whole instead of spoiling its neighbours. Reading and parsing also work on streams.
+whole instead of spoiling its neighbours. Reading and parsing also work on streams. In *indexed*
+files, as pandas writes them, the first field is an unnamed row number, which is dropped.
 """
 
+import csv
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StructType
 
 from tableprep.functions.csv_fields import (
     has_fields,
@@ -21,7 +23,7 @@ from tableprep.functions.csv_fields import (
     split_fields,
     unquote,
 )
-from tableprep.functions.expressions import column, pick, quoted
+from tableprep.functions.expressions import pick, quoted
 from tableprep.operators.cells import typed_cells, with_every_column
 from tableprep.sources.tables import StoredTable
 
@@ -101,38 +103,37 @@ def records(lines: DataFrame) -> DataFrame:
     return lines.where("NOT is_header AND line != ''").drop("is_header")
 
 
-def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``well_formed``, and the text of each field after the index; null if malformed."""
-    line = F.col("line")
-    fields = F.when(has_fields(line, len(names) + 1), split_fields(line))
-    texts = {name: unquote(F.get("_fields", i)) for i, name in enumerate(names, start=1)}
-    split = lines.withColumn("_fields", fields)
-    return split.withColumns({"well_formed": F.isnotnull("_fields"), **texts}).drop("_fields")
+def _field_texts(count: int, indexed: bool) -> list[Column]:
+    """The text of each field after the index, from the column ``fields``."""
+    return [unquote(F.get("fields", i + indexed)) for i in range(count)]
 
 
 def _reads_as(text: Column, data_type: DataType) -> Column:
-    readable = text.try_cast(data_type).isNotNull()
-    if isinstance(data_type, IntegralType):
-        readable = is_whole_number(text) & readable
-    elif isinstance(data_type, FractionalType):
-        readable = is_number(text) & readable
-    return text.isNull() | readable
+    if isinstance(data_type, LongType):
+        return text.isNull() | is_whole_number(text)
+    if isinstance(data_type, DoubleType):
+        return text.isNull() | is_number(text)
+    return text.isNull() | text.try_cast(data_type).isNotNull()
 
 
-def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_records(lines: DataFrame, schema: StructType, indexed: bool = True) -> DataFrame:
     """Read each ``line`` by the declared schema: ``file_name``, its columns and ``bad_line``.
 
     A line with a stray quote, a wrong number of fields or a value not of its declared type gives
     nulls, and its whole text in ``bad_line``.
     """
-    readable = F.col("well_formed")
-    for field in schema:
-        readable &= _reads_as(column(field.name), field.dataType)
-    checked, good = _with_fields(lines, schema.names).withColumn("_good", readable), F.col("_good")
-    return checked.select(
-        "file_name",
-        *[F.when(good, column(f.name).try_cast(f.dataType)).alias(f.name) for f in schema],
-        F.when(~good, F.col("line")).alias("bad_line"),
+    line, good = F.col("line"), F.col("good")
+    fields = F.when(has_fields(line, len(schema) + indexed), split_fields(line))
+    declared = {f"text{i}": field for i, field in enumerate(schema)}
+    readable = F.isnotnull("fields")
+    for text, field in declared.items():
+        readable &= _reads_as(F.col(text), field.dataType)
+    values = [F.when(good, F.col(t).cast(f.dataType)).alias(f.name) for t, f in declared.items()]
+    return (
+        lines.withColumn("fields", fields)
+        .withColumns(dict(zip(declared, _field_texts(len(schema), indexed))))
+        .withColumn("good", readable)
+        .select("file_name", *values, F.when(~good, line).alias("bad_line"))
     )
 
 
@@ -152,11 +153,11 @@ def unexpected_headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return unexpected.selectExpr("file_name", "line AS header").distinct()
 
 
-def text_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+def text_fields(lines: DataFrame, names: Sequence[str], indexed: bool = True) -> DataFrame:
     """The fields of the well-formed lines as text columns, without the index."""
-    well_formed = lines.where(has_fields(F.col("line"), len(names) + 1))
-    split = well_formed.select(split_fields(F.col("line")).alias("_fields"))
-    return split.select(*[unquote(F.get("_fields", i + 1)).alias(n) for i, n in enumerate(names)])
+    well_formed = lines.where(has_fields(F.col("line"), len(names) + indexed))
+    split = well_formed.select(split_fields(F.col("line")).alias("fields"))
+    return split.select(*_field_texts(len(names), indexed)).toDF(*names)
 
 
 def infer_types(fields: DataFrame) -> DataFrame:
@@ -195,3 +196,20 @@ def inferred_schema(inferred: DataFrame) -> str:
     """The result of ``infer_types`` as a DDL schema."""
     fields = sorted(inferred.select("field_no", "column_name", "inferred_type").collect())
     return ", ".join(f"{quoted(name)} {type_name}" for _, name, type_name in fields)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read CSV files of one layout in a single call, as ``parse_records`` gives them.
+
+    The header tells whether they are indexed. Without a ``schema``, it also names the columns,
+    and their types are inferred from all rows.
+    """
+    header = spark.read.text(path).first()
+    if header is None:
+        raise ValueError(f"No CSV header in {path}")
+    names = next(csv.reader([header.value]))
+    indexed, lines = names[0] == "", records(read_lines(spark.read, path))
+    if schema is None:
+        inferred = infer_types(text_fields(lines, names[indexed:], indexed))
+        schema = StructType.fromDDL(inferred_schema(inferred))
+    return parse_records(lines, schema, indexed)

@@ -12,6 +12,9 @@ from tableprep.operators.columns import with_sql
 
 SETTINGS_PREFIX = "spark.tableprep.database."
 
+# The least and greatest value of the column by which a read is divided.
+Span = tuple[int, int]
+
 _FETCH_ROWS = 10_000
 
 
@@ -53,11 +56,23 @@ class Database:
         go to the first. Choose an indexed record number, not a skewed key. ``None`` reads
         through one connection, which suits only small tables.
         """
-        return self._read(spark, table, split_on)
+        return self._read(spark, table, split_on, None)
+
+    def read_query(
+        self, spark: SparkSession, query: str, split_on: str | None, span: Span | None = None
+    ) -> DataFrame:
+        """Have the database run a query, and read only its result, as ``read_table`` would.
 
-    def read_query(self, spark: SparkSession, query: str, split_on: str | None) -> DataFrame:
-        """Have the database run a query, and read only its result, as ``read_table`` would."""
-        return self._read(spark, f"({query.strip().rstrip(';')})", split_on)
+        Give the column's rough ``span`` to spare the database running the query once more just to
+        find it. The span only balances the readers; rows outside it are read too.
+        """
+        return self._read(spark, f"({query.strip().rstrip(';')})", split_on, span)
+
+    def span(self, spark: SparkSession, table: str, name: str) -> Span:
+        """The extremes of a whole-number column, found by the database; zeros if it is empty."""
+        extremes = self._select(spark, f"MIN({name}) AS lowest, MAX({name}) AS highest", table)
+        lowest, highest = extremes.collect()[0]
+        return int(lowest or 0), int(highest or 0)
 
     @property
     def _is_mysql(self) -> bool:
@@ -79,29 +94,24 @@ class Database:
             .load()
         )
 
-    def _read(self, spark: SparkSession, relation: str, split_on: str | None) -> DataFrame:
-        schema = self._select(spark, "*", relation).schema
+    def _read(
+        self, spark: SparkSession, relation: str, split_on: str | None, span: Span | None
+    ) -> DataFrame:
+        schema, shares = self._select(spark, "*", relation).schema, {}
+        if split_on is not None:
+            key = next((name for name in schema.names if name.lower() == split_on.lower()), None)
+            if key is None:
+                raise ValueError(f"Cannot split on {split_on!r}; the columns are {schema.names}")
+            lowest, highest = span or self.span(spark, relation, self._identifier(key))
+            shares = {
+                "partitionColumn": key,
+                "lowerBound": lowest,
+                "upperBound": highest,
+                "numPartitions": self.readers,
+            }
         # JDBC passes timestamps through the reading machine's time zone, so they travel as text.
         clocks = [f.name for f in schema if isinstance(f.dataType, TimestampNTZType)]
         forms = ["CAST({0} AS CHAR(29)) AS {0}" if n in clocks else "{0}" for n in schema.names]
         columns = [form.format(self._identifier(n)) for form, n in zip(forms, schema.names)]
-        shares = {} if split_on is None else self._shares(spark, relation, schema.names, split_on)
         rows = self._select(spark, ", ".join(columns), relation, **shares)
         return with_sql(rows, {n: f"try_cast({quoted(n)} AS timestamp_ntz)" for n in clocks})
-
-    def _shares(self, spark: SparkSession, relation: str, names: list[str], split_on: str) -> dict:
-        """The options that divide a read, from the column's extremes as the database finds them."""
-        name = next((name for name in names if name.lower() == split_on.lower()), None)
-        if name is None:
-            raise ValueError(f"Cannot split on {split_on!r}; the columns are {names}")
-        key = self._identifier(name)
-        bounds = self._select(spark, f"MIN({key}) AS lowest, MAX({key}) AS highest", relation)
-        lowest, highest = bounds.collect()[0]
-        if lowest is None:
-            return {}
-        return {
-            "partitionColumn": name,
-            "lowerBound": int(lowest),
-            "upperBound": int(highest),
-            "numPartitions": self.readers,
-        }

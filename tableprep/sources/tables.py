@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tableprep.functions.expressions import quoted
 from tableprep.operators.columns import nan_as_null
 from tableprep.session import small_table
 from tableprep.sources.versions import Versions
@@ -33,7 +34,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read a source table, or the named columns of it, with NaN as null."""
     table = spark.read.parquet(table_path(data_dir, name))
-    return nan_as_null(table.selectExpr(*columns) if columns else table)
+    return nan_as_null(table.selectExpr(*map(quoted, columns)) if columns else table)
 
 
 class StoredTable:

@@ -13,7 +13,7 @@ from tableprep.operators.profile import moments
 from tableprep.plans.housing import MODEL_SCORES, PROPERTIES
 from tableprep.sources.tables import KeyedTable
 from tableprep.sources.workspace import Workspace
-from tableprep.streaming.runner import StreamJob, first_deliveries, replay_table
+from tableprep.streaming.runner import StreamJob, computed_once, first_deliveries, replay_table
 
 __all__ = ["stream_column_profile", "stream_model_errors"]
 
@@ -59,7 +59,7 @@ def monitor_errors(scores: DataFrame, workspace: Workspace) -> StreamJob:
 
     table = KeyedTable(workspace.spark, workspace.path("daily_errors"), fullest)
     table.create(days.schema)
-    return StreamJob(workspace, days, table.upsert, table.read, output_mode="update")
+    return StreamJob(workspace, days, computed_once(table.upsert), table.read, output_mode="update")
 
 
 def stream_column_profile(

@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tableprep.operators.columns import nan_as_null
-from tableprep.session import run_together
-from tableprep.sources.tables import table_path
+from tableprep.session import is_local, run_together
+from tableprep.sources.tables import StoredTable, table_path
 from tableprep.sources.workspace import Workspace
 
+# Stores a batch under its number.
+Store = Callable[[DataFrame, int], None]
+
 BACKFILL_BATCHES = 3
+BATCH_FILES_PER_CORE = 16
+ROWS_PER_ARRIVAL = 100_000
 
 # No record is ever too late, so state is never dropped and has to live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -24,15 +29,20 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply ``STATE_SETTINGS`` where the session has no choice of its own, for a query's start."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    wanted = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition of the state is a database of its own; one machine needs no 200.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:
@@ -40,6 +50,22 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def computed_once(store: Store) -> Store:
+    """Compute each batch in full, and hold it while ``store`` reads it any number of times.
+
+    Stateful steps need this: they must run once per batch, even one that is already stored.
+    """
+
+    def store_held(batch: DataFrame, number: int) -> None:
+        try:
+            batch.persist().count()
+            store(batch, number)
+        finally:
+            batch.unpersist()
+
+    return store_held
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, how each of its batches is stored, and how the stored result is read.
@@ -50,28 +76,18 @@ class StreamJob:
 
     workspace: Workspace
     rows: DataFrame
-    store: Callable[[DataFrame, int], object]
+    store: Store
     result: Callable[[], DataFrame]
     output_mode: str = "append"
 
-    def _store_batch(self, batch: DataFrame, number: int) -> None:
-        # Stateful steps commit only if the batch is run in full, and they must run only once,
-        # however many tables take it or already have it.
-        batch.persist()
-        try:
-            batch.count()
-            self.store(batch, number)
-        finally:
-            batch.unpersist()
-
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream; the arguments are those of ``DataStreamWriter.trigger``."""
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.workspace.path("progress"))
-            .foreachBatch(self._store_batch)
+            .foreachBatch(self.store)
         )
-        with _state_on_disk(self.workspace.spark):
+        with _state_settings(self.workspace.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -82,7 +98,7 @@ class StreamJob:
 
 def appending(
     workspace: Workspace, rows: DataFrame, routes: Mapping[str, Callable[[DataFrame], DataFrame]]
-) -> Callable[[DataFrame, int], None]:
+) -> Store:
     """A ``store`` that appends each route's part of a batch to the table named after the route."""
     for name, route in routes.items():
         workspace.table(name).create(route(rows).schema)
@@ -94,14 +110,15 @@ def appending(
         ]
         run_together(workspace.spark, *appends)
 
-    return store
+    return computed_once(store)
 
 
 def in_batches(
     spark: SparkSession, files: int, batches: int = BACKFILL_BATCHES
 ) -> DataStreamReader:
-    """A reader that takes this many files in several batches."""
-    return spark.readStream.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1))
+    """A reader that takes this many files in at least ``batches``, none too large to hold."""
+    most = BATCH_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxFilesPerTrigger", min(files // batches, most) or 1)
 
 
 def replay_table(
@@ -116,9 +133,10 @@ def replay_table(
     table = spark.read.parquet(path)
     files = len(table.inputFiles())
     if files < batches:
-        arrivals = workspace.table(f"arrivals/{name}")
+        per_file = min(math.ceil(table.count() / batches), ROWS_PER_ARRIVAL)
+        arrivals = StoredTable(spark, workspace.path("arrivals"), maxRecordsPerFile=str(per_file))
         if not arrivals.exists():
-            arrivals.replace(table.repartition(batches * max(table.rdd.getNumPartitions(), 1)))
+            arrivals.replace(table)
         path, files = arrivals.folders()[0], len(arrivals.read().inputFiles())
     return nan_as_null(in_batches(spark, files, batches).schema(table.schema).parquet(path))
 

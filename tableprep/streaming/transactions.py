@@ -17,7 +17,13 @@ from tableprep.plans.housing import (
 )
 from tableprep.sources.tables import KeyedTable
 from tableprep.sources.workspace import Workspace
-from tableprep.streaming.runner import StreamJob, appending, first_deliveries, replay_table
+from tableprep.streaming.runner import (
+    StreamJob,
+    appending,
+    computed_once,
+    first_deliveries,
+    replay_table,
+)
 
 __all__ = ["stream_latest_transaction", "stream_single_family_extract", "stream_outlier_quarantine"]
 
@@ -53,6 +59,7 @@ def extend_extract(
     columns = ["transaction_id", *HOME_COLUMNS, "transactiondate"]
     table.create(records.join(homes, PARCEL).select(columns).schema)
 
+    @computed_once
     def store(batch: DataFrame, number: int) -> None:
         sales = lookup_join(batch, homes, [PARCEL], "inner", homes_bytes)
         table.append(sales.select(columns), number)

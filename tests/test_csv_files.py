@@ -30,6 +30,15 @@ def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path, block_byte
         assert rows(unexpected) == [("b.csv", "0,2,M,1,1,1")]
 
 
+@pytest.mark.parametrize("index", ["", ","])
+def test_names_and_types_come_from_the_files(spark, tmp_path, index):
+    lines = ['line,"a.b, c",value', "1,2,x", ",2.5,7", "short"]
+    (tmp_path / "t.csv").write_text("\n".join(index + line for line in lines))
+    parsed = csv_files.read_csv(spark, str(tmp_path)).drop("file_name")
+    assert parsed.dtypes[:3] == [("line", "bigint"), ("a.b, c", "double"), ("value", "string")]
+    assert rows(csv_files.good_rows(parsed)) == [(1, 2, "x"), (None, 2.5, "7")]
+
+
 def test_a_long_file_is_laid_out_in_parts_that_read_back_whole(spark, odd_dir, workspace):
     archive = read_table(spark, odd_dir, "mall_customer_csv")
     folder = csv_files.lay_out_files(archive, workspace.table("files", "text"), lines_per_part=10)

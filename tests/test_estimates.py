@@ -41,7 +41,7 @@ def test_description(spark, folder, properties):
 
 def test_distinct_counts(spark, folder, properties):
     found = rows(profiling.approx_distinct_counts(spark, folder))
-    assert [name for name, *_ in found] == list(properties)
+    assert sorted(name for name, *_ in found) == sorted(properties)
     for name, estimate, role in found:
         exact = properties[name].nunique()
         assert abs(estimate - exact) <= 0.05 * exact
@@ -66,7 +66,8 @@ def test_sketches_hold_on_sorted_input_far_beyond_their_size(spark):
     df = spark.range(size).selectExpr("id", code)
     cuts = sketches.estimate_quantiles(df, ["id"], 100)["id"]
     np.testing.assert_allclose(cuts, np.linspace(0, size - 1, 101), atol=0.002 * size)
-    assert rows(sketches.estimate_distinct(df))[0] == ("id", pytest.approx(size, rel=0.03))
+    assert (cuts[0], cuts[-1]) == (0, size - 1)
+    assert dict(rows(sketches.estimate_distinct(df)))["id"] == pytest.approx(size, rel=0.03)
     frequent = rows(sketches.estimate_frequent_codes(df, df.columns))
     assert frequent == [("code", 0, pytest.approx(10_000, abs=2500), size)]
 

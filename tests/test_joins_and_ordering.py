@@ -83,7 +83,7 @@ def test_running_totals_continue_across_ranges(spark, as_if_large):
 
 
 def test_copies_are_numbered_by_many_tasks(as_if_large, skewed, monkeypatch):
-    monkeypatch.setattr(ordering, "COPIES_PER_TASK", 70)
+    monkeypatch.setattr(ordering, "COPIES_PER_CHUNK", 70)
     copies = Counter(values(skewed, "key"))
     numbered = ordering.number_copies(skewed)
     assert_rows(numbered, [(key, i) for key, count in copies.items() for i in range(count)])

@@ -95,7 +95,7 @@ def test_regression_rows_are_trimmed_labelled_and_filled_from_train(spark, odd_d
     expected = kept.assign(
         yearbuilt=year,
         fips=fips,
-        transactiondate=pd.to_datetime(dates, format="%Y-%m-%d", errors="coerce"),
+        transactiondate=pd.to_datetime(dates, format="%Y-%m-%d", errors="coerce").dt.as_unit("us"),
         fips_location=[None if c is pd.NA else COUNTY_NAMES.get(c, str(c)) for c in fips],
         property_age=2017 - year,
     )

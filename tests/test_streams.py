@@ -1,5 +1,6 @@
 """Streams resume after a stop without losing or doubling input, and take late records."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -15,19 +16,22 @@ from tests.test_results_match_sql import STATEMENTS
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 def test_a_stop_before_a_stored_batch_is_confirmed(spark, odd_dir, workspace, monkeypatch, name):
-    store, offered = runner.StreamJob._store_batch, []
+    start, offered = runner.StreamJob.start, []
 
-    def stop_after_the_second(job, batch, number):
-        store(job, batch, number)
-        offered.append(number)
-        if len(offered) == 2:
-            raise RuntimeError("stop")
+    def start_and_stop_after_the_second(job, **trigger):
+        def store(batch, number):
+            job.store(batch, number)
+            offered.append(number)
+            if len(offered) == 2:
+                raise RuntimeError("stop")
 
-    monkeypatch.setattr(runner.StreamJob, "_store_batch", stop_after_the_second)
+        return start(replace(job, store=store), **trigger)
+
+    monkeypatch.setattr(runner.StreamJob, "start", start_and_stop_after_the_second)
     with pytest.raises(StreamingQueryException, match="stop"):
         JOBS[name](spark, odd_dir, workspace.root)
     resumed = JOBS[name](spark, odd_dir, workspace.root)
-    assert offered == [0, 1, 1, 2]
+    assert offered == [0, 1, 1, 2, *range(3, len(offered) - 1)]
     assert_matches_sql(resumed, odd_dir, STATEMENTS[name])
     assert len(list(Path(workspace.root).glob("fits/*/*.json"))) <= 1
 
