@@ -1,5 +1,5 @@
 """Preparation steps that work on any DataFrame.
 
 Null is the only missing value: every operator reads NaN as null. Results are exact and do not
-depend on partitioning, except where a function's name says that it estimates.
+depend on partitioning, unless the caller asks for an estimate.
 """

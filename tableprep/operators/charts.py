@@ -18,7 +18,7 @@ from tableprep.operators.cells import SLOTS, name_columns, numeric_cells, typed_
 from tableprep.operators.columns import with_sql
 from tableprep.operators.filters import require_present
 from tableprep.operators.fitted import Fitted
-from tableprep.operators.profile import Extremes, aggregate_each, extremes, sample_std
+from tableprep.operators.profile import aggregate_each, extremes, sample_std
 from tableprep.session import checkpoint
 
 BINS = 10
@@ -26,44 +26,39 @@ BINS = 10
 Z_95 = 1.96
 
 
-def _count_bins(
-    df: DataFrame, columns: Sequence[str], edges: list[Edges], bins: int, right_closed: bool
-) -> DataFrame:
-    index = bin_index(F.col("value"), edges, right_closed)
+def with_every_bin(counts: DataFrame, edges: Sequence[Edges]) -> DataFrame:
+    """Complete the counts ``n`` by ``column_no`` and ``bin`` with empty bins and both edges."""
+    bins = pick([len(own) - 1 if own else 0 for own in edges], "int")
     empty_bins = (
-        df.sparkSession.range(0, len(columns) * bins, 1, 1)
-        .selectExpr(f"int(id DIV {bins}) AS column_no", f"int(id % {bins}) AS bin", "0 AS n")
-        .where(pick([own is not None for own in edges], "boolean"))
+        counts.sparkSession.range(0, len(edges), 1, 1)
+        .selectExpr("int(id) AS column_no")
+        .select("column_no", F.posexplode(F.array_repeat(F.lit(0), bins)).alias("bin", "n"))
     )
-    return (
-        empty_bins.union(numeric_cells(df, columns).select("column_no", index, F.lit(1)))
-        .groupBy("column_no", "bin")
-        .agg(F.sum("n").alias("n"))
+    completed = empty_bins.union(counts.select(empty_bins.columns)).groupBy("column_no", "bin")
+    return completed.agg(
+        bin_edge(edges, F.col("bin")).alias("lower_edge"),
+        bin_edge(edges, F.col("bin") + 1).alias("upper_edge"),
+        F.sum("n").alias("n"),
     )
 
 
-def _bin_columns(edges: list[Edges]) -> list[str | Column]:
-    lower, upper = bin_edge(edges, F.col("bin")), bin_edge(edges, F.col("bin") + 1)
-    return ["bin", lower.alias("lower_edge"), upper.alias("upper_edge"), "n"]
+def _count_bins(df: DataFrame, columns: Sequence[str], index: Column) -> DataFrame:
+    binned = numeric_cells(df, columns).groupBy("column_no", index.alias("bin"))
+    return binned.agg(F.count("*").alias("n"))
 
 
 def histogram(
-    df: DataFrame,
-    columns: Sequence[str],
-    bins: int = BINS,
-    right_closed: bool = False,
-    ranges: Extremes | None = None,
+    df: DataFrame, columns: Sequence[str], bins: int = BINS, right_closed: bool = False
 ) -> DataFrame:
     """Count each column in equal-width bins, empty ones included.
 
     Bins include their lower edge, and the last also the maximum; ``right_closed`` bins include
-    their upper edge instead. Pass the columns' ``ranges`` if they are known, to save a scan.
+    their upper edge instead.
     """
-    ranges = ranges or extremes(df, columns)
     make_edges = right_closed_edges if right_closed else left_closed_edges
-    edges = [make_edges(*ranges[name], bins) for name in columns]
-    counts = _count_bins(df, columns, edges, bins, right_closed)
-    return name_columns(counts.select("column_no", *_bin_columns(edges)), columns)
+    edges = [make_edges(*own, bins) for own in extremes(df, columns).values()]
+    counts = _count_bins(df, columns, bin_index(F.col("value"), edges, right_closed))
+    return name_columns(with_every_bin(counts, edges), columns)
 
 
 def category_bars(df: DataFrame, columns: Sequence[str], target: str | None = None) -> DataFrame:
@@ -206,9 +201,8 @@ def scaled_histograms(
     names = [f"_plot{i}" for i in range(len(plots))]
     edges = [left_closed_edges(*own, bins) for own in extremes(wide, names).values()]
     nudged = [own and [e - 0.5e-9 * (own[-1] - own[0]) / bins for e in own] for own in edges]
-    counts = _count_bins(wide, names, nudged, bins, right_closed=False)
-    return counts.select(
-        pick([name for name, _ in plots], "string").alias("column_name"),
-        pick([label for _, label in plots], "string").alias("scaler"),
-        *_bin_columns(edges),
+    counts = _count_bins(wide, names, bin_index(F.col("value"), nudged))
+    labelled = with_every_bin(counts, edges).select(
+        pick([label for _, label in plots], "string").alias("scaler"), "*"
     )
+    return name_columns(labelled, [name for name, _ in plots])

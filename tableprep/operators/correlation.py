@@ -103,14 +103,14 @@ def _rank_products(df: DataFrame, columns: Sequence[str], ranks: _Ranks) -> Data
     """For every column ``a`` and partner ``b``, the sum of the ``product`` of their ranks."""
     numbers = range(len(columns))
     cells = [ranks.totals[i].cells if i in ranks.totals else 0 for i in numbers]
-    rows = df.selectExpr(
+    rows = unranked = df.selectExpr(
         *[f"{coarsen_sql(number_sql(columns[i]), ranks.bits[i])} AS cell{i}" for i in numbers]
     )
     # Long rank lists come first: if they need a shuffle, the rows are still narrow.
     for i in sorted(numbers, key=lambda i: -cells[i]):
         own = ranks.table.where(f"column_no = {i}").selectExpr(f"cell cell{i}", f"ranks ranks{i}")
         size = cells[i] * 8 * (max(ranks.scopes) + 9)
-        rows = lookup_join(rows, own, [f"cell{i}"], lookup_bytes=size)
+        rows = lookup_join(rows, own, [f"cell{i}"], lookup_bytes=size, keys_from=unranked)
     own_ranks = array_sql(f"ranks{i}" for i in numbers)
     products = array_sql(f"sum(own[{ranks.scopes[b]}] * ranks{b}[scope])" for b in numbers)
     return (

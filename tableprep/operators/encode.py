@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.functions.expressions import array_sql, column, constant_array, pick, quoted
+from tableprep.functions.expressions import column, constant_array, pick, quoted
 from tableprep.functions.scalars import YES_NO, recode
 from tableprep.operators.cells import SLOTS, name_columns, typed_cells, with_every_column
 from tableprep.operators.columns import text_columns
@@ -65,30 +65,26 @@ class OneHotEncoder(Fitted):
         labels = [None, *[f"{name}_{value}" for value in self.categories[name]]]
         return pick(labels, "string", self._position(name))
 
-    def _with_positions(self, df: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
-        """Look each value up once; also give the SQL of every column's indicators."""
-        positions, indicators = {}, {}
-        for i, (name, values) in enumerate(self.categories.items()):
-            positions[f"_position_{i}"] = self._position(name)
-            indicators[name] = [f"int(_position_{i} = {j + 1})" for j in range(len(values))]
-        return df.withColumns(positions), indicators
-
     def transform(self, df: DataFrame) -> DataFrame:
         """Add one ``<column>_<value>`` column per indicator."""
-        located, indicators = self._with_positions(df)
-        wanted = [f"{name}_{value}" for name, own in self.categories.items() for value in own]
-        encoded = located.selectExpr(*map(quoted, df.columns), *chain(*indicators.values()))
+        positions, indicators, names = {}, [], []
+        for i, (name, values) in enumerate(self.categories.items()):
+            positions[f"_position{i}"] = self._position(name)
+            indicators += [f"int(_position{i} = {j + 1})" for j in range(len(values))]
+            names += [f"{name}_{value}" for value in values]
+        encoded = df.withColumns(positions).selectExpr(*map(quoted, df.columns), *indicators)
         # The names come from the data, so they must never be parsed as SQL.
-        return encoded.toDF(*df.columns, *_distinct_names(wanted, df.columns))
+        return encoded.toDF(*df.columns, *_distinct_names(names, df.columns))
 
     def with_flag_arrays(self, df: DataFrame) -> DataFrame:
         """Add each column's indicators as one array, ``<column>_flags``."""
-        located, indicators = self._with_positions(df)
-        arrays = [
-            f"CAST({array_sql(own)} AS array<int>) AS {quoted(name + '_flags')}"
-            for name, own in indicators.items()
-        ]
-        return located.selectExpr(*map(quoted, df.columns), *arrays)
+
+        def flags(name: str, size: int) -> Column:
+            with_none = F.array_insert(F.array_repeat(F.lit(0), size), self._position(name) + 1, 1)
+            return F.slice(with_none, 2, size)
+
+        sizes = {name: len(values) for name, values in self.categories.items()}
+        return df.withColumns({f"{name}_flags": flags(name, size) for name, size in sizes.items()})
 
 
 def fit_vocabulary(df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.expressions import column, constant_sql, number
+from tableprep.operators.columns import with_sql
 from tableprep.operators.filters import require_present
 
 
@@ -54,6 +55,11 @@ def _from_sse(sse: str) -> dict[str, str]:
     return {"SSE": sse, "MSE": f"try_divide({sse}, n)", "RMSE": f"sqrt(try_divide({sse}, n))"}
 
 
+def _beats_sql(model: str, baseline: str) -> str:
+    """Strictly lower. An infinite target makes the baseline NaN, which Spark ranks above all."""
+    return f"({model} < {baseline} AND NOT isnan({baseline}))"
+
+
 def _row_per_metric(**figures: Mapping[str, str]) -> Column:
     """A generator of ``metric`` and one column per argument, which maps metrics to SQL."""
     metrics = next(iter(figures.values()))
@@ -84,9 +90,10 @@ def baseline_metrics(df: DataFrame, target: str) -> DataFrame:
 def compare_to_baseline(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """SSE, MSE and RMSE of model and baseline from ``error_totals``. A tie is not ``better``."""
     model, baseline = _from_sse("sse"), _from_sse("baseline_sse")
+    overall = " AND ".join(_beats_sql(model[metric], baseline[metric]) for metric in model)
     long = totals.where("n > 0").select(
         "*",
-        F.expr(" AND ".join(f"{model[m]} < {baseline[m]}" for m in model)).alias("better_overall"),
+        F.expr(overall).alias("better_overall"),
         _row_per_metric(baseline_metrics=baseline, model_metrics=model),
     )
     return long.select(
@@ -96,16 +103,16 @@ def compare_to_baseline(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "skipped",
         "baseline_metrics",
         "model_metrics",
-        F.expr("model_metrics < baseline_metrics AS better"),
+        F.expr(_beats_sql("model_metrics", "baseline_metrics")).alias("better"),
         "better_overall",
     )
 
 
 def with_rmse_verdict(totals: DataFrame) -> DataFrame:
     """Add ``model_rmse``, ``baseline_rmse`` and ``better`` to ``error_totals``."""
-    model, baseline = (F.expr(_from_sse(sse)["RMSE"]) for sse in ("sse", "baseline_sse"))
-    verdict = {"model_rmse": model, "baseline_rmse": baseline, "better": model < baseline}
-    return totals.withColumns(verdict)
+    model, baseline = (_from_sse(sse)["RMSE"] for sse in ("sse", "baseline_sse"))
+    errors = {"model_rmse": model, "baseline_rmse": baseline}
+    return with_sql(totals, {**errors, "better": _beats_sql(model, baseline)})
 
 
 def with_residuals(df: DataFrame, actual: str = "y", predicted: str = "yhat") -> DataFrame:

@@ -6,12 +6,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableprep.operators.linear import LinearModel, Moments
+from tableprep.operators.linear import PERFECT_FIT, LinearModel, Moments
 from tableprep.session import small_table
 
 # Figures that differ by less than this share are equal but for rounding, and count as a tie.
 _TIE = 1e-10
-_PERFECT_FIT = 1e-14
 _SMALLEST_P_VALUE = 1e-300
 
 
@@ -37,7 +36,7 @@ def f_scores(moments: Moments) -> dict[str, float]:
 
     def score(r: float) -> float:
         unexplained = 1 - r * r
-        if unexplained < _PERFECT_FIT:
+        if unexplained < PERFECT_FIT:
             return sys.float_info.max
         return (moments.n - 2) * r * r / unexplained
 

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -13,6 +13,8 @@ from tableprep.operators.columns import scalar_columns
 from tableprep.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+# A session that switches broadcasts off still gets them for lookups as small as a list of codes.
+CODE_LIST_BYTES = 64 * 1024
 # A key is hot if it has more than its share among this many.
 HOT_KEYS = 500
 # Each task makes its own sketch, so beyond this many, tasks take more rows instead.
@@ -37,45 +39,60 @@ def measure_bytes(df: DataFrame) -> int:
     return df.selectExpr(f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {width}), 0)").collect()[0][0]
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return min(BROADCAST_BYTES, CODE_LIST_BYTES) if switched_off else BROADCAST_BYTES
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: Literal["left", "inner"] = "left",
     lookup_bytes: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be badly skewed, to a table with few rows per key.
 
     The lookup is measured, unless the caller already has its size, and broadcast only if it
-    is small. Otherwise both sides are shuffled, with the hot keys spread over many tasks.
+    is small. Otherwise both sides are shuffled, with the hot keys spread over many tasks. Those
+    are found by a scan of the keys; if ``rows`` is costly to compute, such as an earlier join,
+    name the table that it has its keys from.
     """
     clashing = sorted(set(rows.columns) & set(lookup.columns) - set(keys))
     if clashing:
         raise ValueError(f"Both sides have the columns {clashing}; rename them on one side")
-    if (measure_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= BROADCAST_BYTES:
+    size = measure_bytes(lookup) if lookup_bytes is None else lookup_bytes
+    if size <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, keys, how)
-
+    shares = _hot_key_shares(rows if keys_from is None else keys_from, keys)
+    return _salted_join(rows, lookup, keys, how, shares)
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Shuffle join in which only the lookup rows of hot keys, null included, are replicated.
 
-    A sketch finds the hot keys. It decides where rows are joined, never which rows match.
-    """
-    key_hash = F.xxhash64(*map(column, keys))
+def _hot_key_shares(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """Estimate each hot key's share of the rows, null included, by the key's hash."""
     total, frequent = (
-        rows.select(key_hash.alias("key"))
+        df.select(F.xxhash64(*map(column, keys)).alias("key"))
         .coalesce(MAX_SKETCHES)
         .selectExpr("count(*)", f"approx_top_k(key, {HOT_KEYS}, {4 * HOT_KEYS})")
         .collect()[0]
     )
-    shares = {key: count / total for key, count in frequent if count * HOT_KEYS >= total}
+    return {key: count / total for key, count in frequent if count * HOT_KEYS >= total}
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, shares: dict[int, float]
+) -> DataFrame:
+    """Shuffle join in which only the lookup rows of hot keys are replicated.
+
+    The shares decide where rows are joined, never which rows match.
+    """
     if not shares:
         return rows.join(lookup, list(keys), how)
 
     fair_tasks = shuffle_partitions(rows.sparkSession) * max(shares.values())
     salts = math.ceil(_SALTS_PER_TASK * fair_tasks)
-    is_hot = key_hash.isin(list(shares))
+    is_hot = F.xxhash64(*map(column, keys)).isin(list(shares))
     # A retried task must salt its rows as before, so the salt is not random. The partition
     # number separates exact copies, which no hash of their content can.
     spread = F.xxhash64(F.spark_partition_id(), *map(column, scalar_columns(rows)))

@@ -16,6 +16,8 @@ from tableprep.operators.fitted import Fitted
 
 # Eigenvalues of a correlation matrix below this are rounding noise: the features are collinear.
 _COLLINEAR = 1e-11
+# So is an unexplained share of variance below this: the fit is perfect.
+PERFECT_FIT = 1e-13
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,8 @@ class Moments:
             return cls(list(features), 0, skipped, np.zeros(len(names)), np.zeros([len(names)] * 2))
         varies = np.array([row.varies for row in found])
         covariance = np.array([row.covariances for row in found]) * np.outer(varies, varies)
+        if not np.isfinite(covariance).all():
+            raise ValueError(f"Cannot fit on infinite values among {[*features, target]}")
         means = np.array([row.mean for row in found])
         return cls(list(features), n, skipped, means, (covariance + covariance.T) / 2)
 
@@ -142,11 +146,14 @@ def fit_line_per_group(df: DataFrame, feature: str, target: str, by: Sequence[st
         F.expr("if(min(_y) < max(_y), var_pop(_y), 0) AS var_y"),
         F.expr("if(min(_y) < max(_y), covar_pop(_x, _y), 0) AS covariance"),
     )
-    return sums.withColumn("slope", F.try_divide("covariance", "var_x")).select(
+    lines = sums.selectExpr(
+        "*", "try_divide(covariance, var_x) AS slope", "var_y - slope * covariance AS mse"
+    )
+    return lines.select(
         *groups,
         "n",
         "slope",
         F.expr("mean_y - slope * mean_x AS intercept"),
-        F.expr("sqrt(if(slope * covariance > var_y, 0, var_y - slope * covariance)) model_rmse"),
+        F.expr(f"sqrt(if(mse < {PERFECT_FIT} * var_y, 0, mse)) AS model_rmse"),
         F.expr("sqrt(var_y) AS baseline_rmse"),
     )

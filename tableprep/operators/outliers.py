@@ -21,9 +21,8 @@ from tableprep.operators.columns import numeric_columns, require_columns, with_s
 from tableprep.operators.filters import require_present
 from tableprep.operators.fitted import Fitted
 from tableprep.operators.joins import lookup_join
-from tableprep.operators.profile import continuous_columns, describe_cells
+from tableprep.operators.profile import continuous_columns, describe_sums, deviation_sums
 from tableprep.operators.quantiles import Cuts, cell_quantiles, grouped_quartiles, quartiles
-from tableprep.operators.sketches import estimate_quantiles
 from tableprep.session import checkpoint
 
 DISTANCE_SUFFIX = "_outliers_upper"
@@ -54,24 +53,20 @@ class Fences(Fitted):
         k: float = 1.5,
         exclude: Sequence[str] = (),
         min_distinct: int = 0,
+        rank_error: float = 0.0,
     ) -> Self:
-        """Fit exact fences on ``columns``, or on all numeric ones, less ``exclude``.
+        """Fit fences on ``columns``, or on all numeric ones, less ``exclude``.
 
         Columns with fewer than ``min_distinct`` values are left out: they hold codes or counts,
-        whose fences would cut off legitimate values.
+        whose fences would cut off legitimate values. Quartiles are exact unless a ``rank_error``
+        is allowed.
         """
         columns = numeric_columns(df) if columns is None else columns
         require_columns(df, columns)
         columns = [name for name in columns if name not in exclude]
         if min_distinct:
             columns = continuous_columns(df, min_distinct, columns)
-        return cls(quartiles(df, columns), k)
-
-    @classmethod
-    def estimate(cls, df: DataFrame, columns: Sequence[str], k: float = 1.5) -> Self:
-        """Fit fences on estimated quartiles, in a single scan."""
-        cuts = estimate_quantiles(df, columns, 4)
-        return cls({name: own and own[1:4] for name, own in cuts.items()}, k)
+        return cls(quartiles(df, columns, rank_error), k)
 
     @property
     def columns(self) -> list[str]:
@@ -201,7 +196,8 @@ def describe_upper_outliers(df: DataFrame, fences: Fences) -> DataFrame:
     """Per column: its upper fence, and a description of the distances of the values above it."""
     above = _fenced_cells(df, fences).where("value > upper_fence")
     distances = checkpoint(above.selectExpr("column_no", "value - upper_fence AS value"))
-    described = describe_cells(distances, cell_quantiles(lambda _: distances, fences.columns, 4))
+    cuts = cell_quantiles(lambda _: distances, fences.columns, 4)
+    described = describe_sums(deviation_sums(distances, cuts), cuts)
     fence = fences.per_cell()["upper_fence"].alias("upper_fence")
     return name_columns(described.select(fence, "*"), fences.columns)
 

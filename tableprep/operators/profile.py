@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from tableprep.functions.expressions import array_sql, column, number_sql, pick, value_sql
+from tableprep.functions.expressions import array_sql, column, number_sql, pick, quoted
 from tableprep.operators.cells import (
     SLOTS,
     name_columns,
@@ -16,7 +16,7 @@ from tableprep.operators.cells import (
 )
 from tableprep.operators.columns import numeric_columns
 from tableprep.operators.joins import lookup_join
-from tableprep.operators.quantiles import Cuts, quantiles
+from tableprep.operators.quantiles import FIVE_NUMBERS, Cuts, quantiles
 from tableprep.session import checkpoint
 
 # The least and greatest value of each column; both are None for a column without values.
@@ -28,19 +28,6 @@ def sample_std(value: str) -> Column:
     return F.expr(f"stddev_samp({value}) * int(min({value}) < max({value}))")
 
 
-def moments(origin: str = "0") -> list[Column]:
-    """Aggregates for the mean, spread and extremes of the ``value`` of cells.
-
-    Measuring from an ``origin`` among the values keeps the digits of long, similar numbers.
-    """
-    return [
-        F.expr(f"min({origin}) + avg(value - {origin}) AS mean_value"),
-        sample_std(f"value - {origin}").alias("std_value"),
-        F.expr("min(value) AS min_value"),
-        F.expr("max(value) AS max_value"),
-    ]
-
-
 def aggregate_each(df: DataFrame, columns: Sequence[str], *functions: str) -> dict[str, list]:
     """Run the named SQL aggregate functions on each numeric column, all in one scan."""
     terms = [array_sql(f"{f}({number_sql(name)})" for f in functions) for name in columns]
@@ -52,25 +39,46 @@ def extremes(df: DataFrame, columns: Sequence[str]) -> Extremes:
     return aggregate_each(df, columns, "min", "max")
 
 
-def describe_cells(cells: DataFrame, cuts: Cuts) -> DataFrame:
-    """As ``describe``, by ``column_no``, for ``numeric_cells`` and their cuts into four parts."""
-    quartiles = [
-        pick([own and own[j] for own in cuts.values()], "double").alias(alias)
-        for j, alias in enumerate(["q1", "median_value", "q3"], start=1)
-    ]
-    return (
-        with_every_column(cells.withColumn("origin", quartiles[1]), list(cuts))
+def _cut(cuts: Cuts, j: int) -> Column:
+    return pick([own and own[j] for own in cuts.values()], "double")
+
+
+def deviation_sums(cells: DataFrame, cuts: Cuts, *by: Column) -> DataFrame:
+    """Per ``column_no`` of numeric cells: ``n``, and their deviations' ``total`` and ``squares``.
+
+    ``cuts`` divide the same cells into four parts. Deviations are taken from the median, which is
+    never more than a standard deviation from the mean, so plain sums lose no digits.
+    """
+    deviations = cells.withColumn("deviation", F.col("value") - _cut(cuts, 2))
+    return deviations.groupBy("column_no", *by).agg(
+        F.expr("count(*) AS n"),
+        F.expr("sum(deviation) AS total"),
+        F.expr("sum(deviation * deviation) AS squares"),
+    )
+
+
+def describe_sums(sums: DataFrame, cuts: Cuts) -> DataFrame:
+    """As ``describe``, by ``column_no``, from ``deviation_sums`` and their cuts."""
+    per_column = (
+        with_every_column(sums, list(cuts))
         .groupBy("column_no")
-        .agg(F.count("value").alias("n"), *moments("origin"))
-        .select("column_no", "n", "mean_value", "std_value", "min_value", *quartiles, "max_value")
+        .agg(F.expr("coalesce(sum(n), 0) AS n"), *[F.sum(c).alias(c) for c in ("total", "squares")])
+    )
+    return per_column.select(
+        "column_no",
+        "n",
+        (_cut(cuts, 2) + F.try_divide("total", "n")).alias("mean_value"),
+        F.expr("sqrt(try_divide(squares - total * try_divide(total, n), n - 1)) AS std_value"),
+        *[_cut(cuts, j).alias(name) for j, name in enumerate(FIVE_NUMBERS)],
     )
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the numeric columns."""
     columns = numeric_columns(df) if columns is None else columns
-    described = describe_cells(numeric_cells(df, columns), quantiles(df, columns, 4))
-    return name_columns(described, columns)
+    cuts = quantiles(df, columns, 4)
+    sums = deviation_sums(numeric_cells(df, columns), cuts)
+    return name_columns(describe_sums(sums, cuts), columns)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], with_missing: bool = False) -> DataFrame:
@@ -121,19 +129,18 @@ def continuous_columns(
 ) -> list[str]:
     """The numeric columns with at least ``min_distinct`` values. All others are categorical.
 
-    The answer is exact, yet no long list of values is shuffled. Each value sets one of 64 bits,
-    so the bits set are a lower bound of the distinct count; only columns whose bound falls short
-    are counted.
+    The answer is exact, yet no long list of values is shuffled. Each value sets one of 64 bits.
+    The bits set, less one each for null and NaN, are a lower bound of the distinct count, and
+    only columns whose bound falls short are counted.
     """
     numeric = numeric_columns(df)
     columns = numeric if columns is None else [name for name in columns if name in numeric]
     if not columns:
         return []
-    values = [value_sql(df.schema[name]) for name in columns]
-    bits = [f"bit_count(bit_or(if({v} IS NULL, 0L, shiftleft(1L, hash({v})))))" for v in values]
+    bits = [f"bit_count(bit_or(shiftleft(1L, hash({quoted(name)})))) - 2" for name in columns]
     bounds = df.selectExpr(array_sql(bits)).collect()[0][0]
     distinct = {name: bound or 0 for name, bound in zip(columns, bounds)}
-    unsure = [name for name in columns if 0 < distinct[name] < min_distinct]
+    unsure = [name for name in columns if distinct[name] < min_distinct]
     if unsure:
         counted = value_counts(df, unsure).groupBy("column_no").count().collect()
         distinct |= {unsure[column_no]: count for column_no, count in counted}

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.functions.expressions import coarsen_sql, column, number, pick
+from tableprep.functions.expressions import coarsen_sql, column, constant_sql, number, pick
 from tableprep.operators.cells import numeric_cells
 from tableprep.operators.joins import lookup_join, measure_bytes
 from tableprep.session import checkpoint
@@ -31,6 +31,12 @@ from tableprep.session import checkpoint
 FIRST_BITS = 9
 STEP_BITS = 15
 
+# The rank error at which the first scan alone settles columns of amounts.
+ONE_SCAN_ERROR = 0.004
+
+# The names of the cuts into four parts.
+FIVE_NUMBERS = ["min_value", "q1", "median_value", "q3", "max_value"]
+
 # Gives the numeric cells of at least the columns with these numbers.
 CellReader = Callable[[Sequence[int]], DataFrame]
 
@@ -87,19 +93,30 @@ def cell_reader(df: DataFrame, columns: Sequence[str]) -> CellReader:
     return read
 
 
-def column_runs(read: CellReader, columns: int, wanted: str) -> dict[int, list[Run]]:
+def _runs_of(cell: dict) -> list[Run]:
+    run = Run(cell["before"], cell["size"], cell["n"], cell["low"])
+    if cell["low"] == cell["high"]:
+        return [run]
+    return [run._replace(size=run.size - 1), Run(run.before + run.size - 1, 1, run.n, cell["high"])]
+
+
+def column_runs(
+    read: CellReader, columns: int, wanted: str, rank_error: float = 0.0
+) -> dict[int, list[Run]]:
     """The wanted runs, in order, of each column that has values.
 
-    Only the cells that hold a wanted position are collected, and broadcast for the next scan.
+    Only the cells that hold a wanted position are collected, and broadcast for the next scan. A
+    cell with at most ``rank_error`` of its column's values is not counted again; all but its
+    greatest value are taken to equal its least.
     """
     runs, bits = defaultdict(list), FIRST_BITS
     cells = _first_cells(read(range(columns)), "column_no")
     while True:
-        found = cells.where(wanted).toArrow()
-        for cell in found.filter(pc.equal(found["low"], found["high"])).to_pylist():
-            run = Run(cell["before"], cell["size"], cell["n"], cell["low"])
-            runs[cell["column_no"]].append(run)
-        mixed = found.filter(pc.less(found["low"], found["high"]))
+        is_settled = f"low = high OR size <= n * {constant_sql(rank_error)} AS settled"
+        found = cells.where(wanted).selectExpr("*", is_settled).toArrow()
+        for cell in found.filter(found["settled"]).to_pylist():
+            runs[cell["column_no"]] += _runs_of(cell)
+        mixed = found.filter(pc.invert(found["settled"]))
         if mixed.num_rows == 0:
             return {column_no: sorted(own) for column_no, own in runs.items()}
         values = _with_cell(read(sorted(set(mixed["column_no"].to_pylist()))), bits)
@@ -151,7 +168,11 @@ def _interpolate(runs: list[Run], parts: int) -> list[float]:
 
 
 def cell_quantiles(
-    read: CellReader, columns: Sequence[str], parts: int, at_most_values: bool = False
+    read: CellReader,
+    columns: Sequence[str],
+    parts: int,
+    at_most_values: bool = False,
+    rank_error: float = 0.0,
 ) -> Cuts:
     """As ``quantiles``, for any source of numeric cells."""
     if parts < 1:
@@ -159,24 +180,32 @@ def cell_quantiles(
     wanted = _near_cut_sql(f"least({parts}, n - 1)" if at_most_values else str(parts))
     return dict.fromkeys(columns) | {
         columns[i]: _interpolate(runs, min(parts, runs[0].n - 1) if at_most_values else parts)
-        for i, runs in column_runs(read, len(columns), wanted).items()
+        for i, runs in column_runs(read, len(columns), wanted, rank_error).items()
     }
 
 
 def quantiles(
-    df: DataFrame, columns: Sequence[str], parts: int, at_most_values: bool = False
+    df: DataFrame,
+    columns: Sequence[str],
+    parts: int,
+    at_most_values: bool = False,
+    rank_error: float = 0.0,
 ) -> Cuts:
     """Cut each column into ``parts`` equally full parts; give the cuts from minimum to maximum.
 
     Cut ``j`` is interpolated linearly at position ``(n - 1) * j / parts`` of the sorted values.
     With ``at_most_values``, a column never gets more cuts than it has values.
+
+    A ``rank_error`` saves scans by letting the inner cuts be off by that share of the values.
+    Unlike a sketch's, this bound is certain, and the same rows always give the same cuts.
     """
-    return cell_quantiles(cell_reader(df, columns), columns, parts, at_most_values)
+    return cell_quantiles(cell_reader(df, columns), columns, parts, at_most_values, rank_error)
 
 
-def quartiles(df: DataFrame, columns: Sequence[str]) -> Cuts:
-    """Each column's exact ``[q1, median, q3]``."""
-    return {name: cuts and cuts[1:4] for name, cuts in quantiles(df, columns, 4).items()}
+def quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> Cuts:
+    """Each column's ``[q1, median, q3]``."""
+    found = quantiles(df, columns, 4, rank_error=rank_error)
+    return {name: cuts and cuts[1:4] for name, cuts in found.items()}
 
 
 def grouped_quartiles(df: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
@@ -190,6 +219,6 @@ def grouped_quartiles(df: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
         share = F.expr(f"(max(n) - 1) * {j} % 4 / 4")
         return F.when(below == above, below).otherwise(below + (above - below) * share)
 
-    cuts = {"q1": quartile(1), "median_value": quartile(2), "q3": quartile(3)}
+    cuts = {FIVE_NUMBERS[j]: quartile(j) for j in (1, 2, 3)}
     per_group = runs.groupBy("group_key").agg(*[cut.alias(alias) for alias, cut in cuts.items()])
     return per_group.select("group_key.*", *cuts)

@@ -9,12 +9,17 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.functions.expressions import constant_array, constant_sql, number_sql
+from tableprep.functions.expressions import (
+    array_sql,
+    constant_array,
+    constant_sql,
+    number,
+    number_sql,
+)
 from tableprep.operators.columns import with_sql
 from tableprep.operators.fitted import Fitted
 from tableprep.operators.profile import Extremes, aggregate_each, extremes
 from tableprep.operators.quantiles import Cuts, quantiles, quartiles
-from tableprep.operators.sketches import estimate_quantiles
 
 LANDMARKS = 1000
 
@@ -106,14 +111,16 @@ class QuantileScaler(Fitted):
     landmarks: Cuts
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], landmarks: int = LANDMARKS) -> Self:
-        """Find exact landmarks, at most as many as the column has values."""
-        return cls(quantiles(df, columns, landmarks - 1, at_most_values=True))
-
-    @classmethod
-    def estimate(cls, df: DataFrame, columns: Sequence[str], landmarks: int = LANDMARKS) -> Self:
-        """Estimate the landmarks in a single scan."""
-        return cls(estimate_quantiles(df, columns, landmarks - 1))
+    def fit(
+        cls,
+        df: DataFrame,
+        columns: Sequence[str],
+        landmarks: int = LANDMARKS,
+        rank_error: float = 0.0,
+    ) -> Self:
+        """Find at most one landmark per value; exactly, unless a ``rank_error`` is allowed."""
+        parts = landmarks - 1
+        return cls(quantiles(df, columns, parts, at_most_values=True, rank_error=rank_error))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Scale the fitted columns. Values beyond the fitted range map to 0 or 1."""
@@ -135,22 +142,22 @@ def _knots(landmarks: list[float]) -> dict[str, Column]:
 
 
 def _map_through_landmarks(df: DataFrame, name: str, landmarks: list[float]) -> DataFrame:
-    x, last = number_sql(name), max(len(landmarks) - 1, 1)
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(last.bit_length())))
-    last_knot_reached = (
-        f"aggregate(array({steps}), 0,"
-        f" (_i, _step) -> if(get(_knots, _i + _step) <= {x}, _i + _step, _i))"
-    )
+    last = max(len(landmarks) - 1, 1)
+    # A binary search. Unrolled into projections, it would grow threefold per step in any filter
+    # that the optimizer pushes through them.
+    steps = array_sql(str(1 << bit) for bit in reversed(range(last.bit_length())))
+    further = "(_i, _step) -> if(get(_knots, _i + _step) <= _x, _i + _step, _i)"
+    last_knot_reached = F.expr(f"aggregate({steps}, 0, {further})")
     level = f"""
-        CASE WHEN {x} <= {constant_sql(landmarks[0])} THEN 0D
-             WHEN {x} >= {constant_sql(landmarks[-1])} THEN {last}
-             WHEN {x} = _knots[_at] THEN (_firsts[_at] + _firsts[_at + 1] - 1) / 2
-             WHEN {x} > _knots[_at]
-             THEN _firsts[_at + 1] - 1 + ({x} - _knots[_at]) / (_knots[_at + 1] - _knots[_at])
+        CASE WHEN _x <= {constant_sql(landmarks[0])} THEN 0D
+             WHEN _x >= {constant_sql(landmarks[-1])} THEN {last}
+             WHEN _x = _knots[_at] THEN (_firsts[_at] + _firsts[_at + 1] - 1) / 2
+             WHEN _x > _knots[_at]
+             THEN _firsts[_at + 1] - 1 + (_x - _knots[_at]) / (_knots[_at + 1] - _knots[_at])
         END / {last}"""
     return (
-        df.withColumns(_knots(landmarks))
-        .withColumn("_at", F.expr(last_knot_reached))
+        df.withColumns({**_knots(landmarks), "_x": number(name)})
+        .withColumn("_at", last_knot_reached)
         .withColumn(name, F.expr(level))
-        .drop("_knots", "_firsts", "_at")
+        .drop("_knots", "_firsts", "_x", "_at")
     )

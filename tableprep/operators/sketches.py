@@ -11,7 +11,7 @@ from tableprep.functions.expressions import array_sql, number_sql, quoted, value
 from tableprep.operators.cells import name_columns, with_every_column
 from tableprep.operators.columns import numeric_columns
 from tableprep.operators.joins import MAX_SKETCHES
-from tableprep.operators.quantiles import Cuts
+from tableprep.operators.quantiles import FIVE_NUMBERS
 
 # A KLL sketch of this size misses a rank by under 0.15% of the values, with 99% confidence. Its
 # count and extremes are exact.
@@ -41,32 +41,22 @@ def _partial_sketches(df: DataFrame, values: Sequence[str], aggregates: str) ->
     return with_every_column(partial, values)
 
 
-def _sketched(df: DataFrame, columns: Sequence[str], parts: int) -> DataFrame:
+def estimate_description(df: DataFrame) -> DataFrame:
+    """Exact count, mean and extremes of each numeric column, with estimated quartiles."""
+    columns = numeric_columns(df)
     aggregates = f"sum({{x}}) AS total, kll_sketch_agg_double({{x}}, {KLL_SIZE}) AS sketch"
-    levels = array_sql(f"{j / parts!r}D" for j in range(parts + 1))
-    return (
+    cuts = "kll_sketch_get_quantile_double(kll, array(0D, 0.25D, 0.5D, 0.75D, 1D))"
+    described = (
         _partial_sketches(df, [number_sql(name) for name in columns], aggregates)
         .groupBy("column_no")
         .agg(F.sum("total").alias("total"), F.kll_merge_agg_double("sketch", KLL_SIZE).alias("kll"))
-        .withColumn("n", F.kll_sketch_get_n_double("kll"))
-        .selectExpr("*", f"if(n > 0, kll_sketch_get_quantile_double(kll, {levels}), NULL) AS cuts")
-    )
-
-
-def estimate_quantiles(df: DataFrame, columns: Sequence[str], parts: int) -> Cuts:
-    """As ``quantiles.quantiles``, with exact extremes and estimates of the cuts between them."""
-    found = dict(_sketched(df, columns, parts).select("column_no", "cuts").collect())
-    return {name: found[i] for i, name in enumerate(columns)}
-
-
-def estimate_description(df: DataFrame) -> DataFrame:
-    """Exact count, mean and extremes of each numeric column, with estimated quartiles."""
-    columns, cuts = numeric_columns(df), ["min_value", "q1", "median_value", "q3", "max_value"]
-    described = _sketched(df, columns, 4).selectExpr(
-        "column_no",
-        "n",
-        "try_divide(total, n) AS mean_value",
-        *[f"cuts[{j}] AS {name}" for j, name in enumerate(cuts)],
+        .selectExpr("*", "kll_sketch_get_n_double(kll) AS n", f"if(n > 0, {cuts}, NULL) AS cuts")
+        .selectExpr(
+            "column_no",
+            "n",
+            "try_divide(total, n) AS mean_value",
+            *[f"cuts[{j}] AS {name}" for j, name in enumerate(FIVE_NUMBERS)],
+        )
     )
     return name_columns(described, columns)
 

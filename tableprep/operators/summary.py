@@ -5,14 +5,16 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tableprep.functions.bins import bin_index, right_closed_edges
 from tableprep.operators.cells import name_columns, numeric_cells
-from tableprep.operators.charts import histogram
+from tableprep.operators.charts import BINS, with_every_bin
 from tableprep.operators.columns import numeric_columns, scalar_columns
 from tableprep.operators.missing import missing_by_row, most_missing_first, table_info
-from tableprep.operators.profile import describe_cells, head, value_counts
+from tableprep.operators.profile import describe_sums, deviation_sums, head, value_counts
 from tableprep.operators.quantiles import quantiles
-from tableprep.session import run_together
+from tableprep.session import checkpoint, run_together
 
 HEAD_ROWS = 3
 
@@ -62,6 +64,16 @@ def _stacked(**items: str) -> str:
     return f"stack({len(items)}, {pairs}) AS (item, amount)"
 
 
+def _statistics_and_bins(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
+    """Once the quartiles are known, one more scan serves both."""
+    cuts = quantiles(df, columns, 4)
+    edges = [own and right_closed_edges(own[0], own[-1], BINS) for own in cuts.values()]
+    index = bin_index(F.col("value"), edges, right_closed=True).alias("bin")
+    sums = checkpoint(deviation_sums(numeric_cells(df, columns), cuts, index))
+    parts = describe_sums(sums, cuts), with_every_bin(sums, edges)
+    return [name_columns(part, columns) for part in parts]
+
+
 def summarize(df: DataFrame, key: Sequence[str]) -> Summary:
     """Summarize a table whose rows are labelled by ``key``.
 
@@ -69,22 +81,14 @@ def summarize(df: DataFrame, key: Sequence[str]) -> Summary:
     and missing cells are counted by column and by row. Lists come with the largest count first.
     """
     numeric = numeric_columns(df)
-    others = scalar_columns(df, exclude=numeric)
-    cuts, first_rows, by_row = run_together(
+    (statistics, bins), first_rows, by_row = run_together(
         df.sparkSession,
-        lambda: quantiles(df, numeric, 4),
+        lambda: _statistics_and_bins(df, numeric),
         lambda: head(df, key, HEAD_ROWS),
         lambda: most_missing_first(missing_by_row(df, key), key),
     )
-    ranges = {name: [own[0], own[-1]] if own else [None, None] for name, own in cuts.items()}
-    frequencies = value_counts(df, others).select("column_no", "text_value", "n")
-    return Summary(
-        head=first_rows,
-        info=table_info(df).orderBy("missing_rank", "column_no"),
-        statistics=name_columns(describe_cells(numeric_cells(df, numeric), cuts), numeric),
-        frequencies=name_columns(
-            frequencies.orderBy("column_no", frequencies["n"].desc(), "text_value"), others
-        ),
-        bins=histogram(df, numeric, right_closed=True, ranges=ranges),
-        missing_by_row=by_row,
-    )
+    others = scalar_columns(df, exclude=numeric)
+    counts = value_counts(df, others).orderBy("column_no", F.desc("n"), "text_value")
+    frequencies = name_columns(counts.select("column_no", "text_value", "n"), others)
+    info = table_info(df).orderBy("missing_rank", "column_no")
+    return Summary(first_rows, info, statistics, frequencies, bins, by_row)

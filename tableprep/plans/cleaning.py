@@ -11,6 +11,7 @@ from tableprep.operators.columns import double_columns, nan_as_null
 from tableprep.operators.impute import Imputer
 from tableprep.operators.joins import lookup_join
 from tableprep.operators.outliers import DISTANCE_SUFFIX, Fences
+from tableprep.operators.quantiles import ONE_SCAN_ERROR
 from tableprep.plans.housing import (
     ASSESSED_VALUE,
     HOME_MEASURES,
@@ -125,10 +126,10 @@ def remove_outliers_keep_gaps(
 def approx_remove_outliers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Trim on assessed value and tax with estimated quartiles, which take a single scan."""
+    """Trim on assessed value and tax with estimated quartiles, which need fewer scans."""
     properties = scan_properties(spark, data_dir)
     amounts = {"value": ASSESSED_VALUE, "tax": "taxamount"}
-    fences = Fences.estimate(properties, list(amounts.values()))
+    fences = Fences.fit(properties, list(amounts.values()), rank_error=ONE_SCAN_ERROR)
     estimates = [
         F.lit(getattr(fences.bounds(name), quartile)).cast("double").alias(f"{label}_{quartile}")
         for label, name in amounts.items()

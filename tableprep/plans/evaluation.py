@@ -101,8 +101,8 @@ def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     properties = read_properties(spark, data_dir, PARCEL, "regionidcounty", code)
     located = lookup_join(_complete_scores(spark, data_dir), properties, [PARCEL], "inner")
     uses = read_table(spark, data_dir, "propertylandusetype")
-    described = require_present(lookup_join(located, uses, [code], "inner"), segment)
-    totals = evaluate.error_totals(described, by=[MODEL, *segment])
+    described = lookup_join(located, uses, [code], "inner", keys_from=properties)
+    totals = evaluate.error_totals(require_present(described, segment), by=[MODEL, *segment])
     return evaluate.with_rmse_verdict(totals).select(
         MODEL, *segment, "n", "mean_residual", "model_rmse", "baseline_rmse", "better"
     )

@@ -10,6 +10,7 @@ from tableprep.operators.encode import encode_sparse, fit_vocabulary
 from tableprep.operators.fitted import Chain, Fitted
 from tableprep.operators.impute import Imputer
 from tableprep.operators.outliers import OutlierFlag
+from tableprep.operators.quantiles import ONE_SCAN_ERROR
 from tableprep.operators.scale import MinMaxScaler, QuantileScaler, RobustScaler, StandardScaler
 from tableprep.operators.split import SEED, single_row_classes, split_by_hash, split_exactly
 from tableprep.plans.housing import (
@@ -123,7 +124,7 @@ def approx_scale_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = read_transactions(spark, data_dir).selectExpr(
         "id AS transaction_id", "logerror", "logerror AS scaled"
     )
-    return QuantileScaler.estimate(errors, ["scaled"]).transform(errors)
+    return QuantileScaler.fit(errors, ["scaled"], rank_error=ONE_SCAN_ERROR).transform(errors)
 
 
 def scaling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

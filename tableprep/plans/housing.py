@@ -38,7 +38,7 @@ BUILDING_KINDS = [
     "typeconstruction",
 ]
 
-# County names by FIPS code, as existing reports show them. Officially 6111 is Ventura County.
+# The default labels of FIPS county codes. The official list has 6111 as Ventura County.
 COUNTY_NAMES = {
     6037: "Los Angeles County, CA",
     6059: "Orange County, CA",
@@ -121,7 +121,9 @@ def build_snapshot(
     snapshot = snapshot.withColumn("unique_flag", F.when(F.col("unique_flag"), "unique"))
     columns = snapshot.columns + [lookup.rows.columns[-1] for lookup in lookups.values()]
     for code, lookup in lookups.items():
-        snapshot = lookup_join(snapshot, lookup.rows, [code], lookup_bytes=lookup.size_bytes)
+        snapshot = lookup_join(
+            snapshot, lookup.rows, [code], lookup_bytes=lookup.size_bytes, keys_from=properties
+        )
     return snapshot.selectExpr(*columns)
 
 

@@ -9,7 +9,7 @@ from tableprep.operators.columns import double_columns
 from tableprep.operators.evaluate import error_totals, with_rmse_verdict
 from tableprep.operators.filters import require_present
 from tableprep.operators.joins import latest_per_key
-from tableprep.operators.profile import moments
+from tableprep.operators.profile import sample_std
 from tableprep.plans.housing import MODEL_SCORES, PROPERTIES
 from tableprep.sources.tables import KeyedTable
 from tableprep.sources.workspace import Workspace
@@ -32,7 +32,10 @@ def profile_columns(stream: DataFrame, workspace: Workspace) -> StreamJob:
         F.expr("count(*) AS row_count"),
         F.expr("count_if(missing[column_no]) AS num_rows_missing"),
         F.expr("100D * count_if(missing[column_no]) / count(*) AS percent_rows_missing"),
-        *moments(),
+        F.avg("value").alias("mean_value"),
+        sample_std("value").alias("std_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
     profile, table = name_columns(totals, stream.columns), workspace.table("profile")
     table.create(profile.schema)

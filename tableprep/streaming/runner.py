@@ -1,6 +1,7 @@
 """Running a stream into stored tables, exactly once."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
@@ -87,7 +90,7 @@ class StreamJob:
             .option("checkpointLocation", self.workspace.path("progress"))
             .foreachBatch(self.store)
         )
-        with _state_settings(self.workspace.spark):
+        with _STARTING, _state_settings(self.workspace.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tableprep.operators import joins
 from tableprep.session import build_session
 from tableprep.sources.workspace import Workspace
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import settings
+from tests.support import large_table_paths
 
 
 @pytest.fixture(scope="session")
@@ -54,12 +53,6 @@ def workspace(spark, tmp_path) -> Workspace:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    overrides = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, overrides):
+def as_if_large(spark):
+    with large_table_paths(spark):
         yield

@@ -1,15 +1,17 @@
 """Helpers for building small tables and comparing results."""
 
-import io
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from tableprep.operators import joins
 from tableprep.session import small_table
 
 NAN = float("nan")
@@ -39,9 +41,7 @@ def source(data_dir: str, name: str) -> pd.DataFrame:
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
@@ -57,6 +57,32 @@ def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
+    overrides = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with patch.object(joins, "BROADCAST_BYTES", -1), settings(spark, overrides):
+        yield
+
+
+@contextmanager
+def started_early(request, work: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start ``work`` for the ``name`` of every selected test that uses the requesting fixture.
+
+    Jobs on small tables mostly wait for planning, so a few at a time finish much sooner.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        yield {name: pool.submit(work, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over the folder's tables."""
     connection = duckdb.connect()

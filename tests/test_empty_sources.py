@@ -4,6 +4,7 @@ import pytest
 
 from tableprep.jobs import JOBS
 from tests.odd_tables import odd_tables, write_tables
+from tests.support import started_early
 
 PROPERTY_COLUMNS, NUMERIC_COLUMNS, MEASURES = 53, 50, 32
 
@@ -42,6 +43,12 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    with started_early(request, lambda name: JOBS[name](spark, empty_dir).collect()) as running:
+        yield running
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_sources(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_LINES.get(name, 0)
+def test_job_runs_on_empty_sources(empty_results, name):
+    assert len(empty_results[name].result()) == FIXED_LINES.get(name, 0)

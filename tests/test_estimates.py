@@ -64,8 +64,8 @@ def test_sketches_hold_on_sorted_input_far_beyond_their_size(spark):
     size = 1_000_000
     code = "if(id < 10000 OR id >= 995100, id DIV 500000, id) AS code"
     df = spark.range(size).selectExpr("id", code)
-    cuts = sketches.estimate_quantiles(df, ["id"], 100)["id"]
-    np.testing.assert_allclose(cuts, np.linspace(0, size - 1, 101), atol=0.002 * size)
+    _, _, _, *cuts = sketches.estimate_description(df.select("id")).first()
+    np.testing.assert_allclose(cuts, np.linspace(0, size - 1, 5), atol=0.002 * size)
     assert (cuts[0], cuts[-1]) == (0, size - 1)
     assert dict(rows(sketches.estimate_distinct(df)))["id"] == pytest.approx(size, rel=0.03)
     frequent = rows(sketches.estimate_frequent_codes(df, df.columns))

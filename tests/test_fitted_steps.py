@@ -119,7 +119,9 @@ def test_constant_columns_scale_to_zero_and_unfitted_ones_to_null(spark, scaler)
 
 def test_repeated_landmarks_give_the_middle_of_their_levels(spark):
     fitted = QuantileScaler.fit(doubles(spark, x=[0, 2, 2, 2, 4]), ["x"])
-    assert values(fitted.transform(doubles(spark, x=[1, 2, 3])), "x") == [0.125, 0.5, 0.875]
+    scaled = fitted.transform(doubles(spark, x=[1, 2, 3]))
+    assert values(scaled, "x") == [0.125, 0.5, 0.875]
+    assert fitted.transform(spark.range(5).toDF("x")).where("x > 0.5").count() == 2
 
 
 def test_a_saved_chain_is_the_same_and_applies_without_a_shuffle(spark):

@@ -78,6 +78,11 @@ def test_small_and_flat_groups_get_no_line(spark):
     )
 
 
+def test_points_on_a_line_have_no_error(spark):
+    df = doubles(spark, g=[1] * 3, x=[2000, 2000, 5000], y=[500_000, 500_000, 900_000])
+    assert values(fit_line_per_group(df.coalesce(1), "x", "y", ["g"]), "model_rmse") == [0]
+
+
 def test_error_figures(spark):
     df = doubles(spark, y=[1, 2, 3, NAN], yhat=[1, 2, 4, 9])
     figures = evaluate.error_metrics(evaluate.error_totals(df)).select("metric", "model_metrics")
@@ -94,3 +99,10 @@ def test_predicting_the_mean_never_beats_the_mean(spark):
     totals = evaluate.error_totals(doubles(spark, g=groups, y=A, yhat=means), by=["g"])
     comparison = evaluate.compare_to_baseline(totals, ["g"])
     assert set(rows(comparison.select("better", "better_overall"))) == {(False, False)}
+
+
+def test_an_infinite_target_gives_neither_a_fit_nor_a_good_verdict(spark):
+    df = doubles(spark, y=[1, np.inf, 3], yhat=[1, 2, 3])
+    with pytest.raises(ValueError, match="infinite"):
+        Moments.of(df, ["yhat"], "y")
+    assert values(evaluate.with_rmse_verdict(evaluate.error_totals(df)), "better") == [False]

@@ -49,6 +49,17 @@ def test_a_cut_per_value_gives_back_the_sorted_values_bit_for_bit(spark, monkeyp
     assert found == {name: sorted(own) for name, own in SHAPES.items()}
 
 
+def test_estimates_keep_their_bound_and_extremes_in_any_row_order(spark):
+    df = doubles(spark, **SHAPES)
+    found = quantiles(df, list(SHAPES), 50, rank_error=0.01)
+    assert found == quantiles(df.repartition(5), list(SHAPES), 50, rank_error=0.01)
+    shares = np.linspace(0, 1, 51)
+    for name, own in SHAPES.items():
+        assert (found[name][0], found[name][-1]) == (own.min(), own.max())
+        assert (np.quantile(own, (shares - 0.01).clip(0), method="lower") <= found[name]).all()
+        assert (np.quantile(own, shares, method="higher") >= found[name]).all()
+
+
 def test_infinities_sort_at_the_ends(spark):
     df = doubles(spark, x=[np.inf, 1, -np.inf, 3, 1.7e308])
     assert quantiles(df, ["x"], 4)["x"] == [-np.inf, 1, 3, 1.7e308, np.inf]

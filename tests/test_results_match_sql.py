@@ -1,11 +1,13 @@
-"""Every job whose result can be stated in SQL gives that result."""
+"""Every job whose result can be stated in SQL gives that result, by a plan that scales."""
 
+import re
+from functools import partial
 from importlib import import_module
 
 import pytest
 
 from tableprep.jobs import JOB_MODULES, JOBS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, large_table_paths, plan_of, started_early
 
 STATEMENTS = {
     name: sql
@@ -15,11 +17,32 @@ STATEMENTS = {
 }
 
 
+def compare(spark, folder: str, name: str) -> None:
+    result = JOBS[name](spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, folder, STATEMENTS[name])
+
+
+@pytest.fixture(scope="class")
+def sample_comparisons(request, spark, data_dir):
+    with started_early(request, partial(compare, spark, data_dir)) as running:
+        yield running
+
+
+@pytest.fixture(scope="class")
+def odd_comparisons(request, spark, odd_dir):
+    work = partial(compare, spark, odd_dir)
+    with large_table_paths(spark), started_early(request, work) as running:
+        yield running
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+class TestOnSampleTables:
+    def test_job_matches_its_sql(self, sample_comparisons, name):
+        sample_comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql_on_odd_rows_without_broadcasts(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+class TestOnOddRowsWithoutBroadcasts:
+    def test_job_matches_its_sql(self, odd_comparisons, name):
+        odd_comparisons[name].result()
