@@ -170,7 +170,7 @@ def latest_transaction_merge(
     loads = workspace.save("monthly_loads", offers, "month")
     for (month,) in sorted(loads.select("month").distinct().collect()):
         table.upsert(loads.where(F.col("month") == month).drop("month"), month.toordinal())
-    return table.read()
+    return table.compact()
 
 
 def source_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:

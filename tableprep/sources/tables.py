@@ -148,3 +148,9 @@ class KeyedTable(StoredTable):
             self._write(df, commit["folders"], batch)
         else:
             self._write(self._merge(df.unionByName(self._load(commit))), [], batch)
+
+    def compact(self) -> DataFrame:
+        """Merge the waiting batches now, leaving one folder that any Parquet reader can use."""
+        if len(self.folders()) > 1:
+            self._write(self.read(), [], self.last_batch())
+        return self.read()

@@ -62,7 +62,8 @@ def monitor_errors(scores: DataFrame, workspace: Workspace) -> StreamJob:
 
     table = KeyedTable(workspace.spark, workspace.path("daily_errors"), fullest)
     table.create(days.schema)
-    return StreamJob(workspace, days, computed_once(table.upsert), table.read, output_mode="update")
+    store = computed_once(table.upsert)
+    return StreamJob(workspace, days, store, table.compact, output_mode="update")
 
 
 def stream_column_profile(

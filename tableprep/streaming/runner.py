@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tableprep.operators.columns import nan_as_null
-from tableprep.session import is_local, run_together
+from tableprep.session import PARTITIONS_SETTING, run_together, shuffle_partitions
 from tableprep.sources.tables import StoredTable, table_path
 from tableprep.sources.workspace import Workspace
 
@@ -39,10 +39,7 @@ _STARTING = threading.Lock()
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply ``STATE_SETTINGS`` where the session has no choice of its own, for a query's start."""
-    wanted = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # Each partition of the state is a database of its own; one machine needs no 200.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    wanted = STATE_SETTINGS | {PARTITIONS_SETTING: str(shuffle_partitions(spark))}
     unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, wanted[key])

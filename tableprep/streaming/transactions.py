@@ -44,7 +44,7 @@ def keep_latest(transactions: DataFrame, workspace: Workspace) -> StreamJob:
     def store(batch: DataFrame, number: int) -> None:
         table.upsert(latest_transactions(batch), number)
 
-    return StreamJob(workspace, records, store, table.read)
+    return StreamJob(workspace, records, store, table.compact)
 
 
 def extend_extract(

@@ -53,7 +53,7 @@ def test_a_replayed_batch_is_appended_once(spark, workspace):
 def test_upserts_give_one_row_per_key_before_and_after_a_rewrite(spark, workspace):
     table = KeyedTable(spark, workspace.path("t"), lambda df: latest_per_key(df, ["id"], ["v"]), 2)
     expected = {}
-    for batch in range(5):
+    for batch in range(6):
         changes = spark.range(batch, batch + 3).withColumn("v", F.lit(batch))
         table.create(changes.schema)
         table.upsert(changes, batch)
@@ -61,6 +61,9 @@ def test_upserts_give_one_row_per_key_before_and_after_a_rewrite(spark, workspac
         expected |= dict(rows(changes))
         assert_rows(table.read(), list(expected.items()))
         assert len(table.folders()) <= 2
+    table.compact()
+    assert_rows(spark.read.parquet(*table.folders()), list(expected.items()))
+    assert table.last_batch() == 5
 
 
 def test_csv_files_have_headers_and_give_every_value_back(workspace, awkward):
