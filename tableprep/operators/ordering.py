@@ -7,14 +7,18 @@ of the ranges before it. Only those totals, one per range, leave the executors.
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.expressions import pick, quoted
-from tableprep.session import checkpoint, shuffle_partitions, small_table
+from tableprep.session import checkpoint, shuffle_partitions
 
 COPIES_PER_CHUNK = 10_000
 
+_RANGE_KEY = ["column_no", "_range"]
+
 # monotonically_increasing_id() holds the row's position in its partition in the low 33 bits.
 _POSITION_BITS = 33
 
@@ -34,28 +38,35 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "row_n
     return ranged.select(row_no.alias(name), *map(quoted, df.columns))
 
 
+def _range_offsets(ranged: DataFrame, weights: Sequence[str]) -> pd.DataFrame:
+    """Per column and range: each weight's sum over the column's earlier ranges, and over all."""
+    sums = ranged.groupBy(*_RANGE_KEY).agg(*[F.sum(w).alias(w) for w in weights])
+    sums = sums.toArrow().to_pandas().set_index(_RANGE_KEY).sort_index()
+    per_column = sums.groupby("column_no")
+    before, total = per_column.cumsum() - sums, per_column.transform("sum")
+    return before.join(total, lsuffix="_before", rsuffix="_total").reset_index()
+
+
 def running_totals(tallies: DataFrame, order: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Accumulate whole-number ``weights`` along ``order``, separately for each ``column_no``.
 
     Each weight gains ``<weight>_before``, its sum over the earlier rows, and ``<weight>_total``.
     Rows must be distinct in ``order``, as they are after counting values; so no value is hot.
     """
-    parts = ["column_no", "_range"]
     ranged = checkpoint(
         tallies.repartitionByRange("column_no", *order).withColumn("_range", F.spark_partition_id())
     )
-    sums = ranged.groupBy(*parts).sum(*weights).toArrow().to_pandas().set_index(parts).sort_index()
-    per_column = sums.groupby("column_no")
-    shifts = (per_column.cumsum() - sums).join(per_column.transform("sum"), rsuffix="_total")
-    names = [*parts, *[f"{w}_before" for w in weights], *[f"{w}_total" for w in weights]]
-    offsets = small_table(
-        tallies.sparkSession,
-        shifts.reset_index().to_numpy().tolist(),
-        ", ".join(f"{name} {'int' if name in parts else 'bigint'}" for name in names),
-    )
-    so_far = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    offsets = _range_offsets(ranged, weights)
+    own_range = Window.partitionBy(*_RANGE_KEY).orderBy(*order)
+    so_far = own_range.rowsBetween(Window.unboundedPreceding, 0)
     before = {f"{w}_before": F.expr(f"{w}_before - {w}") + F.sum(w).over(so_far) for w in weights}
-    return ranged.join(F.broadcast(offsets), parts).withColumns(before).drop("_range")
+    # Ranges are equally long, and hashing would put several of them into one task.
+    return (
+        ranged.repartitionById(int(max(offsets["_range"], default=0)) + 1, "_range")
+        .join(F.broadcast(tallies.sparkSession.createDataFrame(pa.table(offsets))), _RANGE_KEY)
+        .withColumns(before)
+        .drop("_range")
+    )
 
 
 def number_values(values: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -118,7 +118,10 @@ def in_batches(
 ) -> DataStreamReader:
     """A reader that takes this many files in at least ``batches``, none too large to hold."""
     most = BATCH_FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxFilesPerTrigger", min(files // batches, most) or 1)
+    # By default, Spark ignores a file that arrives dated a week before the newest one.
+    return spark.readStream.options(
+        maxFilesPerTrigger=min(files // batches, most) or 1, maxFileAge="36500d"
+    )
 
 
 def replay_table(

@@ -35,6 +35,23 @@ def test_a_large_lookup_is_shuffled_with_hot_keys_spread(as_if_large, skewed, na
     assert largest_task_share(joined) < 0.3 < largest_task_share(skewed.join(names, "key", how))
 
 
+def lose_first_output_of_every_shuffle(spark) -> None:
+    """Do what losing an executor does: make Spark compute part of each shuffle again."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, holder = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    shuffles = tracker.shuffleStatuses().values().iterator()
+    while shuffles.hasNext():
+        if (shuffle := shuffles.next()).numAvailableMapOutputs():
+            shuffle.removeMapOutput(0, holder)
+
+
+def test_a_recomputed_task_salts_its_rows_as_before(spark, as_if_large, skewed, names):
+    joined = joins.lookup_join(skewed, names, ["key"]).withColumn("task", F.spark_partition_id())
+    first = rows(joined)
+    lose_first_output_of_every_shuffle(spark)
+    assert_rows(joined, first)
+
+
 def test_a_large_lookup_without_hot_keys_or_rows(as_if_large, names):
     assert joins.lookup_join(names.select("key"), names, ["key"]).count() == 4000
     assert joins.lookup_join(names.select("key").limit(0), names, ["key"]).count() == 0
@@ -75,7 +92,10 @@ def test_rows_are_numbered_without_gaps_and_delivered_in_order(as_if_large, skew
 
 def test_running_totals_continue_across_ranges(spark, as_if_large):
     tallies = spark.range(600).selectExpr("int(id % 3) AS column_no", "-id AS value", "id % 5 AS w")
-    found = ordering.running_totals(tallies, ["value"], ["w"]).toPandas().sort_values("value")
+    totals = ordering.running_totals(tallies, ["value"], ["w"])
+    assert plan_of(totals).count(" Exchange ") == 1
+    assert largest_task_share(totals) < 0.2
+    found = totals.toPandas().sort_values("value")
     weights = found.groupby("column_no").w
     assert len(found) == 600
     assert (found.w_before == weights.cumsum() - found.w).all()
