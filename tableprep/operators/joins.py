@@ -44,6 +44,17 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return min(BROADCAST_BYTES, CODE_LIST_BYTES) if switched_off else BROADCAST_BYTES
 
 
+def _check_sides(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> None:
+    clashing = sorted(set(rows.columns) & set(lookup.columns) - set(keys))
+    if clashing:
+        raise ValueError(f"Both sides have the columns {clashing}; rename them on one side")
+    # Equal values of different types hash differently, and would be hot on one side only.
+    for key in keys:
+        types = [side.schema[key].dataType.simpleString() for side in (rows, lookup)]
+        if types[0] != types[1]:
+            raise ValueError(f"The key {key!r} has the types {types}; cast it on one side")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -59,9 +70,7 @@ def lookup_join(
     are found by a scan of the keys; if ``rows`` is costly to compute, such as an earlier join,
     name the table that it has its keys from.
     """
-    clashing = sorted(set(rows.columns) & set(lookup.columns) - set(keys))
-    if clashing:
-        raise ValueError(f"Both sides have the columns {clashing}; rename them on one side")
+    _check_sides(rows, lookup, keys)
     size = measure_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if size <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)

@@ -130,16 +130,15 @@ def replay_table(
     """Read a source table as a stream of several batches, with NaN as null.
 
     A folder of many files is read where it lies. Files are the unit of arrival, so a table of
-    too few is first divided into more, once.
+    too few is first copied into more. Restarts keep to that copy, since progress is by file.
     """
     spark, path = workspace.spark, table_path(data_dir, name)
-    table = spark.read.parquet(path)
+    table, arrivals = spark.read.parquet(path), workspace.table("arrivals")
     files = len(table.inputFiles())
-    if files < batches:
-        per_file = min(math.ceil(table.count() / batches), ROWS_PER_ARRIVAL)
-        arrivals = StoredTable(spark, workspace.path("arrivals"), maxRecordsPerFile=str(per_file))
-        if not arrivals.exists():
-            arrivals.replace(table)
+    if files < batches and not arrivals.exists():
+        per_file = str(min(math.ceil(table.count() / batches), ROWS_PER_ARRIVAL))
+        StoredTable(spark, workspace.path("arrivals"), maxRecordsPerFile=per_file).replace(table)
+    if arrivals.exists():
         path, files = arrivals.folders()[0], len(arrivals.read().inputFiles())
     return nan_as_null(in_batches(spark, files, batches).schema(table.schema).parquet(path))
 

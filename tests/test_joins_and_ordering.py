@@ -71,6 +71,11 @@ def test_clashing_columns_are_refused(names):
         joins.lookup_join(names, names, ["key"])
 
 
+def test_keys_of_different_types_are_refused(skewed, names):
+    with pytest.raises(ValueError, match="cast"):
+        joins.lookup_join(skewed.selectExpr("int(key) AS key"), names, ["key"])
+
+
 def test_repeated_members_do_not_multiply_rows(spark, skewed):
     flagged = joins.flag_membership(spark.range(5, 8).toDF("key"), skewed, "key", "listed")
     assert_rows(flagged, [(5, True), (6, False), (7, True)])

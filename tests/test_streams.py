@@ -62,3 +62,12 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, odd_dir, workspa
     latest = JOBS["stream_latest_transaction"](spark, str(tmp_path), workspace.root)
     assert_matches_sql(latest, odd_dir, STATEMENTS["stream_latest_transaction"])
     assert not Path(workspace.path("arrivals")).exists()
+
+
+def test_a_restart_does_not_read_a_copied_table_again_from_its_source(spark, odd_dir, tmp_path):
+    transactions = spark.read.parquet(f"{odd_dir}/predictions_2017.parquet")
+    for files in (1, 7):
+        folder = tmp_path / f"in {files} files"
+        transactions.repartition(files).write.parquet(str(folder / "predictions_2017.parquet"))
+        routed = JOBS["stream_outlier_quarantine"](spark, str(folder), str(tmp_path / "out"))
+        assert routed.count() == transactions.count()
