@@ -24,6 +24,14 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with underscores added until it differs from all of ``taken`` in any case."""
+    lowered = {other.lower() for other in taken}
+    while name.lower() in lowered:
+        name += "_"
+    return name
+
+
 def number_sql(name: str) -> str:
     """A numeric column as a double, with NaN as null."""
     return f"nanvl(double({quoted(name)}), NULL)"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tableprep.functions.expressions import column, fold_sql, quoted
+from tableprep.functions.expressions import column, fold_sql, quoted, unused_name
 from tableprep.operators.columns import scalar_columns
 from tableprep.session import shuffle_partitions
 
@@ -44,15 +44,19 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return min(BROADCAST_BYTES, CODE_LIST_BYTES) if switched_off else BROADCAST_BYTES
 
 
-def _check_sides(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> None:
-    clashing = sorted(set(rows.columns) & set(lookup.columns) - set(keys))
-    if clashing:
-        raise ValueError(f"Both sides have the columns {clashing}; rename them on one side")
+def _joinable(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
+    """Check the keys, and add ``suffix`` to the lookup's columns that ``rows`` has too."""
     # Equal values of different types hash differently, and would be hot on one side only.
     for key in keys:
         types = [side.schema[key].dataType.simpleString() for side in (rows, lookup)]
         if types[0] != types[1]:
             raise ValueError(f"The key {key!r} has the types {types}; cast it on one side")
+    on_left = {name.lower() for name in rows.columns}
+    taken, renamed = [*rows.columns, *lookup.columns], {}
+    for name in lookup.columns:
+        if name not in keys and name.lower() in on_left:
+            renamed[name] = unused_name(name + suffix, [*taken, *renamed.values()])
+    return lookup.withColumnsRenamed(renamed) if renamed else lookup
 
 
 def lookup_join(
@@ -62,18 +66,35 @@ def lookup_join(
     how: Literal["left", "inner"] = "left",
     lookup_bytes: int | None = None,
     keys_from: DataFrame | None = None,
+    suffix: str = "_right",
 ) -> DataFrame:
     """Join ``rows``, whose keys may be badly skewed, to a table with few rows per key.
 
     The lookup is measured, unless the caller already has its size, and broadcast only if it
-    is small. Otherwise both sides are shuffled, with the hot keys spread over many tasks. Those
-    are found by a scan of the keys; if ``rows`` is costly to compute, such as an earlier join,
-    name the table that it has its keys from.
+    is small. Otherwise this is ``skew_join``. Where both sides have a column of the same name,
+    the lookup's gets ``suffix``.
     """
-    _check_sides(rows, lookup, keys)
+    lookup = _joinable(rows, lookup, keys, suffix)
     size = measure_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if size <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return skew_join(rows, lookup, keys, how, keys_from)
+
+
+def skew_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left", "inner"] = "left",
+    keys_from: DataFrame | None = None,
+    suffix: str = "_right",
+) -> DataFrame:
+    """Join to a lookup of any size by a shuffle, with the hot keys spread over many tasks.
+
+    Those are found by a scan of the keys; if ``rows`` is costly to compute, such as an earlier
+    join, name the table that it has its keys from.
+    """
+    lookup = _joinable(rows, lookup, keys, suffix)
     shares = _hot_key_shares(rows if keys_from is None else keys_from, keys)
     return _salted_join(rows, lookup, keys, how, shares)
 
@@ -105,10 +126,11 @@ def _salted_join(
     # A retried task must salt its rows as before, so the salt is not random. The partition
     # number separates exact copies, which no hash of their content can.
     spread = F.xxhash64(F.spark_partition_id(), *map(column, scalar_columns(rows)))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0))
+    salt = unused_name("_salt", [*rows.columns, *lookup.columns])
+    salted = rows.withColumn(salt, F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0).cast("bigint")
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    replicated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(replicated, [*keys, salt], how).drop(salt)
 
 
 def flag_membership(df: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
