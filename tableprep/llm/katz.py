@@ -5,7 +5,8 @@ Any other has the probability of the next shorter n-gram times its context's bac
 hands out exactly the mass that discounting freed. What the words free is that of an unknown word.
 
 Texts are tokenised once into bounded blocks. The counts and the weights are tables partitioned
-by order and by a 64-bit hash of the n-gram. Blocks and shards exchange ``packets`` twice:
+by order and by a 64-bit hash of the n-gram. Blocks and shards exchange ``packets`` twice for
+each order, one exchange at a time so that its shuffle files can go before the next:
 
 1. Blocks send their n-grams' counts. Shards add them up and reply with the totals.
 2. Blocks send each context's share of kept mass. Shards add it up and reply with the weights.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tableprep.llm import packets
 from tableprep.llm.arrays import find
-from tableprep.llm.ngrams import SCORES, START, Block, Discounting, encode_block
+from tableprep.llm.ngrams import SCORES, START, Block, Discounting, backoff_weights, encode_block
 from tableprep.llm.packets import Packet
 from tableprep.llm.tasks import map_groups, map_partitions, row_slices
 from tableprep.llm.text import doc_id, text_or_empty
@@ -68,7 +69,7 @@ def _add_counts(shard: pa.Table, min_count: int, reliable: int) -> dict:
     """
     asked = packets.read(shard)
     merged = packets.Gathered(asked)
-    counts = merged.totals()[0].astype(np.int64)
+    (counts,) = merged.totals()
     kept = counts >= min_count
     last_asker = np.zeros(len(counts), np.int64)
     np.maximum.at(last_asker, merged.slots, np.arange(len(merged.slots)))
@@ -83,20 +84,18 @@ def _add_counts(shard: pa.Table, min_count: int, reliable: int) -> dict:
     return packets.columns([table, *merged.replies("count", answers)]) | {"tallies": tallies}
 
 
-def _send_masses(rows: pa.Table, discounting: Discounting, shards: int) -> dict:
-    block, sent = Block(packets.read(rows)), []
-    for order, *arrays in block.context_masses(discounting):
-        sent += packets.scatter("ask", block.number, order, shards, *arrays)
-    return packets.columns(sent)
+def _send_masses(rows: pa.Table, discounting: Discounting, order: int, shards: int) -> dict:
+    block = Block(packets.read(rows))
+    masses = block.context_masses(discounting, order)
+    return packets.columns(packets.scatter("ask", block.number, order, shards, *masses))
 
 
 def _weigh_contexts(shard: pa.Table) -> dict:
     """Add up what each context's known continuations take, here and one order lower."""
     asked = packets.read(shard)
     merged = packets.Gathered(asked)
-    taken, taken_below = merged.totals()
-    weights = Discounting.backoff_weights(taken, taken_below)
-    stored = packets.keyed(merged.keys[taken > 0], weights[taken > 0])
+    weights = backoff_weights(*merged.totals())
+    stored = packets.keyed(merged.keys[weights > 0], weights[weights > 0])
     table = asked[0]._replace(kind="table", block=None, arrays=stored)
     return packets.columns([table, *merged.replies("weight", weights[merged.slots])])
 
@@ -107,7 +106,7 @@ def _look_up(shard: pa.Table, kind: str, scale: int) -> dict:
     if not (asked := [packet for packet in received if packet.kind == "ask"]):
         return packets.columns([])
     merged = packets.Gathered(asked)
-    values = np.zeros(len(merged.keys))
+    values = np.zeros(len(merged.keys), np.int64)
     for gaps, stored in (packet.unpacked() for packet in received if packet.kind == "table"):
         found, slots = find(np.cumsum(gaps, dtype=np.uint64), merged.keys)
         values[found] = stored[slots]
@@ -143,9 +142,11 @@ def _count_requests(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     return map_partitions(blocks, partial(_send_counts, order=order, shards=shards), packets.SCHEMA)
 
 
-def _mass_requests(counted: DataFrame, discounting: Discounting, shards: int) -> DataFrame:
-    send = partial(_send_masses, discounting=discounting, shards=shards)
-    return map_groups(counted, ["block"], send, packets.SCHEMA)
+def _mass_requests(
+    counted: DataFrame, discounting: Discounting, order: int, shards: int
+) -> DataFrame:
+    send = partial(_send_masses, discounting=discounting, order=order, shards=shards)
+    return map_groups(counted.where(F.col("order") <= order), ["block"], send, packets.SCHEMA)
 
 
 def _scores(answered: DataFrame, discounting: Discounting) -> DataFrame:
@@ -164,16 +165,20 @@ class KatzModel:
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Score further documents, with the same columns as ``fit_and_score``."""
 
-        def look_up(requests: DataFrame, table: DataFrame, kind: str, scale: int) -> DataFrame:
+        def look_up(requests: DataFrame, order: int, kind: str) -> DataFrame:
+            table, scale = (self.counts, 2) if kind == "count" else (self.weights, 1)
+            both = requests.union(table.where(F.col("order") == order))
             answer = partial(_look_up, kind=kind, scale=scale)
-            both = requests.union(table)
-            return _store(map_groups(both, ["order", "shard"], answer, packets.SCHEMA))
-
-        blocks = _of_kind(_blocks(docs, F.lit(False), block_bytes), "text")
-        requests = [_count_requests(blocks, order, self.shards) for order in self.discounting.orders]
-        counted = blocks.union(look_up(reduce(DataFrame.union, requests), self.counts, "count", 2))
-        contexts = _mass_requests(counted, self.discounting, self.shards)
-        answered = counted.union(look_up(contexts, self.weights, "weight", 1))
+            return _store(map_groups(both, ["shard"], answer, packets.SCHEMA))
+
+        counted = blocks = _of_kind(_blocks(docs, F.lit(False), block_bytes), "text")
+        for order in self.discounting.orders:
+            requests = _count_requests(blocks, order, self.shards)
+            counted = counted.union(look_up(requests, order, "count"))
+        answered = counted
+        for order in self.discounting.orders[1:]:
+            requests = _mass_requests(counted, self.discounting, order, self.shards)
+            answered = answered.union(look_up(requests, order, "weight"))
         return _scores(answered, self.discounting)
 
     def save(self, path: str) -> None:
@@ -228,7 +233,10 @@ def fit_and_score(
     discounting = Discounting.from_tallies(tallies, min_counts)
 
     counted = blocks.union(_of_kind(counts, "count"))
-    masses = _mass_requests(counted, discounting, shards)
-    weights = _store(map_groups(masses, ["order", "shard"], _weigh_contexts, packets.SCHEMA))
+    weights = blocks.limit(0)
+    for order in reversed(discounting.orders[1:]):
+        masses = _mass_requests(counted, discounting, order, shards)
+        weighed = map_groups(masses, ["shard"], _weigh_contexts, packets.SCHEMA)
+        weights = weights.union(_store(weighed))
     model = KatzModel(discounting, shards, _of_kind(counts, "table"), _of_kind(weights, "table"))
     return model, _scores(counted.union(_of_kind(weights, "weight")), discounting)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,12 @@ START, END = 0, 1
 # No count keeps more than this share, so that every context leaves room for unseen words.
 MAX_RATIO = 0.999
 
+# Masses and weights travel as whole numbers of these steps, which keeps nine decimals of a
+# weight's logarithm. That lies between -3 and 3, and is shifted so that 0 can mean "no weight".
+_MASS_STEP = 2.0**-44
+_WEIGHT_STEP = 2.0**-29
+_WEIGHT_SHIFT = 4
+
 SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -75,25 +81,31 @@ class Discounting:
         ratios = np.array([0, *self.ratios[order - 1], MAX_RATIO])
         return counts * ratios[np.minimum(counts, len(ratios) - 1)]
 
-    @staticmethod
-    def backoff_weights(taken: np.ndarray, taken_below: np.ndarray) -> np.ndarray:
-        """In log10, what a context leaves over what the lower order leaves for the same words."""
-        return np.log10((1 - taken) / (1 - taken_below))
+
+def backoff_weights(taken: np.ndarray, taken_below: np.ndarray) -> np.ndarray:
+    """What each context leaves to unseen words, over what the lower order gives the same words."""
+    logs = np.log10((1 - taken * _MASS_STEP) / (1 - taken_below * _MASS_STEP))
+    return np.round((logs + _WEIGHT_SHIFT) / _WEIGHT_STEP).astype(np.int64) * (taken > 0)
 
 
 def encode_block(number: int, rows: pa.RecordBatch) -> tuple[Packet, int]:
-    """Tokenise ``(doc_id, learned, text)`` rows into one packet, and count its tokens."""
+    """Tokenise ``(doc_id, learned, text)`` rows into one packet, and count its tokens.
+
+    Frequent words get the small numbers, which compress best.
+    """
     words = hashed_words(rows["text"])
+    ranked = np.lexsort([words.hashes, -np.bincount(words.positions)])
     lengths = words.per_text + 2
     tokens = np.full(lengths.sum(), END)
     tokens[offsets_of(lengths)[:-1]] = START
-    tokens[np.arange(len(words.positions)) + 2 * owners_of(words.per_text) + 1] = words.positions + 2
+    places = np.arange(len(words.positions)) + 2 * owners_of(words.per_text) + 1
+    tokens[places] = np.argsort(ranked)[words.positions] + 2
     arrays = [
         rows["doc_id"].fill_null(0).to_numpy().view(np.uint64),
         np.asarray(rows["doc_id"].is_null()),
         np.asarray(rows["learned"]),
         lengths,
-        np.append(np.array([START, END], np.uint64), words.hashes),
+        np.append(np.array([START, END], np.uint64), words.hashes[ranked]),
         tokens,
     ]
     return Packet("text", number, 0, 0, [*map(packets.pack, arrays)]), len(tokens)
@@ -145,24 +157,24 @@ class Block:
             keys, at = self._distinct(order)
             example = np.empty(len(keys), np.int32)
             example[at] = np.arange(len(at), dtype=np.int32)
-            replies = packets.answers(self._received, "count", order).astype(np.int64)
+            replies = packets.answers(self._received, "count", order)
             counts, real = replies >> 1, keys != START
             totals = lower.counts[lower.at[example - 1]] if lower else discounting.tokens
             probabilities = discounting.discounted(order, counts * real) / np.maximum(totals, 1)
             answers_for = np.flatnonzero(replies & real)
             yield (lower := _Order(order, keys, at, example, counts, answers_for, probabilities))
 
-    def context_masses(self, discounting: Discounting) -> Iterator[tuple]:
-        """Per order from 2: the contexts that may have a weight, and this block's part of it.
+    def context_masses(self, discounting: Discounting, order: int) -> list[np.ndarray]:
+        """The contexts that may have a weight in this order, and this block's parts of it.
 
-        That is the probability of the n-grams that it answers for, and that of their shorter forms.
+        Those are the probability of the n-grams that it answers for, and of their shorter forms.
         """
-        for lower, upper in pairwise(self._orders(discounting)):
-            ends = upper.example[upper.answers_for]
-            masses = upper.probabilities[upper.answers_for], lower.probabilities[lower.at[ends]]
-            sums = [np.bincount(lower.at[ends - 1], own, len(lower.keys)) for own in masses]
-            asked = lower.counts >= discounting.min_counts[lower.order]
-            yield upper.order, lower.keys[asked], *(own[asked] for own in sums)
+        lower, upper = islice(self._orders(discounting), order - 2, order)
+        ends = upper.example[upper.answers_for]
+        masses = upper.probabilities[upper.answers_for], lower.probabilities[lower.at[ends]]
+        sums = [np.bincount(lower.at[ends - 1], own, len(lower.keys)) for own in masses]
+        asked = lower.counts >= discounting.min_counts[order - 1]
+        return [lower.keys[asked], *(np.round(own[asked] / _MASS_STEP) for own in sums)]
 
     def scores(self, discounting: Discounting) -> dict:
         """The columns of ``SCORES``, from the backoff recursion at every token."""
@@ -180,8 +192,9 @@ class Block:
         logs = logs[lower.at]
         for upper in orders:
             weights = np.zeros(len(lower.keys))
-            asked = lower.counts >= discounting.min_counts[lower.order]
-            weights[asked] = packets.answers(self._received, "weight", upper.order)
+            steps = packets.answers(self._received, "weight", upper.order)
+            asked = lower.counts >= discounting.min_counts[upper.order - 1]
+            weights[asked] = (steps * _WEIGHT_STEP - _WEIGHT_SHIFT) * (steps > 0)
             logs += weights[np.roll(lower.at, 1)]
             own = upper.probabilities[upper.at]
             np.log10(own, out=logs, where=own > 0)

@@ -7,6 +7,7 @@ request, and so needs no keys at all.
 """
 
 import io
+import struct
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -24,28 +25,34 @@ SCHEMA = pa.schema(
     }
 )
 
+_HEADER = struct.Struct("<IB")
+# Repeats in these bytes are accidents, so the search for them is kept too weak to find many.
+_ENTROPY_CODING = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
+
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress doubles, or whole numbers from 0, whose bytes are first grouped by significance."""
-    if values.dtype.kind != "f":
-        width = np.min_scalar_type(int(values.max(initial=0))).itemsize
-        values = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    """Compress whole numbers from 0: which are not 0, then their bytes grouped by significance."""
+    width = np.min_scalar_type(int(values.max(initial=0))).itemsize
+    planes = values[values != 0].astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
     stream = io.BytesIO()
-    with zstandard.ZstdCompressor(level=1).stream_writer(stream, closefd=False) as writer:
-        writer.write(bytes([len(values) if values.ndim == 2 else 0]))
-        for plane in np.atleast_2d(values):
+    stream.write(_HEADER.pack(len(values), width))
+    compressor = zstandard.ZstdCompressor(compression_params=_ENTROPY_CODING)
+    with compressor.stream_writer(stream, closefd=False) as writer:
+        for plane in (np.packbits(values != 0), *planes):
             writer.write(plane.tobytes())
             writer.flush()
     return stream.getvalue()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    """Undo ``pack``. Whole numbers come back in the narrowest unsigned type that holds them."""
-    content = zstandard.ZstdDecompressor().decompressobj().decompress(data)
-    if not (width := content[0]):
-        return np.frombuffer(content[1:], np.float64)
-    planes = np.frombuffer(content, np.uint8, offset=1).reshape(width, -1)
-    return np.ascontiguousarray(planes.T).view(f"<u{width}").ravel()
+    """Undo ``pack``. The numbers come back in the narrowest unsigned type that holds them."""
+    size, width = _HEADER.unpack_from(data)
+    content = zstandard.ZstdDecompressor().decompressobj().decompress(data[_HEADER.size :])
+    present, planes = np.split(np.frombuffer(content, np.uint8), [(size + 7) // 8])
+    values = np.zeros(size, f"<u{width}")
+    filled = np.ascontiguousarray(planes.reshape(width, -1).T).view(values.dtype).ravel()
+    values[np.unpackbits(present, count=size).view(bool)] = filled
+    return values
 
 
 class Packet(NamedTuple):
@@ -101,7 +108,7 @@ class Gathered:
 
     def totals(self) -> list[np.ndarray]:
         """Each array of values, summed by key."""
-        return [np.bincount(self.slots, values, len(self.keys)) for values in self.values]
+        return [np.bincount(self.slots, values).astype(np.int64) for values in self.values]
 
     def replies(self, kind: str, answers: np.ndarray) -> list[Packet]:
         """Send each entry's answer back to the block that it came from."""
@@ -112,4 +119,4 @@ class Gathered:
 def answers(packets: Iterable[Packet], kind: str, order: int) -> np.ndarray:
     """The replies that one block got from all shards, in the order of the keys that it sent."""
     parts = [p.unpacked()[0] for p in packets if (p.kind, p.order) == (kind, order)]
-    return np.concatenate(parts) if parts else np.zeros(0)
+    return np.concatenate(parts).astype(np.int64) if parts else np.zeros(0, np.int64)

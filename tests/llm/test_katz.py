@@ -87,9 +87,8 @@ def test_good_turing_ratios_worked_by_hand():
 
 
 def test_packing_keeps_every_value():
-    for values in ([], [0], [255, 256], [2**64 - 1, 3]):
+    for values in ([], [0], [255, 256], [2**64 - 1, 0, 3] * 3):
         assert unpack(pack(np.array(values, np.uint64))).tolist() == values
-    assert unpack(pack(np.array([0.0, -1 / 3]))).tolist() == [0.0, -1 / 3]
 
 
 @pytest.mark.parametrize("min_counts", [(1,), (1, 1, 2), (1, 1, 1, 1)])
