@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tableprep.functions.expressions import quoted
 from tableprep.operators.columns import nan_as_null
 from tableprep.session import small_table
-from tableprep.sources.versions import Versions
+from tableprep.sources.versions import Versions, version_name
 
 # With these, every text survives a round trip: spaces, quotes, backslashes and line breaks.
 # Files with line breaks in values cannot be split among readers, so their length is bounded.
@@ -62,7 +62,7 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows. Any others may be expired."""
-        return [f"{self._versions.root}/{name}" for name in self._current()["folders"]]
+        return self._paths(self._current())
 
     def read(self) -> DataFrame:
         """The rows of the last completed write."""
@@ -77,11 +77,15 @@ class StoredTable:
         """Make ``df`` the whole table. Until it is written, readers get the previous rows."""
         self._write(df, [], None, partition_by)
 
-    def append(self, df: DataFrame, batch: int) -> None:
+    def append(self, df: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Add a batch of rows to a created table, once."""
         commit = self._current()
         if not _has_batch(commit, batch):
-            self._write(df, commit["folders"], batch)
+            self._write(df, commit["folders"], batch, partition_by)
+
+    def _paths(self, commit: dict) -> list[str]:
+        numbers = (number for run in commit["folders"] for number in _numbers(run))
+        return [f"{self._versions.root}/{version_name(number)}" for number in numbers]
 
     def _current(self) -> dict:
         commit = self._versions.latest()
@@ -94,7 +98,7 @@ class StoredTable:
         if not commit["folders"]:
             return small_table(self._spark, [], schema)
         reader = self._spark.read.format(self._format).options(**self._options).schema(schema)
-        rows = reader.load([f"{self._versions.root}/{name}" for name in commit["folders"]])
+        rows = reader.load(self._paths(commit))
         return rows if rows.columns == schema.names else rows.to(schema)
 
     def _write(
@@ -103,7 +107,20 @@ class StoredTable:
         name = self._versions.next_name()
         writer = df.write.format(self._format).options(**self._options).partitionBy(*partition_by)
         writer.save(f"{self._versions.root}/{name}")
-        self._versions.commit(_commit([*kept, name], batch, df.schema), name)
+        self._versions.commit(_commit(_extended(kept, name), batch, df.schema), name)
+
+
+def _numbers(run: str) -> range:
+    """The versions of an entry of a commit's folders: ``v000002``, or ``v000002-v000009``."""
+    first, _, last = run.partition("-")
+    return range(int(first[1:]), int((last or first)[1:]) + 1)
+
+
+def _extended(runs: list[str], name: str) -> list[str]:
+    """Add a folder to the last run if it follows on, so that commits do not grow with appends."""
+    if runs and version_name(_numbers(runs[-1]).stop) == name:
+        return [*runs[:-1], f"{version_name(_numbers(runs[-1]).start)}-{name}"]
+    return [*runs, name]
 
 
 def _commit(folders: list[str], batch: int | None, schema: StructType) -> dict:
@@ -137,20 +154,25 @@ class KeyedTable(StoredTable):
     def read(self) -> DataFrame:
         """The current row of every key."""
         commit = self._current()
-        return self._merge(self._load(commit)) if len(commit["folders"]) > 1 else self._load(commit)
+        rows = self._load(commit)
+        return self._merge(rows) if len(self._paths(commit)) > 1 else rows
 
     def upsert(self, df: DataFrame, batch: int) -> None:
         """Merge a batch that has at most one row per key into a created table, once."""
         commit = self._current()
         if _has_batch(commit, batch):
             return
-        if len(commit["folders"]) < self._max_folders:
+        if len(self._paths(commit)) < self._max_folders:
             self._write(df, commit["folders"], batch)
         else:
             self._write(self._merge(df.unionByName(self._load(commit))), [], batch)
 
+    def restate(self, df: DataFrame) -> None:
+        """Make ``df``, with one row per key, the outcome of all batches so far."""
+        self._write(df, [], self.last_batch())
+
     def compact(self) -> DataFrame:
         """Merge the waiting batches now, leaving one folder that any Parquet reader can use."""
         if len(self.folders()) > 1:
-            self._write(self.read(), [], self.last_batch())
+            self.restate(self.read())
         return self.read()

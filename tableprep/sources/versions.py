@@ -9,12 +9,18 @@ from pyspark.sql import SparkSession
 _ENTRY = re.compile(r"/v([0-9]+)([.a-z]*)(?:,|}\Z)")
 
 
+def version_name(number: int) -> str:
+    """The name of a version's folder, and of its commit without the suffix."""
+    return f"v{number:06d}"
+
+
 class Versions:
     """The commits ``v000001.json``, ``v000002.json`` and so on, of which the newest counts.
 
     A commit appears by one rename, after whatever it describes has been written. A stop
     therefore leaves the previous commit in force, and nothing ever has to be deleted or
-    overwritten. A folder has one writer at a time.
+    overwritten. A folder has one writer at a time. It is listed once; as versions are numbered
+    without gaps, later ones are then found by asking for the next number.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -22,6 +28,8 @@ class Versions:
         self._java = partial(getattr, spark._jvm)
         self._path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._used: int | None = None
+        self._committed = 0
 
     def _entries(self) -> list[tuple[int, str]]:
         """The number and suffix of every commit, data folder and unfinished attempt."""
@@ -33,16 +41,32 @@ class Versions:
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return [(int(number), suffix) for number, suffix in _ENTRY.findall(listing)]
 
+    def _exists(self, number: int, suffix: str) -> bool:
+        return self._files.exists(self._path(f"{self.root}/{version_name(number)}{suffix}"))
+
+    def _catch_up(self) -> None:
+        """Find the greatest number in use, and the greatest that is committed."""
+        if self._used is None:
+            entries = self._entries()
+            self._used = max((number for number, _ in entries), default=0)
+            self._committed = max((n for n, suffix in entries if suffix == ".json"), default=0)
+            return
+        while any(self._exists(self._used + 1, suffix) for suffix in ("", ".json", ".json.draft")):
+            self._used += 1
+        newer = (n for n in range(self._used, self._committed, -1) if self._exists(n, ".json"))
+        self._committed = next(newer, self._committed)
+
     def next_name(self) -> str:
         """A version name that not even an unfinished attempt has used."""
-        return f"v{max((number for number, _ in self._entries()), default=0) + 1:06d}"
+        self._catch_up()
+        return version_name(self._used + 1)
 
     def latest(self) -> dict | None:
         """The document of the newest commit, if there is one."""
-        committed = [number for number, suffix in self._entries() if suffix == ".json"]
-        if not committed:
+        self._catch_up()
+        if not self._committed:
             return None
-        stream = self._files.open(self._path(f"{self.root}/v{max(committed):06d}.json"))
+        stream = self._files.open(self._path(f"{self.root}/{version_name(self._committed)}.json"))
         try:
             return json.loads(stream.readAllBytes())
         finally:
