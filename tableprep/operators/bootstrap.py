@@ -1,6 +1,7 @@
 """Bootstrap intervals of a target's mean per category."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,50 @@ from pyspark.sql import functions as F
 from tableprep.functions.expressions import column, number
 from tableprep.operators.cells import SLOTS, name_columns, typed_cells
 from tableprep.operators.filters import require_present
-from tableprep.operators.joins import lookup_join
-from tableprep.session import checkpoint, shuffle_partitions
 
-MAX_UNITS = 4096
+_WEIGHTS_AT_ONCE = 1 << 17
+
+
+def _poisson_table() -> np.ndarray:
+    """For each 16-bit number, a draw from the Poisson distribution with mean 1."""
+    cumulative = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
+    return np.searchsorted(cumulative, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+
+
+def _resample_sums(cells: DataFrame, resamples: int) -> DataFrame:
+    """Per run of a ``category``: each resample's weighted ``totals`` of ``y``, and its ``sizes``.
+
+    Resample 0 is the rows themselves.
+    """
+    poisson, step = _poisson_table(), max(_WEIGHTS_AT_ONCE // resamples, 1)
+    # These constants are those of the SplitMix64 generator; each of its numbers gives four draws.
+    offsets = np.arange(resamples // 4 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    rounds = [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]
+
+    # Nested, so that they are shipped whole and the executors need only NumPy and Arrow.
+    def weighted_sums(draws: np.ndarray, y: np.ndarray) -> np.ndarray:
+        bits = draws[:, None] + offsets
+        for shift, factor in rounds:
+            bits = (bits ^ bits >> np.uint64(shift)) * np.uint64(factor)
+        weights = poisson.take(bits.view(np.uint16)[:, : resamples + 1])
+        weights[:, 0] = 1
+        return np.stack([y, np.ones(len(y))]) @ weights.astype(float)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            runs, y = batch["run"].to_numpy(zero_copy_only=False), batch["y"].to_numpy()
+            draws = batch["draw"].to_numpy().view(np.uint64)
+            starts = [0, *(np.flatnonzero(runs[1:] != runs[:-1]) + 1)]
+            for start, stop in zip(starts, [*starts[1:], len(y)]):
+                parts = (slice(at, min(at + step, stop)) for at in range(start, stop, step))
+                totals, sizes = sum(weighted_sums(draws[part], y[part]) for part in parts)
+                category = batch["category"][start : start + 1]
+                yield pa.record_batch({"category": category, "totals": [totals], "sizes": [sizes]})
+
+    in_runs = cells.sortWithinPartitions(*(f"category.{name}" for name in ["column_no", *SLOTS]))
+    kind = cells.schema["category"].dataType.simpleString()
+    schema = f"category {kind}, totals array<double>, sizes array<double>"
+    return in_runs.withColumn("run", F.col("category").cast("string")).mapInArrow(add_up, schema)
 
 
 def bootstrap_intervals(
@@ -25,53 +66,38 @@ def bootstrap_intervals(
     confidence: float = 0.95,
     seed: int = 1349,
 ) -> DataFrame:
-    """The mean target of every category, with a percentile interval from resampling.
+    """The mean target of every category, with a percentile interval from a Poisson bootstrap.
 
-    A category of up to ``MAX_UNITS`` rows is resampled row by row. A larger one is first dealt at
-    random into that many units, by a hash of the unique ``key``, and the units' sums and counts
-    are resampled. Units are independent samples of their category, so this estimates the same
-    distribution of the mean. Every row takes part, and no task holds more than ``MAX_UNITS``
-    numbers of a category, whatever its size. The same seed gives the same intervals.
+    How often a row occurs in a resample is drawn from a hash of the seed, its unique ``key`` and
+    the resample's number. Rows thus need nothing from each other: each task sums up its own, only
+    the sums are shuffled, and the intervals do not depend on partitioning. A resample that misses
+    all rows of a tiny category has no mean, and is left out.
     """
-    rows = require_present(df, [target])
     keep = [number(target).alias("y"), F.xxhash64(F.lit(seed), *map(column, key)).alias("draw")]
-    cells = typed_cells(rows, columns, keep).select(
+    cells = typed_cells(require_present(df, [target]), columns, keep).select(
         F.struct("column_no", *SLOTS).alias("category"), "y", "draw"
     )
-    large = checkpoint(cells.groupBy("category").count().where(f"count > {MAX_UNITS}"))
-    unit = F.expr(f"if(count IS NULL, draw, pmod(draw, {MAX_UNITS})) AS unit")
-    units = (
-        lookup_join(cells, large, ["category"])
-        .groupBy("category", unit)
-        .agg(F.sum("y").alias("total"), F.count("*").alias("size"))
-    )
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-
-    # Nested, so that it is shipped whole and the executors need only NumPy and Arrow.
-    def resample(group: pa.Table) -> pa.Table:
-        ordered = group.sort_by("unit")
-        totals, sizes = ordered["total"].to_numpy(), ordered["size"].to_numpy()
-        generator = np.random.default_rng(group["stream"][0].as_py() % 2**64)
-        picks = generator.integers(len(totals), size=(resamples, len(totals)))
-        low, high = np.quantile(totals[picks].sum(axis=1) / sizes[picks].sum(axis=1), tails)
-        figures = {"mean_target": [totals.sum() / sizes.sum()], "ci_low": [low], "ci_high": [high]}
-        return pa.table({"category": group["category"][:1], "n": [sizes.sum()], **figures})
-
-    # Resampling is heavy for its few bytes, so its tasks must not be merged by size.
+    tails = f"array({(1 - confidence) / 2}D, {(1 + confidence) / 2}D)"
     intervals = (
-        units.withColumn("stream", F.xxhash64(F.lit(seed), "category"))
-        .repartition(shuffle_partitions(df.sparkSession), "category")
-        .groupBy("category")
-        .applyInArrow(
-            resample,
-            f"category {units.schema['category'].dataType.simpleString()}, n bigint,"
-            " mean_target double, ci_low double, ci_high double",
+        _resample_sums(cells, resamples)
+        .selectExpr("category.*", "posexplode(arrays_zip(totals, sizes)) AS (resample, sums)")
+        .groupBy("column_no", *SLOTS, "resample")
+        .agg(F.sum("sums.totals").alias("total"), F.sum("sums.sizes").alias("size"))
+        .withColumn("mean", F.try_divide("total", "size"))
+        .groupBy("column_no", *SLOTS)
+        .agg(
+            F.expr("bigint(min_by(size, resample)) AS n"),
+            F.expr("min_by(mean, resample) AS mean_target"),
+            F.expr(f"percentile(mean, {tails}) FILTER (WHERE resample > 0) AS ends"),
         )
     )
     flat = intervals.selectExpr(
-        "category.column_no",
-        "category.text_value",
-        "coalesce(category.double_value, category.long_value) AS num_value",
-        *intervals.columns[1:],
+        "column_no",
+        "text_value",
+        "coalesce(double_value, long_value) AS num_value",
+        "n",
+        "mean_target",
+        "ends[0] AS ci_low",
+        "ends[1] AS ci_high",
     )
     return name_columns(flat, columns)
