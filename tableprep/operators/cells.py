@@ -28,7 +28,8 @@ def numeric_cells(
     return cells if with_missing else cells.where("value IS NOT NULL")
 
 
-def _slot(data_type: DataType) -> str:
+def slot_of(data_type: DataType) -> str:
+    """The one of ``SLOTS`` that holds values of this type."""
     if isinstance(data_type, IntegralType):
         return "long_value"
     return "double_value" if isinstance(data_type, NumericType) else "text_value"
@@ -46,7 +47,7 @@ def typed_cells(
     """
     arrays, values, order = [], [], []
     for slot, slot_type in SLOTS.items():
-        members = [i for i, name in enumerate(columns) if _slot(df.schema[name].dataType) == slot]
+        members = [i for i, name in enumerate(columns) if slot_of(df.schema[name].dataType) == slot]
         terms = [f"CAST({value_sql(df.schema[columns[i]])} AS {slot_type})" for i in members]
         arrays.append(F.expr(f"CAST({array_sql(terms)} AS array<{slot_type}>) AS {slot}"))
         values.append(F.expr(f"get({slot}, _position - {len(order)})"))

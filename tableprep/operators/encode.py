@@ -5,22 +5,19 @@ from dataclasses import dataclass
 from itertools import chain, count
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.functions.expressions import column, constant_array, pick, quoted
+from tableprep.functions.expressions import column, pick, quoted, unused_name, value_sql
 from tableprep.functions.scalars import YES_NO, recode
-from tableprep.operators.cells import SLOTS, name_columns, typed_cells, with_every_column
+from tableprep.operators.cells import SLOTS, name_columns, slot_of, typed_cells, with_every_column
 from tableprep.operators.columns import text_columns
 from tableprep.operators.fitted import Fitted
-from tableprep.operators.joins import lookup_join
+from tableprep.operators.joins import lookup_join, row_bytes_sql
 from tableprep.operators.ordering import number_values
 from tableprep.operators.profile import value_counts
-
-# Tables wider than this are of no use to anyone; fit_vocabulary has no limit.
-MAX_INDICATOR_COLUMNS = 10_000
-
-_SQL_TYPES = {int: "bigint", float: "double", str: "string"}
+from tableprep.session import new_folder
+from tableprep.sources.tables import StoredTable
 
 
 def _distinct_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
@@ -33,58 +30,94 @@ def _distinct_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
     return names
 
 
+def _number_categories(df: DataFrame, columns: Sequence[str], drop_first: bool) -> DataFrame:
+    """Each column's distinct ``typed_cells``, with their ``indicator_no`` in ascending order."""
+    numbered = number_values(typed_cells(df, columns).distinct(), list(SLOTS), "indicator_no")
+    shifted = numbered.withColumn("indicator_no", F.col("indicator_no") - int(drop_first))
+    return shifted.where("indicator_no >= 0")
+
+
 @dataclass(frozen=True)
 class OneHotEncoder(Fitted):
-    """The values of each column that get a 0/1 indicator. Null and others give all zeros."""
+    """Gives each of any number of values a 0/1 indicator. Null and others give all zeros.
+
+    Attributes:
+        vocabulary: the folder of the stored table in which rows look up their indicator.
+        sizes: each column's number of indicators.
+        lookup_bytes: the measured size of each column's part of that table.
+    """
 
-    categories: dict[str, list]
+    vocabulary: str
+    sizes: dict[str, int]
+    lookup_bytes: dict[str, int]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> Self:
-        """Learn the values in ascending order. The first is implied by the others, and dropped."""
-        found = typed_cells(df, columns).distinct().limit(MAX_INDICATOR_COLUMNS + 1).collect()
-        if len(found) > MAX_INDICATOR_COLUMNS:
-            raise ValueError(
-                f"{list(columns)} have over {MAX_INDICATOR_COLUMNS} values, too many for a column"
-                " each; fit_vocabulary and encode_sparse take any number"
-            )
-        values = {name: [] for name in columns}
-        for cell in found:
+    def fit(
+        cls,
+        df: DataFrame,
+        columns: Sequence[str],
+        drop_first: bool = True,
+        folder: str | None = None,
+    ) -> Self:
+        """Learn the values in ascending order. The first is implied by the others, and dropped.
+
+        They are stored in ``folder``. Name one if the encoder is to outlast the shared folder.
+        """
+        folder = folder or new_folder(df.sparkSession, "vocabulary")
+        table = StoredTable(df.sparkSession, folder)
+        table.replace(_number_categories(df, columns, drop_first))
+        stored = table.read()
+        measures = F.count("*"), F.sum(F.expr(row_bytes_sql(stored)))
+        sizes, lookup_bytes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
+        for column_no, *measured in stored.groupBy("column_no").agg(*measures).collect():
+            sizes[columns[column_no]], lookup_bytes[columns[column_no]] = measured
+        return cls(folder, sizes, lookup_bytes)
+
+    def categories(self, spark: SparkSession) -> dict[str, list]:
+        """The values that have an indicator, in order. Only naming columns needs them in memory."""
+        columns, values = list(self.sizes), {name: [] for name in self.sizes}
+        cells = StoredTable(spark, self.vocabulary).read().collect()
+        for cell in sorted(cells, key=lambda cell: cell.indicator_no):
             values[columns[cell.column_no]] += [cell[s] for s in SLOTS if cell[s] is not None]
-        return cls({name: sorted(own)[int(drop_first) :] for name, own in values.items()})
-
-    def _position(self, name: str) -> Column:
-        """The row's indicator, counted from 1, or 0 if it has none."""
-        values = self.categories[name]
-        sql_type = _SQL_TYPES[type(values[0])] if values else "string"
-        position = F.array_position(constant_array(values, sql_type), column(name).cast(sql_type))
-        return F.coalesce(position, F.lit(0)).cast("int")
-
-    def flag_name(self, name: str) -> Column:
-        """``<column>_<value>`` for the row's indicator that is 1, or null if none is."""
-        labels = [None, *[f"{name}_{value}" for value in self.categories[name]]]
-        return pick(labels, "string", self._position(name))
+        return values
+
+    def _located(self, df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """Add each column's ``indicator_no``, null if the row has none, and tell their names."""
+        vocabulary = StoredTable(df.sparkSession, self.vocabulary).read()
+        key, located, positions = unused_name("_category", df.columns), df, {}
+        for i, name in enumerate(self.sizes):
+            slot = slot_of(df.schema[name].dataType)
+            value = F.expr(f"CAST({value_sql(df.schema[name])} AS {SLOTS[slot]}) AS {key}")
+            positions[name] = unused_name(f"_position{i}", df.columns)
+            own = vocabulary.where(f"column_no = {i}")
+            own = own.selectExpr(f"{slot} AS {key}", f"indicator_no AS {positions[name]}")
+            keyed, size = located.select("*", value), self.lookup_bytes[name]
+            located = lookup_join(keyed, own, [key], "left", size, df.select(value)).drop(key)
+        return located, positions
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add one ``<column>_<value>`` column per indicator."""
-        positions, indicators, names = {}, [], []
-        for i, (name, values) in enumerate(self.categories.items()):
-            positions[f"_position{i}"] = self._position(name)
-            indicators += [f"int(_position{i} = {j + 1})" for j in range(len(values))]
+        (located, positions), indicators, names = self._located(df), [], []
+        for name, values in self.categories(df.sparkSession).items():
+            indicators += [f"int({positions[name]} <=> {j})" for j in range(len(values))]
             names += [f"{name}_{value}" for value in values]
-        encoded = df.withColumns(positions).selectExpr(*map(quoted, df.columns), *indicators)
+        encoded = located.selectExpr(*map(quoted, df.columns), *indicators)
         # The names come from the data, so they must never be parsed as SQL.
         return encoded.toDF(*df.columns, *_distinct_names(names, df.columns))
 
-    def with_flag_arrays(self, df: DataFrame) -> DataFrame:
-        """Add each column's indicators as one array, ``<column>_flags``."""
+    def with_flag_arrays(self, df: DataFrame, with_names: bool = False) -> DataFrame:
+        """Add each column's indicators as one array, ``<column>_flags``.
 
-        def flags(name: str, size: int) -> Column:
-            with_none = F.array_insert(F.array_repeat(F.lit(0), size), self._position(name) + 1, 1)
-            return F.slice(with_none, 2, size)
-
-        sizes = {name: len(values) for name, values in self.categories.items()}
-        return df.withColumns({f"{name}_flags": flags(name, size) for name, size in sizes.items()})
+        ``with_names`` also adds ``<column>_flag_name``: the indicator that is 1, if there is one.
+        """
+        (located, positions), added = self._located(df), {}
+        for name, size in self.sizes.items():
+            one_set = f"array_insert(array_repeat(0, {size - 1}), {positions[name]} + 1, 1)"
+            added[f"{name}_flags"] = F.expr(f"coalesce({one_set}, array_repeat(0, {size}))")
+            if with_names:
+                label = F.concat(F.lit(f"{name}_"), column(name).cast("string"))
+                added[f"{name}_flag_name"] = F.when(F.isnotnull(positions[name]), label)
+        return located.withColumns(added).drop(*positions.values())
 
 
 def fit_vocabulary(df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> DataFrame:
@@ -92,11 +125,8 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str], drop_first: bool = Tru
 
     The list is a table and stays on the cluster. Store it before using it more than once.
     """
-    values = typed_cells(df, columns).select("column_no", "text_value").distinct()
-    numbered = number_values(values, ["text_value"], "position").selectExpr(
-        "column_no", "text_value", f"position - {int(drop_first)} AS indicator_no"
-    )
-    return name_columns(numbered.where("indicator_no >= 0"), columns)
+    numbered = _number_categories(df, columns, drop_first)
+    return name_columns(numbered.select("column_no", "text_value", "indicator_no"), columns)
 
 
 def encode_sparse(

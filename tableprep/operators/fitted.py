@@ -12,6 +12,7 @@ class Fitted(ABC):
     """A dataclass of a few statistics per column.
 
     Applying it adds only constants to the plan, so it never shuffles and works on streams too.
+    The exception is a list of categories, which has no bound and so is a table that is joined.
     """
 
     _kinds: ClassVar[dict[str, type["Fitted"]]] = {}

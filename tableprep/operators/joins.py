@@ -33,15 +33,21 @@ def _bytes_sql(field: StructField) -> str:
     return f"16L + 4L * coalesce(octet_length(string({name})), 0)"
 
 
-def measure_bytes(df: DataFrame) -> int:
-    """Measure the memory that a table's rows take. Only variable-width columns are read."""
+def row_bytes_sql(df: DataFrame) -> str:
+    """The memory that a row takes in a lookup. Only variable-width columns are read."""
     width = fold_sql("+", [_bytes_sql(field) for field in df.schema], "0")
-    return df.selectExpr(f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {width}), 0)").collect()[0][0]
+    return f"{_ROW_OVERHEAD_BYTES} + {width}"
+
+
+def measure_bytes(df: DataFrame) -> int:
+    """Measure the memory that a table's rows take."""
+    return df.selectExpr(f"coalesce(sum({row_bytes_sql(df)}), 0)").collect()[0][0]
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether a lookup of this measured size may be sent to every executor."""
     switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return min(BROADCAST_BYTES, CODE_LIST_BYTES) if switched_off else BROADCAST_BYTES
+    return size_bytes <= min(BROADCAST_BYTES, CODE_LIST_BYTES if switched_off else math.inf)
 
 
 def _joinable(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
@@ -76,7 +82,7 @@ def lookup_join(
     """
     lookup = _joinable(rows, lookup, keys, suffix)
     size = measure_bytes(lookup) if lookup_bytes is None else lookup_bytes
-    if size <= _broadcast_limit(rows.sparkSession):
+    if fits_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return skew_join(rows, lookup, keys, how, keys_from)
 

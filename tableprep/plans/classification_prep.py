@@ -46,26 +46,29 @@ SUBSCRIBER_ANSWERS = [
 
 def passenger_prep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop redundant passenger columns, fill missing ages with the mean, encode sex and town."""
+    workspace = Workspace(spark, out_dir)
     passengers = drop_columns(read_table(spark, data_dir, "passengers"), PASSENGER_EXTRAS)
     ages, encoder = run_together(
         spark,
         lambda: Imputer.fit_mean(passengers, ["age"]),
-        lambda: OneHotEncoder.fit(passengers, PASSENGER_CATEGORIES),
+        lambda: workspace.fit_encoder(passengers, PASSENGER_CATEGORIES),
     )
     filled = ages.transform(passengers)
     prepared = drop_columns(encoder.transform(filled), ["passenger_id", *PASSENGER_CATEGORIES])
-    Workspace(spark, out_dir).save("passengers", prepared)
+    workspace.save("passengers", prepared)
     return drop_columns(encoder.with_flag_arrays(filled), PASSENGER_CATEGORIES)
 
 
 def flower_prep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop the flowers' ids, and encode the species beside its name and the measurements."""
+    workspace = Workspace(spark, out_dir)
     measured = drop_columns(read_table(spark, data_dir, "flowers"), ["species_id"])
     flowers = rename_columns(measured, {"species_name": "species"})
-    encoder = OneHotEncoder.fit(flowers, ["species"])
+    encoder = workspace.fit_encoder(flowers, ["species"])
     prepared = drop_columns(encoder.transform(flowers), ["measurement_id"])
-    Workspace(spark, out_dir).save("flowers", prepared)
-    return encoder.with_flag_arrays(flowers).withColumn("flag_name", encoder.flag_name("species"))
+    workspace.save("flowers", prepared)
+    flagged = encoder.with_flag_arrays(flowers, with_names=True)
+    return rename_columns(flagged, {"species_flag_name": "flag_name"})
 
 
 def recode_yes_no(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,11 +96,11 @@ def accept_subscribers(
     accepted = accepted.withColumns({**answers, "total_charges": charges})
     encoder, *_ = run_together(
         workspace.spark,
-        lambda: workspace.save_fit("encoder", OneHotEncoder.fit(accepted, SUBSCRIBER_CATEGORIES)),
+        lambda: workspace.fit_encoder(accepted, SUBSCRIBER_CATEGORIES),
         lambda: workspace.save("quarantine", subscribers.where(unreadable)),
         lambda: workspace.save("unknown_answers", unknown_answers(subscribers, SUBSCRIBER_ANSWERS)),
     )
-    return accepted, encoder
+    return accepted, workspace.save_fit("encoder", encoder)
 
 
 def subscriber_prep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

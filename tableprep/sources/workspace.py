@@ -2,11 +2,13 @@
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableprep.operators.encode import OneHotEncoder
 from tableprep.operators.explore import Exploration
 from tableprep.operators.fitted import Fitted
 from tableprep.operators.summary import Summary
@@ -73,6 +75,10 @@ class Workspace:
         self._documents("fits", name).commit(fitted.to_document())
         return fitted
 
+    def fit_encoder(self, df: DataFrame, columns: Sequence[str]) -> OneHotEncoder:
+        """Fit an encoder that keeps its categories here, in a folder that no refit touches."""
+        return OneHotEncoder.fit(df, columns, folder=self.path(f"categories/{uuid.uuid4().hex}"))
+
     def load_fit(self, name: str) -> Fitted:
         """The statistics last saved under this name."""
         document = self._documents("fits", name).latest()

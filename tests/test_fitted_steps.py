@@ -79,14 +79,21 @@ def test_indicator_names_stay_distinct_when_stored(spark, workspace):
 
 
 def test_numeric_categories_sort_by_value(spark):
-    assert OneHotEncoder.fit(spark.range(8, 11), ["id"]).categories == {"id": [9, 10]}
+    assert OneHotEncoder.fit(spark.range(8, 11), ["id"]).categories(spark) == {"id": [9, 10]}
 
 
-def test_too_many_values_for_columns_are_encoded_sparsely(spark, monkeypatch):
-    monkeypatch.setattr(encode, "MAX_INDICATOR_COLUMNS", 100)
+def test_any_number_of_values_is_encoded_by_a_join(spark, as_if_large):
+    df = spark.range(12_001).selectExpr("id", "lpad(id, 5, '0') AS c", "0 AS _category")
+    encoder = OneHotEncoder.fit(df, ["c"])
+    flagged = encoder.with_flag_arrays(df.where("id % 3000 = 0"), with_names=True).orderBy("id")
+    for row in flagged.collect():
+        assert row.c_flags == [int(i == row.id) for i in range(1, 12_001)]
+        assert row.c_flag_name == (f"c_{row.c}" if row.id else None)
+    assert encoder.transform(df).columns[-2:] == ["c_11999", "c_12000"]
+
+
+def test_many_values_can_be_encoded_sparsely(spark):
     df = spark.range(1000, 1500).selectExpr("id", "string(id) AS c")
-    with pytest.raises(ValueError, match="encode_sparse"):
-        OneHotEncoder.fit(df, ["c"])
     encoded = encode.encode_sparse(df, ["id"], ["c"], encode.fit_vocabulary(df, ["c"]))
     assert values(encoded.orderBy("id"), "indicator_no") == [None, *range(499)]
 
@@ -130,4 +137,4 @@ def test_a_saved_chain_is_the_same_and_applies_without_a_shuffle(spark):
     chain = Chain(steps + [scaler.fit(df, ["x"]) for scaler in SCALERS])
     restored = Fitted.from_document(json.loads(json.dumps(chain.to_document())))
     assert restored == chain
-    assert "Exchange" not in plan_of(restored.transform(df))
+    assert " Exchange " not in plan_of(restored.transform(df))
