@@ -15,10 +15,10 @@ from tableprep.functions.bins import (
 )
 from tableprep.functions.expressions import column, number, number_sql, pick, quoted
 from tableprep.operators.cells import SLOTS, name_columns, numeric_cells, typed_cells
-from tableprep.operators.columns import with_sql
+from tableprep.operators.columns import set_aside, with_sql
 from tableprep.operators.filters import require_present
 from tableprep.operators.fitted import Fitted
-from tableprep.operators.profile import aggregate_each, extremes, sample_std
+from tableprep.operators.profile import Extremes, aggregate_each, extremes, sample_std
 from tableprep.session import checkpoint
 
 BINS = 10
@@ -48,15 +48,20 @@ def _count_bins(df: DataFrame, columns: Sequence[str], index: Column) -> DataFra
 
 
 def histogram(
-    df: DataFrame, columns: Sequence[str], bins: int = BINS, right_closed: bool = False
+    df: DataFrame,
+    columns: Sequence[str],
+    bins: int = BINS,
+    right_closed: bool = False,
+    known_extremes: Extremes | None = None,
 ) -> DataFrame:
     """Count each column in equal-width bins, empty ones included.
 
     Bins include their lower edge, and the last also the maximum; ``right_closed`` bins include
-    their upper edge instead.
+    their upper edge instead. Giving the columns' ``known_extremes`` saves a scan.
     """
     make_edges = right_closed_edges if right_closed else left_closed_edges
-    edges = [make_edges(*own, bins) for own in extremes(df, columns).values()]
+    ends = known_extremes or extremes(df, columns)
+    edges = [make_edges(*ends[name], bins) for name in columns]
     counts = _count_bins(df, columns, bin_index(F.col("value"), edges, right_closed))
     return name_columns(with_every_bin(counts, edges), columns)
 
@@ -128,9 +133,18 @@ def scatter_grid(
     numbers = range(len(columns))
     x_edges = [edges_of(f"x{i}_plotted", f"x{i}") for i in numbers]
     y_edges = [edges_of(f"y{i}_plotted", "y") for i in numbers]
-    groups = [column(name) for name in by]
+    guides = {
+        "x_lower_edge": bin_edge(x_edges, F.col("x_bin")),
+        "x_upper_edge": bin_edge(x_edges, F.col("x_bin") + 1),
+        "y_lower_edge": bin_edge(y_edges, F.col("y_bin")),
+        "y_upper_edge": bin_edge(y_edges, F.col("y_bin") + 1),
+        "x_mean": pick([found[f"x{i}"][2] for i in numbers], "double"),
+        "y_mean": F.lit(found["y"][2]).cast("double"),
+    }
+    groups = set_aside(by, ["column_name", "x_bin", "y_bin", "n", "mean_target", *guides])
+    keep = [*(column(name).alias(own) for own, name in groups.items()), number(target).alias("y")]
     counts = (
-        numeric_cells(require_present(df, [target]), columns, [*groups, number(target).alias("y")])
+        numeric_cells(require_present(df, [target]), columns, keep)
         .groupBy(
             "column_no",
             *groups,
@@ -139,16 +153,9 @@ def scatter_grid(
         )
         .agg(F.count("*").alias("n"), F.avg("y").alias("mean_target"))
     )
-    guides = {
-        "x_lower_edge": bin_edge(x_edges, F.col("x_bin")),
-        "x_upper_edge": bin_edge(x_edges, F.col("x_bin") + 1),
-        "y_lower_edge": bin_edge(y_edges, F.col("y_bin")),
-        "y_upper_edge": bin_edge(y_edges, F.col("y_bin") + 1),
-        "x_mean": pick([found[f"x{i}"][2] for i in numbers], "double"),
-        "y_mean": F.lit(found["y"][2]).cast("double"),
-    }
+    cells = name_columns(counts.withColumns(guides), columns).withColumnsRenamed(groups)
     edges = {name: {"x": x_edges[i], "y": y_edges[i]} for i, name in enumerate(columns)}
-    return ScatterGrid(name_columns(counts.withColumns(guides), columns), edges)
+    return ScatterGrid(cells, edges)
 
 
 def prediction_curve(
@@ -160,10 +167,10 @@ def prediction_curve(
     bins: int = BINS,
 ) -> DataFrame:
     """Mean actual and predicted value per occupied bin of a feature; groups share their bins."""
-    groups = [column(name) for name in by]
+    groups = set_aside(by, ["bin", "n", "mean_x", "mean_y", "mean_yhat"])
     points = checkpoint(
         require_present(df, [*by, feature, actual, predicted]).select(
-            *groups,
+            *(column(name).alias(own) for own, name in groups.items()),
             number(feature).alias("_x"),
             number(actual).alias("_y"),
             number(predicted).alias("_yhat"),
@@ -179,6 +186,7 @@ def prediction_curve(
             F.avg("_y").alias("mean_y"),
             F.avg("_yhat").alias("mean_yhat"),
         )
+        .withColumnsRenamed(groups)
     )
 
 

@@ -1,9 +1,17 @@
 """Choosing, dropping and renaming columns. A misspelt name is an error, never a silent no-op."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import AtomicType, DoubleType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    AtomicType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from tableprep.functions.expressions import quoted, value_sql
 
@@ -15,6 +23,18 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"No such columns: {unknown}. The table has {df.columns}")
 
 
+def refuse_clashes(names: Iterable[str], outputs: Iterable[str]) -> None:
+    """Raise ``ValueError`` if a column to be passed on has the name of one of the ``outputs``."""
+    if clashing := sorted({name.lower() for name in names} & set(outputs)):
+        raise ValueError(f"The result has its own columns {clashing}; rename those of the input")
+
+
+def set_aside(names: Sequence[str], outputs: Iterable[str]) -> dict[str, str]:
+    """Map private names to columns that are passed on, so that no working name can hit them."""
+    refuse_clashes(names, outputs)
+    return {f"_passed{i}": name for i, name in enumerate(names)}
+
+
 def _columns_of(df: DataFrame, kind: type, exclude: Iterable[str]) -> list[str]:
     excluded = set(exclude)
     return [f.name for f in df.schema if isinstance(f.dataType, kind) and f.name not in excluded]
@@ -70,6 +90,13 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     return with_sql(df, {field.name: value_sql(field) for field in df.schema})
 
 
+def widen_numbers(df: DataFrame) -> DataFrame:
+    """Make whole numbers bigints and floats doubles, whichever source the table came from."""
+    wider = {IntegralType: "bigint", FloatType: "double"}
+    casts = {n: to for kind, to in wider.items() for n in _columns_of(df, kind, ())}
+    return with_sql(df, {name: f"{to}({quoted(name)})" for name, to in casts.items()})
+
+
 def conform(df: DataFrame, schema: str) -> DataFrame:
     """Select and cast the columns of a DDL ``schema``; those the table lacks are all null.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableprep.functions.expressions import DOUBLE_BITS, array_sql, coarsen_sql, number_sql, pick
-from tableprep.operators.joins import lookup_join
+from tableprep.operators.joins import fits_broadcast, lookup_join, skew_join
 from tableprep.operators.missing import count_filled
 from tableprep.operators.ordering import running_totals
 from tableprep.session import materialize
@@ -99,38 +99,81 @@ def _cell_by_column_sql(bits: list[int]) -> str:
     return cell
 
 
-def _rank_products(df: DataFrame, columns: Sequence[str], ranks: _Ranks) -> DataFrame:
-    """For every column ``a`` and partner ``b``, the sum of the ``product`` of their ranks."""
+def _with_long_ranks(rows: DataFrame, table: DataFrame, long: list[int]) -> DataFrame:
+    """Give the distinct rows their ``copies``, and the ranks of the ``long`` columns.
+
+    However many these are, their cells meet their ranks in one join, and are put together again
+    by a 128-bit hash of their row. The row's other cells travel with the first of them.
+    """
+    others = [name for i, name in enumerate(rows.columns) if i not in long]
+    content = ", ".join(f"{name}, isnull({name})" for name in rows.columns)
+    entries = array_sql(f"struct({i} AS column_no, cell{i} AS cell)" for i in long)
+    hashes = [f"xxhash64({seed}, {content}) AS row{seed}" for seed in (0, 1)]
+    carried = [f"if(column_no = {long[0]}, {name}, NULL) AS {name}" for name in others]
+    cells = rows.selectExpr("*", *hashes).selectExpr("row0", "row1", *others, f"inline({entries})")
+    cells = cells.selectExpr("row0", "row1", "column_no", "cell", *carried)
+    lists = table.where(F.col("column_no").isin(long)).select("column_no", "cell", "ranks")
+    return (
+        skew_join(cells, lists, ["column_no", "cell"])
+        .groupBy("row0", "row1")
+        .agg(
+            F.expr(f"count_if(column_no = {long[0]}) AS copies"),
+            *[F.expr(f"max({name}) AS {name}") for name in others],
+            *[F.expr(f"first(if(column_no = {i}, ranks, NULL), true) AS ranks{i}") for i in long],
+        )
+    )
+
+
+def _ranked_rows(df: DataFrame, columns: Sequence[str], ranks: _Ranks) -> DataFrame:
+    """Rows that each stand for so many ``copies``, with their ``ranks`` by column and scope."""
     numbers = range(len(columns))
-    cells = [ranks.totals[i].cells if i in ranks.totals else 0 for i in numbers]
-    rows = unranked = df.selectExpr(
+    cell_bytes = 8 * (max(ranks.scopes) + 9)
+    sizes = [ranks.totals[i].cells * cell_bytes if i in ranks.totals else 0 for i in numbers]
+    long = [i for i in numbers if not fits_broadcast(df.sparkSession, sizes[i])]
+    rows = df.selectExpr(
         *[f"{coarsen_sql(number_sql(columns[i]), ranks.bits[i])} AS cell{i}" for i in numbers]
     )
-    # Long rank lists come first: if they need a shuffle, the rows are still narrow.
-    for i in sorted(numbers, key=lambda i: -cells[i]):
+    rows = _with_long_ranks(rows, ranks.table, long) if long else rows.selectExpr("*", "1 copies")
+    for i in sorted(set(numbers) - set(long)):
         own = ranks.table.where(f"column_no = {i}").selectExpr(f"cell cell{i}", f"ranks ranks{i}")
-        size = cells[i] * 8 * (max(ranks.scopes) + 9)
-        rows = lookup_join(rows, own, [f"cell{i}"], lookup_bytes=size, keys_from=unranked)
-    own_ranks = array_sql(f"ranks{i}" for i in numbers)
-    products = array_sql(f"sum(own[{ranks.scopes[b]}] * ranks{b}[scope])" for b in numbers)
+        rows = lookup_join(rows, own, [f"cell{i}"], lookup_bytes=sizes[i])
+    return rows.selectExpr("copies", f"{array_sql(f'ranks{i}' for i in numbers)} AS ranks")
+
+
+def _rank_products(df: DataFrame, columns: Sequence[str], ranks: _Ranks) -> DataFrame:
+    """Per ``step``, the summed ``products`` of each column's ranks with those so many further on.
+
+    With the columns in a circle, steps of up to half its length reach every pair.
+    """
+    count = len(columns)
+    if not ranks.totals or count < 2:
+        steps = df.sparkSession.range(1, count // 2 + 1)
+        return steps.selectExpr("int(id) AS step", f"array_repeat(0D, {count}) AS products")
+
+    def product(a: int) -> str:
+        partner_scope = f"{array_sql(map(str, ranks.scopes[a:] + ranks.scopes[:a]))}[step]"
+        partner = f"ranks[({a} + step) % {count}][{ranks.scopes[a]}]"
+        return f"sum(copies * ranks[{a}][{partner_scope}] * {partner})"
+
     return (
-        rows.selectExpr("*", f"posexplode({own_ranks}) AS (a, own)")
-        .withColumn("scope", pick(ranks.scopes, "int", "a"))
-        .groupBy("a")
-        .agg(F.expr(f"{products} AS products"))
+        _ranked_rows(df, columns, ranks)
+        .selectExpr("*", f"explode(sequence(1, {count // 2})) AS step")
+        .groupBy("step")
+        .agg(F.expr(f"{array_sql(map(product, range(count)))} AS products"))
     )
 
 
 def _correlate(df: DataFrame, columns: Sequence[str], ranks: _Ranks) -> DataFrame:
-    if ranks.totals:
-        per_column = _rank_products(df, columns, ranks)
-    else:
-        numbers = df.sparkSession.range(len(columns))
-        per_column = numbers.selectExpr("int(id) AS a", "array(0D) AS products")
-    pairs = per_column.where("a > 0").selectExpr("*", "explode(sequence(0, a - 1)) AS b")
+    partner = f"(own + step) % {len(columns)}"
+    pairs = (
+        _rank_products(df, columns, ranks)
+        .selectExpr("step", "posexplode(products) AS (own, product)")
+        .where(f"2 * step < {len(columns)} OR own < step")
+        .selectExpr(f"greatest(own, {partner}) AS a", f"least(own, {partner}) AS b", "product")
+    )
     spread_a = F.get(pick(ranks.matrix("spread"), "array<double>", "a"), "b")
     spread_b = F.get(pick(ranks.matrix("spread"), "array<double>", "b"), "a")
-    rho = F.try_divide(F.get("products", "b"), F.sqrt(spread_a * spread_b))
+    rho = F.try_divide("product", F.sqrt(spread_a * spread_b))
     return pairs.select(
         pick(columns, "string", "a").alias("column_a"),
         pick(columns, "string", "b").alias("column_b"),

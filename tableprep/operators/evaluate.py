@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.expressions import column, constant_sql, number
-from tableprep.operators.columns import with_sql
+from tableprep.operators.columns import set_aside, with_sql
 from tableprep.operators.filters import require_present
 
 
@@ -23,10 +23,12 @@ def error_totals(
     one is given, such as the mean of the training rows. This is a single aggregate, also on a
     stream.
     """
-    groups = [column(name) for name in by]
+    groups = set_aside(by, ["n", "skipped", "mean_residual", "sse", "ess", "baseline_sse"])
     y, yhat = number(actual), number(predicted)
     pairs = df.select(
-        *groups, F.when(yhat.isNotNull(), y).alias("_y"), F.when(y.isNotNull(), yhat).alias("_yhat")
+        *(column(name).alias(own) for own, name in groups.items()),
+        F.when(yhat.isNotNull(), y).alias("_y"),
+        F.when(y.isNotNull(), yhat).alias("_yhat"),
     )
     sums = pairs.groupBy(*groups).agg(
         F.expr("count(_y) AS n"),
@@ -48,7 +50,7 @@ def error_totals(
         F.expr(f"if(model_spread = 0, target_spread + {bias}, squares) AS sse"),
         F.expr(f"model_spread + {bias} AS ess"),
         F.expr("target_spread + n * baseline_residual * baseline_residual AS baseline_sse"),
-    )
+    ).withColumnsRenamed(groups)
 
 
 def _from_sse(sse: str) -> dict[str, str]:

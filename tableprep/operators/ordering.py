@@ -79,15 +79,14 @@ def number_values(values: DataFrame, order: Sequence[str], name: str) -> DataFra
 def number_copies(df: DataFrame, name: str = "copy_no") -> DataFrame:
     """Number the exact copies of each row from 0, which gives a table without a key one.
 
-    Copies are counted before the shuffle, and the counts are dealt out in chunks to be written
-    out again. A row with very many copies is thus never in one task.
+    Copies are counted before the shuffle and written out again after it. Only those beyond a row's
+    first chunk are dealt out once more, so that a row with very many is never in one task.
     """
     columns = [quoted(column_name) for column_name in df.columns]
+    counted = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    later_starts = f"explode(sequence({COPIES_PER_CHUNK}L, _copies - 1, {COPIES_PER_CHUNK}))"
+    later = counted.where(f"_copies > {COPIES_PER_CHUNK}").withColumn("_first", F.expr(later_starts))
+    spread = later.repartition(shuffle_partitions(df.sparkSession), "_first", *columns)
     numbers = f"sequence(_first, least(_first + {COPIES_PER_CHUNK}, _copies) - 1)"
-    return (
-        df.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_first", F.expr(f"explode(sequence(0, _copies - 1, {COPIES_PER_CHUNK}))"))
-        .repartition(shuffle_partitions(df.sparkSession), "_first", *columns)
-        .selectExpr(*columns, f"explode({numbers}) AS {quoted(name)}")
-    )
+    chunks = counted.withColumn("_first", F.expr("0L")).union(spread)
+    return chunks.selectExpr(*columns, f"explode({numbers}) AS {quoted(name)}")

@@ -17,7 +17,7 @@ from tableprep.functions.expressions import (
     quoted,
 )
 from tableprep.operators.cells import name_columns, numeric_cells, with_every_column
-from tableprep.operators.columns import numeric_columns, require_columns, with_sql
+from tableprep.operators.columns import numeric_columns, require_columns, set_aside, with_sql
 from tableprep.operators.filters import require_present
 from tableprep.operators.fitted import Fitted
 from tableprep.operators.joins import lookup_join
@@ -68,6 +68,11 @@ class Fences(Fitted):
             columns = continuous_columns(df, min_distinct, columns)
         return cls(quartiles(df, columns, rank_error), k)
 
+    @classmethod
+    def from_cuts(cls, cuts: Cuts, k: float = 1.5) -> Self:
+        """Fences from columns that ``quantiles`` has already cut into four parts."""
+        return cls({name: own and own[1:4] for name, own in cuts.items()}, k)
+
     @property
     def columns(self) -> list[str]:
         """The fitted columns."""
@@ -187,9 +192,11 @@ def box_statistics(df: DataFrame, fences: Fences) -> DataFrame:
 
 def box_points(df: DataFrame, fences: Fences, key: Sequence[str]) -> DataFrame:
     """The values beyond the whiskers, each with its column and its row's ``key``."""
-    labels = [column(name) for name in key]
+    passed = set_aside(key, ["column_name", "value"])
+    labels = [column(name).alias(own) for own, name in passed.items()]
     beyond = _fenced_cells(df, fences, labels).where("value < lower_fence OR value > upper_fence")
-    return name_columns(beyond.select("column_no", *labels, "value"), fences.columns)
+    points = name_columns(beyond.select("column_no", *passed, "value"), fences.columns)
+    return points.withColumnsRenamed(passed)
 
 
 def describe_upper_outliers(df: DataFrame, fences: Fences) -> DataFrame:

@@ -100,8 +100,8 @@ def remove_outliers(
 ) -> DataFrame:
     """Keep the homes that lie strictly inside the fences of every numeric column not excluded."""
     columns = [PARCEL, *HOME_MEASURES, "fips", "propertycountylandusecode"]
-    properties = read_properties(spark, data_dir, *columns)
-    return Fences.fit(properties, k=k, exclude=exclude).transform(properties)
+    properties = scan_properties(spark, data_dir).select(columns)
+    return nan_as_null(Fences.fit(properties, k=k, exclude=exclude).transform(properties))
 
 
 def remove_outliers_keep_gaps(

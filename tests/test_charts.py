@@ -4,11 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tableprep.operators import bootstrap
+from tableprep.operators import bootstrap, joins
 from tableprep.operators.charts import histogram, scatter_grid
 from tableprep.operators.correlation import estimate_spearman, spearman
+from tableprep.operators.evaluate import error_totals
 from tableprep.operators.explore import explore
-from tests.support import NAN, assert_rows, doubles, rows
+from tableprep.operators.outliers import Fences, box_points
+from tests.support import NAN, assert_rows, doubles, plan_of, rows
 
 EVEN = list(range(11))
 ON_EDGES = [i / 10 for i in range(31)]
@@ -76,11 +78,36 @@ def test_correlating_nothing_still_lists_the_pairs(spark, x):
     assert rows(spearman(doubles(spark, a=x, b=x), ["a", "b"])) == [("b", "a", 0, None)]
 
 
-@pytest.mark.parametrize("max_units", [4096, 600])
-def test_intervals_match_a_plain_bootstrap(spark, monkeypatch, max_units):
-    monkeypatch.setattr(bootstrap, "MAX_UNITS", max_units)
+def test_the_shuffles_of_a_correlation_do_not_grow_with_its_columns(spark, related, as_if_large):
+    df = doubles(spark, **related)
+    few, all_ = (plan_of(spearman(df, list(related)[:count])) for count in (2, 7))
+    assert few.count(" Exchange ") == all_.count(" Exchange ") == 4
+
+
+def test_long_and_short_rank_lists_mix_among_repeated_rows(spark, related, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    table = pd.concat([related, related[:500], related[:100]]).iloc[:, :4]
+    expected, found = table.corr(method="spearman"), spearman(doubles(spark, **table), list(table))
+    pairs = [(a, b, expected[a][b]) for i, a in enumerate(table) for b in list(table)[:i]]
+    assert_rows(found.drop("n"), pairs)
+
+
+def test_passed_columns_may_have_working_names_but_not_those_of_the_result(spark):
+    df = doubles(spark, x=[1, 2, 3, 4, 99], t=[1] * 5, y=[7] * 5, q1=[8] * 5, squares=[9] * 5)
+    cells = scatter_grid(df, ["x"], "t", by=["y"], bins=1).cells
+    assert rows(cells.select("y", "n", "mean_target")) == [(7, 5, 1)]
+    assert rows(error_totals(df, "t", "t", by=["squares"]).select("squares", "sse")) == [(9, 0)]
+    fences = Fences.fit(df, ["x"])
+    assert rows(box_points(df, fences, ["q1"])) == [("x", 8, 99)]
+    with pytest.raises(ValueError, match="rename"):
+        error_totals(df.withColumnRenamed("q1", "n"), "t", "t", by=["n"])
+    with pytest.raises(ValueError, match="rename"):
+        box_points(df.withColumnRenamed("q1", "value"), fences, ["value"])
+
+
+def test_intervals_match_a_plain_bootstrap(spark):
     random = np.random.default_rng(3)
-    category = np.array([1] * 3000 + [2] * 40 + [3] * 2 + [4] + [NAN])
+    category = np.array([1] * 50_000 + [2] * 40 + [3] * 2 + [4] + [NAN])
     y = random.lognormal(0, 0.8, len(category))
     df = doubles(spark, key=range(len(y) + 1), c=[*category, 1], y=[*y, None])
     intervals = bootstrap.bootstrap_intervals(df, ["key"], ["c"], "y")
@@ -88,7 +115,8 @@ def test_intervals_match_a_plain_bootstrap(spark, monkeypatch, max_units):
     assert len(found) == 4
     for row in found:
         own = y[category == row.num_value]
-        low, high = np.quantile(random.choice(own, (4000, len(own))).mean(axis=1), [0.025, 0.975])
+        means = [random.choice(own, len(own)).mean() for _ in range(4000)]
+        low, high = np.quantile(means, [0.025, 0.975])
         assert (row.n, row.mean_target) == (len(own), pytest.approx(own.mean()))
         assert (row.ci_low, row.ci_high) == pytest.approx((low, high), abs=0.1 * (high - low))
     again = bootstrap.bootstrap_intervals(df.repartition(3), ["key"], ["c"], "y")

@@ -66,9 +66,11 @@ def test_long_text_counts_toward_a_lookups_size(spark):
     assert joins.measure_bytes(spark.range(0)) == 0
 
 
-def test_clashing_columns_are_refused(names):
-    with pytest.raises(ValueError, match="name"):
-        joins.lookup_join(names, names, ["key"])
+def test_clashing_columns_get_a_suffix(as_if_large, skewed, names):
+    own = skewed.selectExpr("key", "'mine' AS Name", "0 AS name_right", "1 AS _salt")
+    joined = joins.lookup_join(own, names, ["key"], "inner")
+    assert joined.columns == ["key", "Name", "name_right", "_salt", "name_right_"]
+    assert set(rows(joined.where("key = 7"))) == {(7, "mine", 0, 1, "7")}
 
 
 def test_keys_of_different_types_are_refused(skewed, names):
