@@ -1,7 +1,8 @@
-"""Run a job by name: ``python -m tableprep JOB --data DIR [--out DIR]``."""
+"""Run a job by name: ``python -m tableprep JOB --data DIR [--out DIR] [--set NAME=VALUE]``."""
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -10,6 +11,17 @@ from tableprep.session import build_session
 from tableprep.sources.workspace import Workspace
 
 
+def _setting(text: str) -> tuple[str, object]:
+    """Read ``NAME=VALUE``. The value is JSON, or else plain text."""
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     purposes = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items()]
     parser = argparse.ArgumentParser(
@@ -22,6 +34,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--data", required=True, help="folder of the <table>.parquet sources")
     parser.add_argument("--out", help="output folder; give the same one again to resume")
     parser.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows")
+    parser.add_argument(
+        "--set",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job, such as k=3, refresh=true or source=csv:/data/shoppers",
+    )
     return parser
 
 
@@ -34,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark, job = build_session(f"tableprep {options.job}"), JOBS[options.job]
     workspace = Workspace(spark, options.out)
     writes = {"out_dir": workspace.root} if "out_dir" in inspect.signature(job).parameters else {}
-    result = workspace.save("result", job(spark, options.data, **writes))
+    result = workspace.save("result", job(spark, options.data, **writes, **dict(options.set)))
     if options.show:
         result.show(options.show)
     print(*workspace.table("result").folders())

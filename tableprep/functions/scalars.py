@@ -30,9 +30,15 @@ def parse_amount(text: Column) -> Column:
     return F.when(text == " ", 0.0).when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
 
 
-def parse_date(text: Column) -> Column:
-    """Midnight, without a zone, of a real date written exactly yyyy-MM-dd; otherwise null."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("timestamp_ntz"))
+def parse_date(text: Column, date_format: str | None = None) -> Column:
+    """Midnight, without a zone, of a real date of the years 1 to 9999; otherwise null.
+
+    The text must follow Spark's ``date_format`` pattern, or without one be exactly yyyy-MM-dd.
+    """
+    if date_format is None:
+        return F.when(text.rlike(_ISO_DATE), text.try_cast("timestamp_ntz"))
+    day = F.try_to_date(text, date_format)
+    return F.when(F.year(day).between(1, 9999), day.cast("timestamp_ntz"))
 
 
 def truncate(value: Column) -> Column:

@@ -1,6 +1,5 @@
 """Jobs that extract, join, export and keep current the housing tables."""
 
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +25,7 @@ from tableprep.plans.housing import (
 )
 from tableprep.session import run_together
 from tableprep.sources.database import Database
+from tableprep.sources.origins import Origin
 from tableprep.sources.tables import KeyedTable, read_table
 from tableprep.sources.workspace import Workspace
 
@@ -70,30 +70,43 @@ def single_family_from_database(
 
 
 def single_family_extract(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | Origin | None = None,
+    refresh: bool = False,
 ) -> DataFrame:
     """Extract ten columns for every transaction of a single-family property.
 
-    The first run saves the extract as CSV; a rerun in the same ``out_dir`` only reads it back.
+    The first run saves the extract as CSV; a rerun in the same ``out_dir`` only reads it back,
+    unless told to ``refresh``. A ``source`` holds the extract ready-made, in place of the tables.
     """
 
-    def fetch() -> DataFrame:
+    def fetch(_: Workspace) -> DataFrame:
         homes = single_family_homes(read_properties(spark, data_dir, *HOME_COLUMNS))
         transactions = read_transactions(spark, data_dir, PARCEL, "transactiondate")
         sales = lookup_join(transactions, homes, [PARCEL], "inner")
         return sales.select(*HOME_COLUMNS, "transactiondate")
 
-    return Workspace(spark, out_dir).extracts("csv").request("single_family", data_dir, fetch).rows
+    origin = Origin.of(source or Origin(data_dir, fetch))
+    return origin.extract(Workspace(spark, out_dir), "single_family", refresh, "csv")
 
 
-def property_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def property_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | Origin | None = None,
+    refresh: bool = False,
+) -> DataFrame:
     """Describe every sold property in full, with its latest transaction: the wide extract.
 
     Properties that lack both coordinates are left out. The extract is saved, and reused by every
-    job that is given the same ``out_dir``.
+    job that is given the same ``out_dir``, unless told to ``refresh``. A ``source`` holds the
+    extract ready-made, in place of the tables.
     """
 
-    def fetch() -> DataFrame:
+    def fetch(_: Workspace) -> DataFrame:
         sources = run_together(
             spark,
             lambda: read_properties(spark, data_dir),
@@ -103,7 +116,8 @@ def property_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
         return build_snapshot(*sources)
 
-    return Workspace(spark, out_dir).extracts().request("property_snapshot", data_dir, fetch).rows
+    origin = Origin.of(source or Origin(data_dir, fetch))
+    return origin.extract(Workspace(spark, out_dir), "property_snapshot", refresh)
 
 
 def csv_export_round_trip(
@@ -138,16 +152,20 @@ def merge_revisions(rows: DataFrame) -> DataFrame:
     return merged.select(PARCEL, "latest.*", "first_month", "changed_month", "revisions")
 
 
-def monthly_offers(transactions: DataFrame) -> DataFrame:
-    """Each parcel's top transaction of each ``month`` of loading, as a row of the stored table."""
-    loaded = require_present(transactions, [PARCEL, "loaded_at"]).selectExpr(
+def monthly_loads(transactions: DataFrame) -> DataFrame:
+    """The transactions that can be merged, each with the ``month`` in which it was loaded."""
+    return require_present(transactions, [PARCEL, "loaded_at"]).selectExpr(
         PARCEL,
         "id AS transaction_id",
         "logerror",
         "transactiondate",
         "trunc(date(loaded_at), 'month') AS month",
     )
-    return latest_per_key(loaded, [PARCEL, "month"], TRANSACTION_ORDER).selectExpr(
+
+
+def monthly_offers(loads: DataFrame) -> DataFrame:
+    """Each parcel's top transaction of each ``month`` of loading, as a row of the stored table."""
+    return latest_per_key(loads, [PARCEL, "month"], TRANSACTION_ORDER).selectExpr(
         "*", "month AS first_month", "month AS changed_month", "1 AS revisions"
     )
 
@@ -158,18 +176,29 @@ def latest_transaction_merge(
     """Merge monthly loads, oldest first, into a stored table of each parcel's latest transaction.
 
     Late old records and replayed months change nothing. A stop leaves the table as of the last
-    merged month, and a restart goes on from there.
+    merged month, and a restart goes on from there. If merged months have gained records since, as
+    their checksums tell, the table is first restated as if they had been complete all along.
     """
     workspace = Workspace(spark, out_dir)
     table = KeyedTable(spark, workspace.path("latest_transactions"), merge_revisions)
-    offers = monthly_offers(read_transactions(spark, data_dir))
+    loads = monthly_loads(read_transactions(spark, data_dir))
+    offers, month = monthly_offers(loads), F.col("month")
     table.create(offers.drop("month").schema)
-    if (merged_through := table.last_batch()) is not None:
-        offers = offers.where(F.col("month") > date.fromordinal(merged_through))
-    # One pass lays the loads out by month, so that each merge reads only its own.
-    loads = workspace.save("monthly_loads", offers, "month")
-    for (month,) in sorted(loads.select("month").distinct().collect()):
-        table.upsert(loads.where(F.col("month") == month).drop("month"), month.toordinal())
+
+    checksum = F.expr("string(sum(CAST(xxhash64(transaction_id) AS decimal(20))))")
+    checksums = dict(sorted(loads.groupBy(month).agg(checksum).collect()))
+    merged = [day for day in checksums if day.toordinal() <= (table.last_batch() or 0)]
+    earlier = workspace.load_report("checksums") or {}
+    if any(earlier.get(str(day)) != checksums[day] for day in merged):
+        if gone := set(earlier) - set(map(str, checksums)):
+            raise ValueError(f"Merged months have changed, but the source has lost {sorted(gone)}")
+        table.restate(merge_revisions(offers.where(month.isin(merged))))
+    workspace.report("checksums", {str(day): own for day, own in checksums.items()})
+
+    # One pass lays the new loads out by month, so that each merge reads only its own.
+    waiting = workspace.save("monthly_loads", offers.where(~month.isin(merged)), "month")
+    for day in list(checksums)[len(merged) :]:
+        table.upsert(waiting.where(month == day).drop("month"), day.toordinal())
     return table.compact()
 
 

@@ -1,20 +1,30 @@
 """Jobs on shoppers: loading their CSV files, summarizing and preparing them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tableprep.operators.columns import conform, drop_columns
-from tableprep.operators.encode import OneHotEncoder
+from tableprep.operators.columns import conform, drop_columns, widen_numbers
 from tableprep.operators.outliers import Fences
 from tableprep.operators.scale import MinMaxScaler
 from tableprep.operators.split import SEED, split_exactly, train_rows
 from tableprep.operators.summary import summarize
-from tableprep.session import checkpoint, materialize, run_together
+from tableprep.plans.any_table import prepare_table
+from tableprep.session import checkpoint, run_together
 from tableprep.sources import csv_files
-from tableprep.sources.tables import read_table
+from tableprep.sources.csv_archives import archived_records, lay_out_files
+from tableprep.sources.origins import Origin
+from tableprep.sources.tables import read_table, table_path
 from tableprep.sources.workspace import Workspace
 
-__all__ = ["csv_load", "csv_infer_schema", "summary_report", "mall_customer_prep"]
+__all__ = [
+    "csv_load",
+    "csv_infer_schema",
+    "summary_report",
+    "mall_customer_prep",
+    "source_to_splits",
+]
 
 CUSTOMERS = "mall_customers"
 CUSTOMER_FILES = "mall_customer_csv"
@@ -32,26 +42,20 @@ CUSTOMER_FILE_SCHEMA = StructType(
 )
 
 
-def restore_customer_files(workspace: Workspace, data_dir: str) -> str:
-    """Lay the archived lines out as the CSV files they came from, and return the folder."""
-    archive = read_table(workspace.spark, data_dir, CUSTOMER_FILES)
-    return csv_files.lay_out_files(archive, workspace.table("customer_files", "text"))
-
-
 def csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the customer files by their declared schema, setting malformed lines aside.
 
     Writes the typed ``customers``, a ``quarantine`` and the files with ``unexpected_headers``.
     """
     workspace = Workspace(spark, out_dir)
-    folder = restore_customer_files(workspace, data_dir)
-    lines = csv_files.read_lines(spark.read, folder)
-    parsed = materialize(csv_files.parse_records(csv_files.records(lines), CUSTOMER_FILE_SCHEMA))
+    archive = read_table(spark, data_dir, CUSTOMER_FILES)
+    files = lay_out_files(archive, workspace.table("customer_files", "text"))
+    parsed, unexpected = csv_files.parse_with_headers(files.lines(spark.read), CUSTOMER_FILE_SCHEMA)
     workspace.save_all(
         {
             "customers": csv_files.good_rows(parsed),
             "quarantine": csv_files.bad_lines(parsed),
-            "unexpected_headers": csv_files.unexpected_headers(lines, CUSTOMER_FILE_SCHEMA.names),
+            "unexpected_headers": unexpected,
         }
     )
     return parsed
@@ -59,7 +63,7 @@ def csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 def csv_infer_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Infer the customer files' column types from all their rows, and store the rows as such."""
-    records = csv_files.archived_records(read_table(spark, data_dir, CUSTOMER_FILES))
+    records = archived_records(read_table(spark, data_dir, CUSTOMER_FILES))
     fields = csv_files.text_fields(records, CUSTOMER_FILE_SCHEMA.names)
     inferred = checkpoint(csv_files.infer_types(fields))
     typed = conform(fields, csv_files.inferred_schema(inferred))
@@ -80,13 +84,15 @@ def summary_report(
     return Workspace(spark, out_dir).save_summary("summary", summary).figures()
 
 
-def prepare_customers(customers: DataFrame, workspace: Workspace, seed: int = SEED) -> DataFrame:
+def prepare_customers(
+    customers: DataFrame, workspace: Workspace, k: float = 1.5, seed: int = SEED
+) -> DataFrame:
     """Trim, encode, split and scale customers, and store the fits and the three splits."""
-    kept = Fences.fit(customers, exclude=[CUSTOMER]).transform(customers)
+    kept = Fences.fit(customers, k=k, exclude=[CUSTOMER]).transform(customers)
     split, encoder = run_together(
         workspace.spark,
         lambda: split_exactly(kept, [CUSTOMER], seed),
-        lambda: workspace.save_fit("encoder", OneHotEncoder.fit(kept, ["gender"])),
+        lambda: workspace.save_fit("encoder", workspace.fit_encoder(kept, ["gender"])),
     )
     scaler = workspace.save_fit("scaler", MinMaxScaler.fit(train_rows(split), CUSTOMER_MEASURES))
     scaled = scaler.transform(split, suffix="_scaled")
@@ -100,15 +106,54 @@ def prepare_customers(customers: DataFrame, workspace: Workspace, seed: int = SE
     )
 
 
-def mall_customer_prep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Go from the customer source to scaled splits, with a summary of the raw table."""
+def mall_customer_prep(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | Origin | None = None,
+    refresh: bool = False,
+    k: float = 1.5,
+    seed: int = SEED,
+) -> DataFrame:
+    """Go from the customer source to scaled splits, with a summary of the raw table.
+
+    The ``source`` is by default the stored table; the same rows from any other give the same
+    splits. Its extract is saved, and reused until a ``refresh``.
+    """
     workspace = Workspace(spark, out_dir)
-    customers, _ = workspace.extracts().request(
-        CUSTOMERS, data_dir, lambda: read_table(spark, data_dir, CUSTOMERS)
-    )
+    stored = Origin(data_dir, lambda _: read_table(spark, data_dir, CUSTOMERS))
+    customers = widen_numbers(Origin.of(source or stored).extract(workspace, CUSTOMERS, refresh))
     prepared, _ = run_together(
         spark,
-        lambda: prepare_customers(customers, workspace),
+        lambda: prepare_customers(customers, workspace, k, seed),
         lambda: workspace.save_summary("summary", summarize(customers, [CUSTOMER])),
     )
     return prepared
+
+
+def source_to_splits(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | Origin | None = None,
+    refresh: bool = False,
+    labels: Sequence[str] = (CUSTOMER,),
+    column_share: float = 0.5,
+    row_share: float = 0.75,
+    k: float = 1.5,
+    seed: int = SEED,
+) -> DataFrame:
+    """Take any table from its source to cleaned, trimmed, encoded and scaled splits.
+
+    The ``source`` is by default the customer files, whose bad lines go to a ``quarantine`` as
+    those of any CSV source do. Its extract is saved, and reused until a ``refresh``. The other
+    settings are those of ``prepare_table``.
+    """
+
+    def good_lines(workspace: Workspace) -> DataFrame:
+        return csv_files.good_rows(csv_load(spark, data_dir, workspace.root)).drop("file_name")
+
+    workspace = Workspace(spark, out_dir)
+    origin = Origin.of(source or Origin(table_path(data_dir, CUSTOMER_FILES), good_lines))
+    table = origin.extract(workspace, "source", refresh)
+    return prepare_table(table, workspace, labels, column_share, row_share, k, seed)

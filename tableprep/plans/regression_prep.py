@@ -12,6 +12,7 @@ from tableprep.operators.explore import explore
 from tableprep.operators.filters import require_nonzero, require_present
 from tableprep.operators.impute import Imputer
 from tableprep.operators.outliers import Fences, box_statistics
+from tableprep.operators.quantiles import quantiles
 from tableprep.operators.split import split_exactly, train_rows
 from tableprep.plans.acquisition import single_family_extract
 from tableprep.plans.housing import (
@@ -24,6 +25,7 @@ from tableprep.plans.housing import (
     single_family_homes,
 )
 from tableprep.session import materialize, run_together
+from tableprep.sources.origins import Origin
 from tableprep.sources.workspace import Workspace
 
 __all__ = ["property_regression_prep", "regression_explore", "county_counts"]
@@ -47,9 +49,10 @@ def _with_county(df: DataFrame, counties: Mapping[int, str]) -> DataFrame:
     return df.withColumns({"fips": fips, "fips_location": label_code(fips, counties)})
 
 
-def _parsed_extract(workspace: Workspace, data_dir: str) -> DataFrame:
+def _parsed_extract(workspace: Workspace, data_dir: str, **acquisition) -> DataFrame:
     """The saved CSV extract, parsed once for the many passes that follow."""
-    return materialize(single_family_extract(workspace.spark, data_dir, workspace.root))
+    saved = single_family_extract(workspace.spark, data_dir, workspace.root, **acquisition)
+    return materialize(saved)
 
 
 def unparsed_dates(extract: DataFrame) -> DataFrame:
@@ -60,11 +63,14 @@ def unparsed_dates(extract: DataFrame) -> DataFrame:
 
 
 def prepare_for_regression(
-    extract: DataFrame, counties: Mapping[int, str] = COUNTY_NAMES, seed: int = REGRESSION_SEED
+    extract: DataFrame,
+    counties: Mapping[int, str] = COUNTY_NAMES,
+    seed: int = REGRESSION_SEED,
+    k: float = 1.5,
 ) -> DataFrame:
     """Trim, label and split the narrow extract; fill the year built from train, and add the age."""
     homes = require_nonzero(rename_columns(extract, PLAIN_NAMES), ["bedrooms", "bathrooms"], "any")
-    split = split_exactly(Fences.fit(homes, TRIMMED).transform(homes), key=None, seed=seed)
+    split = split_exactly(Fences.fit(homes, TRIMMED, k).transform(homes), key=None, seed=seed)
     filled = Imputer.fit_median(train_rows(split), ["yearbuilt"]).transform(split)
     year = truncate(F.col("yearbuilt"))
     finished = _with_county(filled, counties).withColumns(
@@ -82,22 +88,29 @@ def property_regression_prep(
     data_dir: str,
     out_dir: str | None = None,
     counties: Mapping[int, str] = COUNTY_NAMES,
+    source: str | Origin | None = None,
+    refresh: bool = False,
+    k: float = 1.5,
+    seed: int = REGRESSION_SEED,
 ) -> DataFrame:
     """Turn the narrow extract into trimmed, labelled splits, and chart the training rows."""
     workspace = Workspace(spark, out_dir)
-    extract = _parsed_extract(workspace, data_dir)
+    extract = _parsed_extract(workspace, data_dir, source=source, refresh=refresh)
     prepared, _ = run_together(
         spark,
-        lambda: prepare_for_regression(extract, counties),
+        lambda: prepare_for_regression(extract, counties, seed, k),
         lambda: workspace.save("unparsed_dates", unparsed_dates(extract)),
     )
     train = train_rows(workspace.save_splits("splits", drop_columns(prepared, [PARCEL])))
     per_county = train.groupBy("fips", "fips_location").agg(F.count("*").alias("n"))
-    run_together(
-        spark,
-        lambda: workspace.save("train_histograms", histogram(train, CHARTED, bins=5)),
-        lambda: workspace.save("train_boxes", box_statistics(train, Fences.fit(train, CHARTED))),
-        lambda: workspace.save("train_counties", per_county),
+    cuts = quantiles(train, CHARTED, 4)
+    ends = {name: own[::4] if own else [None, None] for name, own in cuts.items()}
+    workspace.save_all(
+        {
+            "train_histograms": histogram(train, CHARTED, bins=5, known_extremes=ends),
+            "train_boxes": box_statistics(train, Fences.from_cuts(cuts)),
+            "train_counties": per_county,
+        }
     )
     return prepared
 

@@ -1,16 +1,16 @@
-"""Loading CSV files that have a header and one record per line.
+"""Strict loading of CSV files that have a header and one record per line.
 
 Files are read as lines, so a large file is shared among tasks, and a malformed line is kept
 whole instead of spoiling its neighbours. Reading and parsing also work on streams. In *indexed*
 files, as pandas writes them, the first field is an unnamed row number, which is dropped.
+For any CSV that another tool has saved, see ``csv_import``.
 """
 
-import csv
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DoubleType, LongType, StructType
@@ -25,60 +25,14 @@ from tableprep.functions.csv_fields import (
 )
 from tableprep.functions.expressions import pick, quoted
 from tableprep.operators.cells import typed_cells, with_every_column
-from tableprep.sources.tables import StoredTable
+from tableprep.session import materialize
 
-LINES_PER_PART = 250_000
 
-_LINE_BREAK = r"[\r\n]"
-
-
-def archived_records(archive: DataFrame) -> DataFrame:
-    """The ``file_name``, ``line_no`` and ``line`` of the records in an archive of files.
-
-    An archive has ``file_name``, ``line_no`` and ``line_text``. Line 0 is the header, and text
-    that is empty or holds a line break is no record.
-    """
-    text = F.col("line_text")
-    found = archive.where((F.col("line_no") > 0) & (text != "") & ~text.rlike(_LINE_BREAK))
-    return found.select("file_name", "line_no", text.alias("line"))
-
-
-def lay_out_files(
-    archive: DataFrame, files: StoredTable, lines_per_part: int = LINES_PER_PART
-) -> str:
-    """Restore an archive as CSV files in a ``text`` table, once, and return their folder.
-
-    Each file becomes a folder of parts that all start with its header, so that no single task
-    has to write a very long file.
-    """
-    if not files.exists():
-        part = F.expr(f"line_no DIV {lines_per_part} AS part")
-        headers = archive.where("line_no = 0").select(
-            "file_name", F.regexp_replace("line_text", _LINE_BREAK, " ").alias("line")
-        )
-        tops = archive.select("file_name", part).distinct().join(headers, "file_name", "left")
-        # Encoded and prefixed, any name is a safe folder name that is read back as text.
-        laid_out = (
-            archived_records(archive)
-            .select("*", part)
-            .unionByName(tops, allowMissingColumns=True)
-            .withColumn("file_name", F.concat(F.lit("_"), F.url_encode("file_name")))
-            .repartition("file_name", "part")
-            .sortWithinPartitions("file_name", "part", F.asc_nulls_first("line_no"))
-            .select(F.coalesce("line", F.lit("")).alias("value"), "file_name", "part")
-        )
-        files.replace(laid_out, ["file_name", "part"])
-    return files.folders()[0]
-
-
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read a folder of CSV files as ``file_name``, ``line`` and ``is_header``.
-
-    Parts made by ``lay_out_files`` go by the name of the file that they belong to.
-    """
+def read_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, name: str = "_metadata.file_name"
+) -> DataFrame:
+    """Read CSV files as ``file_name``, which is the SQL ``name``, ``line`` and ``is_header``."""
     lines = reader.text(path)
-    laid_out = "file_name" in lines.columns
-    name = "url_decode(substr(file_name, 2))" if laid_out else "_metadata.file_name"
 
     # Text sources have no line number. A task reads its blocks one after another, though, so a
     # header is the line at which the first block of a file begins.
@@ -117,7 +71,7 @@ def _reads_as(text: Column, data_type: DataType) -> Column:
 
 
 def parse_records(lines: DataFrame, schema: StructType, indexed: bool = True) -> DataFrame:
-    """Read each ``line`` by the declared schema: ``file_name``, its columns and ``bad_line``.
+    """Replace each ``line`` by the columns of the declared schema and ``bad_line``.
 
     A line with a stray quote, a wrong number of fields or a value not of its declared type gives
     nulls, and its whole text in ``bad_line``.
@@ -133,7 +87,7 @@ def parse_records(lines: DataFrame, schema: StructType, indexed: bool = True) ->
         lines.withColumn("fields", fields)
         .withColumns(dict(zip(declared, _field_texts(len(schema), indexed))))
         .withColumn("good", readable)
-        .select("file_name", *values, F.when(~good, line).alias("bad_line"))
+        .select(*lines.drop("line").columns, *values, F.when(~good, line).alias("bad_line"))
     )
 
 
@@ -147,6 +101,15 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("bad_line IS NOT NULL").select("file_name", "bad_line")
 
 
+def parse_with_headers(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """Read indexed files once, and give both ``parse_records`` and ``unexpected_headers``."""
+    kept = lines.where("is_header OR line != ''").selectExpr("*", "if(is_header, line, NULL) header")
+    parsed = materialize(parse_records(kept, schema))
+    headers = parsed.selectExpr("file_name", "header AS line", "is_header")
+    rows = parsed.where("NOT is_header").drop("is_header", "header")
+    return rows, unexpected_headers(headers, schema.names)
+
+
 def unexpected_headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The ``file_name`` and ``header`` of files not headed by an unnamed index and ``names``."""
     unexpected = lines.where(F.col("is_header") & ~spells(F.col("line"), ["", *names]))
@@ -196,20 +159,3 @@ def inferred_schema(inferred: DataFrame) -> str:
     """The result of ``infer_types`` as a DDL schema."""
     fields = sorted(inferred.select("field_no", "column_name", "inferred_type").collect())
     return ", ".join(f"{quoted(name)} {type_name}" for _, name, type_name in fields)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV files of one layout in a single call, as ``parse_records`` gives them.
-
-    The header tells whether they are indexed. Without a ``schema``, it also names the columns,
-    and their types are inferred from all rows.
-    """
-    header = spark.read.text(path).first()
-    if header is None:
-        raise ValueError(f"No CSV header in {path}")
-    names = next(csv.reader([header.value]))
-    indexed, lines = names[0] == "", records(read_lines(spark.read, path))
-    if schema is None:
-        inferred = infer_types(text_fields(lines, names[indexed:], indexed))
-        schema = StructType.fromDDL(inferred_schema(inferred))
-    return parse_records(lines, schema, indexed)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.operators.encode import OneHotEncoder
 from tableprep.operators.fitted import Chain
 from tableprep.operators.impute import Imputer
 from tableprep.operators.missing import filled_cells
@@ -12,12 +11,13 @@ from tableprep.operators.scale import MinMaxScaler
 from tableprep.plans.customers import (
     CUSTOMER,
     CUSTOMER_FILE_SCHEMA,
+    CUSTOMER_FILES,
     CUSTOMER_MEASURES,
     CUSTOMERS,
-    restore_customer_files,
 )
 from tableprep.session import run_together
 from tableprep.sources import csv_files
+from tableprep.sources.csv_archives import lay_out_new_lines
 from tableprep.sources.tables import read_table
 from tableprep.sources.workspace import Workspace
 from tableprep.streaming.runner import StreamJob, appending, in_batches
@@ -26,9 +26,12 @@ __all__ = ["stream_csv_ingest", "stream_apply_fitted"]
 
 
 def _arriving_lines(workspace: Workspace, data_dir: str) -> DataFrame:
-    folder = restore_customer_files(workspace, data_dir)
-    files = len(workspace.spark.read.text(folder).inputFiles())
-    return csv_files.read_lines(in_batches(workspace.spark, files), folder)
+    files = lay_out_new_lines(
+        read_table(workspace.spark, data_dir, CUSTOMER_FILES),
+        workspace.table("customer_files", "text"),
+        workspace.table("received_lines"),
+    )
+    return files.lines(in_batches(workspace.spark, files.count_parts()))
 
 
 def _load_summary(customers: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -59,13 +62,13 @@ def ingest_files(lines: DataFrame, workspace: Workspace) -> StreamJob:
     return StreamJob(workspace, parsed, appending(workspace, parsed, routes), result)
 
 
-def fit_customer_prep(customers: DataFrame) -> Chain:
+def fit_customer_prep(customers: DataFrame, workspace: Workspace) -> Chain:
     """Fit fences, medians, extremes and, last, genders on the stored customers."""
     flag, scaler, encoder = run_together(
         customers.sparkSession,
         lambda: OutlierFlag.fit(customers, CUSTOMER_MEASURES),
         lambda: MinMaxScaler.fit(customers, CUSTOMER_MEASURES),
-        lambda: OneHotEncoder.fit(customers, ["gender"]),
+        lambda: workspace.fit_encoder(customers, ["gender"]),
     )
     medians = Imputer({name: flag.bounds(name).median_value for name in CUSTOMER_MEASURES})
     return Chain([flag, medians, scaler, encoder])
@@ -98,7 +101,7 @@ def stream_apply_fitted(
     workspace = Workspace(spark, out_dir)
 
     def fit() -> Chain:
-        return fit_customer_prep(read_table(spark, data_dir, CUSTOMERS))
+        return fit_customer_prep(read_table(spark, data_dir, CUSTOMERS), workspace)
 
     prep, lines = run_together(
         spark, lambda: workspace.fit_once("prep", fit), lambda: _arriving_lines(workspace, data_dir)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tableprep.operators.columns import nan_as_null
 from tableprep.session import PARTITIONS_SETTING, run_together, shuffle_partitions
-from tableprep.sources.tables import StoredTable, table_path
+from tableprep.sources.tables import table_path
 from tableprep.sources.workspace import Workspace
 
 # Stores a batch under its number.
@@ -22,7 +22,7 @@ Store = Callable[[DataFrame, int], None]
 
 BACKFILL_BATCHES = 3
 BATCH_FILES_PER_CORE = 16
-ROWS_PER_ARRIVAL = 100_000
+ROWS_PER_ARRIVAL = 1_000_000
 
 # No record is ever too late, so state is never dropped and has to live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -100,14 +100,12 @@ def appending(
     workspace: Workspace, rows: DataFrame, routes: Mapping[str, Callable[[DataFrame], DataFrame]]
 ) -> Store:
     """A ``store`` that appends each route's part of a batch to the table named after the route."""
-    for name, route in routes.items():
-        workspace.table(name).create(route(rows).schema)
+    tables = {workspace.table(name): route for name, route in routes.items()}
+    for table, route in tables.items():
+        table.create(route(rows).schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        appends = [
-            partial(workspace.table(name).append, route(batch), number)
-            for name, route in routes.items()
-        ]
+        appends = [partial(table.append, route(batch), number) for table, route in tables.items()]
         run_together(workspace.spark, *appends)
 
     return computed_once(store)
@@ -124,23 +122,41 @@ def in_batches(
     )
 
 
+def _refuse_rewritten_files(workspace: Workspace, table: DataFrame) -> None:
+    """Progress is by file, so the new rows of a file that changed would never be read."""
+    listed = table.select("_metadata.file_path", "_metadata.file_size").distinct()
+    known = workspace.table("source_files")
+    if known.exists():
+        earlier = known.read().withColumnRenamed("file_size", "earlier_size")
+        if changed := listed.join(earlier, "file_path").where("file_size != earlier_size").first():
+            raise ValueError(f"{changed.file_path} has changed; deliver new rows in new files")
+    known.replace(listed)
+
+
 def replay_table(
     workspace: Workspace, data_dir: str, name: str, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """Read a source table as a stream of several batches, with NaN as null.
 
-    A folder of many files is read where it lies. Files are the unit of arrival, so a table of
-    too few is first copied into more. Restarts keep to that copy, since progress is by file.
+    A stream cannot take less than a file at a time. So every call first copies the source files
+    that the workspace has not seen, exactly once, into ``arrivals`` of bounded size.
     """
-    spark, path = workspace.spark, table_path(data_dir, name)
-    table, arrivals = spark.read.parquet(path), workspace.table("arrivals")
-    files = len(table.inputFiles())
-    if files < batches and not arrivals.exists():
-        per_file = str(min(math.ceil(table.count() / batches), ROWS_PER_ARRIVAL))
-        StoredTable(spark, workspace.path("arrivals"), maxRecordsPerFile=per_file).replace(table)
-    if arrivals.exists():
-        path, files = arrivals.folders()[0], len(arrivals.read().inputFiles())
-    return nan_as_null(in_batches(spark, files, batches).schema(table.schema).parquet(path))
+    spark, arrivals = workspace.spark, workspace.path("arrivals")
+    table = spark.read.parquet(table_path(data_dir, name))
+    rows, _ = run_together(spark, table.count, lambda: _refuse_rewritten_files(workspace, table))
+    # As a pattern under a base path, the table may be a single file as well as a folder.
+    intake = (
+        in_batches(spark, len(table.inputFiles()), batches=1)
+        .schema(table.schema)
+        .option("basePath", data_dir)
+        .parquet(table_path(data_dir, f"{{{name}}}"))
+        .writeStream.trigger(availableNow=True)
+        .option("maxRecordsPerFile", min(math.ceil(rows / batches), ROWS_PER_ARRIVAL))
+        .start(arrivals, "parquet", checkpointLocation=workspace.path("intake"))
+    )
+    intake.awaitTermination()
+    files = len(spark.read.schema(table.schema).parquet(arrivals).inputFiles())
+    return nan_as_null(in_batches(spark, files, batches).schema(table.schema).parquet(arrivals))
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:

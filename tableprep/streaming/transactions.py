@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.operators.filters import require_present
-from tableprep.operators.joins import lookup_join, measure_bytes
+from tableprep.operators.joins import fits_broadcast, lookup_join, measure_bytes
 from tableprep.operators.outliers import Fences
 from tableprep.plans.housing import (
     HOME_COLUMNS,
@@ -50,9 +50,13 @@ def keep_latest(transactions: DataFrame, workspace: Workspace) -> StreamJob:
 def extend_extract(
     transactions: DataFrame, properties: DataFrame, workspace: Workspace
 ) -> StreamJob:
-    """Append each new transaction of a single-family home to the table ``single_family``."""
-    homes, table = single_family_homes(properties), workspace.table("single_family")
-    homes_bytes = measure_bytes(homes)
+    """Append each new transaction of a single-family home to the table ``single_family``.
+
+    The homes are picked out once. If they are too many to broadcast, each batch first cuts them
+    down to its own parcels, so that it shuffles no more of them than it needs.
+    """
+    homes = workspace.save("homes", single_family_homes(properties))
+    homes_bytes, table = measure_bytes(homes), workspace.table("single_family")
     records = require_present(transactions, [PARCEL]).selectExpr(
         "id AS transaction_id", PARCEL, "transactiondate"
     )
@@ -61,7 +65,11 @@ def extend_extract(
 
     @computed_once
     def store(batch: DataFrame, number: int) -> None:
-        sales = lookup_join(batch, homes, [PARCEL], "inner", homes_bytes)
+        if fits_broadcast(workspace.spark, homes_bytes):
+            sales = lookup_join(batch, homes, [PARCEL], "inner", homes_bytes)
+        else:
+            sold = lookup_join(homes, batch.select(PARCEL).distinct(), [PARCEL], "inner")
+            sales = lookup_join(batch, sold, [PARCEL], "inner")
         table.append(sales.select(columns), number)
 
     return StreamJob(workspace, first_deliveries(records, "transaction_id"), store, table.read)

@@ -120,6 +120,7 @@ def _customer_files(make: _Maker) -> Columns:
     files = {
         "plain.csv": [HEADER, *plain, *plain[:5]],
         "odd lines/é=1%.csv": [HEADER, *ODD_LINES],
+        "顧客" * 60 + ".csv": [HEADER, plain[0]],
         "007": ["0,1,Male,30,40,5", "0,1,Male,30,40,5"],
         "": [None, "junk"],
         "header only.csv": ["other,header"],

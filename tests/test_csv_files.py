@@ -1,5 +1,6 @@
 """CSV files are parsed strictly, however they are divided among tasks."""
 
+import hashlib
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tableprep.plans.customers import CUSTOMER_FILE_SCHEMA, csv_infer_schema, csv_load
 from tableprep.session import small_table
 from tableprep.sources import csv_files
+from tableprep.sources.csv_archives import archived_records, lay_out_files
 from tableprep.sources.tables import read_table
 from tests.odd_tables import HEADER
 from tests.support import assert_rows, rows, settings, values
@@ -30,23 +32,15 @@ def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path, block_byte
         assert rows(unexpected) == [("b.csv", "0,2,M,1,1,1")]
 
 
-@pytest.mark.parametrize("index", ["", ","])
-def test_names_and_types_come_from_the_files(spark, tmp_path, index):
-    lines = ['line,"a.b, c",value', "1,2,x", ",2.5,7", "short"]
-    (tmp_path / "t.csv").write_text("\n".join(index + line for line in lines))
-    parsed = csv_files.read_csv(spark, str(tmp_path)).drop("file_name")
-    assert parsed.dtypes[:3] == [("line", "bigint"), ("a.b, c", "double"), ("value", "string")]
-    assert rows(csv_files.good_rows(parsed)) == [(1, 2, "x"), (None, 2.5, "7")]
-
-
 def test_a_long_file_is_laid_out_in_parts_that_read_back_whole(spark, odd_dir, workspace):
     archive = read_table(spark, odd_dir, "mall_customer_csv")
-    folder = csv_files.lay_out_files(archive, workspace.table("files", "text"), lines_per_part=10)
-    parts = list(Path(folder).glob("*plain.csv/*/part-*"))
+    restored = lay_out_files(archive, workspace.table("files", "text"), lines_per_part=10)
+    digest = hashlib.sha256(b"plain.csv").hexdigest()
+    parts = list(Path(restored.files.folders()[0]).glob(f"*{digest}/*/part-*"))
     assert len(parts) > 30
     assert all(part.read_text().startswith(HEADER) for part in parts)
-    read_back = csv_files.records(csv_files.read_lines(spark.read, folder))
-    assert_rows(read_back, rows(csv_files.archived_records(archive).drop("line_no")))
+    read_back = csv_files.records(restored.lines(spark.read))
+    assert_rows(read_back, rows(archived_records(archive).drop("line_no")))
 
 
 def test_one_odd_field_widens_a_type_and_nulls_never_do(spark):

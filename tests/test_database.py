@@ -7,6 +7,7 @@ import pytest
 
 from tableprep.plans.acquisition import transactions_from_database
 from tableprep.sources.database import SETTINGS_PREFIX, Database
+from tableprep.sources.origins import Origin
 from tests.support import assert_rows, rows
 
 STORED = [
@@ -75,3 +76,12 @@ def test_settings_name_the_database_and_the_password_is_never_shown(spark):
     assert configured == Database(**given)
     assert configured.url == "jdbc:mysql://db.invalid/homes"
     assert "pw1" not in repr(configured)
+
+
+def test_a_database_table_can_be_a_jobs_source(database, workspace, monkeypatch):
+    monkeypatch.setattr(Database, "from_settings", lambda spark: database)
+    extract = Origin.of("database:sales:id").extract(workspace, "sales")
+    assert extract.columns[:2] == ["id", "parcelid"]
+    assert_rows(extract, STORED)
+    with pytest.raises(ValueError, match="database"):
+        Origin.of("mysql:sales")

@@ -1,5 +1,6 @@
 """Stored tables, extracts and the shared folder survive stops and reruns."""
 
+import json
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tableprep import session
 from tableprep.operators.joins import latest_per_key
 from tableprep.operators.scale import MinMaxScaler
+from tableprep.sources.csv_files import bad_lines, good_rows
+from tableprep.sources.csv_import import read_csv
 from tableprep.sources.tables import KeyedTable, StoredTable
 from tests.support import assert_rows, rows, values
 
@@ -50,6 +53,20 @@ def test_a_replayed_batch_is_appended_once(spark, workspace):
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_commits_do_not_grow_with_appends_and_skip_failed_ones(spark, workspace):
+    table, watcher = workspace.table("t"), workspace.table("t")
+    assert not watcher.exists()
+    table.create(spark.range(0).schema)
+    for batch in range(5):
+        if batch == 2:
+            Path(workspace.path("t/v000004")).mkdir()
+            Path(workspace.path("t/v000004/half-written.parquet")).write_text("cut short")
+        table.append(spark.range(batch, batch + 1), batch)
+    assert sorted(values(watcher.read(), "id")) == list(range(5))
+    commit = json.loads(Path(workspace.path("t/v000007.json")).read_text())
+    assert commit["folders"] == ["v000002-v000003", "v000005-v000007"]
+
+
 def test_upserts_give_one_row_per_key_before_and_after_a_rewrite(spark, workspace):
     table = KeyedTable(spark, workspace.path("t"), lambda df: latest_per_key(df, ["id"], ["v"]), 2)
     expected = {}
@@ -75,6 +92,10 @@ def test_csv_files_have_headers_and_give_every_value_back(workspace, awkward):
     files = list(Path(table.folders()[0]).glob("*.csv"))
     assert len(files) > 1
     assert all(file.read_bytes().startswith(b"first,x,last\n") for file in files)
+    without_schema = read_csv(workspace.spark, table.folders()[0])
+    assert rows(bad_lines(without_schema)) == []
+    found = rows(good_rows(without_schema).drop("file_name"))
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])

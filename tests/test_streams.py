@@ -1,16 +1,21 @@
 """Streams resume after a stop without losing or doubling input, and take late records."""
 
+import shutil
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tableprep.jobs import JOBS
 from tableprep.session import small_table
+from tableprep.sources.csv_archives import archived_records, lay_out_new_lines
+from tableprep.sources.csv_files import records
+from tableprep.sources.tables import read_table
 from tableprep.streaming import monitoring, runner
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, rows, started_early
 from tests.test_results_match_sql import STATEMENTS
 
 
@@ -56,18 +61,61 @@ def test_a_very_late_score_counts_toward_its_day_and_a_very_late_repeat_does_not
     assert all(spark.conf.get(key, None) is None for key in runner.STATE_SETTINGS)
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, odd_dir, workspace, tmp_path):
-    transactions = spark.read.parquet(f"{odd_dir}/predictions_2017.parquet")
-    transactions.repartition(7).write.parquet(str(tmp_path / "predictions_2017.parquet"))
-    latest = JOBS["stream_latest_transaction"](spark, str(tmp_path), workspace.root)
-    assert_matches_sql(latest, odd_dir, STATEMENTS["stream_latest_transaction"])
-    assert not Path(workspace.path("arrivals")).exists()
-
-
-def test_a_restart_does_not_read_a_copied_table_again_from_its_source(spark, odd_dir, tmp_path):
-    transactions = spark.read.parquet(f"{odd_dir}/predictions_2017.parquet")
-    for files in (1, 7):
-        folder = tmp_path / f"in {files} files"
-        transactions.repartition(files).write.parquet(str(folder / "predictions_2017.parquet"))
-        routed = JOBS["stream_outlier_quarantine"](spark, str(folder), str(tmp_path / "out"))
-        assert routed.count() == transactions.count()
+# The table that grows under each job, and how many of its four files are there at first.
+GROWING = {
+    "stream_latest_transaction": ("predictions_2017", 1),
+    "stream_single_family_extract": ("predictions_2017", 3),
+    "stream_outlier_quarantine": ("predictions_2017", 2),
+    "stream_column_profile": ("properties_2017", 1),
+    "stream_model_errors": ("model_scores", 2),
+    "stream_csv_ingest": ("mall_customer_csv", 3),
+    "stream_apply_fitted": ("mall_customer_csv", 1),
+    "csv_load": ("mall_customer_csv", 2),
+    "latest_transaction_merge": ("predictions_2017", 2),
+}
+
+
+@pytest.fixture(scope="module")
+def reruns(request, spark, odd_dir, tmp_path_factory):
+    base = tmp_path_factory.mktemp("growing")
+
+    def run_grow_and_rerun(name: str) -> None:
+        (grown, first_files), data, out = GROWING[name], base / name, str(base / f"{name} out")
+        shutil.copytree(odd_dir, data, ignore=shutil.ignore_patterns(f"{grown}.parquet"))
+        (data / f"{grown}.parquet").mkdir()
+        whole = pq.read_table(f"{odd_dir}/{grown}.parquet")
+        for file in range(4):
+            if file == first_files:
+                JOBS[name](spark, str(data), out)
+            pq.write_table(whole[file::4], data / f"{grown}.parquet/{file}.parquet")
+        # Verdicts go by the fences of the first run, which the statement knows nothing of.
+        result = JOBS[name](spark, str(data), out).drop("verdict")
+        expected = f"SELECT {', '.join(result.columns)} FROM ({STATEMENTS[name]})"
+        assert_matches_sql(result, odd_dir, expected)
+
+    with started_early(request, run_grow_and_rerun) as running:
+        yield running
+
+
+@pytest.mark.parametrize("name", GROWING)
+def test_a_rerun_takes_all_new_input_exactly_once(reruns, name):
+    reruns[name].result()
+
+
+def test_a_file_that_was_rewritten_is_not_passed_over_in_silence(odd_dir, workspace, tmp_path):
+    whole = pq.read_table(f"{odd_dir}/model_scores.parquet")
+    pq.write_table(whole[:5], tmp_path / "scores.parquet")
+    runner.replay_table(workspace, str(tmp_path), "scores")
+    pq.write_table(whole, tmp_path / "scores.parquet")
+    with pytest.raises(ValueError, match="new files"):
+        runner.replay_table(workspace, str(tmp_path), "scores")
+
+
+def test_lines_received_before_a_stop_are_laid_out_once(spark, odd_dir, workspace, monkeypatch):
+    archive = read_table(spark, odd_dir, "mall_customer_csv")
+    files, received = workspace.table("files", "text"), workspace.table("received")
+    with monkeypatch.context() as stopping, pytest.raises(TypeError):
+        stopping.setattr(files, "append", None)
+        lay_out_new_lines(archive.where("line_no < 9"), files, received)
+    lines = lay_out_new_lines(archive, files, received).lines(spark.read)
+    assert_rows(records(lines), rows(archived_records(archive).drop("line_no")))
