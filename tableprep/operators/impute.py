@@ -48,12 +48,16 @@ class Imputer(Fitted):
         fillable = [name for name, fill in self.fills.items() if fill is not None]
         return len(fillable) - filled_cells(df, fillable)
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Fill the gaps. A mean or median turns a whole-number column into doubles."""
+    def filled_columns(self, df: DataFrame) -> dict[str, Column]:
+        """Each fitted column of the table, without its gaps."""
 
         def filled(name: str, fill: float | int | str | None) -> Column:
             field = df.schema[name]
             constant = F.lit(fill) if isinstance(fill, float) else F.lit(fill).cast(field.dataType)
             return F.coalesce(F.expr(value_sql(field)), constant)
 
-        return df.withColumns({name: filled(name, fill) for name, fill in self.fills.items()})
+        return {name: filled(name, fill) for name, fill in self.fills.items()}
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Fill the gaps. A mean or median turns a whole-number column into doubles."""
+        return df.withColumns(self.filled_columns(df))

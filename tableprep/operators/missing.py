@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tableprep.functions.expressions import array_sql, column, fold_sql, pick, value_sql
 from tableprep.operators.columns import drop_columns
-from tableprep.session import checkpoint
+from tableprep.session import checkpoint, small_table
 
 
 def _counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,12 +28,17 @@ def filled_cells(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.expr(fold_sql("+", terms, "0"))
 
 
-def table_info(df: DataFrame) -> DataFrame:
-    """One row per column: its position, type, filled and missing cells, and rank by missing."""
+def table_info(df: DataFrame, counted: tuple[int, Sequence[int]] | None = None) -> DataFrame:
+    """One row per column: its position, type, filled and missing cells, and rank by missing.
+
+    If the rows and each column's filled cells have been ``counted`` already, no row is read.
+    """
     types = [field.dataType.simpleString() for field in df.schema]
-    per_column = _counts(df, df.columns).selectExpr(
-        "*", "posexplode(counts) AS (column_no, non_null_count)"
-    )
+    if counted is None:
+        counts = _counts(df, df.columns)
+    else:
+        counts = small_table(df.sparkSession, [counted], "row_count bigint, counts array<bigint>")
+    per_column = counts.selectExpr("*", "posexplode(counts) AS (column_no, non_null_count)")
     return per_column.select(
         pick(df.columns, "string").alias("column_name"),
         "column_no",

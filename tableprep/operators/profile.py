@@ -152,15 +152,17 @@ def role(is_numeric: Column) -> Column:
     return F.when(is_numeric, "numeric").otherwise("categorical")
 
 
-def head(df: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
+def head(
+    df: DataFrame, key: Sequence[str], rows: int, keys_from: DataFrame | None = None
+) -> DataFrame:
     """The first ``rows`` by ``key``.
 
-    A whole-number or text key is scanned alone first. Its last wanted value then lets the scan of
-    the other columns skip nearly all of the table.
+    A whole-number or text key is scanned alone first, or taken from a narrow table of the same
+    rows. Its last wanted value then lets the scan of the other columns skip nearly everything.
     """
     leading = column(key[0])
     if isinstance(df.schema[key[0]].dataType, (IntegralType, StringType)):
-        firsts = df.select(leading).orderBy(leading).take(rows)
+        firsts = (keys_from or df).select(leading).orderBy(leading).take(rows)
         df = df.where(leading.isNull() | (leading <= (firsts[-1][0] if firsts else None)))
     return df.orderBy(*map(column, key)).limit(rows)
 

@@ -1,19 +1,20 @@
 """A first look at any table, without naming its columns."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.functions.bins import bin_index, right_closed_edges
-from tableprep.operators.cells import name_columns, numeric_cells
+from tableprep.functions.bins import Edges, bin_index, right_closed_edges
+from tableprep.functions.expressions import column, pick
+from tableprep.operators.cells import name_columns, typed_cells
 from tableprep.operators.charts import BINS, with_every_bin
-from tableprep.operators.columns import numeric_columns, scalar_columns
-from tableprep.operators.missing import missing_by_row, most_missing_first, table_info
-from tableprep.operators.profile import describe_sums, deviation_sums, head, value_counts
-from tableprep.operators.quantiles import quantiles
+from tableprep.operators.columns import numeric_columns, scalar_columns, with_sql
+from tableprep.operators.missing import filled_cells, table_info
+from tableprep.operators.profile import describe_sums, deviation_sums, head
+from tableprep.operators.quantiles import Cuts, quantiles
 from tableprep.session import checkpoint, run_together
 
 HEAD_ROWS = 3
@@ -64,14 +65,115 @@ def _stacked(**items: str) -> str:
     return f"stack({len(items)}, {pairs}) AS (item, amount)"
 
 
-def _statistics_and_bins(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
-    """Once the quartiles are known, one more scan serves both."""
-    cuts = quantiles(df, columns, 4)
-    edges = [own and right_closed_edges(own[0], own[-1], BINS) for own in cuts.values()]
-    index = bin_index(F.col("value"), edges, right_closed=True).alias("bin")
-    sums = checkpoint(deviation_sums(numeric_cells(df, columns), cuts, index))
-    parts = describe_sums(sums, cuts), with_every_bin(sums, edges)
-    return [name_columns(part, columns) for part in parts]
+class View(NamedTuple):
+    """The rows of a table for which ``where`` holds, with some columns ``replaced``."""
+
+    where: Column
+    replaced: Mapping[str, Column] = {}
+
+    def of(self, df: DataFrame) -> DataFrame:
+        """The view as a table."""
+        return df.where(self.where).withColumns(dict(self.replaced))
+
+
+class _Layout(NamedTuple):
+    """Where a view is in a wide table: a ``marker`` that is 1 in its rows, and its ``columns``."""
+
+    marker: str
+    columns: dict[str, str]
+
+
+def _side_by_side(df: DataFrame, views: Sequence[View]) -> tuple[DataFrame, list[_Layout]]:
+    """The columns of all views, null outside their rows. What views share is there only once."""
+    markers, slots, layouts = {}, {}, []
+
+    def place(known: dict[str, tuple[str, Column]], prefix: str, value: Column) -> str:
+        return known.setdefault(str(value), (f"{prefix}{len(known)}", value))[0]
+
+    for view in views:
+        marker = place(markers, "_view", F.when(view.where, 1))
+        values = {name: column(name) for name in df.columns} | dict(view.replaced)
+        inside = F.isnotnull(marker)
+        placed = {name: place(slots, "_slot", F.when(inside, own)) for name, own in values.items()}
+        layouts.append(_Layout(marker, placed))
+    markers = dict(markers.values())
+    wide = df.withColumns(markers).select(*markers, *[v.alias(name) for name, v in slots.values()])
+    return wide, layouts
+
+
+def _edges(cuts: Cuts) -> list[Edges]:
+    return [own and right_closed_edges(own[0], own[-1], BINS) for own in cuts.values()]
+
+
+def _tally(wide: DataFrame, cuts: Cuts) -> DataFrame:
+    """In one scan, ``deviation_sums`` by bin of the numbers and by value of all else."""
+    nested = set(wide.columns) - set(scalar_columns(wide))
+    cells = typed_cells(with_sql(wide, {n: f"nvl2({n}, '', NULL)" for n in nested}), wide.columns)
+    value = F.coalesce("double_value", "long_value")
+    every = {name: cuts.get(name) for name in wide.columns}
+    by = bin_index(value, _edges(every), right_closed=True).alias("bin"), F.col("text_value")
+    return checkpoint(deviation_sums(cells.withColumn("value", value), every, *by))
+
+
+def _missing_by_row(wide: DataFrame, key: Sequence[str], layouts: list[_Layout]) -> list[DataFrame]:
+    """Each view's ``missing_by_row``, from one scan."""
+
+    def counted(layout: _Layout) -> Column:
+        missing = len(layout.columns) - filled_cells(wide, list(layout.columns.values()))
+        labels = [F.col(layout.columns[name]).alias(name) for name in key]
+        row = F.struct(*labels, missing.alias("num_cols_missing"))
+        return F.when(F.isnotnull(layout.marker), row)
+
+    stored = checkpoint(wide.select(*[counted(own).alias(f"v{i}") for i, own in enumerate(layouts)]))
+    percent = f"100D * num_cols_missing / {len(layouts[0].columns)} AS percent_cols_missing"
+    views = [stored.where(F.isnotnull(name)).select(f"{name}.*") for name in stored.columns]
+    return [view.selectExpr("*", percent) for view in views]
+
+
+def summarize_views(
+    df: DataFrame, key: Sequence[str], views: Sequence[View], first_cuts: Cuts | None = None
+) -> list[Summary]:
+    """Summarize several views of a table, as ``summarize`` would, in the scans that one takes.
+
+    ``first_cuts`` are those ``quantiles`` in four parts of the first view that are known already.
+    """
+    wide, layouts = _side_by_side(df, views)
+    cuts = {layouts[0].columns[name]: own for name, own in (first_cuts or {}).items()}
+
+    def count() -> tuple[DataFrame, dict[str, int]]:
+        if uncut := numeric_columns(wide, [*cuts, *(layout.marker for layout in layouts)]):
+            cuts.update(quantiles(wide, uncut, 4))
+        found = _tally(wide, cuts)
+        totals = dict(found.groupBy("column_no").sum("n").collect())
+        return found, {name: totals.get(i, 0) for i, name in enumerate(wide.columns)}
+
+    (tallies, filled), gaps = run_together(
+        df.sparkSession, count, lambda: _missing_by_row(wide, key, layouts)
+    )
+
+    def tallies_of(slots: list[str]) -> DataFrame:
+        numbers = [slots.index(name) if name in slots else None for name in wide.columns]
+        return tallies.withColumn("column_no", pick(numbers, "int")).dropna(subset="column_no")
+
+    def summary(view: View, layout: _Layout, by_row: DataFrame) -> Summary:
+        rows, slot = view.of(df), layout.columns
+        numeric = numeric_columns(rows)
+        others = scalar_columns(rows, exclude=numeric)
+        own_cuts = {name: cuts[slot[name]] for name in numeric}
+        sums = tallies_of([slot[name] for name in numeric])
+        counts = tallies_of([slot[name] for name in others]).select("column_no", "text_value", "n")
+        info = table_info(rows, (filled[layout.marker], [filled[own] for own in slot.values()]))
+        return Summary(
+            head(rows, key, HEAD_ROWS, keys_from=by_row),
+            info.coalesce(1).sortWithinPartitions("missing_rank", "column_no"),
+            name_columns(describe_sums(sums, own_cuts), numeric),
+            name_columns(counts.orderBy("column_no", F.desc("n"), "text_value"), others),
+            name_columns(with_every_bin(sums, _edges(own_cuts)), numeric),
+            by_row.orderBy(F.desc("num_cols_missing"), *map(column, key)),
+        )
+
+    parts = zip(views, layouts, gaps)
+    return run_together(df.sparkSession, *[partial(summary, *own) for own in parts])
 
 
 def summarize(df: DataFrame, key: Sequence[str]) -> Summary:
@@ -80,15 +182,4 @@ def summarize(df: DataFrame, key: Sequence[str]) -> Summary:
     Numeric columns are described and binned, the other scalar columns have their values counted,
     and missing cells are counted by column and by row. Lists come with the largest count first.
     """
-    numeric = numeric_columns(df)
-    (statistics, bins), first_rows, by_row = run_together(
-        df.sparkSession,
-        lambda: _statistics_and_bins(df, numeric),
-        lambda: head(df, key, HEAD_ROWS),
-        lambda: most_missing_first(missing_by_row(df, key), key),
-    )
-    others = scalar_columns(df, exclude=numeric)
-    counts = value_counts(df, others).orderBy("column_no", F.desc("n"), "text_value")
-    frequencies = name_columns(counts.select("column_no", "text_value", "n"), others)
-    info = table_info(df).orderBy("missing_rank", "column_no")
-    return Summary(first_rows, info, statistics, frequencies, bins, by_row)
+    return summarize_views(df, key, [View(F.lit(True))])[0]

@@ -1,9 +1,11 @@
 """The wide property flow: clean, trim, impute, explore, split and scale the snapshot.
 
-Stages are stored, so the next starts from files and no step repeats the joins before it.
+Stages are stored, so the next starts from files and no step repeats the joins before it. Every
+job takes the fields of ``Settings`` as further keywords.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -17,12 +19,14 @@ from tableprep.operators.impute import Imputer
 from tableprep.operators.missing import drop_sparse, filled_cells
 from tableprep.operators.outliers import Fences
 from tableprep.operators.profile import column_facts, continuous_columns
+from tableprep.operators.quantiles import Cuts, quantiles
 from tableprep.operators.scale import MinMaxScaler
 from tableprep.operators.split import SEED, split_exactly, train_rows
-from tableprep.operators.summary import summarize
+from tableprep.operators.summary import View, summarize_views
 from tableprep.plans.acquisition import property_snapshot
 from tableprep.plans.housing import ASSESSED_VALUE, NEVER_TRIMMED, PARCEL
 from tableprep.session import run_together
+from tableprep.sources.origins import Origin
 from tableprep.sources.workspace import Workspace
 
 __all__ = [
@@ -90,42 +94,76 @@ TEXTS = ["propertylandusedesc", "heatingorsystemdesc", "transactiondate"]
 LAYOUT = ", ".join([f"{name} double" for name in MEASURES] + [f"{name} string" for name in TEXTS])
 
 
-class Stages(NamedTuple):
-    """The property table after each step of preparation."""
+@dataclass(frozen=True)
+class Settings:
+    """What a caller may choose about the flow.
+
+    Attributes:
+        source: holds the snapshot ready-made, in place of the source tables.
+        refresh: whether to fetch the snapshot again although it has been saved.
+        unused: the columns to drop by name.
+        column_share: the share of rows that a column must fill to stay.
+        row_share: the share of the remaining columns that a row must fill to stay.
+        k: how many interquartile ranges beyond the quartiles the fences lie.
+        seed: selects one of the possible splits.
+    """
+
+    source: str | Origin | None = None
+    refresh: bool = False
+    unused: Sequence[str] = tuple(UNUSED_COLUMNS)
+    column_share: float = 0.5
+    row_share: float = 0.75
+    k: float = 1.5
+    seed: int = SEED
+
+
+class Preparation(NamedTuple):
+    """The stored tables, and what has been learned from the cleaned one."""
 
     snapshot: DataFrame
-    clean: DataFrame
-    trimmed: DataFrame
-    imputed: DataFrame
+    cleaned: DataFrame
+    cuts: Cuts
+    fences: Fences
+    modes: Imputer
 
+    def views(self) -> dict[str, View]:
+        """The stages after the snapshot, as views of the cleaned table."""
+        inside = self.fences.inside()
+        filled = self.modes.filled_columns(self.cleaned)
+        return {"clean": View(F.lit(True)), "trimmed": View(inside), "imputed": View(inside, filled)}
 
-def clean(
-    snapshot: DataFrame,
-    workspace: Workspace,
-    unused: Sequence[str] = UNUSED_COLUMNS,
-    column_share: float = 0.5,
-    row_share: float = 0.75,
-) -> DataFrame:
-    """Store the snapshot without multi-unit rows, ids, ``unused`` columns and sparse parts."""
+    def imputed(self) -> DataFrame:
+        """The last stage: trimmed, and with its gaps filled."""
+        return self.views()["imputed"].of(self.cleaned)
+
+
+def _snapshot(workspace: Workspace, data_dir: str, settings: Settings) -> DataFrame:
+    spark = workspace.spark
+    return property_snapshot(spark, data_dir, workspace.root, settings.source, settings.refresh)
+
+
+def clean(snapshot: DataFrame, workspace: Workspace, settings: Settings = Settings()) -> DataFrame:
+    """Store the snapshot without multi-unit rows, ids, unused columns and sparse parts."""
     single_unit = exclude_values(snapshot, "propertylandusedesc", MULTI_UNIT_USES)
-    ids = columns_containing(snapshot, "id", exclude=[PARCEL])
-    relevant = drop_columns(single_unit, [*ids, *unused])
-    dense = drop_sparse(relevant, column_share, row_share, labels=[PARCEL])
+    ids, listed = columns_containing(snapshot, "id", exclude=[PARCEL]), list(settings.unused)
+    relevant = drop_columns(single_unit, [*ids, *listed])
+    dense = drop_sparse(relevant, settings.column_share, settings.row_share, labels=[PARCEL])
     sparse = [name for name in relevant.columns if name not in dense.columns]
-    workspace.report("dropped_columns", {"ids": ids, "listed": list(unused), "sparse": sparse})
+    workspace.report("dropped_columns", {"ids": ids, "listed": listed, "sparse": sparse})
     return workspace.save("cleaned", dense)
 
 
-def prepare(snapshot: DataFrame, workspace: Workspace) -> tuple[Stages, Fences]:
-    """Clean the snapshot, trim it on its continuous columns and fill the remaining gaps."""
-    cleaned = clean(snapshot, workspace)
-    fences = Fences.fit(cleaned, exclude=[PARCEL, *NEVER_TRIMMED], min_distinct=10)
+def prepare(workspace: Workspace, data_dir: str, settings: Settings = Settings()) -> Preparation:
+    """Clean the snapshot, fit fences on its continuous columns and modes on the rows inside."""
+    snapshot = _snapshot(workspace, data_dir, settings)
+    cleaned = clean(snapshot, workspace, settings)
+    measures = numeric_columns(cleaned, [PARCEL, *NEVER_TRIMMED])
+    cuts = quantiles(cleaned, continuous_columns(cleaned, 10, measures), 4)
+    fences = Fences.from_cuts(cuts, settings.k)
     workspace.report("fences", fences.findings())
-    trimmed = fences.transform(cleaned)
     fillable = [name for name in FILLED_WITH_MODE if name in cleaned.columns]
-    modes = workspace.save_fit("modes", Imputer.fit_mode(trimmed, fillable))
-    imputed = workspace.save("trimmed_imputed", modes.transform(trimmed))
-    return Stages(snapshot, cleaned, trimmed, imputed), fences
+    modes = workspace.save_fit("modes", Imputer.fit_mode(fences.transform(cleaned), fillable))
+    return Preparation(snapshot, cleaned, cuts, fences, modes)
 
 
 def split_and_scale(prepared: DataFrame, workspace: Workspace, seed: int = SEED) -> DataFrame:
@@ -145,14 +183,11 @@ def split_and_scale(prepared: DataFrame, workspace: Workspace, seed: int = SEED)
 
 
 def property_clean(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    unused: Sequence[str] = UNUSED_COLUMNS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings
 ) -> DataFrame:
     """Drop multi-unit properties, id and unused columns, then sparse columns and sparse rows."""
-    workspace = Workspace(spark, out_dir)
-    cleaned = clean(property_snapshot(spark, data_dir, workspace.root), workspace, unused)
+    workspace, chosen = Workspace(spark, out_dir), Settings(**settings)
+    cleaned = clean(_snapshot(workspace, data_dir, chosen), workspace, chosen)
     kept = sorted(set(cleaned.columns) - {PARCEL})
     described = cleaned.withColumns(
         {"kept_columns": F.lit(",".join(kept)), "filled_count": filled_cells(cleaned, kept)}
@@ -161,59 +196,63 @@ def property_clean(
 
 
 def property_trim_impute(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings
 ) -> DataFrame:
     """Remove the cleaned properties' outliers and fill their gaps with the most frequent value."""
     workspace = Workspace(spark, out_dir)
-    stages, fences = prepare(property_snapshot(spark, data_dir, workspace.root), workspace)
-    described = stages.imputed.withColumn("trimmed_on", F.lit(",".join(sorted(fences.columns))))
+    prepared = prepare(workspace, data_dir, Settings(**settings))
+    imputed = workspace.save("trimmed_imputed", prepared.imputed())
+    described = imputed.withColumn("trimmed_on", F.lit(",".join(sorted(prepared.fences.columns))))
     return conform(described, f"{PARCEL} bigint, {LAYOUT}, trimmed_on string")
 
 
 def property_model_ready(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings
 ) -> DataFrame:
     """Go from the source tables to scaled train, validate and test tables.
 
     A summary report is written after cleaning, trimming and imputing. A restart in the same
     ``out_dir`` continues from the saved extract and gives the same splits.
     """
-    workspace = Workspace(spark, out_dir)
-    stages, _ = prepare(property_snapshot(spark, data_dir, workspace.root), workspace)
+    workspace, chosen = Workspace(spark, out_dir), Settings(**settings)
+    prepared = prepare(workspace, data_dir, chosen)
 
-    def write_summary(stage: str) -> None:
-        workspace.save_summary(f"summaries/{stage}", summarize(getattr(stages, stage), [PARCEL]))
+    def write_summaries() -> None:
+        stages, views = zip(*prepared.views().items())
+        summaries = zip(stages, summarize_views(prepared.cleaned, [PARCEL], views, prepared.cuts))
+        saves = [partial(workspace.save_summary, f"summaries/{name}", s) for name, s in summaries]
+        run_together(spark, *saves)
 
-    scaled, *_ = run_together(
-        spark,
-        lambda: split_and_scale(stages.imputed, workspace, seed),
-        *[partial(write_summary, stage) for stage in ("clean", "trimmed", "imputed")],
+    scaled, _ = run_together(
+        spark, lambda: split_and_scale(prepared.imputed(), workspace, chosen.seed), write_summaries
     )
     return conform(scaled, f"{PARCEL} bigint, split string, {LAYOUT}")
 
 
-def property_explore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def property_explore(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings
+) -> DataFrame:
     """Compute every single-column chart, target chart and correlation of the prepared properties.
 
     The stored tables carry category values, bin edges, guide means and intervals. The result is
     their counts and statistics in one compact table.
     """
     workspace = Workspace(spark, out_dir)
-    stages, _ = prepare(property_snapshot(spark, data_dir, workspace.root), workspace)
-    charted = drop_columns(conform(stages.imputed, LAYOUT), NOT_CHARTED)
+    imputed = prepare(workspace, data_dir, Settings(**settings)).imputed()
+    charted = drop_columns(conform(workspace.save("trimmed_imputed", imputed), LAYOUT), NOT_CHARTED)
     exploration = explore(charted, ASSESSED_VALUE, uncorrelated=["latitude", "longitude"])
     return workspace.save_exploration("exploration", exploration).figures()
 
 
 def property_stage_audit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings
 ) -> DataFrame:
     """Summarize the same columns after each stage, to show what each stage changed."""
-    workspace = Workspace(spark, out_dir)
-    stages, _ = prepare(property_snapshot(spark, data_dir, workspace.root), workspace)
+    prepared = prepare(Workspace(spark, out_dir), data_dir, Settings(**settings))
+    later = {stage: view.of(prepared.cleaned) for stage, view in prepared.views().items()}
     audits = [
         column_facts(conform(table, LAYOUT)).withColumn("stage", F.lit(stage))
-        for stage, table in stages._asdict().items()
+        for stage, table in ({"snapshot": prepared.snapshot} | later).items()
     ]
     return reduce(DataFrame.union, audits).selectExpr(
         "stage",

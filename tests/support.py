@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -57,6 +58,18 @@ def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of Spark jobs that ``work`` starts."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+
 @contextmanager
 def large_table_paths(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: no broadcasts, and many partitions."""

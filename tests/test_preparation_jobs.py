@@ -1,5 +1,6 @@
 """Whole preparation jobs: their random parts against pandas, what they store, and restarts."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tableprep.__main__ import main
+from tableprep.operators.summary import Summary
 from tableprep.plans import (
     acquisition,
     charting,
@@ -30,7 +32,16 @@ from tests.split_rules import (
     assert_stratified,
     assert_unrelated,
 )
-from tests.support import assert_matches_sql, assert_rows, rows, run_sql, source, values
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    count_jobs,
+    plan_of,
+    rows,
+    run_sql,
+    source,
+    values,
+)
 
 
 def strictly_inside(table: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
@@ -75,6 +86,33 @@ def test_properties_become_model_ready_and_a_restart_agrees(spark, odd_dir, work
     assert_rows(property_prep.property_model_ready(spark, odd_dir, workspace.root), rows(ready))
 
 
+def test_the_three_summaries_are_right_and_share_their_passes(spark, small_dir, workspace):
+    work = partial(property_prep.property_model_ready, spark, small_dir, workspace.root, k=2)
+    assert 0 < count_jobs(spark, work) <= 115
+
+    cleaned = workspace.table("cleaned").read().toPandas()
+    imputed = workspace.table("splits").read().drop("split").toPandas()
+    trimmed = cleaned[cleaned.parcelid.isin(imputed.parcelid)]
+    fence = workspace.load_report("fences")["taxamount"]
+    assert fence["upper_fence"] == pytest.approx(3 * fence["q3"] - 2 * fence["q1"])
+    for stage, table in {"clean": cleaned, "trimmed": trimmed, "imputed": imputed}.items():
+        part = {n: workspace.table(f"summaries/{stage}/{n}").read() for n in Summary._fields}
+        described = table.describe().T.astype({"count": int})
+        assert_rows(part["statistics"], records(described.reset_index()))
+        assert_rows(part["info"].select("column_name", "non_null_count"), [*table.count().items()])
+        assert_rows(part["head"], records(table.nsmallest(3, "parcelid")))
+        gaps = list(zip(table.parcelid, table.isna().sum(axis=1)))
+        assert_rows(part["missing_by_row"].drop("percent_cols_missing"), gaps)
+        heating = part["frequencies"].where("column_name = 'heatingorsystemdesc'")
+        assert_rows(heating.drop("column_name"), [*table.heatingorsystemdesc.value_counts().items()])
+        bins = part["bins"].where("column_name = 'taxamount'").orderBy("bin")
+        assert values(bins, "n") == list(table.taxamount.value_counts(bins=10, sort=False))
+
+
+def test_the_fences_reach_the_scan(spark, small_dir):
+    assert "PushedFilters: [IsNotNull" in plan_of(cleaning.remove_outliers(spark, small_dir))
+
+
 def test_cleaning_names_a_listed_column_that_does_not_exist(spark, odd_dir):
     with pytest.raises(ValueError, match="typo"):
         property_prep.property_clean(spark, odd_dir, unused=["typo"])
