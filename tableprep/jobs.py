@@ -12,6 +12,7 @@ from tableprep.plans import (
     customers,
     evaluation,
     features,
+    model_selection,
     modelling,
     profiling,
     property_prep,
@@ -29,6 +30,7 @@ JOB_MODULES = [
     cleaning,
     features,
     modelling,
+    model_selection,
     evaluation,
     charting,
     transactions,

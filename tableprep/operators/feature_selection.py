@@ -1,7 +1,9 @@
 """Ranking features from their ``Moments``, without reading the rows again."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from math import isclose
+from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,3 +94,35 @@ def elimination_ranks(moments: Moments, keep: int) -> dict[str, int]:
         step.weakest: max(len(step.model.coefficients) - keep + 1, 1) for step in eliminate(moments)
     }
     return {name: ranks[name] for name in moments.features}
+
+
+def elimination_report(spark: SparkSession, ranks: Mapping[str, int]) -> DataFrame:
+    """The result of ``elimination_ranks`` as a table, with whether each feature is selected."""
+    rows = [(name, rank, rank == 1) for name, rank in ranks.items()]
+    return small_table(spark, rows, "feature string, feature_ranking int, selected boolean")
+
+
+def cross_validated_r2(folds: Sequence[Moments], features: Sequence[str]) -> float:
+    """The mean R squared of each fold under the fit of these features on all other folds."""
+    others = [Moments.pooled([*folds[:i], *folds[i + 1 :]]) for i in range(len(folds))]
+    return fmean(fold.r_squared(rest.solve(features)) for fold, rest in zip(folds, others))
+
+
+class ForwardStep(NamedTuple):
+    """The score with each remaining feature added to those chosen, and the one that is added."""
+
+    scores: dict[str, float]
+    added: str
+
+
+def select_forward(folds: Sequence[Moments], count: int) -> list[ForwardStep]:
+    """Add ``count`` features one by one by ``cross_validated_r2``; ties favour the earlier."""
+    remaining, steps = list(folds[0].features), []
+    while remaining and len(steps) < count:
+        chosen = [step.added for step in steps]
+        scores = {name: cross_validated_r2(folds, [*chosen, name]) for name in remaining}
+        best = max(scores.values())
+        tied = (n for n in remaining if isclose(scores[n], best, rel_tol=1e-12, abs_tol=PERFECT_FIT))
+        steps.append(ForwardStep(scores, next(tied)))
+        remaining.remove(steps[-1].added)
+    return steps

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableprep.functions.expressions import column, constant_sql, fold_sql, number, number_sql
@@ -56,15 +56,22 @@ class Moments:
     @classmethod
     def of(cls, df: DataFrame, features: Sequence[str], target: str) -> Self:
         """Gather the moments in one scan. Rows that lack any of the values are ``skipped``."""
+        return cls.of_parts(df, features, target, F.lit(0), 1)[0]
+
+    @classmethod
+    def of_parts(
+        cls, df: DataFrame, features: Sequence[str], target: str, part: Column, parts: int
+    ) -> list[Self]:
+        """The moments of a few ``parts`` of the rows, numbered from 0 by ``part``, in one scan."""
         require_columns(df, [*features, target])
         values = [number_sql(name) for name in [*features, target]]
         names = [f"x{i}" for i in range(len(values))]
         complete = fold_sql("AND", [f"{value} IS NOT NULL" for value in values], "true")
-        rows = df.selectExpr(*[f"{v} AS {x}" for v, x in zip(values, names)], f"{complete} AS ok")
+        rows = df.select(*map(F.expr, [*values, complete]), part).toDF(*names, "ok", "part")
         found = (
             numeric_cells(rows, names, rows.columns, with_missing=True)
             .withColumn("value", F.expr("if(ok, value, NULL)"))
-            .groupBy("column_no")
+            .groupBy("part", "column_no")
             .agg(
                 F.expr("count(value) AS n"),
                 F.expr("count(*) - count(value) AS skipped"),
@@ -75,16 +82,38 @@ class Moments:
             .collect()
         )
         found.sort(key=lambda row: row.column_no)
+        return [cls._from_rows(features, [r for r in found if r.part == i]) for i in range(parts)]
+
+    @classmethod
+    def _from_rows(cls, features: Sequence[str], found: Sequence[Row]) -> Self:
         n, skipped = (found[0].n, found[0].skipped) if found else (0, 0)
         if n == 0:
-            return cls(list(features), 0, skipped, np.zeros(len(names)), np.zeros([len(names)] * 2))
+            width = len(features) + 1
+            return cls(list(features), 0, skipped, np.zeros(width), np.zeros((width, width)))
         varies = np.array([row.varies for row in found])
         covariance = np.array([row.covariances for row in found]) * np.outer(varies, varies)
         if not np.isfinite(covariance).all():
-            raise ValueError(f"Cannot fit on infinite values among {[*features, target]}")
+            raise ValueError(f"Cannot fit on infinite values in the target or in {list(features)}")
         means = np.array([row.mean for row in found])
         return cls(list(features), n, skipped, means, (covariance + covariance.T) / 2)
 
+    @classmethod
+    def pooled(cls, parts: Sequence[Self]) -> Self:
+        """The moments of several non-empty parts together. A constant stays exactly constant."""
+        n = sum(part.n for part in parts)
+        shares = np.array([part.n / n for part in parts])
+        shifts = np.array([part.means - parts[0].means for part in parts])
+        apart = shifts - shares @ shifts
+        within = np.tensordot(shares, [part.covariance for part in parts], axes=1)
+        means, skipped = parts[0].means + shares @ shifts, sum(part.skipped for part in parts)
+        return cls(parts[0].features, n, skipped, means, within + (apart.T * shares) @ apart)
+
+    def r_squared(self, model: LinearModel) -> float:
+        """The share of these rows' target variance that any model explains; 0 without variance."""
+        weights = np.array([*(-model.coefficients.get(name, 0) for name in self.features), 1])
+        error = weights @ self.covariance @ weights + (weights @ self.means - model.intercept) ** 2
+        return float(1 - error / self.covariance[-1, -1]) if self.covariance[-1, -1] else 0.0
+
     @property
     def target_mean(self) -> float | None:
         """The baseline prediction, if there are rows."""

@@ -13,9 +13,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.functions.expressions import constant_sql, quoted, value_sql
+from tableprep.functions.expressions import column, constant_sql, quoted, value_sql
 from tableprep.operators.joins import lookup_join
-from tableprep.operators.ordering import number_copies, running_totals
+from tableprep.operators.ordering import number_copies, number_rows, running_totals
 from tableprep.operators.quantiles import cell_reader, column_runs, group_runs
 from tableprep.session import checkpoint, materialize
 
@@ -180,3 +180,15 @@ def single_row_classes(df: DataFrame, name: str) -> DataFrame:
     """The classes of one row, which can be in only one split and so cannot be stratified."""
     sizes = df.groupBy(_class(df, name)).count()
     return sizes.where("count = 1").select(F.col("_class.label").alias(name))
+
+
+def consecutive_folds(df: DataFrame, key: str, folds: int) -> Column:
+    """Each row's fold, from 0, when the rows are cut into equal runs by their unique ``key``.
+
+    The first folds take the rows that are left over. Only the key is sorted.
+    """
+    numbered = number_rows(df.select(column(key).alias("key")), ["key"])
+    size, larger = divmod(numbered.count(), folds)
+    starts = [fold * size + min(fold, larger) + 1 for fold in range(1, folds)]
+    firsts = numbered.where(F.col("row_no").isin(starts)).collect()
+    return sum(((column(key) >= first.key).cast("int") for first in firsts), F.lit(0))

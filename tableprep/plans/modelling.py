@@ -8,8 +8,10 @@ from tableprep.operators.evaluate import compare_to_baseline, error_totals
 from tableprep.operators.feature_selection import (
     eliminate,
     elimination_ranks,
+    elimination_report,
     f_scores,
     f_test_report,
+    select_forward,
     strongest,
 )
 from tableprep.operators.filters import require_present
@@ -17,7 +19,7 @@ from tableprep.operators.fitted import Chain
 from tableprep.operators.impute import Imputer
 from tableprep.operators.linear import Moments, fit_line_per_group
 from tableprep.operators.scale import MinMaxScaler
-from tableprep.operators.split import SEED, split_exactly, train_rows
+from tableprep.operators.split import SEED, consecutive_folds, split_exactly, train_rows
 from tableprep.plans.housing import (
     ASSESSED_VALUE,
     LIVING_AREA,
@@ -34,6 +36,7 @@ __all__ = [
     "fit_linear",
     "eliminate_features",
     "elimination_path",
+    "forward_select_features",
     "value_model_holdout",
     "score_all_properties",
     "models_by_postal_area",
@@ -92,8 +95,32 @@ def eliminate_features(
     moments = _reported_moments(read_properties(spark, data_dir, *MODEL_COLUMNS), workspace)
     ranks = elimination_ranks(moments, keep)
     workspace.report("selection", {"features": [name for name in ranks if ranks[name] == 1]})
-    rows = [(name, rank, rank == 1) for name, rank in ranks.items()]
-    return small_table(spark, rows, "feature string, feature_ranking int, selected boolean")
+    return elimination_report(spark, ranks)
+
+
+def forward_select_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 3, folds: int = 5
+) -> DataFrame:
+    """Choose features one at a time, each the one that gives the best cross-validated R squared.
+
+    The folds are runs of parcel numbers. One scan gathers their moments, which serve all fits.
+    With fewer than two complete rows per fold, nothing is chosen.
+    """
+    workspace = Workspace(spark, out_dir)
+    properties = read_properties(spark, data_dir, PARCEL, *MODEL_COLUMNS)
+    fold = consecutive_folds(require_present(properties, MODEL_COLUMNS), PARCEL, folds)
+    parts = Moments.of_parts(properties, FEATURES, ASSESSED_VALUE, fold, folds)
+    n, skipped = sum(part.n for part in parts), sum(part.skipped for part in parts)
+    steps = select_forward(parts, count) if n >= 2 * folds else []
+    workspace.report("rows", {"used": n, "left_out_for_missing_values": skipped})
+    workspace.report("selection", {"features": [step.added for step in steps]})
+    rows = [
+        (round_no, name, n, score, name == step.added)
+        for round_no, step in enumerate(steps, 1)
+        for name, score in step.scores.items()
+    ]
+    schema = "round_no int, feature string, n bigint, cv_r2 double, added boolean"
+    return small_table(spark, rows, schema)
 
 
 def elimination_path(spark: SparkSession, data_dir: str) -> DataFrame:

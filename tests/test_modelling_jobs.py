@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tableprep.plans import evaluation, modelling
+from tableprep.plans import evaluation, model_selection, modelling
 from tableprep.plans.housing import ASSESSED_VALUE
 from tableprep.plans.modelling import FEATURES
 from tests.split_rules import assert_sizes
@@ -132,3 +132,56 @@ def test_rows_left_out_of_an_evaluation_are_reported(spark, odd_dir, workspace):
     evaluation.regression_errors(spark, odd_dir, workspace.root)
     incomplete = source(odd_dir, "model_scores")[["model_name", "y", "yhat"]].isna().any(axis=1)
     assert sum(workspace.load_report("rows_left_out").values()) == incomplete.sum()
+
+
+def test_forward_selection_matches_refitting_every_fold(spark, folder, properties, workspace):
+    complete, chosen, expected = properties.dropna(), [], []
+    folds = [complete.loc[keys] for keys in np.array_split(complete.index.to_numpy(), 5)]
+
+    def r_squared(fold: pd.DataFrame, features: list[str]) -> float:
+        errors = fold.y - predict(fold, *least_squares(complete.drop(fold.index), features))
+        return 1 - (errors**2).mean() / fold.y.var(ddof=0)
+
+    for round_no in (1, 2, 3):
+        tried = [name for name in FEATURES if name not in chosen]
+        scores = {n: float(np.mean([r_squared(f, [*chosen, n]) for f in folds])) for n in tried}
+        chosen.append(max(scores, key=scores.get))
+        expected += [(round_no, n, len(complete), scores[n], n == chosen[-1]) for n in tried]
+    assert_rows(modelling.forward_select_features(spark, folder, workspace.root), expected)
+    assert workspace.load_report("selection") == {"features": chosen}
+    left_out = workspace.load_report("rows")["left_out_for_missing_values"]
+    assert left_out == len(properties) - len(complete)
+
+
+def test_the_better_proposal_on_validate_is_tested_and_saved(spark, odd_dir, workspace, monkeypatch):
+    result = model_selection.property_model_selection(spark, odd_dir, workspace.root)
+    found = result.toPandas().set_index("parcelid").sort_index()
+    splits = workspace.table("splits").read()
+    raw = splits.toPandas().set_index("parcelid").sort_index().rename(columns={ASSESSED_VALUE: "y"})
+    assert found[["split", "y"]].equals(raw[["split", "y"]])
+    complete = raw.dropna(subset=[*FEATURES, "y"])
+    train = complete[complete.split == "train"]
+
+    ranges = (train[FEATURES].max() - train[FEATURES].min()).where(raw[FEATURES].nunique() >= 5, 1)
+    ranges[["latitude", "longitude", "yearbuilt"]] = 1
+    remaining = list(FEATURES)
+    while len(remaining) > 3:
+        remaining.remove((least_squares(train, remaining)[0] * ranges).abs().idxmin())
+    best = train[FEATURES].corrwith(train.y).abs().nlargest(3).index
+    errors = {}
+    for model, own in {"k_best": [n for n in FEATURES if n in best], "elimination": remaining}.items():
+        yhat = predict(complete, *least_squares(train, own))
+        assert set(found[f"{model}_features"]) == {",".join(own)}
+        np.testing.assert_allclose(found[f"{model}_yhat"], yhat.reindex(found.index), rtol=1e-7)
+        errors[model] = (complete.y - yhat).groupby(complete.split).agg(rmse)
+    chosen = min(errors, key=lambda model: errors[model]["validate"])
+    assert set(found.chosen) == {chosen}
+
+    stored = workspace.table("errors").read().union(workspace.table("test_errors").read())
+    expected = [(m, s, e) for m in errors for s, e in errors[m].items() if s != "test" or m == chosen]
+    assert_rows(stored.where("metric = 'RMSE'").select("model", "split", "model_metrics"), expected)
+    applied = dict(rows(workspace.load_fit("model").transform(splits).select("parcelid", "yhat")))
+    wanted = found[f"{chosen}_yhat"].dropna()
+    assert [applied[parcel] for parcel in wanted.index] == pytest.approx(list(wanted))
+    monkeypatch.setattr(model_selection, "prepare", pytest.fail)
+    assert_rows(model_selection.property_model_selection(spark, odd_dir, workspace.root), rows(result))

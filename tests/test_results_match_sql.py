@@ -3,6 +3,7 @@
 import re
 from functools import partial
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -12,6 +13,7 @@ from tests.support import assert_matches_sql, large_table_paths, plan_of, starte
 STATEMENTS = {
     name: sql
     for module in JOB_MODULES
+    if find_spec(f"{module.__name__}_sql")
     for name in module.__all__
     if (sql := getattr(import_module(f"{module.__name__}_sql"), f"{name.upper()}_SQL", None))
 }
