@@ -188,7 +188,12 @@ def keep_identified(
     min_score: float = 0.35,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """Keep the documents identified with ``min_score`` or more, as one of ``languages`` or any."""
+    """Keep the documents identified with ``min_score`` or more, as one of ``languages`` or any.
+
+    A model that has learned nothing has no grounds to doubt a text, and keeps all with a letter.
+    """
+    if model.languages == [UNDETERMINED]:
+        return docs.where(text_or_empty().rlike(_LETTER))
     prediction = _prediction(docs, model)
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     confident = prediction["lang_score"] >= min_score
