@@ -28,10 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those in which no learned language stands out.
-
-    If no document names its language, nothing can be identified and none is kept.
-    """
+    """Drop the documents without a letter, and those in which no learned language stands out."""
     return keep_identified(docs, fit_language_model(docs))
 
 
