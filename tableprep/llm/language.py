@@ -36,6 +36,7 @@ MAX_LANGUAGES = 500
 LANDMARK_BYTES = 16 << 10
 
 _LONGEST_GRAM = 4
+_FITTED_BYTES = 1 << 20
 _SCORED_BYTES = 512 << 10
 _SCORED_ROWS = 128
 _LETTER = r"\pL"
@@ -160,7 +161,7 @@ def _normal_equations(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> I
     basis, languages = shared.value
     sums = np.zeros((basis.count, basis.count + len(languages)))
     for batch in batches:
-        for rows in row_slices(batch):
+        for rows in row_slices(batch, _FITTED_BYTES):
             kernels = kernel(spectrum(rows["text"]), basis)
             targets = np.eye(len(languages))[pc.index_in(rows["lang"], pa.array(languages))]
             sums += kernels.T @ np.hstack([kernels, targets])

@@ -20,7 +20,6 @@ from tableprep.llm.tasks import column_function, text_slices
 from tableprep.llm.text import SPACE, cut_before, utf8_bytes, valid_text
 
 LATTICE_BYTES = 128 << 10
-TEXT_BYTES = 8 << 20
 DECODED_PIECES = 1 << 20
 
 _IDS = pa.list_(pa.int32())
@@ -99,7 +98,7 @@ def _encode_slice(vocabulary: Vocabulary, n_best: int, texts: pa.Array) -> pa.St
 
 
 def _encode(model: tuple[Vocabulary, int], batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    return (_encode_slice(*model, texts) for texts in text_slices(batches, TEXT_BYTES))
+    return (_encode_slice(*model, texts) for texts in text_slices(batches))
 
 
 def _decode(vocabulary: Vocabulary, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:

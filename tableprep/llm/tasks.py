@@ -17,13 +17,15 @@ from tableprep.llm.arrays import spans
 from tableprep.session import new_folder
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES = 10 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: set[str] = set()
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Let executors import the library without having it installed, once per application."""
     context = spark.sparkContext
     with _shipping:
@@ -45,6 +47,20 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(context.applicationId)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and keep batches of long texts small unless the session has its own limit."""
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _releasing[Batch](batches: Iterable[Batch]) -> Iterator[Batch]:
+    """Have Arrow give back what each batch has freed, which an idle worker would hold on to."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _text_spans(texts: pa.Array, slice_bytes: int, row_bytes: int) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     return spans(np.maximum(sizes, row_bytes), slice_bytes)
@@ -60,11 +76,11 @@ def column_function[Model](
 
     The model is broadcast, so its size must not depend on the data.
     """
-    ship_package(spark)
+    _prepare(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return apply(shared.value, batches)
+        return apply(shared.value, _releasing(batches))
 
     run.__name__ = apply.__name__
     return F.arrow_udf(run, from_arrow_type(result))
@@ -106,10 +122,11 @@ def map_partitions(
     df: DataFrame, apply: Callable[[Iterable[pa.RecordBatch]], Iterator[dict]], schema: pa.Schema
 ) -> DataFrame:
     """Replace each partition's batches by the batches of columns that ``apply`` yields."""
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
 
     def run(batches):
-        return (pa.RecordBatch.from_pydict(columns, schema) for columns in apply(batches))
+        for columns in apply(_releasing(batches)):
+            yield pa.RecordBatch.from_pydict(columns, schema)
 
     return df.mapInArrow(run, from_arrow_schema(schema))
 
@@ -118,7 +135,7 @@ def map_groups(
     df: DataFrame, keys: Iterable[str], apply: Callable[[pa.Table], dict], schema: pa.Schema
 ) -> DataFrame:
     """Replace each group, whose size the caller has bounded, by the columns ``apply`` returns."""
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
 
     def run(group):
         return pa.Table.from_pydict(apply(group), schema)
