@@ -61,6 +61,27 @@ def chain_hash(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes ascending, each hash's place among them, and where each first occurs.
+
+    NumPy sorts values several times faster than it sorts indices. So each position rides in the
+    low bits of its hash, and the rare hashes that differ only there are put in order afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ascending = hashes.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        mended = np.argsort(ascending, kind="stable")
+        order, ascending = order[mended], ascending[mended]
+    first, places = run_starts(ascending), np.empty(len(hashes), np.int32)
+    places[order] = np.cumsum(first, dtype=np.int32) - 1
+    return ascending.compress(first), places, order.compress(first)
+
+
 def find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``wanted`` occur in ``ascending``, and the positions of those that do."""
     if not len(ascending):

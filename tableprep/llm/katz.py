@@ -39,7 +39,7 @@ from tableprep.sources.versions import Versions
 # paper, a trigram seen once is discounted entirely; its mass goes to the backoff.
 MIN_COUNTS = (1, 1, 2)
 RELIABLE_COUNT = 5
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 11 << 20
 TOKENS_PER_SHARD = 1_500_000
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -71,10 +71,8 @@ def _add_counts(shard: pa.Table, min_count: int, reliable: int) -> dict:
     merged = packets.Gathered(asked)
     (counts,) = merged.totals()
     kept = counts >= min_count
-    last_asker = np.zeros(len(counts), np.int64)
-    np.maximum.at(last_asker, merged.slots, np.arange(len(merged.slots)))
     answers = (2 * counts * kept)[merged.slots]
-    answers[last_asker[kept]] += 1
+    answers[merged.firsts[kept]] += 1
 
     real = counts[(merged.keys != START) & (counts > 0)]
     frequencies = np.bincount(np.minimum(real, reliable + 2), minlength=reliable + 3)[1:-1]

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from tableprep.llm import packets
-from tableprep.llm.arrays import chain_hash, offsets_of, owners_of
+from tableprep.llm.arrays import chain_hash, distinct_hashes, offsets_of, owners_of
 from tableprep.llm.packets import Packet
 from tableprep.llm.text import hashed_words
 
@@ -112,12 +112,15 @@ def encode_block(number: int, rows: pa.RecordBatch) -> tuple[Packet, int]:
 
 
 class _Order(NamedTuple):
-    """A block's distinct n-grams of one length. The one that ends at token ``i`` is ``at[i]``."""
+    """A block's distinct n-grams of one length, by ascending key.
+
+    The one that ends at token ``i`` is ``at[i]``, and ``example`` has a token at which each ends.
+    """
 
     order: int
     keys: np.ndarray
     at: np.ndarray
-    example: np.ndarray
+    example: np.ndarray | None
     counts: np.ndarray
     answers_for: np.ndarray
     probabilities: np.ndarray
@@ -128,40 +131,38 @@ class Block:
 
     def __init__(self, received: Sequence[Packet]):
         (text,) = (packet for packet in received if packet.kind == "text")
-        ids, no_id, learned, lengths, self._hashes, self._tokens = text.unpacked()
-        self.number, self._received = text.block, received
+        ids, no_id, learned, lengths, hashes, self._tokens = text.unpacked()
+        self.number, self._received, self._hashes = text.block, received, hashes.astype(np.uint64)
         self._ids = pa.array(ids.astype(np.int64), mask=no_id.astype(bool))
         self._learned, self._lengths = learned.astype(bool), lengths.astype(np.int64)
         self._starts = offsets_of(self._lengths)[:-1]
 
-    def _distinct(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ascending keys of the n-grams, and which of them ends at each token."""
+    def _distinct(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+        """The ``keys``, ``at`` and ``example`` of an order. Single words need no example."""
         if order == 1:
-            keys, slots = np.unique(self._hashes, return_inverse=True)
-            return keys.astype(np.uint64), slots.astype(np.int32)[self._tokens]
-        ngrams = words = self._hashes.astype(np.uint64)[self._tokens]
+            keys, places, _ = distinct_hashes(self._hashes)
+            return keys, places.take(self._tokens), None
+        ngrams = words = self._hashes.take(self._tokens)
         for _ in range(1, order):
             ngrams = chain_hash(np.roll(ngrams, 1), words)
             ngrams[self._starts] = START
-        keys, at = np.unique(ngrams, return_inverse=True)
-        return keys, at.astype(np.int32)
+        return distinct_hashes(ngrams)
 
     def own_counts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The keys of all n-grams here, and how often each occurs in the texts to learn from."""
-        keys, at = self._distinct(order)
+        keys, at, _ = self._distinct(order)
         return keys, np.bincount(at[np.repeat(self._learned, self._lengths)], minlength=len(keys))
 
     def _orders(self, discounting: Discounting) -> Iterator[_Order]:
         lower = None
         for order in discounting.orders:
-            keys, at = self._distinct(order)
-            example = np.empty(len(keys), np.int32)
-            example[at] = np.arange(len(at), dtype=np.int32)
+            keys, at, example = self._distinct(order)
             replies = packets.answers(self._received, "count", order)
-            counts, real = replies >> 1, keys != START
-            totals = lower.counts[lower.at[example - 1]] if lower else discounting.tokens
-            probabilities = discounting.discounted(order, counts * real) / np.maximum(totals, 1)
-            answers_for = np.flatnonzero(replies & real)
+            counts, known = replies >> 1, np.flatnonzero((replies > 0) & (keys != START))
+            totals = lower.counts[lower.at[example[known] - 1]] if lower else discounting.tokens
+            probabilities = np.zeros(len(keys))
+            probabilities[known] = discounting.discounted(order, counts[known]) / totals
+            answers_for = known.compress(replies[known] & 1)
             yield (lower := _Order(order, keys, at, example, counts, answers_for, probabilities))
 
     def context_masses(self, discounting: Discounting, order: int) -> list[np.ndarray]:
@@ -195,9 +196,9 @@ class Block:
             steps = packets.answers(self._received, "weight", upper.order)
             asked = lower.counts >= discounting.min_counts[upper.order - 1]
             weights[asked] = (steps * _WEIGHT_STEP - _WEIGHT_SHIFT) * (steps > 0)
-            logs += weights[np.roll(lower.at, 1)]
-            own = upper.probabilities[upper.at]
-            np.log10(own, out=logs, where=own > 0)
+            logs += weights.take(np.roll(lower.at, 1))
+            known = np.flatnonzero((upper.probabilities > 0).take(upper.at))
+            logs[known] = np.log10(upper.probabilities[upper.at[known]])
             lower = upper
         return columns | {"score": self._per_text(logs)}
 

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
+from tableprep.llm.arrays import distinct_hashes
+
 SCHEMA = pa.schema(
     {
         "kind": pa.string(),
@@ -26,8 +28,6 @@ SCHEMA = pa.schema(
 )
 
 _HEADER = struct.Struct("<IB")
-# Repeats in these bytes are accidents, so the search for them is kept too weak to find many.
-_ENTROPY_CODING = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -36,8 +36,7 @@ def pack(values: np.ndarray) -> bytes:
     planes = values[values != 0].astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
     stream = io.BytesIO()
     stream.write(_HEADER.pack(len(values), width))
-    compressor = zstandard.ZstdCompressor(compression_params=_ENTROPY_CODING)
-    with compressor.stream_writer(stream, closefd=False) as writer:
+    with zstandard.ZstdCompressor(level=1).stream_writer(stream, closefd=False) as writer:
         for plane in (np.packbits(values != 0), *planes):
             writer.write(plane.tobytes())
             writer.flush()
@@ -97,12 +96,12 @@ def scatter(
 
 
 class Gathered:
-    """One shard's keyed packets, merged. Their entry ``i`` has the key ``keys[slots[i]]``."""
+    """One shard's keyed packets laid end to end, and their keys as in ``distinct_hashes``."""
 
     def __init__(self, packets: Sequence[Packet]):
         gaps, *values = zip(*(packet.unpacked() for packet in packets))
         sent = np.concatenate([np.cumsum(own, dtype=np.uint64) for own in gaps])
-        self.keys, self.slots = np.unique(sent, return_inverse=True)
+        self.keys, self.slots, self.firsts = distinct_hashes(sent)
         self.values = [np.concatenate(parts) for parts in values]
         self._packets, self._ends = packets, np.cumsum([len(own) for own in gaps])
 
