@@ -94,7 +94,7 @@ def _load_graph(nodes: pa.Table) -> Graph:
 def _audit(
     graph: Graph, queries: np.ndarray, min_cosine: float, settings: IndexSettings
 ) -> tuple[int, float]:
-    """The first beam whose recall, averaged over the audited queries, is enough; and that recall."""
+    """The first beam whose mean recall over the audited queries is enough, and that recall."""
     origins = graph.vectors[:: math.ceil(len(graph.vectors) / settings.audit_rows)]
     noise = np.random.default_rng(len(queries)).standard_normal(origins.shape)
     sideways = _unit(noise - origins * np.sum(noise * origins, axis=1, keepdims=True))
@@ -143,7 +143,8 @@ def _build_index(distinct: DataFrame, settings: IndexSettings) -> DataFrame:
     sizes = distinct.groupBy("dimension").agg(shards.alias("shards"))
     dealt = lookup_join(distinct, sizes, ["dimension"])
     dealt = dealt.withColumn("shard", F.expr("pmod(xxhash64(digest), shards)"))
-    return _map_spread(dealt, ["dimension", "shard"], partial(_build_shard, settings=settings), _NODES)
+    build = partial(_build_shard, settings=settings)
+    return _map_spread(dealt, ["dimension", "shard"], build, _NODES)
 
 
 def _search_index(index: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:

@@ -67,7 +67,7 @@ class Forest:
     def candidates(self, signed: DataFrame, similarity: float) -> DataFrame:
         """Turn ``(id, signature)`` into the pairs ``(id, other, agreement)`` worth confirming."""
         tree = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree")
-        path = f"substring(concat(signature, signature), tree * {self.stride} + 1, {self.max_depth})"
+        path = f"substring(signature || signature, tree * {self.stride} + 1, {self.max_depth})"
         leaves = signed.select("id", "signature", tree)
         leaves = leaves.selectExpr("id", f"concat(unhex(hex(tree)), {path}) AS key")
         in_order = leaves.repartitionByRange("key", "id").sortWithinPartitions("key", "id")

@@ -28,7 +28,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
-        """Insert vectors that come in random order. Each layer has one in ``degree`` of those below."""
+        """Insert vectors that come in random order. One node in ``degree`` goes up a layer."""
         sizes = [len(vectors)]
         while sizes[-1] >= 2 * degree:
             sizes.append(sizes[-1] // degree)

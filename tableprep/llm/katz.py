@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from tableprep.llm import packets
 from tableprep.llm.arrays import find
 from tableprep.llm.ngrams import SCORES, START, Block, Discounting, backoff_weights, encode_block
-from tableprep.llm.packets import Packet
 from tableprep.llm.tasks import map_groups, map_partitions, row_slices
 from tableprep.llm.text import doc_id, text_or_empty
 from tableprep.session import materialize, shuffle_partitions
@@ -211,7 +210,7 @@ def fit_and_score(
     Per row, the result has ``doc_id``, ``learned``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``score`` (the log10 probability of the whole text) and ``base_score`` (the same
     from word counts alone, each raised by a half). A null or empty text is just an end mark. A
-    null id is passed on, and repeated rows each count. With nothing to learn from, all scores are 0.
+    null id is passed on, and repeated rows each count. With nothing to learn, all scores are 0.
     """
     if list(min_counts) != sorted(min_counts) or list(min_counts[:1]) != [1]:
         raise ValueError("min_counts must start at 1 and must not fall")

@@ -64,7 +64,7 @@ class Discounting:
 
     @classmethod
     def from_tallies(cls, tallies: np.ndarray, min_counts: Sequence[int]) -> "Discounting":
-        """Per order, ``tallies`` has the n-grams, the distinct ones, and those seen 1, 2... times."""
+        """Per order, ``tallies`` counts n-grams, distinct ones and those seen 1, 2... times."""
         ratios = [good_turing_ratios(own[2:]) for own in tallies]
         tokens, distinct = tallies[0, :2].tolist()
         rare = np.arange(1, len(ratios[0]) + 1) * tallies[0, 2:-1]

@@ -173,7 +173,8 @@ class Thresholds:
         size, kind = measure_bytes(lookup), lookup.schema[own].dataType
 
         overall = lookup.where(F.col(key) == _group_name(0)).select(F.to_json(own)).first()
-        judged = counted.withColumn(chosen, F.from_json(F.lit(overall[0] if overall else "[]"), kind))
+        fallback = F.from_json(F.lit(overall[0] if overall else "[]"), kind)
+        judged = counted.withColumn(chosen, fallback)
         for depth in range(1, len(GROUP_COLUMNS) + 1):
             keys = counted.select(_group_name(depth).alias(key))
             judged = judged.withColumn(key, _group_name(depth))

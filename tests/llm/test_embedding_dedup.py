@@ -38,14 +38,16 @@ def test_a_narrow_beam_finds_nearly_all_pairs_and_no_false_one():
     np.fill_diagonal(found, 0)
     truth = brute_force(vectors)
     assert (found <= truth).all()
-    assert (found.sum(axis=1)[truth.any(axis=1)] / truth.sum(axis=1)[truth.any(axis=1)]).mean() > 0.97
+    linked = truth.any(axis=1)
+    assert (found[linked].sum(axis=1) / truth[linked].sum(axis=1)).mean() > 0.97
 
 
 def test_audits_widen_a_poor_beam_until_the_groups_are_right(spark):
     vectors = planted(1500)
     table = small_table(spark, enumerate(vectors.tolist()), VECTORS)
     settings = IndexSettings(min_shards=1, shard_values=60_000, first_beam=1, min_recall=0.999)
-    found, truth = by_id(near_duplicate_vectors(table, settings=settings), "vec_id"), brute_force(vectors)
+    found = by_id(near_duplicate_vectors(table, settings=settings), "vec_id")
+    truth = brute_force(vectors)
     links = np.array([found[i].n_links for i in range(len(vectors))])
     assert (links <= truth.sum(axis=1)).all() and links.sum() >= 0.999 * truth.sum()
     expected = smallest_reachable(range(len(vectors)), np.argwhere(truth).tolist())

@@ -28,8 +28,8 @@ def plain_kernel(left: list[str], right: list[str]) -> np.ndarray:
         data = f" {text.lower()}   ".replace("\n", " ").encode()
         return {data[i : i + n] for i in range(len(data) - 3) for n in (1, 2, 3, 4)}
 
-    others = [*map(grams, right)]
-    return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in others] for a in map(grams, left)])
+    own, others = [*map(grams, left)], [*map(grams, right)]
+    return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in others] for a in own])
 
 
 def test_the_kernel_counts_shared_distinct_grams():
@@ -65,6 +65,7 @@ def test_nothing_to_learn_from_or_to_predict(spark, model):
     blank = LanguageModel.fit(documents(spark, []))
     predicted = with_language(documents(spark, ["word"]), blank)
     assert rows(predicted.select("lang_pred", "lang_score")) == [("und", 0)]
+    assert values(keep_identified(documents(spark, ["word", "42", None]), blank), "doc_id") == [0]
     assert with_language(documents(spark, []), model).collect() == []
 
 

@@ -28,7 +28,8 @@ from tests.support import assert_matches_sql, assert_rows, rows, settings
 def all_pairs(texts: list[str | None], width: int) -> list[tuple]:
     sets = []
     for own in (words(text, lower=True) for text in texts):
-        sets.append({tuple(own[i : i + width]) for i in range(max(len(own) - width + 1, bool(own)))})
+        starts = range(max(len(own) - width + 1, bool(own)))
+        sets.append({tuple(own[i : i + width]) for i in starts})
     pairs = itertools.combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= 80 * len(a | b)]
     roots = smallest_reachable(range(len(texts)), links)

@@ -17,7 +17,8 @@ SCHEMA = "doc_id bigint, source string, lang string, subject string, size int"
 
 
 def expected_tokens(plan, dimension: str) -> dict:
-    return (plan.n_tokens * plan.probability).groupby(plan[dimension].fillna("null")).sum().to_dict()
+    tokens = plan.n_tokens * plan.probability
+    return tokens.groupby(plan[dimension].fillna("null")).sum().to_dict()
 
 
 def test_weights_are_those_of_plain_raking_and_the_sample_follows_them(spark):
@@ -46,7 +47,8 @@ def test_a_scarce_source_is_taken_whole_and_an_unlisted_one_not_at_all(spark, as
     names = ["big"] * 80 + ["scarce"] * 10 + ["unlisted"] * 10
     docs = small_table(spark, [(i, "a b", "en", name) for i, name in enumerate(names)], DOCUMENTS)
     plan = plan_mixture(docs, {"source": {"big": 1, "scarce": 1, "absent": 5}}).toPandas()
-    assert expected_tokens(plan, "source") == pytest.approx({"big": 50, "scarce": 20, "unlisted": 0})
+    wanted = {"big": 50, "scarce": 20, "unlisted": 0}
+    assert expected_tokens(plan, "source") == pytest.approx(wanted)
     assert plan.groupby("source").sampled.mean()[["scarce", "unlisted"]].tolist() == [1, 0]
 
 

@@ -59,7 +59,8 @@ def test_the_n_best_are_those_of_an_exhaustive_search(spark, path, library, n_be
 
 
 def test_odd_long_and_repeated_texts_come_back_exactly(spark, path):
-    texts = [*ODD_TEXTS, "<s><0x41></s>", "ab" * 5000, " " * 999, prose(1, 50_000), "twice", "twice"]
+    texts = [*ODD_TEXTS, "<s><0x41></s>", "ab" * 5000, " " * 999, prose(1, 50_000)]
+    texts += ["twice", "twice"]
     docs = with_extras(documents(spark, texts), "score", "piece_ids", "edits")
     found = by_id(decode(encode(docs, path), path))
     assert [row.decoded for row in found.values()] == texts

@@ -6,7 +6,7 @@ from tableprep.llm.quality import Thresholds, assess_quality, with_counts
 from tableprep.llm.queries import quality_verdicts
 from tableprep.session import small_table
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_extras, words
-from tests.support import plan_of, source
+from tests.support import plan_of, source, values
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -37,7 +37,8 @@ def test_the_same_text_is_usual_in_one_source_and_junk_in_another(spark):
 
     rows = [(i, prose(i, 60), "en", "news") for i in range(200)]
     rows += [(200 + i, table(i), "en", None) for i in range(40)]
-    rows += [(300, table(0), "en", "news"), (301, table(0), "en", "rare"), (302, table(0), None, "")]
+    rows += [(300, table(0), "en", "news"), (301, table(0), "en", "rare")]
+    rows += [(302, table(0), None, "")]
     rows += [(303, prose(0, 60), "xx", "rare"), (None, prose(0, 60), None, None), rows[0]]
     verdicts = assess_quality(small_table(spark, rows, DOCUMENTS))
     assert verdicts.count() == len(rows)
@@ -50,12 +51,13 @@ def test_other_columns_survive_and_large_tables_of_limits_are_shuffled(spark, as
     counted = with_counts(with_extras(docs, "group", "limits", "own", "words", "n_words", "kept"))
     found = by_id(Thresholds.fit(counted).judge(counted))
     assert [i for i, row in found.items() if not row.kept] == [40]
-    assert {(row.group, row.limits, row.own, row.words) for row in found.values()} == {("extra",) * 4}
+    extras = {(row.group, row.limits, row.own, row.words) for row in found.values()}
+    assert extras == {("extra",) * 4}
 
 
 def test_tables_without_a_usable_text(spark):
     assert assess_quality(documents(spark, [])).collect() == []
-    assert [row.kept for row in assess_quality(documents(spark, [None, ""])).collect()] == [False] * 2
+    assert values(assess_quality(documents(spark, [None, ""])), "kept") == [False] * 2
 
 
 def test_the_sample_corpus_loses_its_junk_and_keeps_the_rest(spark, data_dir):
