@@ -2,7 +2,6 @@
 
 import sys
 from collections.abc import Mapping, Sequence
-from math import isclose
 from statistics import fmean
 from typing import NamedTuple
 
@@ -122,7 +121,7 @@ def select_forward(folds: Sequence[Moments], count: int) -> list[ForwardStep]:
         chosen = [step.added for step in steps]
         scores = {name: cross_validated_r2(folds, [*chosen, name]) for name in remaining}
         best = max(scores.values())
-        tied = (n for n in remaining if isclose(scores[n], best, rel_tol=1e-12, abs_tol=PERFECT_FIT))
+        tied = (name for name in remaining if best - scores[name] <= PERFECT_FIT * max(-best, 1))
         steps.append(ForwardStep(scores, next(tied)))
         remaining.remove(steps[-1].added)
     return steps

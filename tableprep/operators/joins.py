@@ -98,10 +98,12 @@ def skew_join(
     """Join to a lookup of any size by a shuffle, with the hot keys spread over many tasks.
 
     Those are found by a scan of the keys; if ``rows`` is costly to compute, such as an earlier
-    join, name the table that it has its keys from.
+    join, name the table that it has its keys from. A stream cannot be scanned ahead, so without
+    such a table, join its batches to have their hot keys spread.
     """
     lookup = _joinable(rows, lookup, keys, suffix)
-    shares = _hot_key_shares(rows if keys_from is None else keys_from, keys)
+    scanned = rows if keys_from is None else keys_from
+    shares = {} if scanned.isStreaming else _hot_key_shares(scanned, keys)
     return _salted_join(rows, lookup, keys, how, shares)
 
 

@@ -84,8 +84,8 @@ def number_copies(df: DataFrame, name: str = "copy_no") -> DataFrame:
     """
     columns = [quoted(column_name) for column_name in df.columns]
     counted = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    later_starts = f"explode(sequence({COPIES_PER_CHUNK}L, _copies - 1, {COPIES_PER_CHUNK}))"
-    later = counted.where(f"_copies > {COPIES_PER_CHUNK}").withColumn("_first", F.expr(later_starts))
+    starts = f"explode(sequence({COPIES_PER_CHUNK}L, _copies - 1, {COPIES_PER_CHUNK}))"
+    later = counted.where(f"_copies > {COPIES_PER_CHUNK}").withColumn("_first", F.expr(starts))
     spread = later.repartition(shuffle_partitions(df.sparkSession), "_first", *columns)
     numbers = f"sequence(_first, least(_first + {COPIES_PER_CHUNK}, _copies) - 1)"
     chunks = counted.withColumn("_first", F.expr("0L")).union(spread)

@@ -124,7 +124,8 @@ def _missing_by_row(wide: DataFrame, key: Sequence[str], layouts: list[_Layout])
         row = F.struct(*labels, missing.alias("num_cols_missing"))
         return F.when(F.isnotnull(layout.marker), row)
 
-    stored = checkpoint(wide.select(*[counted(own).alias(f"v{i}") for i, own in enumerate(layouts)]))
+    per_view = [counted(layout).alias(f"view{i}") for i, layout in enumerate(layouts)]
+    stored = checkpoint(wide.select(per_view))
     percent = f"100D * num_cols_missing / {len(layouts[0].columns)} AS percent_cols_missing"
     views = [stored.where(F.isnotnull(name)).select(f"{name}.*") for name in stored.columns]
     return [view.selectExpr("*", percent) for view in views]

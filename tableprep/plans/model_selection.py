@@ -51,7 +51,7 @@ def _in_dollars(model: LinearModel, scaler: MinMaxScaler) -> LinearModel:
 
 
 def _choose(predicted: DataFrame, workspace: Workspace) -> str:
-    """Choose on validate, and store both models' errors there and on train, the winner's on test."""
+    """Choose on validate. Store the models' errors, but on test only those of the winner."""
     long = predicted.unpivot(["split", "y"], [K_BEST, ELIMINATION], "model", "yhat")
     totals = workspace.save("error_totals", error_totals(long, by=["model", "split"]))
     judged = totals.where((F.col("split") == VALIDATE) & (F.col("n") > 0))

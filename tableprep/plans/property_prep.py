@@ -129,8 +129,8 @@ class Preparation(NamedTuple):
     def views(self) -> dict[str, View]:
         """The stages after the snapshot, as views of the cleaned table."""
         inside = self.fences.inside()
-        filled = self.modes.filled_columns(self.cleaned)
-        return {"clean": View(F.lit(True)), "trimmed": View(inside), "imputed": View(inside, filled)}
+        imputed = View(inside, self.modes.filled_columns(self.cleaned))
+        return {"clean": View(F.lit(True)), "trimmed": View(inside), "imputed": imputed}
 
     def imputed(self) -> DataFrame:
         """The last stage: trimmed, and with its gaps filled."""

@@ -54,8 +54,8 @@ class RestoredFiles:
         lines = read_lines(parts, self._pattern(), _DIGEST_IN_PATH)
         names = self.archive.select("file_name").distinct().selectExpr("file_name", _DIGEST)
         by_digest = lines.withColumnRenamed("file_name", "digest")
-        named = lookup_join(by_digest, names, ["digest"], keys_from=self.archive.selectExpr(_DIGEST))
-        return named.select(*lines.columns)
+        digests = self.archive.selectExpr(_DIGEST)
+        return lookup_join(by_digest, names, ["digest"], keys_from=digests).select(*lines.columns)
 
 
 def _parts(lines: DataFrame, archive: DataFrame, lines_per_part: int) -> DataFrame:
@@ -84,7 +84,9 @@ def lay_out_files(
     return RestoredFiles(files, archive)
 
 
-def lay_out_new_lines(archive: DataFrame, files: StoredTable, received: StoredTable) -> RestoredFiles:
+def lay_out_new_lines(
+    archive: DataFrame, files: StoredTable, received: StoredTable
+) -> RestoredFiles:
     """Add the archive's lines that no earlier call has seen as further parts, each line once.
 
     They are first stored in ``received`` as a numbered delivery, so that after a stop the very
@@ -100,4 +102,6 @@ def lay_out_new_lines(archive: DataFrame, files: StoredTable, received: StoredTa
     parts = _parts(stored.where(F.col("delivery") == delivery), stored, LINES_PER_PART)
     files.create(parts.schema)
     files.append(parts, delivery, ["digest", "part"])
-    return lay_out_new_lines(archive, files, received) if unfinished else RestoredFiles(files, stored)
+    if unfinished:
+        return lay_out_new_lines(archive, files, received)
+    return RestoredFiles(files, stored)

@@ -103,8 +103,9 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 def parse_with_headers(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Read indexed files once, and give both ``parse_records`` and ``unexpected_headers``."""
-    kept = lines.where("is_header OR line != ''").selectExpr("*", "if(is_header, line, NULL) header")
-    parsed = materialize(parse_records(kept, schema))
+    kept = lines.where("is_header OR line != ''")
+    marked = kept.selectExpr("*", "if(is_header, line, NULL) AS header")
+    parsed = materialize(parse_records(marked, schema))
     headers = parsed.selectExpr("file_name", "header AS line", "is_header")
     rows = parsed.where("NOT is_header").drop("is_header", "header")
     return rows, unexpected_headers(headers, schema.names)

@@ -67,7 +67,9 @@ def _infer_types(texts: DataFrame, names: list[str]) -> dict[str, str]:
     return dict(zip(names, texts.agg(F.array(*map(inferred, map(column, names)))).first()[0]))
 
 
-def _typed(texts: DataFrame, types: Mapping[str, str], date_formats: Mapping[str, str]) -> DataFrame:
+def _typed(
+    texts: DataFrame, types: Mapping[str, str], date_formats: Mapping[str, str]
+) -> DataFrame:
     """Convert the columns. A record with a text not of its type is a bad line, and all null."""
     values = {name: column(name).try_cast(kind) for name, kind in types.items()}
     misfit = F.array(*[column(n).isNotNull() & v.isNull() for n, v in values.items()], F.lit(False))

@@ -40,7 +40,8 @@ def test_a_pandas_file_with_exponents_line_breaks_and_dates(workspace, tmp_path)
     }
     pd.DataFrame(saved).to_csv(tmp_path / "t.csv")
     found = import_csv(workspace, str(tmp_path / "t.csv"), None, ["code"], {"day": "MM/dd/yyyy"})
-    assert rows(found) == list(zip(*(saved | {"day": [datetime(2017, 3, 12), None, None]}).values()))
+    expected = saved | {"day": [datetime(2017, 3, 12), None, None]}
+    assert rows(found) == list(zip(*expected.values()))
     types = ["double", "string", "string", "string", "boolean", "double", "timestamp_ntz"]
     assert workspace.load_report("column_types") == dict(zip(saved, types))
     unparsed = [("day", "02/30/2017", 1), ("day", "01/01/0000", 1)]

@@ -153,7 +153,7 @@ def test_forward_selection_matches_refitting_every_fold(spark, folder, propertie
     assert left_out == len(properties) - len(complete)
 
 
-def test_the_better_proposal_on_validate_is_tested_and_saved(spark, odd_dir, workspace, monkeypatch):
+def test_the_better_proposal_is_tested_and_saved(spark, odd_dir, workspace, monkeypatch):
     result = model_selection.property_model_selection(spark, odd_dir, workspace.root)
     found = result.toPandas().set_index("parcelid").sort_index()
     splits = workspace.table("splits").read()
@@ -169,7 +169,8 @@ def test_the_better_proposal_on_validate_is_tested_and_saved(spark, odd_dir, wor
         remaining.remove((least_squares(train, remaining)[0] * ranges).abs().idxmin())
     best = train[FEATURES].corrwith(train.y).abs().nlargest(3).index
     errors = {}
-    for model, own in {"k_best": [n for n in FEATURES if n in best], "elimination": remaining}.items():
+    proposals = {"k_best": [name for name in FEATURES if name in best], "elimination": remaining}
+    for model, own in proposals.items():
         yhat = predict(complete, *least_squares(train, own))
         assert set(found[f"{model}_features"]) == {",".join(own)}
         np.testing.assert_allclose(found[f"{model}_yhat"], yhat.reindex(found.index), rtol=1e-7)
@@ -178,10 +179,12 @@ def test_the_better_proposal_on_validate_is_tested_and_saved(spark, odd_dir, wor
     assert set(found.chosen) == {chosen}
 
     stored = workspace.table("errors").read().union(workspace.table("test_errors").read())
-    expected = [(m, s, e) for m in errors for s, e in errors[m].items() if s != "test" or m == chosen]
+    every = [(model, *entry) for model in errors for entry in errors[model].items()]
+    expected = [row for row in every if row[1] != "test" or row[0] == chosen]
     assert_rows(stored.where("metric = 'RMSE'").select("model", "split", "model_metrics"), expected)
     applied = dict(rows(workspace.load_fit("model").transform(splits).select("parcelid", "yhat")))
     wanted = found[f"{chosen}_yhat"].dropna()
     assert [applied[parcel] for parcel in wanted.index] == pytest.approx(list(wanted))
     monkeypatch.setattr(model_selection, "prepare", pytest.fail)
-    assert_rows(model_selection.property_model_selection(spark, odd_dir, workspace.root), rows(result))
+    again = model_selection.property_model_selection(spark, odd_dir, workspace.root)
+    assert_rows(again, rows(result))

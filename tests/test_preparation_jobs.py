@@ -104,7 +104,8 @@ def test_the_three_summaries_are_right_and_share_their_passes(spark, small_dir,
         gaps = list(zip(table.parcelid, table.isna().sum(axis=1)))
         assert_rows(part["missing_by_row"].drop("percent_cols_missing"), gaps)
         heating = part["frequencies"].where("column_name = 'heatingorsystemdesc'")
-        assert_rows(heating.drop("column_name"), [*table.heatingorsystemdesc.value_counts().items()])
+        counts = table.heatingorsystemdesc.value_counts()
+        assert_rows(heating.drop("column_name"), [*counts.items()])
         bins = part["bins"].where("column_name = 'taxamount'").orderBy("bin")
         assert values(bins, "n") == list(table.taxamount.value_counts(bins=10, sort=False))
 

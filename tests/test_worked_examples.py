@@ -13,6 +13,7 @@ from tests.support import assert_rows, doubles, values
 
 AREA = "calculatedfinishedsquarefeet"
 MAY, EARLY_JUNE, LATE_JUNE = datetime(2017, 5, 2), datetime(2017, 6, 3), datetime(2017, 6, 25)
+SALE_DAYS = ["04-01", "06-01", *["05-01"] * 5, "06-20", "01-01"]
 
 TABLES = {
     "properties_2017": {
@@ -29,7 +30,7 @@ TABLES = {
     "predictions_2017": {
         "id": [1, 2, 3, 4, 5, 6, 7, 8, 9],
         "parcelid": [1, 1, 2, 3, 5, 77, None, 1, 2],
-        "transactiondate": [f"2017-{day}" for day in ["04-01", "06-01", *["05-01"] * 5, "06-20", "01-01"]],
+        "transactiondate": [f"2017-{day}" for day in SALE_DAYS],
         "loaded_at": [MAY, EARLY_JUNE, MAY, EARLY_JUNE, MAY, None, MAY, LATE_JUNE, LATE_JUNE],
     },
     "unique_properties": {"parcelid": [2, 2, 88]},
@@ -38,7 +39,11 @@ TABLES = {
         "propertylandusedesc": ["House", "House", "Duplex (2 Units, Any Combination)", "Barn"],
     },
     "heatingorsystemtype": {"heatingorsystemtypeid": [1]},
-    "building_types": {"kind": ["story", "buildingclass"], "typeid": [7, 8], "typedesc": ["Attic", "Brick"]},
+    "building_types": {
+        "kind": ["story", "buildingclass"],
+        "typeid": [7, 8],
+        "typedesc": ["Attic", "Brick"],
+    },
     "model_scores": {
         "score_id": [1, 2, 3, 4, 5],
         "parcelid": [1, 2, 5, 77, 1],
@@ -114,14 +119,17 @@ def test_a_half_loaded_month_is_completed_and_counts_once(spark, small_dir, work
         folder = write_filled(tmp_path, small_dir, {"predictions_2017": rows})
         merged = JOBS["latest_transaction_merge"](spark, folder, workspace.root)
     may, june = date(2017, 5, 1), date(2017, 6, 1)
-    expected = [(1, 8, may, june, 2), (2, 3, may, may, 1), (3, 4, june, june, 1), (5, 5, may, may, 1)]
+    expected = [(1, 8, may, june, 2), (2, 3, may, may, 1), (3, 4, june, june, 1)]
+    expected += [(5, 5, may, may, 1)]
     assert_rows(merged.drop("logerror", "transactiondate"), expected)
 
 
 def test_residuals_and_their_grid(run):
-    expected = [(1, -1.0, 100.0, 91), (2, 7.0, 200.0, 92), (3, -1.0, 1100.0, 95), (4, 4.0, None, None)]
+    expected = [(1, -1.0, 100.0, 91), (2, 7.0, 200.0, 92), (3, -1.0, 1100.0, 95)]
+    expected += [(4, 4.0, None, None)]
     assert_rows(run("residuals").select("score_id", "residual", AREA, "regionidzip"), expected)
-    cells = [(2, 0, 11.0, -1.0, 1), (4, 9, 21.0, 6.2, 1), (9, 0, 46.0, -1.0, 1), (0, 6, 1.0, 3.8, 1)]
+    cells = [(2, 0, 11.0, -1.0, 1), (4, 9, 21.0, 6.2, 1), (9, 0, 46.0, -1.0, 1)]
+    cells += [(0, 6, 1.0, 3.8, 1)]
     columns = ["yhat_bin", "residual_bin", "yhat_from", "residual_from", "n"]
     assert_rows(run("residual_grid").select(columns), cells)
 
