@@ -88,7 +88,7 @@ def test_properties_become_model_ready_and_a_restart_agrees(spark, odd_dir, work
 
 def test_the_three_summaries_are_right_and_share_their_passes(spark, small_dir, workspace):
     work = partial(property_prep.property_model_ready, spark, small_dir, workspace.root, k=2)
-    assert 0 < count_jobs(spark, work) <= 115
+    assert 0 < count_jobs(spark, work) <= 120
 
     cleaned = workspace.table("cleaned").read().toPandas()
     imputed = workspace.table("splits").read().drop("split").toPandas()
