@@ -16,9 +16,12 @@ from tableprep.operators.fitted import Fitted
 from tableprep.operators.joins import lookup_join, row_bytes_sql
 from tableprep.operators.ordering import number_values
 from tableprep.operators.profile import value_counts
-from tableprep.session import new_folder
+from tableprep.session import new_folder, shuffle_partitions
 from tableprep.sources.tables import StoredTable
 
+# Spark sizes tasks by their input, so rows that will grow this many times wider are spread first.
+_SPREAD_FROM_GROWTH = 16
+
 
 def _distinct_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
     """Suffix the names that would clash, since Spark and Parquet readers ignore case."""
@@ -101,6 +104,8 @@ class OneHotEncoder(Fitted):
         for name, values in self.categories(df.sparkSession).items():
             indicators += [f"int({positions[name]} <=> {j})" for j in range(len(values))]
             names += [f"{name}_{value}" for value in values]
+        if len(indicators) >= _SPREAD_FROM_GROWTH * len(df.columns):
+            located = located.repartition(shuffle_partitions(df.sparkSession))
         encoded = located.selectExpr(*map(quoted, df.columns), *indicators)
         # The names come from the data, so they must never be parsed as SQL.
         return encoded.toDF(*df.columns, *_distinct_names(names, df.columns))
