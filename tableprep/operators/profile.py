@@ -1,6 +1,7 @@
 """Exact statistics, frequencies and roles of a table's columns."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tableprep.operators.cells import (
 )
 from tableprep.operators.columns import numeric_columns
 from tableprep.operators.joins import lookup_join
-from tableprep.operators.quantiles import FIVE_NUMBERS, Cuts, quantiles
+from tableprep.operators.quantiles import FIVE_NUMBERS, Cuts, first_scan, quantiles
 from tableprep.session import checkpoint
 
 # The least and greatest value of each column; both are None for a column without values.
@@ -124,6 +125,21 @@ def column_facts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     )
 
 
+def with_enough_values(
+    df: DataFrame, min_distinct: int, at_least: Mapping[str, int], exact: Collection[str] = ()
+) -> list[str]:
+    """Of columns known to have ``at_least`` so many distinct values, those with ``min_distinct``.
+
+    Only columns whose bound falls short, and is not known to be ``exact``, are read.
+    """
+    distinct = dict(at_least)
+    unsure = [name for name, n in distinct.items() if n < min_distinct and name not in exact]
+    if unsure:
+        counted = value_counts(df, unsure).groupBy("column_no").count().collect()
+        distinct |= {unsure[column_no]: count for column_no, count in counted}
+    return [name for name, n in distinct.items() if n >= min_distinct]
+
+
 def continuous_columns(
     df: DataFrame, min_distinct: int, columns: Sequence[str] | None = None
 ) -> list[str]:
@@ -139,12 +155,29 @@ def continuous_columns(
         return []
     bits = [f"bit_count(bit_or(shiftleft(1L, hash({quoted(name)})))) - 2" for name in columns]
     bounds = df.selectExpr(array_sql(bits)).collect()[0][0]
-    distinct = {name: bound or 0 for name, bound in zip(columns, bounds)}
-    unsure = [name for name in columns if distinct[name] < min_distinct]
-    if unsure:
-        counted = value_counts(df, unsure).groupBy("column_no").count().collect()
-        distinct |= {unsure[column_no]: count for column_no, count in counted}
-    return [name for name in columns if distinct[name] >= min_distinct]
+    return with_enough_values(df, min_distinct, {c: n or 0 for c, n in zip(columns, bounds)})
+
+
+def cuts_and_continuous(
+    df: DataFrame, columns: Sequence[str], parts: int, min_distinct: int
+) -> tuple[Cuts, list[str]]:
+    """The ``quantiles`` of numeric columns, and from the same scans their ``continuous_columns``.
+
+    The cells in which quantiles are sought tell a column's distinct values, unless one of them
+    holds several values, or whole numbers too large for doubles to tell apart.
+    """
+    if not columns:
+        return {}, []
+    cells = first_scan(df, columns)
+    bounds = cells.groupBy("column_no").agg(
+        F.sum("bits_set"), F.expr("every(low = high AND abs(low) < pow(2, 53))")
+    )
+    found = {columns[column_no]: bound for column_no, *bound in bounds.collect()}
+    found = {name: found.get(name, (0, True)) for name in columns}
+    at_least = {name: n for name, (n, _) in found.items()}
+    exact = [name for name, (_, is_exact) in found.items() if is_exact]
+    continuous = with_enough_values(df, min_distinct, at_least, exact)
+    return quantiles(df, columns, parts, scanned=cells), continuous
 
 
 def role(is_numeric: Column) -> Column:
@@ -152,19 +185,25 @@ def role(is_numeric: Column) -> Column:
     return F.when(is_numeric, "numeric").otherwise("categorical")
 
 
-def head(
-    df: DataFrame, key: Sequence[str], rows: int, keys_from: DataFrame | None = None
+def head_candidates(
+    df: DataFrame, key: Sequence[str], rows: int, selections: Sequence[DataFrame]
 ) -> DataFrame:
-    """The first ``rows`` by ``key``.
+    """The part of ``df`` that holds the first ``rows`` by ``key`` of each selection of its rows.
 
-    A whole-number or text key is scanned alone first, or taken from a narrow table of the same
-    rows. Its last wanted value then lets the scan of the other columns skip nearly everything.
+    A whole-number or text key is read from the selections, which need no other column. Its last
+    wanted value then lets the scan of the other columns skip nearly everything.
     """
+    if not isinstance(df.schema[key[0]].dataType, (IntegralType, StringType)):
+        return df
     leading = column(key[0])
-    if isinstance(df.schema[key[0]].dataType, (IntegralType, StringType)):
-        firsts = (keys_from or df).select(leading).orderBy(leading).take(rows)
-        df = df.where(leading.isNull() | (leading <= (firsts[-1][0] if firsts else None)))
-    return df.orderBy(*map(column, key)).limit(rows)
+    firsts = [own.select(leading).orderBy(leading).limit(rows) for own in selections]
+    wanted = [value for (value,) in reduce(DataFrame.union, firsts).collect() if value is not None]
+    return df.where(leading.isNull() | (leading <= max(wanted, default=None)))
+
+
+def head(df: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
+    """The first ``rows`` by ``key``, for which little but the key is read."""
+    return head_candidates(df, key, rows, [df]).orderBy(*map(column, key)).limit(rows)
 
 
 def transposed_head(df: DataFrame, key: Sequence[str], rows: int = 5) -> DataFrame:

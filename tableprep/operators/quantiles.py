@@ -53,11 +53,9 @@ class Run(NamedTuple):
     value: float
 
 
-def _count_cells(values: DataFrame, within: Sequence[str], cell: str, *derived: str) -> DataFrame:
-    cells = values.groupBy(*within, F.expr(f"{cell} AS cell")).agg(
-        F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
-    )
-    return cells.selectExpr("*", *derived)
+def _count_cells(values: DataFrame, within: Sequence[str], cell: str, *more: str) -> DataFrame:
+    aggregates = ["count(*) AS size", "min(value) AS low", "max(value) AS high", *more]
+    return values.groupBy(*within, F.expr(f"{cell} AS cell")).agg(*map(F.expr, aggregates))
 
 
 def _earlier_sql(within: Sequence[str]) -> str:
@@ -65,9 +63,10 @@ def _earlier_sql(within: Sequence[str]) -> str:
     return f"sum(size) OVER ({parent}) - size"
 
 
-def _first_cells(values: DataFrame, group: str) -> DataFrame:
+def _first_cells(values: DataFrame, group: str, *more: str) -> DataFrame:
     totals = [f"{_earlier_sql([group])} AS before", f"sum(size) OVER (PARTITION BY {group}) AS n"]
-    return _count_cells(values, [group], coarsen_sql("value", FIRST_BITS), *totals)
+    cells = _count_cells(values, [group], coarsen_sql("value", FIRST_BITS), *more)
+    return cells.selectExpr("*", *totals)
 
 
 def _with_cell(values: DataFrame, bits: int) -> DataFrame:
@@ -80,7 +79,7 @@ def _finer_cells(located: DataFrame, carried: Sequence[str], bits: int) -> DataF
     within = [*carried, "start"]
     finer = f"if(size <= {1 << STEP_BITS}, value, {coarsen_sql('value', bits)})"
     before = f"start + {_earlier_sql(within)} AS before"
-    return _count_cells(inside, within, finer, before).drop("start")
+    return _count_cells(inside, within, finer).selectExpr("*", before).drop("start")
 
 
 def cell_reader(df: DataFrame, columns: Sequence[str]) -> CellReader:
@@ -93,6 +92,16 @@ def cell_reader(df: DataFrame, columns: Sequence[str]) -> CellReader:
     return read
 
 
+def first_scan(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Store the coarse cells with which a search starts, for callers that learn more from them.
+
+    A cell has ``size`` of the ``n`` values of its ``column_no``, from ``low`` to ``high``. Each
+    sets one of 64 bits, so at least ``bits_set`` of them are distinct.
+    """
+    bits_set = "bit_count(bit_or(shiftleft(1L, hash(value)))) AS bits_set"
+    return checkpoint(_first_cells(numeric_cells(df, columns), "column_no", bits_set))
+
+
 def _runs_of(cell: dict) -> list[Run]:
     run = Run(cell["before"], cell["size"], cell["n"], cell["low"])
     if cell["low"] == cell["high"]:
@@ -101,7 +110,11 @@ def _runs_of(cell: dict) -> list[Run]:
 
 
 def column_runs(
-    read: CellReader, columns: int, wanted: str, rank_error: float = 0.0
+    read: CellReader,
+    columns: int,
+    wanted: str,
+    rank_error: float = 0.0,
+    scanned: DataFrame | None = None,
 ) -> dict[int, list[Run]]:
     """The wanted runs, in order, of each column that has values.
 
@@ -110,7 +123,7 @@ def column_runs(
     greatest value are taken to equal its least.
     """
     runs, bits = defaultdict(list), FIRST_BITS
-    cells = _first_cells(read(range(columns)), "column_no")
+    cells = _first_cells(read(range(columns)), "column_no") if scanned is None else scanned
     while True:
         is_settled = f"low = high OR size <= n * {constant_sql(rank_error)} AS settled"
         found = cells.where(wanted).selectExpr("*", is_settled).toArrow()
@@ -173,6 +186,7 @@ def cell_quantiles(
     parts: int,
     at_most_values: bool = False,
     rank_error: float = 0.0,
+    scanned: DataFrame | None = None,
 ) -> Cuts:
     """As ``quantiles``, for any source of numeric cells."""
     if parts < 1:
@@ -180,7 +194,7 @@ def cell_quantiles(
     wanted = _near_cut_sql(f"least({parts}, n - 1)" if at_most_values else str(parts))
     return dict.fromkeys(columns) | {
         columns[i]: _interpolate(runs, min(parts, runs[0].n - 1) if at_most_values else parts)
-        for i, runs in column_runs(read, len(columns), wanted, rank_error).items()
+        for i, runs in column_runs(read, len(columns), wanted, rank_error, scanned).items()
     }
 
 
@@ -190,6 +204,7 @@ def quantiles(
     parts: int,
     at_most_values: bool = False,
     rank_error: float = 0.0,
+    scanned: DataFrame | None = None,
 ) -> Cuts:
     """Cut each column into ``parts`` equally full parts; give the cuts from minimum to maximum.
 
@@ -198,8 +213,11 @@ def quantiles(
 
     A ``rank_error`` saves scans by letting the inner cuts be off by that share of the values.
     Unlike a sketch's, this bound is certain, and the same rows always give the same cuts.
+
+    ``scanned`` is the ``first_scan`` of the same columns, if that has been made already.
     """
-    return cell_quantiles(cell_reader(df, columns), columns, parts, at_most_values, rank_error)
+    read = cell_reader(df, columns)
+    return cell_quantiles(read, columns, parts, at_most_values, rank_error, scanned)
 
 
 def quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> Cuts:

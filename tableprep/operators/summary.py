@@ -4,16 +4,16 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.bins import Edges, bin_index, right_closed_edges
-from tableprep.functions.expressions import column, pick
+from tableprep.functions.expressions import column, pick, unused_name
 from tableprep.operators.cells import name_columns, typed_cells
 from tableprep.operators.charts import BINS, with_every_bin
 from tableprep.operators.columns import numeric_columns, scalar_columns, with_sql
 from tableprep.operators.missing import filled_cells, table_info
-from tableprep.operators.profile import describe_sums, deviation_sums, head
+from tableprep.operators.profile import describe_sums, deviation_sums, head_candidates
 from tableprep.operators.quantiles import Cuts, quantiles
 from tableprep.session import checkpoint, run_together
 
@@ -131,12 +131,30 @@ def _missing_by_row(wide: DataFrame, key: Sequence[str], layouts: list[_Layout])
     return [view.selectExpr("*", percent) for view in views]
 
 
+def _heads(
+    df: DataFrame, key: Sequence[str], views: Sequence[View], labels: Sequence[DataFrame]
+) -> list[DataFrame]:
+    """Each view's first rows, from one scan. Tasks pass on only their own first rows of a view."""
+    view_no, rank = (unused_name(name, df.columns) for name in ("_view_no", "_rank"))
+    holders = F.array_compact(F.array(*[F.when(view.where, i) for i, view in enumerate(views)]))
+    by_key = Window.partitionBy(view_no).orderBy(*map(column, key))
+    firsts = checkpoint(
+        head_candidates(df, key, HEAD_ROWS, labels)
+        .withColumn(view_no, F.explode(holders))
+        .withColumn(rank, F.row_number().over(by_key))
+        .where(F.col(rank) <= HEAD_ROWS)
+    )
+    heads = [view.of(firsts).where(F.col(view_no) == i) for i, view in enumerate(views)]
+    return [own.coalesce(1).sortWithinPartitions(rank).drop(view_no, rank) for own in heads]
+
+
 def summarize_views(
     df: DataFrame, key: Sequence[str], views: Sequence[View], first_cuts: Cuts | None = None
 ) -> list[Summary]:
     """Summarize several views of a table, as ``summarize`` would, in the scans that one takes.
 
     ``first_cuts`` are those ``quantiles`` in four parts of the first view that are known already.
+    No view may replace a column of the ``key``.
     """
     wide, layouts = _side_by_side(df, views)
     cuts = {layouts[0].columns[name]: own for name, own in (first_cuts or {}).items()}
@@ -148,15 +166,17 @@ def summarize_views(
         totals = dict(found.groupBy("column_no").sum("n").collect())
         return found, {name: totals.get(i, 0) for i, name in enumerate(wide.columns)}
 
-    (tallies, filled), gaps = run_together(
-        df.sparkSession, count, lambda: _missing_by_row(wide, key, layouts)
-    )
+    def list_rows() -> tuple[list[DataFrame], list[DataFrame]]:
+        by_row = _missing_by_row(wide, key, layouts)
+        return by_row, _heads(df, key, views, by_row)
+
+    (tallies, filled), (gaps, heads) = run_together(df.sparkSession, count, list_rows)
 
     def tallies_of(slots: list[str]) -> DataFrame:
         numbers = [slots.index(name) if name in slots else None for name in wide.columns]
         return tallies.withColumn("column_no", pick(numbers, "int")).dropna(subset="column_no")
 
-    def summary(view: View, layout: _Layout, by_row: DataFrame) -> Summary:
+    def summary(view: View, layout: _Layout, by_row: DataFrame, head: DataFrame) -> Summary:
         rows, slot = view.of(df), layout.columns
         numeric = numeric_columns(rows)
         others = scalar_columns(rows, exclude=numeric)
@@ -165,7 +185,7 @@ def summarize_views(
         counts = tallies_of([slot[name] for name in others]).select("column_no", "text_value", "n")
         info = table_info(rows, (filled[layout.marker], [filled[own] for own in slot.values()]))
         return Summary(
-            head(rows, key, HEAD_ROWS, keys_from=by_row),
+            head,
             info.coalesce(1).sortWithinPartitions("missing_rank", "column_no"),
             name_columns(describe_sums(sums, own_cuts), numeric),
             name_columns(counts.orderBy("column_no", F.desc("n"), "text_value"), others),
@@ -173,7 +193,7 @@ def summarize_views(
             by_row.orderBy(F.desc("num_cols_missing"), *map(column, key)),
         )
 
-    parts = zip(views, layouts, gaps)
+    parts = zip(views, layouts, gaps, heads)
     return run_together(df.sparkSession, *[partial(summary, *own) for own in parts])
 
 

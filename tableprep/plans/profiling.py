@@ -8,7 +8,7 @@ from tableprep.operators import missing, profile, sketches
 from tableprep.operators.charts import histogram
 from tableprep.operators.columns import double_columns, numeric_columns, text_columns
 from tableprep.operators.correlation import estimate_spearman, spearman
-from tableprep.operators.quantiles import quantiles
+from tableprep.operators.quantiles import first_scan, quantiles
 from tableprep.plans.housing import (
     ASSESSED_VALUE,
     HOME_MEASURES,
@@ -18,6 +18,7 @@ from tableprep.plans.housing import (
     read_transactions,
     scan_properties,
 )
+from tableprep.session import small_table
 
 __all__ = [
     "nulls_by_column",
@@ -110,9 +111,10 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every exact percentile of the log error, whose values are nearly all distinct."""
     errors = read_transactions(spark, data_dir, "logerror")
-    cuts = quantiles(errors, ["logerror"], 100)["logerror"] or [None] * 101
+    cells = first_scan(errors, ["logerror"])
+    cuts = quantiles(errors, ["logerror"], 100, scanned=cells)["logerror"] or [None] * 101
     return (
-        errors.agg(F.count("logerror").alias("n"))
+        cells.selectExpr("coalesce(max(n), 0) AS n")
         .select("n", F.posexplode(constant_array(cuts, "double")).alias("pct", "quantile_value"))
         .select("pct", "n", "quantile_value")
     )
@@ -134,10 +136,18 @@ def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every column's distinct values, while still classing the columns exactly."""
+    """Estimate every column's distinct values, while still classing the columns exactly.
+
+    A sketch of very few values lists their hashes, and so never counts too many. Only the
+    numeric columns estimated below ten values are therefore read again.
+    """
     properties = scan_properties(spark, data_dir)
-    role = profile.role(F.col("column_name").isin(profile.continuous_columns(properties, 10)))
-    return sketches.estimate_distinct(properties).withColumn("column_role", role)
+    estimates = sketches.estimate_distinct(properties)
+    found = dict(estimates.collect())
+    at_least = {name: found[name] for name in numeric_columns(properties)}
+    continuous = profile.with_enough_values(properties, 10, at_least)
+    role = profile.role(F.col("column_name").isin(continuous))
+    return small_table(spark, found.items(), estimates.schema).withColumn("column_role", role)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from tableprep.operators.filters import exclude_values
 from tableprep.operators.impute import Imputer
 from tableprep.operators.missing import drop_sparse, filled_cells
 from tableprep.operators.outliers import Fences
-from tableprep.operators.profile import column_facts, continuous_columns
-from tableprep.operators.quantiles import Cuts, quantiles
+from tableprep.operators.profile import column_facts, continuous_columns, cuts_and_continuous
+from tableprep.operators.quantiles import Cuts
 from tableprep.operators.scale import MinMaxScaler
 from tableprep.operators.split import SEED, split_exactly, train_rows
 from tableprep.operators.summary import View, summarize_views
@@ -158,8 +158,8 @@ def prepare(workspace: Workspace, data_dir: str, settings: Settings = Settings()
     snapshot = _snapshot(workspace, data_dir, settings)
     cleaned = clean(snapshot, workspace, settings)
     measures = numeric_columns(cleaned, [PARCEL, *NEVER_TRIMMED])
-    cuts = quantiles(cleaned, continuous_columns(cleaned, 10, measures), 4)
-    fences = Fences.from_cuts(cuts, settings.k)
+    cuts, continuous = cuts_and_continuous(cleaned, measures, parts=4, min_distinct=10)
+    fences = Fences.from_cuts({name: cuts[name] for name in continuous}, settings.k)
     workspace.report("fences", fences.findings())
     fillable = [name for name in FILLED_WITH_MODE if name in cleaned.columns]
     modes = workspace.save_fit("modes", Imputer.fit_mode(fences.transform(cleaned), fillable))

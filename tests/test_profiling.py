@@ -4,9 +4,10 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tableprep.operators import missing, profile
-from tableprep.operators.summary import summarize
+from tableprep.operators.summary import View, summarize, summarize_views
 from tableprep.session import small_table
 from tests.support import NAN, assert_rows, doubles, rows, values
 
@@ -74,6 +75,25 @@ def test_roles_are_exact_on_both_sides_of_the_threshold(spark, least):
     assert profile.continuous_columns(df, least) == ["at", "over", "many"]
 
 
+@pytest.mark.parametrize("base", ["0", "1e9", "4611686018427387904L"])
+def test_roles_from_the_quantile_scans_are_exact_however_close_the_values(spark, base):
+    counts = {"under": 9, "at": 10, "many": 500}
+    terms = [f"{base} + id % {n} AS {name}" for name, n in counts.items()]
+    df = spark.range(1000).selectExpr("double(NULL) AS none", *terms)
+    cuts, continuous = profile.cuts_and_continuous(df, df.columns, parts=2, min_distinct=10)
+    assert continuous == ["at", "many"]
+    assert cuts["none"] is None
+    assert cuts["at"] == [float(base.rstrip("L")) + step for step in (0, 4.5, 9)]
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "double"])
+def test_each_view_has_its_own_first_rows(spark, key_type):
+    df = spark.range(99, -1, -1, 4).selectExpr(f"{key_type}(id) AS id", "nullif(id, 91) AS _rank")
+    filled = View(F.col("id") >= 90, {"_rank": F.expr("nvl(_rank, -1)")})
+    summaries = summarize_views(df, ["id"], [View(F.lit(True)), filled, View(F.lit(False))])
+    assert [values(own.head, "_rank") for own in summaries] == [[0, 1, 2], [90, -1, 92], []]
+
+
 def test_halves_round_to_even(spark):
     assert [missing.required_count(0.5, total) for total in (5, 7)] == [2, 4]
     assert missing.required_count(0.07, 150) == 10
