@@ -202,3 +202,13 @@ def assess_quality(docs: DataFrame, **options) -> DataFrame:
     """
     counted = materialize(with_counts(docs.select("doc_id", *GROUP_COLUMNS, "text")).drop("text"))
     return Thresholds.fit(counted, **options).judge(counted)
+
+
+def drop_low_quality(docs: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
+    """Keep the documents that ``assess_quality`` would, with their columns unchanged.
+
+    Without ``thresholds``, they are fitted to these documents in a pass of its own. Rows are
+    judged by their content alone, so ids may be null or repeated. Null and empty texts go.
+    """
+    counted = with_counts(docs.select(F.struct("*").alias("document"), *GROUP_COLUMNS, "text"))
+    return (thresholds or Thresholds.fit(counted)).judge(counted).where("kept").select("document.*")

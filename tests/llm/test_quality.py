@@ -2,11 +2,11 @@
 
 from collections import Counter
 
-from tableprep.llm.quality import Thresholds, assess_quality, with_counts
+from tableprep.llm.quality import Thresholds, assess_quality, drop_low_quality, with_counts
 from tableprep.llm.queries import quality_verdicts
 from tableprep.session import small_table
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_extras, words
-from tests.support import plan_of, source, values
+from tests.support import assert_rows, plan_of, source, values
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -55,7 +55,17 @@ def test_other_columns_survive_and_large_tables_of_limits_are_shuffled(spark, as
     assert extras == {("extra",) * 4}
 
 
+def test_filtering_returns_the_good_rows_as_they_were(spark):
+    good = [(i % 3 or None, prose(i, 60), "en", None) for i in [*range(40), 1]]
+    junk = [(1, text, "en", None) for text in (None, "", prose(0, 60).replace(" ", "| "))]
+    docs = with_extras(small_table(spark, good + junk, DOCUMENTS), "kept", "n_words", "document")
+    kept = drop_low_quality(docs)
+    assert kept.columns == docs.columns
+    assert_rows(kept, [row + ("extra",) * 3 for row in good])
+
+
 def test_tables_without_a_usable_text(spark):
+    assert drop_low_quality(documents(spark, [])).collect() == []
     assert assess_quality(documents(spark, [])).collect() == []
     assert values(assess_quality(documents(spark, [None, ""])), "kept") == [False] * 2
 
