@@ -54,6 +54,14 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         pointers = materialize(moved.selectExpr("id", "nvl(onward, other) AS other").distinct())
 
 
+def least_in_component(nodes: DataFrame, components: DataFrame, name: str) -> DataFrame:
+    """Give each node, which has a unique ``id``, the least value of ``name`` in its component."""
+    members = nodes.join(components, "id", "left")
+    members = materialize(members.withColumn("component_id", F.coalesce("component_id", "id")))
+    least = members.groupBy("component_id").agg(F.min(name).alias(name))
+    return skew_join(members.drop(name), least, ["component_id"], "inner").select(*nodes.columns)
+
+
 def _are_stars(pointers: DataFrame) -> bool:
     """Whether every id that points does so only once, and is not pointed to."""
     ends = pointers.selectExpr("stack(2, id, 1, other, 0) AS (id, points)")

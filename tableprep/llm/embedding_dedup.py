@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.llm.arrays import MATRIX_CELLS, spans
-from tableprep.llm.components import connected_components, spanning_links
+from tableprep.llm.components import connected_components, least_in_component, spanning_links
 from tableprep.llm.hnsw import Graph
 from tableprep.llm.tasks import map_groups
 from tableprep.operators.joins import lookup_join, skew_join
@@ -173,8 +173,8 @@ def near_duplicate_vectors(
     of all audits.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
-    nothing. Repeated rows count as one vector. Rows without an id link with nothing, have no
-    component and are kept.
+    nothing. Repeated rows count as one vector, but sharing an id does not link different ones.
+    Rows without an id link with nothing, have no component and are kept.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
@@ -187,20 +187,21 @@ def near_duplicate_vectors(
         rows.where("digest IS NOT NULL")
         .groupBy("digest")
         .agg(
-            F.min("vec_id").alias("id"),
+            F.min("vec_id").alias("root"),
             F.count_distinct("vec_id").alias("copies"),
             F.first("vector").alias("vector"),
         )
-        .withColumn("dimension", F.size("vector"))
+        .withColumns({"id": F.monotonically_increasing_id(), "dimension": F.size("vector")})
     )
 
-    findings = _search_index(_build_index(distinct, settings), min_cosine, settings)
+    findings = _search_index(_build_index(distinct.drop("root"), settings), min_cosine, settings)
     recall = findings.selectExpr("nvl(min(recall), 1)").first()[0]
     counts = findings.where("links > 0").groupBy("digest").agg(F.sum("links").alias("links"))
+    components = connected_components(findings.where("id IS NOT NULL"))
     classes = (
-        distinct.join(counts, "digest", "left")
-        .join(connected_components(findings.where("id IS NOT NULL")), "id", "left")
-        .selectExpr("digest", "nvl(links, 0) + copies - 1 links", "nvl(component_id, id) root")
+        least_in_component(distinct.select("id", "digest", "copies", "root"), components, "root")
+        .join(counts, "digest", "left")
+        .selectExpr("digest", "nvl(links, 0) + copies - 1 AS links", "root")
     )
     return (
         skew_join(rows.drop("vector"), classes, ["digest"])

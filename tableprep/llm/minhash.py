@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tableprep.functions.expressions import unused_name
+from tableprep.functions.expressions import column, unused_name
 from tableprep.llm.arrays import (
     Sets,
     chain_hash,
@@ -31,10 +31,11 @@ from tableprep.llm.arrays import (
     positions_in,
     run_starts,
 )
-from tableprep.llm.components import LINKS, connected_components, spanning_links
+from tableprep.llm.components import LINKS, connected_components, least_in_component, spanning_links
 from tableprep.llm.forest import Forest
 from tableprep.llm.tasks import map_batches, map_groups
 from tableprep.llm.text import doc_id, hashed_words, text_or_empty
+from tableprep.operators.columns import scalar_columns
 from tableprep.operators.joins import lookup_join, skew_join
 from tableprep.session import materialize
 
@@ -44,10 +45,13 @@ TILE_SHINGLES = 1 << 18
 
 _TILE_ROWS = 512
 _FIRST_CHOICES = 2
+# Ids may repeat, so a row is known by its id and a hash of its text.
+_ROW = ["doc_id", "text_hash"]
 _SETS = pa.schema({"id": pa.int64(), "shingles": pa.binary()})
 _SKETCHES = pa.schema(
     {
         "doc_id": pa.int64(),
+        "text_hash": pa.int64(),
         "n_shingles": pa.int64(),
         "digest": pa.binary(),
         "signature": pa.binary(),
@@ -81,6 +85,7 @@ def _sketch(batch: pa.RecordBatch, width: int, forest: Forest) -> dict:
     shingles, offsets = shingle_sets(batch["text"], width)
     return {
         "doc_id": batch["doc_id"],
+        "text_hash": batch["text_hash"],
         "n_shingles": np.diff(offsets),
         "digest": [xxh3_128_digest(own) for own in np.split(shingles, offsets[1:-1])],
         "signature": [row.tobytes() for row in forest.signatures(shingles, offsets)],
@@ -93,8 +98,8 @@ def _full_sets(batch: pa.RecordBatch, width: int) -> dict:
     return {"id": batch["id"], "shingles": packed}
 
 
-def _unpack(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(value.as_buffer(), np.uint64) for value in column]
+def _unpack(packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(value.as_buffer(), np.uint64) for value in packed]
 
 
 def _similar(shared: np.ndarray, both_sizes: np.ndarray, min_percent: int) -> np.ndarray:
@@ -166,7 +171,7 @@ def _confirmed_groups(
 ) -> DataFrame:
     """Steps 3 and 4: the components, as ``(id, component_id)``, of the texts with candidates."""
     components = connected_components(_first_links(candidates, sets, min_percent))
-    groups = sets.select("id").distinct().join(components, "id", "left")
+    groups = sets.select("id").join(components, "id", "left")
     groups = groups.selectExpr("id", "nvl(component_id, id) AS group")
     bridges = materialize(
         candidates.join(groups, "id")
@@ -186,66 +191,90 @@ def _confirmed_groups(
     return connected_components(links.union(components))
 
 
-def near_duplicate_groups(
+def _candidate_sets(
+    texts: DataFrame, sketches: DataFrame, involved: DataFrame, width: int
+) -> DataFrame:
+    """The full set of each involved text, once: a repeated row would multiply its pairs."""
+    wanted = lookup_join(texts, involved, _ROW, "inner", keys_from=sketches).select("id", "text")
+    sets = materialize(map_batches(wanted, partial(_full_sets, width=width), _SETS))
+    return sets if sets.count() == involved.count() else materialize(sets.distinct())
+
+
+def _first_of_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
     forest: Forest = Forest(),
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
-
-    Two documents are linked if their whole texts, with A to Z in lower case, share at least
-    ``min_percent`` of all their shingles. ``component_id`` is the smallest id reachable by links,
-    and that document is the one kept. A text that is null or has no word links with nothing.
-    Rows with the same id are one document. Rows without an id link with nothing, have no
-    component and are kept.
-    """
+    """Per row: its ``_ROW`` columns, ``n_shingles``, and those of the ``first`` of its group."""
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
-    texts = docs.select(doc_id(), text_or_empty().alias("text"))
+    texts = docs.select(doc_id(), F.xxhash64("text"), text_or_empty()).toDF(*_ROW, "text")
     sketch = partial(_sketch, width=shingle_words, forest=forest)
     linkable = F.expr("if(n_shingles > 0 AND doc_id IS NOT NULL, digest, NULL)")
     sketches = materialize(map_batches(texts, sketch, _SKETCHES).withColumn("digest", linkable))
     distinct = materialize(
         sketches.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
+        .agg(F.min(F.struct(*_ROW)).alias("first"), F.first("signature").alias("signature"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
-    candidates = materialize(forest.candidates(distinct.drop("digest"), min_percent / 100))
-    involved = candidates.select(F.explode(F.array("id", "other")).alias("id")).distinct()
-    wanted = lookup_join(texts.toDF("id", "text"), involved, ["id"], "inner")
-    sets = materialize(map_batches(wanted, partial(_full_sets, width=shingle_words), _SETS))
+    signed = distinct.select("id", "signature")
+    candidates = materialize(forest.candidates(signed, min_percent / 100))
+    ends = candidates.select(F.explode(F.array("id", "other")).alias("id")).distinct()
+    involved = materialize(distinct.select("id", "first.*").join(ends, "id"))
+    sets = _candidate_sets(texts, sketches, involved, shingle_words)
     components = _confirmed_groups(candidates, sets, min_percent, tile_shingles)
 
-    classes = distinct.join(components, "id", "left")
-    classes = classes.selectExpr("digest", "nvl(component_id, id) AS component_id")
-    return (
-        skew_join(sketches.drop("signature"), classes, ["digest"])
-        .selectExpr("doc_id", "n_shingles", "nvl(component_id, doc_id) AS component_id")
-        .withColumn("kept", F.expr("doc_id <=> component_id"))
+    classes = least_in_component(distinct.drop("signature"), components, "first").drop("id")
+    grouped = skew_join(sketches.drop("signature"), classes, ["digest"])
+    return grouped.select(*_ROW, "n_shingles", F.coalesce("first", F.struct(*_ROW)).alias("first"))
+
+
+def near_duplicate_groups(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    forest: Forest = Forest(),
+    tile_shingles: int = TILE_SHINGLES,
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Two documents are linked if their whole texts, with A to Z in lower case, share at least
+    ``min_percent`` of all their shingles. ``component_id`` is the smallest id reachable by links,
+    and that document is the one kept. A text that is null or has no word links with nothing.
+    Repeated rows get the same result, but sharing an id does not link different texts. Rows
+    without an id link with nothing, have no component and are kept.
+    """
+    return _first_of_groups(docs, shingle_words, min_percent, forest, tile_shingles).selectExpr(
+        "doc_id", "n_shingles", "first.doc_id AS component_id", "doc_id <=> first.doc_id AS kept"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep one row of each group of ``near_duplicate_groups``, with its columns unchanged.
 
-    Of several rows with the kept id, one stays. All rows without an id stay.
+    Of a group's rows with the smallest id, one stays. Unrelated texts stay even if they share an
+    id, and so do all rows without one.
     """
-    key, kept = (unused_name(name, docs.columns) for name in ("id", "kept"))
+    *key, kept = (unused_name(name, docs.columns) for name in ("id", "text_hash", "kept"))
+    grouped = _first_of_groups(docs, **options)
+    verdicts = grouped.select(*_ROW, F.struct(*_ROW) == F.col("first"))
+    verdicts = materialize(verdicts.toDF(*key, kept))
     exceptional = materialize(
-        near_duplicate_groups(docs, **options)
-        .where("doc_id IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-        .where("NOT kept OR rows > 1")
-        .select(F.col("doc_id").alias(key), F.col("kept").alias(kept))
+        verdicts.dropna(subset=key)
+        .groupBy(*key, kept)
+        .count()
+        .where(~F.col(kept) | (F.col("count") > 1))
+        .drop("count")
     )
-    marked = lookup_join(docs.withColumn(key, doc_id()), exceptional, [key])
+    keyed = docs.withColumns(dict(zip(key, [doc_id(), F.xxhash64("text")])))
+    marked = lookup_join(keyed, exceptional, key, keys_from=verdicts)
     survivors = marked.where(F.col(kept).isNull())
     if not exceptional.where(F.col(kept)).isEmpty():
-        rank = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64("text")))
-        repeated = marked.where(F.col(kept)).withColumn(kept, rank).where(F.col(kept) == 1)
-        survivors = survivors.drop(kept).union(repeated.drop(kept))
-    return survivors.drop(key, kept)
+        by_content = Window.partitionBy(key).orderBy(F.xxhash64(*map(column, scalar_columns(docs))))
+        repeated = marked.where(F.col(kept)).withColumn(kept, F.row_number().over(by_content))
+        survivors = survivors.drop(kept).union(repeated.where(F.col(kept) == 1).drop(kept))
+    return survivors.drop(*key, kept)

@@ -67,6 +67,12 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_count_once(spark):
     assert Counter(rows(found.drop("audited_recall"))) == Counter(expected)
 
 
+def test_sharing_an_id_links_no_vectors(spark):
+    given = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (0, [1.0, 0.1]), (4, [0.1, 1.0])]
+    found = near_duplicate_vectors(small_table(spark, given, VECTORS))
+    assert sorted(rows(found.select("vec_id", "component_id"))) == [(0, 0), (1, 0), (1, 1), (4, 1)]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_vectors(small_table(spark, [], VECTORS)).collect() == []
 

@@ -73,6 +73,23 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows(kept.select("id", "kept").distinct()) == [("extra", "extra")]
 
 
+def test_sharing_an_id_links_no_texts_and_loses_none(spark):
+    a, b = prose(7, 100), prose(8, 100)
+    given = [(1, a), (1, b), (0, a + " more"), (4, b + " more"), (1, b + " again")]
+    docs = small_table(spark, [(*row, None, None) for row in given], DOCUMENTS)
+    found = near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert_rows(found, [(1, 0), (1, 1), (0, 0), (4, 1), (1, 1)])
+    kept = drop_near_duplicates(docs).selectExpr("doc_id", "left(text, 50)")
+    assert_rows(kept, [(0, a[:50]), (1, b[:50])])
+
+
+def test_floods_of_one_row_and_of_one_id(spark, as_if_large):
+    text, unrelated = prose(9, 100), [(0, prose(seed, 20)) for seed in range(100, 1100)]
+    given = [*[(1, text), (2, text + " more")] * 3000, *unrelated]
+    docs = small_table(spark, [(*row, None, None) for row in given], DOCUMENTS)
+    assert_rows(drop_near_duplicates(docs).select("doc_id", "text"), [(1, text), *unrelated])
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
