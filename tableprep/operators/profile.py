@@ -126,14 +126,14 @@ def column_facts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def with_enough_values(
-    df: DataFrame, min_distinct: int, at_least: Mapping[str, int], exact: Collection[str] = ()
+    df: DataFrame, min_distinct: int, at_least: Mapping[str, int], too_few: Collection[str] = ()
 ) -> list[str]:
     """Of columns known to have ``at_least`` so many distinct values, those with ``min_distinct``.
 
-    Only columns whose bound falls short, and is not known to be ``exact``, are read.
+    Only columns whose bound falls short are read, unless they are known to have ``too_few``.
     """
     distinct = dict(at_least)
-    unsure = [name for name, n in distinct.items() if n < min_distinct and name not in exact]
+    unsure = [name for name, n in distinct.items() if n < min_distinct and name not in too_few]
     if unsure:
         counted = value_counts(df, unsure).groupBy("column_no").count().collect()
         distinct |= {unsure[column_no]: count for column_no, count in counted}
@@ -163,20 +163,21 @@ def cuts_and_continuous(
 ) -> tuple[Cuts, list[str]]:
     """The ``quantiles`` of numeric columns, and from the same scans their ``continuous_columns``.
 
-    The cells in which quantiles are sought tell a column's distinct values, unless one of them
-    holds several values, or whole numbers too large for doubles to tell apart.
+    The cells in which quantiles are sought bound a column's distinct values from both sides. It
+    is read again only if ``min_distinct`` lies between the bounds.
     """
     if not columns:
         return {}, []
     cells = first_scan(df, columns)
-    bounds = cells.groupBy("column_no").agg(
-        F.sum("bits_set"), F.expr("every(low = high AND abs(low) < pow(2, 53))")
-    )
+    # Beyond 2 ** 53, one double stands for many whole numbers.
+    countable = "(whole OR low = high) AND greatest(-low, high) < pow(2, 53)"
+    at_most = F.expr(f"sum(if({countable}, least(high - low + 1, size), size))")
+    bounds = cells.groupBy("column_no").agg(F.sum("bits_set"), at_most)
     found = {columns[column_no]: bound for column_no, *bound in bounds.collect()}
-    found = {name: found.get(name, (0, True)) for name in columns}
+    found = {name: found.get(name, (0, 0)) for name in columns}
     at_least = {name: n for name, (n, _) in found.items()}
-    exact = [name for name, (_, is_exact) in found.items() if is_exact]
-    continuous = with_enough_values(df, min_distinct, at_least, exact)
+    too_few = [name for name, (_, n) in found.items() if n < min_distinct]
+    continuous = with_enough_values(df, min_distinct, at_least, too_few)
     return quantiles(df, columns, parts, scanned=cells), continuous
 
 

@@ -96,10 +96,12 @@ def first_scan(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Store the coarse cells with which a search starts, for callers that learn more from them.
 
     A cell has ``size`` of the ``n`` values of its ``column_no``, from ``low`` to ``high``. Each
-    sets one of 64 bits, so at least ``bits_set`` of them are distinct.
+    sets one of 64 bits, so at least ``bits_set`` of them are distinct. ``whole`` tells whether
+    all of them are whole numbers.
     """
     bits_set = "bit_count(bit_or(shiftleft(1L, hash(value)))) AS bits_set"
-    return checkpoint(_first_cells(numeric_cells(df, columns), "column_no", bits_set))
+    whole = "every(value = rint(value)) AS whole"
+    return checkpoint(_first_cells(numeric_cells(df, columns), "column_no", bits_set, whole))
 
 
 def _runs_of(cell: dict) -> list[Run]:
