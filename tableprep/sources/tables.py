@@ -1,6 +1,7 @@
 """Source tables, and stored tables that a stop or a rerun cannot leave half written."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -84,8 +85,7 @@ class StoredTable:
             self._write(df, commit["folders"], batch, partition_by)
 
     def _paths(self, commit: dict) -> list[str]:
-        numbers = (number for run in commit["folders"] for number in _numbers(run))
-        return [f"{self._versions.root}/{version_name(number)}" for number in numbers]
+        return [f"{self._versions.root}/{name}" for name in _names(commit)]
 
     def _current(self) -> dict:
         commit = self._versions.latest()
@@ -116,6 +116,10 @@ def _numbers(run: str) -> range:
     return range(int(first[1:]), int((last or first)[1:]) + 1)
 
 
+def _names(commit: dict) -> list[str]:
+    return [version_name(number) for run in commit["folders"] for number in _numbers(run)]
+
+
 def _extended(runs: list[str], name: str) -> list[str]:
     """Add a folder to the last run if it follows on, so that commits do not grow with appends."""
     if runs and version_name(_numbers(runs[-1]).stop) == name:
@@ -131,6 +135,35 @@ def _has_batch(commit: dict, batch: int) -> bool:
     return commit["batch"] is not None and batch <= commit["batch"]
 
 
+class GrowingTable(StoredTable):
+    """A stored table that takes a stream's batches, numbered from 0, in few folders.
+
+    Every ``fan_in``-th batch is written together with the single batches before it, every
+    ``fan_in``-th of those with the earlier ones of its kind, and so on, like the carries of a
+    counter. By default, a million batches lie in at most 75 folders, and no row is rewritten
+    more than four times. As rows move to new files, such a table cannot feed a file stream.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fan_in: int = 16):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+        super().__init__(spark, root)
+        self._fan_in = fan_in
+
+    def append(self, df: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
+        """Add a batch of rows to a created table, once, and merge the folders that are due."""
+        commit = self._current()
+        if _has_batch(commit, batch):
+            return
+        names, carries = _names(commit), 0
+        while (batch + 1) % self._fan_in ** (carries + 1) == 0:
+            carries += 1
+        settled = max(len(names) - carries * (self._fan_in - 1), 0)
+        if due := names[settled:]:
+            df = self._load(commit | {"folders": due}).unionByName(df)
+        self._write(df, reduce(_extended, names[:settled], []), batch, partition_by)
+
+
 class KeyedTable(StoredTable):
     """A stored table with one row per key, kept current by upserts.
 

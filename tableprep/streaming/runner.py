@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tableprep.operators.columns import nan_as_null
 from tableprep.session import PARTITIONS_SETTING, run_together, shuffle_partitions
-from tableprep.sources.tables import table_path
+from tableprep.sources.tables import GrowingTable, table_path
 from tableprep.sources.workspace import Workspace
 
 # Stores a batch under its number.
@@ -100,13 +100,14 @@ def appending(
     workspace: Workspace, rows: DataFrame, routes: Mapping[str, Callable[[DataFrame], DataFrame]]
 ) -> Store:
     """A ``store`` that appends each route's part of a batch to the table named after the route."""
-    tables = {workspace.table(name): route for name, route in routes.items()}
+    spark = workspace.spark
+    tables = {GrowingTable(spark, workspace.path(name)): route for name, route in routes.items()}
     for table, route in tables.items():
         table.create(route(rows).schema)
 
     def store(batch: DataFrame, number: int) -> None:
         appends = [partial(table.append, route(batch), number) for table, route in tables.items()]
-        run_together(workspace.spark, *appends)
+        run_together(spark, *appends)
 
     return computed_once(store)
 

@@ -15,7 +15,7 @@ from tableprep.plans.housing import (
     read_transactions,
     single_family_homes,
 )
-from tableprep.sources.tables import KeyedTable
+from tableprep.sources.tables import GrowingTable, KeyedTable
 from tableprep.sources.workspace import Workspace
 from tableprep.streaming.runner import (
     StreamJob,
@@ -47,16 +47,28 @@ def keep_latest(transactions: DataFrame, workspace: Workspace) -> StreamJob:
     return StreamJob(workspace, records, store, table.compact)
 
 
+def join_homes(batch: DataFrame, homes: DataFrame, homes_bytes: int) -> DataFrame:
+    """Join a batch of transactions to its homes.
+
+    Homes that are too many to broadcast are first cut down to the batch's own parcels, so that
+    it shuffles no more of them than it needs.
+    """
+    if fits_broadcast(homes.sparkSession, homes_bytes):
+        return lookup_join(batch, homes, [PARCEL], "inner", homes_bytes)
+    sold = lookup_join(homes, batch.select(PARCEL).distinct(), [PARCEL], "inner")
+    return lookup_join(batch, sold, [PARCEL], "inner")
+
+
 def extend_extract(
     transactions: DataFrame, properties: DataFrame, workspace: Workspace
 ) -> StreamJob:
     """Append each new transaction of a single-family home to the table ``single_family``.
 
-    The homes are picked out once. If they are too many to broadcast, each batch first cuts them
-    down to its own parcels, so that it shuffles no more of them than it needs.
+    The homes are picked out once, and stored for all batches.
     """
     homes = workspace.save("homes", single_family_homes(properties))
-    homes_bytes, table = measure_bytes(homes), workspace.table("single_family")
+    homes_bytes = measure_bytes(homes)
+    table = GrowingTable(workspace.spark, workspace.path("single_family"))
     records = require_present(transactions, [PARCEL]).selectExpr(
         "id AS transaction_id", PARCEL, "transactiondate"
     )
@@ -65,12 +77,7 @@ def extend_extract(
 
     @computed_once
     def store(batch: DataFrame, number: int) -> None:
-        if fits_broadcast(workspace.spark, homes_bytes):
-            sales = lookup_join(batch, homes, [PARCEL], "inner", homes_bytes)
-        else:
-            sold = lookup_join(homes, batch.select(PARCEL).distinct(), [PARCEL], "inner")
-            sales = lookup_join(batch, sold, [PARCEL], "inner")
-        table.append(sales.select(columns), number)
+        table.append(join_homes(batch, homes, homes_bytes).select(columns), number)
 
     return StreamJob(workspace, first_deliveries(records, "transaction_id"), store, table.read)
 

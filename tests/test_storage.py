@@ -13,7 +13,7 @@ from tableprep.operators.joins import latest_per_key
 from tableprep.operators.scale import MinMaxScaler
 from tableprep.sources.csv_files import bad_lines, good_rows
 from tableprep.sources.csv_import import read_csv
-from tableprep.sources.tables import KeyedTable, StoredTable
+from tableprep.sources.tables import GrowingTable, KeyedTable, StoredTable
 from tests.support import assert_rows, rows, values
 
 # Made-up fragments that CSV readers are known to mangle.
@@ -67,6 +67,31 @@ def test_commits_do_not_grow_with_appends_and_skip_failed_ones(spark, workspace)
     assert commit["folders"] == ["v000002-v000003", "v000005-v000007"]
 
 
+def test_a_growing_table_merges_its_folders_and_keeps_every_batch_once(spark, workspace):
+    folders = []
+    for batch in range(10):
+        table = GrowingTable(spark, workspace.path("t"), fan_in=3)
+        table.create(spark.range(0).schema)
+        table.append(spark.range(batch, batch + 1), batch)
+        table.append(spark.range(99), batch)
+        folders.append(table.folders())
+        assert sorted(values(workspace.table("t").read(), "id")) == list(range(batch + 1))
+    assert [len(own) for own in folders] == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert folders[2][0] == folders[7][0]
+
+
+def test_a_merge_that_fails_loses_no_batch(spark, workspace):
+    table = GrowingTable(spark, workspace.path("t"), fan_in=2)
+    table.create(spark.range(0).schema)
+    table.append(spark.range(2), 0)
+    with pytest.raises(Exception, match="stop"):
+        table.append(failing(spark).toDF("id"), 1)
+    assert_rows(table.read(), [(0,), (1,)])
+    table.append(spark.range(1, 3), 1)
+    assert_rows(spark.read.parquet(*table.folders()), [(0,), (1,), (1,), (2,)])
+    assert len(table.folders()) == 1
+
+
 def test_upserts_give_one_row_per_key_before_and_after_a_rewrite(spark, workspace):
     table = KeyedTable(spark, workspace.path("t"), lambda df: latest_per_key(df, ["id"], ["v"]), 2)
     expected = {}

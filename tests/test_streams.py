@@ -14,8 +14,8 @@ from tableprep.session import small_table
 from tableprep.sources.csv_archives import archived_records, lay_out_new_lines
 from tableprep.sources.csv_files import records
 from tableprep.sources.tables import read_table
-from tableprep.streaming import monitoring, runner
-from tests.support import assert_matches_sql, assert_rows, rows, started_early
+from tableprep.streaming import monitoring, runner, transactions
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows, settings, started_early
 from tests.test_results_match_sql import STATEMENTS
 
 
@@ -61,6 +61,26 @@ def test_a_very_late_score_counts_toward_its_day_and_a_very_late_repeat_does_not
     assert all(spark.conf.get(key, None) is None for key in runner.STATE_SETTINGS)
 
 
+def test_a_long_stream_ends_in_few_folders(spark, workspace, tmp_path):
+    landing = str(tmp_path / "in")
+    spark.range(0, 36, 1, 18).write.parquet(landing)
+    stream = runner.in_batches(spark, files=18, batches=18).schema("id bigint").parquet(landing)
+    store, table = runner.appending(workspace, stream, {"t": lambda df: df}), workspace.table("t")
+    stored = runner.StreamJob(workspace, stream, store, table.read).catch_up()
+    assert_rows(stored, [(number,) for number in range(36)])
+    assert (table.last_batch(), len(table.folders())) == (17, 3)
+
+
+def test_a_batch_does_not_shuffle_homes_that_are_too_many_to_broadcast(spark):
+    homes = spark.range(100_000).selectExpr("id AS parcelid", "id % 7 AS rooms")
+    batch = spark.range(4).selectExpr("id AS transaction_id", "(id div 2) * 10 AS parcelid")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sales = transactions.join_homes(batch, homes, homes_bytes=1 << 40)
+        plan = plan_of(sales)
+        assert_rows(sales, [(0, 0, 0), (0, 1, 0), (10, 2, 3), (10, 3, 3)])
+    assert plan.count(" Exchange ") == 1 and "SortMergeJoin" not in plan
+
+
 # The table that grows under each job, and how many of its four files are there at first.
 GROWING = {
     "stream_latest_transaction": ("predictions_2017", 1),
