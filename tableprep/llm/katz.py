@@ -12,10 +12,11 @@ each order, one exchange at a time so that its shuffle files can go before the n
 2. Blocks send each context's share of kept mass. Shards add it up and reply with the weights.
 
 Each block then evaluates the recursion for its own tokens. No task holds a vocabulary or all that
-follows a frequent word, and nothing is broadcast.
+follows a frequent word, and nothing is broadcast. Where shards are many, ``relays`` combine the
+packets on their way, so that the number of packets stays in proportion to the corpus.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from tableprep.llm import packets
 from tableprep.llm.arrays import find
 from tableprep.llm.ngrams import SCORES, START, Block, Discounting, backoff_weights, encode_block
+from tableprep.llm.packets import Route
+from tableprep.llm.relays import exchange, of_kind
 from tableprep.llm.tasks import map_groups, map_partitions, row_slices
 from tableprep.llm.text import doc_id, text_or_empty
 from tableprep.session import materialize, shuffle_partitions
@@ -40,8 +43,9 @@ MIN_COUNTS = (1, 1, 2)
 RELIABLE_COUNT = 5
 BLOCK_BYTES = 11 << 20
 TOKENS_PER_SHARD = 1_500_000
+# The most packets that a block or relay sends in one exchange.
+FAN_OUT = 1024
 
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BLOCKS = packets.SCHEMA.append(pa.field("tokens", pa.int64()))
 _COUNTED = packets.SCHEMA.append(pa.field("tallies", pa.list_(pa.int64())))
 
@@ -53,11 +57,11 @@ def _tokenise(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[d
         yield packets.columns([packet]) | {"tokens": [tokens]}
 
 
-def _send_counts(batches: Iterable[pa.RecordBatch], order: int, shards: int) -> Iterator[dict]:
+def _send_counts(batches: Iterable[pa.RecordBatch], order: int, route: Route) -> Iterator[dict]:
     for batch in batches:
         for row in range(len(batch)):
             block = Block(packets.read(batch.slice(row, 1)))
-            sent = packets.scatter("ask", block.number, order, shards, *block.own_counts(order))
+            sent = packets.scatter("ask", block.number, order, route, *block.own_counts(order))
             yield packets.columns(sent)
 
 
@@ -81,10 +85,10 @@ def _add_counts(shard: pa.Table, min_count: int, reliable: int) -> dict:
     return packets.columns([table, *merged.replies("count", answers)]) | {"tallies": tallies}
 
 
-def _send_masses(rows: pa.Table, discounting: Discounting, order: int, shards: int) -> dict:
+def _send_masses(rows: pa.Table, discounting: Discounting, order: int, route: Route) -> dict:
     block = Block(packets.read(rows))
     masses = block.context_masses(discounting, order)
-    return packets.columns(packets.scatter("ask", block.number, order, shards, *masses))
+    return packets.columns(packets.scatter("ask", block.number, order, route, *masses))
 
 
 def _weigh_contexts(shard: pa.Table) -> dict:
@@ -114,38 +118,29 @@ def _evaluate(rows: pa.Table, discounting: Discounting) -> dict:
     return Block(packets.read(rows)).scores(discounting)
 
 
-def _store(df: DataFrame) -> DataFrame:
-    """Materialize a step, and have Spark free its shuffle files at once rather than some day."""
-    conf = df.sparkSession.conf
-    before = conf.get(_CLEANUP_SETTING)
-    conf.set(_CLEANUP_SETTING, "true")
-    try:
-        return materialize(df)
-    finally:
-        conf.set(_CLEANUP_SETTING, before)
-
-
 def _blocks(docs: DataFrame, learn_from: Column, block_bytes: int) -> DataFrame:
     learned = F.coalesce(learn_from, F.lit(False)).alias("learned")
     rows = docs.select(doc_id(), learned, text_or_empty().alias("text"))
     return materialize(map_partitions(rows, partial(_tokenise, block_bytes=block_bytes), _BLOCKS))
 
 
-def _of_kind(rows: DataFrame, kind: str) -> DataFrame:
-    return rows.where(F.col("kind") == kind).select(*packets.SCHEMA.names)
-
-
-def _count_requests(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    return map_partitions(blocks, partial(_send_counts, order=order, shards=shards), packets.SCHEMA)
+def _count_requests(blocks: DataFrame, order: int, route: Route) -> DataFrame:
+    return map_partitions(blocks, partial(_send_counts, order=order, route=route), packets.SCHEMA)
 
 
 def _mass_requests(
-    counted: DataFrame, discounting: Discounting, order: int, shards: int
+    counted: DataFrame, discounting: Discounting, order: int, route: Route
 ) -> DataFrame:
-    send = partial(_send_masses, discounting=discounting, order=order, shards=shards)
+    send = partial(_send_masses, discounting=discounting, order=order, route=route)
     return map_groups(counted.where(F.col("order") <= order), ["block"], send, packets.SCHEMA)
 
 
+def _by_shard(
+    apply: Callable[[pa.Table], dict], schema: pa.Schema = packets.SCHEMA
+) -> Callable[[DataFrame], DataFrame]:
+    return partial(map_groups, keys=["shard"], apply=apply, schema=schema)
+
+
 def _scores(answered: DataFrame, discounting: Discounting) -> DataFrame:
     return map_groups(answered, ["block"], partial(_evaluate, discounting=discounting), SCORES)
 
@@ -159,22 +154,25 @@ class KatzModel:
     counts: DataFrame
     weights: DataFrame
 
-    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def score(
+        self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+    ) -> DataFrame:
         """Score further documents, with the same columns as ``fit_and_score``."""
+        route = Route.to(self.shards, fan_out)
 
         def look_up(requests: DataFrame, order: int, kind: str) -> DataFrame:
             table, scale = (self.counts, 2) if kind == "count" else (self.weights, 1)
-            both = requests.union(table.where(F.col("order") == order))
-            answer = partial(_look_up, kind=kind, scale=scale)
-            return _store(map_groups(both, ["shard"], answer, packets.SCHEMA))
+            from_table = _by_shard(partial(_look_up, kind=kind, scale=scale))
+            stored = table.where(F.col("order") == order)
+            return exchange(requests, route, lambda asked: from_table(asked.union(stored)), kind)[1]
 
-        counted = blocks = _of_kind(_blocks(docs, F.lit(False), block_bytes), "text")
+        counted = blocks = of_kind(_blocks(docs, F.lit(False), block_bytes), "text")
         for order in self.discounting.orders:
-            requests = _count_requests(blocks, order, self.shards)
+            requests = _count_requests(blocks, order, route)
             counted = counted.union(look_up(requests, order, "count"))
         answered = counted
         for order in self.discounting.orders[1:]:
-            requests = _mass_requests(counted, self.discounting, order, self.shards)
+            requests = _mass_requests(counted, self.discounting, order, route)
             answered = answered.union(look_up(requests, order, "weight"))
         return _scores(answered, self.discounting)
 
@@ -201,6 +199,7 @@ def fit_and_score(
     min_counts: Sequence[int] = MIN_COUNTS,
     reliable_count: int = RELIABLE_COUNT,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> tuple[KatzModel, DataFrame]:
     """Learn a model from all rows where ``learn_from`` holds, by default all, and score every row.
 
@@ -216,24 +215,27 @@ def fit_and_score(
         raise ValueError("min_counts must start at 1 and must not fall")
     stored = _blocks(docs, F.lit(True) if learn_from is None else learn_from, block_bytes)
     needed = stored.selectExpr(f"nvl(ceil(sum(tokens) / {TOKENS_PER_SHARD}), 0)").first()[0]
-    blocks, shards = _of_kind(stored, "text"), max(needed, shuffle_partitions(docs.sparkSession))
+    blocks, shards = of_kind(stored, "text"), max(needed, shuffle_partitions(docs.sparkSession))
+    route = Route.to(shards, fan_out)
 
-    def count(order: int, min_count: int) -> DataFrame:
+    def count(order: int, min_count: int) -> tuple[DataFrame, DataFrame]:
         add = partial(_add_counts, min_count=min_count, reliable=reliable_count)
-        return _store(map_groups(_count_requests(blocks, order, shards), ["shard"], add, _COUNTED))
+        requests = _count_requests(blocks, order, route)
+        return exchange(requests, route, _by_shard(add, _COUNTED), "count", once=1)
 
-    counts = reduce(DataFrame.union, [count(*entry) for entry in enumerate(min_counts, 1)])
+    by_order = [count(*entry) for entry in enumerate(min_counts, 1)]
+    counts, totals = (reduce(DataFrame.union, parts) for parts in zip(*by_order))
     tallies = np.zeros((len(min_counts), reliable_count + 3), np.int64)
     sums = counts.select("order", F.posexplode("tallies")).groupBy("order", "pos").sum("col")
     for order, position, total in sums.collect():
         tallies[order - 1, position] = total
     discounting = Discounting.from_tallies(tallies, min_counts)
 
-    counted = blocks.union(_of_kind(counts, "count"))
+    answered = counted = blocks.union(totals)
     weights = blocks.limit(0)
     for order in reversed(discounting.orders[1:]):
-        masses = _mass_requests(counted, discounting, order, shards)
-        weighed = map_groups(masses, ["shard"], _weigh_contexts, packets.SCHEMA)
-        weights = weights.union(_store(weighed))
-    model = KatzModel(discounting, shards, _of_kind(counts, "table"), _of_kind(weights, "table"))
-    return model, _scores(counted.union(_of_kind(weights, "weight")), discounting)
+        masses = _mass_requests(counted, discounting, order, route)
+        weighed, replies = exchange(masses, route, _by_shard(_weigh_contexts), "weight")
+        weights, answered = weights.union(weighed), answered.union(replies)
+    model = KatzModel(discounting, shards, of_kind(counts, "table"), of_kind(weights, "table"))
+    return model, _scores(answered, discounting)

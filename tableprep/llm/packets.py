@@ -7,6 +7,7 @@ request, and so needs no keys at all.
 """
 
 import io
+import math
 import struct
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -85,12 +86,38 @@ def keyed(keys: np.ndarray, *values: np.ndarray) -> list[bytes]:
     return [pack(np.diff(keys, prepend=np.uint64(0))), *map(pack, values)]
 
 
+class Route(NamedTuple):
+    """A hop towards ``shards`` shards, which addresses runs of ``stride`` neighbouring ones.
+
+    Each further hop splits a run into ``width`` shorter ones, until they are single shards.
+    """
+
+    shards: int
+    stride: int
+    width: int
+
+    @classmethod
+    def to(cls, shards: int, fan_out: int) -> "Route":
+        """The first of the fewest hops in which nobody sends more than ``fan_out`` packets."""
+        if fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+        hops = 1
+        while fan_out**hops < shards:
+            hops += 1
+        width = min(math.ceil(shards ** (1 / hops)), fan_out)
+        return cls(shards, width ** (hops - 1), width)
+
+    def onward(self) -> "Route":
+        """The next hop."""
+        return self._replace(stride=self.stride // self.width)
+
+
 def scatter(
-    kind: str, block: int, order: int, shards: int, keys: np.ndarray, *values: np.ndarray
+    kind: str, block: int, order: int, route: Route, keys: np.ndarray, *values: np.ndarray
 ) -> list[Packet]:
-    """Cut a block's ascending keys and their values into a packet for each shard concerned."""
-    homes = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    numbers, starts = np.unique(homes, return_index=True)
+    """Cut a block's ascending keys and their values into a packet for each address concerned."""
+    homes = (keys >> np.uint64(32)) * np.uint64(route.shards) >> np.uint64(32)
+    numbers, starts = np.unique(homes // np.uint64(route.stride), return_index=True)
     parts = zip(numbers.tolist(), *(np.split(array, starts[1:]) for array in (keys, *values)))
     return [Packet(kind, block, order, shard, keyed(*arrays)) for shard, *arrays in parts]
 

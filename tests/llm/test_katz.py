@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tableprep.llm.katz import KatzModel, fit_and_score
 from tableprep.llm.ngrams import good_turing_ratios
-from tableprep.llm.packets import pack, unpack
+from tableprep.llm.packets import Route, pack, scatter, unpack
 from tableprep.llm.queries import backoff_scores
 from tableprep.session import small_table
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_extras, words
@@ -102,6 +102,32 @@ def test_scores_are_those_of_a_normalised_textbook_model(spark, min_counts):
         assert sum(textbook.probability(context, word) for word in vocabulary) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("shards", [1, 16, 17, 256, 257, 20_000_000])
+def test_no_hop_sends_more_packets_than_the_fan_out_and_the_last_finds_the_shard(shards):
+    keys = np.sort(np.random.default_rng(3).integers(2**64, size=50_000, dtype=np.uint64))
+    route = Route.to(shards, fan_out=16)
+    while True:
+        sent = scatter("ask", 0, 1, route, keys)
+        assert len(sent) <= 16
+        keys = np.cumsum(sent[0].unpacked()[0], dtype=np.uint64)
+        if route.stride == 1:
+            break
+        route = route.onward()
+    assert {(key >> 32) * shards >> 32 for key in keys.tolist()} == {sent[0].shard}
+
+
+@pytest.mark.parametrize("fan_out", [2, 3])
+def test_relays_change_no_score(spark, fan_out):
+    docs = documents(spark, TEXTS).repartition(3)
+    model, scores = fit_and_score(docs, F.col("doc_id") % 4 != 1, block_bytes=2000, fan_out=fan_out)
+    assert Route.to(model.shards, fan_out).stride > 1
+    textbook = Textbook([text for i, text in enumerate(TEXTS) if i % 4 != 1], (1, 1, 2))
+    assert_figures(by_id(scores), TEXTS, textbook)
+    new = [None, "the very same x y", *(prose(i, 90, "a b c d z") for i in range(5))]
+    scores = model.score(documents(spark, new), block_bytes=300, fan_out=4)
+    assert_figures(by_id(scores), new, textbook)
+
+
 def test_a_stored_model_scores_new_texts(spark, tmp_path):
     fit_and_score(documents(spark, TEXTS))[0].save(str(tmp_path))
     new = [None, "the very same x y", prose(99, 300, "a b c d z")]
