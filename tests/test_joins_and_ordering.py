@@ -115,3 +115,12 @@ def test_copies_are_numbered_by_many_tasks(as_if_large, skewed, monkeypatch):
     numbered = ordering.number_copies(skewed)
     assert_rows(numbered, [(key, i) for key, count in copies.items() for i in range(count)])
     assert largest_task_share(numbered) < 0.3
+
+
+def test_only_rows_with_very_many_copies_are_shuffled_twice(as_if_large, skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "COPIES_PER_CHUNK", 70)
+    numbered = ordering.number_copies(skewed)
+    numbered.collect()
+    final_plan = plan_of(numbered).partition("== Initial Plan ==")[0]
+    assert final_plan.count("- Exchange ") == 2 and "ReusedExchange" in final_plan
+    assert f"> {ordering.COPIES_PER_CHUNK})" in final_plan.partition("REPARTITION_BY_NUM")[2]
