@@ -16,6 +16,7 @@ follows a frequent word, and nothing is broadcast. Where shards are many, ``rela
 packets on their way, so that the number of packets stays in proportion to the corpus.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
@@ -30,7 +31,7 @@ from tableprep.llm import packets
 from tableprep.llm.arrays import find
 from tableprep.llm.ngrams import SCORES, START, Block, Discounting, backoff_weights, encode_block
 from tableprep.llm.packets import Route
-from tableprep.llm.relays import exchange, of_kind
+from tableprep.llm.relays import exchange, lane_of, of_kind
 from tableprep.llm.tasks import map_groups, map_partitions, row_slices
 from tableprep.llm.text import doc_id, text_or_empty
 from tableprep.session import materialize, shuffle_partitions
@@ -124,6 +125,11 @@ def _blocks(docs: DataFrame, learn_from: Column, block_bytes: int) -> DataFrame:
     return materialize(map_partitions(rows, partial(_tokenise, block_bytes=block_bytes), _BLOCKS))
 
 
+def _shards_needed(blocks: DataFrame) -> int:
+    by_size = blocks.selectExpr(f"nvl(ceil(sum(tokens) / {TOKENS_PER_SHARD}), 0)").first()[0]
+    return max(by_size, shuffle_partitions(blocks.sparkSession))
+
+
 def _count_requests(blocks: DataFrame, order: int, route: Route) -> DataFrame:
     return map_partitions(blocks, partial(_send_counts, order=order, route=route), packets.SCHEMA)
 
@@ -157,16 +163,27 @@ class KatzModel:
     def score(
         self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
     ) -> DataFrame:
-        """Score further documents, with the same columns as ``fit_and_score``."""
-        route = Route.to(self.shards, fan_out)
+        """Score further documents, with the same columns as ``fit_and_score``.
+
+        They may be any number of times as many as the model has learned from: each shard is then
+        copied to as many tasks as its requests need.
+        """
+        stored = _blocks(docs, F.lit(False), block_bytes)
+        route = Route.to(self.shards, fan_out, math.ceil(_shards_needed(stored) / self.shards))
+        every_lane = F.explode(F.sequence(F.lit(0), F.lit(route.copies - 1)))
 
         def look_up(requests: DataFrame, order: int, kind: str) -> DataFrame:
             table, scale = (self.counts, 2) if kind == "count" else (self.weights, 1)
-            from_table = _by_shard(partial(_look_up, kind=kind, scale=scale))
-            stored = table.where(F.col("order") == order)
-            return exchange(requests, route, lambda asked: from_table(asked.union(stored)), kind)[1]
+            copies = table.where(F.col("order") == order).withColumn("lane", every_lane)
+            from_table = partial(_look_up, kind=kind, scale=scale)
+
+            def answer(asked: DataFrame) -> DataFrame:
+                both = asked.withColumn("lane", lane_of(route.copies)).union(copies)
+                return map_groups(both, ["shard", "lane"], from_table, packets.SCHEMA)
+
+            return exchange(requests, route, answer, kind)[1]
 
-        counted = blocks = of_kind(_blocks(docs, F.lit(False), block_bytes), "text")
+        counted = blocks = of_kind(stored, "text")
         for order in self.discounting.orders:
             requests = _count_requests(blocks, order, route)
             counted = counted.union(look_up(requests, order, "count"))
@@ -214,8 +231,7 @@ def fit_and_score(
     if list(min_counts) != sorted(min_counts) or list(min_counts[:1]) != [1]:
         raise ValueError("min_counts must start at 1 and must not fall")
     stored = _blocks(docs, F.lit(True) if learn_from is None else learn_from, block_bytes)
-    needed = stored.selectExpr(f"nvl(ceil(sum(tokens) / {TOKENS_PER_SHARD}), 0)").first()[0]
-    blocks, shards = of_kind(stored, "text"), max(needed, shuffle_partitions(docs.sparkSession))
+    blocks, shards = of_kind(stored, "text"), _shards_needed(stored)
     route = Route.to(shards, fan_out)
 
     def count(order: int, min_count: int) -> tuple[DataFrame, DataFrame]:

@@ -89,15 +89,17 @@ def keyed(keys: np.ndarray, *values: np.ndarray) -> list[bytes]:
 class Route(NamedTuple):
     """A hop towards ``shards`` shards, which addresses runs of ``stride`` neighbouring ones.
 
-    Each further hop splits a run into ``width`` shorter ones, until they are single shards.
+    Each further hop splits a run into ``width`` shorter ones, until they are single shards. Where
+    requests outweigh the table, ``copies`` tasks share the work of each shard and each relay.
     """
 
     shards: int
     stride: int
     width: int
+    copies: int
 
     @classmethod
-    def to(cls, shards: int, fan_out: int) -> "Route":
+    def to(cls, shards: int, fan_out: int, copies: int = 1) -> "Route":
         """The first of the fewest hops in which nobody sends more than ``fan_out`` packets."""
         if fan_out < 2:
             raise ValueError("fan_out must be at least 2")
@@ -105,7 +107,7 @@ class Route(NamedTuple):
         while fan_out**hops < shards:
             hops += 1
         width = min(math.ceil(shards ** (1 / hops)), fan_out)
-        return cls(shards, width ** (hops - 1), width)
+        return cls(shards, width ** (hops - 1), width, copies)
 
     def onward(self) -> "Route":
         """The next hop."""

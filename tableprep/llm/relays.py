@@ -11,7 +11,7 @@ from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.llm import packets
@@ -22,7 +22,7 @@ from tableprep.session import materialize
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(df: DataFrame) -> DataFrame:
+def _store(df: DataFrame) -> DataFrame:
     """Materialize a step, and have Spark free its shuffle files at once rather than some day."""
     conf = df.sparkSession.conf
     before = conf.get(_CLEANUP_SETTING)
@@ -38,6 +38,11 @@ def of_kind(rows: DataFrame, kind: str) -> DataFrame:
     return rows.where(F.col("kind") == kind).select(*packets.SCHEMA.names)
 
 
+def lane_of(lanes: int) -> Column:
+    """Which of the tasks that share an address takes a packet, by its sender."""
+    return F.pmod(F.xxhash64("block"), F.lit(lanes))
+
+
 def _pass_on(rows: pa.Table, route: Route) -> dict:
     asked, relay = packets.read(rows), rows["relay"][0].as_py()
     merged = packets.Gathered(asked)
@@ -68,12 +73,12 @@ def exchange(
     large, so they are made again for the way back instead of being stored, and must be repeatable.
     """
     if route.stride == 1:
-        answered = store(answer(requests))
+        answered = _store(answer(requests))
         return answered, of_kind(answered, kind)
-    lane = F.pmod(F.xxhash64("block"), F.lit(route.stride))
-    asked = requests.withColumn("relay", F.col("shard").cast("bigint") * route.stride + lane)
+    lanes = route.stride * route.copies
+    asked = requests.withColumn("relay", F.col("shard").cast("bigint") * lanes + lane_of(lanes))
     onward = map_groups(asked, ["relay"], partial(_pass_on, route=route.onward()), packets.SCHEMA)
     answered, replies = exchange(onward, route.onward(), answer, kind, once)
     both = asked.union(replies.withColumn("relay", F.col("block")))
     pass_back = partial(_pass_back, kind=kind, once=once)
-    return answered, store(map_groups(both, ["relay"], pass_back, packets.SCHEMA))
+    return answered, _store(map_groups(both, ["relay"], pass_back, packets.SCHEMA))

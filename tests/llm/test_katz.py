@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tableprep.llm import katz
 from tableprep.llm.katz import KatzModel, fit_and_score
 from tableprep.llm.ngrams import good_turing_ratios
 from tableprep.llm.packets import Route, pack, scatter, unpack
@@ -123,9 +124,26 @@ def test_relays_change_no_score(spark, fan_out):
     assert Route.to(model.shards, fan_out).stride > 1
     textbook = Textbook([text for i, text in enumerate(TEXTS) if i % 4 != 1], (1, 1, 2))
     assert_figures(by_id(scores), TEXTS, textbook)
-    new = [None, "the very same x y", *(prose(i, 90, "a b c d z") for i in range(5))]
-    scores = model.score(documents(spark, new), block_bytes=300, fan_out=4)
-    assert_figures(by_id(scores), new, textbook)
+
+
+@pytest.mark.parametrize("fan_out", [3, katz.FAN_OUT])
+def test_a_small_model_scores_a_large_corpus_in_more_groups_than_it_has_shards(
+    spark, monkeypatch, fan_out
+):
+    model, _ = fit_and_score(documents(spark, TEXTS), min_counts=(1, 1))
+    lookups, map_groups = [], katz.map_groups
+
+    def watched(df, keys, apply, schema):
+        if "shard" in keys:
+            lookups.append(df.where("kind = 'ask'").select(*keys).distinct())
+        return map_groups(df, keys, apply, schema)
+
+    monkeypatch.setattr(katz, "map_groups", watched)
+    monkeypatch.setattr(katz, "TOKENS_PER_SHARD", 100)
+    new = [None, "the very same x y", *(prose(i, 90, "a b c d z") for i in range(40))]
+    scores = model.score(documents(spark, new), block_bytes=300, fan_out=fan_out)
+    assert_figures(by_id(scores), new, Textbook(TEXTS, (1, 1)))
+    assert lookups[0].count() > 3 * model.shards
 
 
 def test_a_stored_model_scores_new_texts(spark, tmp_path):
