@@ -61,25 +61,35 @@ def chain_hash(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct hashes ascending, each hash's place among them, and where each first occurs.
+def _sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes ascending, and where each came from. Equal ones keep their order.
 
     NumPy sorts values several times faster than it sorts indices. So each position rides in the
     low bits of its hash, and the rare hashes that differ only there are put in order afterwards.
     """
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
     tagged = hashes & ~low_bits
-    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged |= np.arange(len(hashes), dtype=np.uint32)
     tagged.sort()
     tagged &= low_bits
     order = tagged.view(np.int64)
     ascending = hashes.take(order)
-    if (ascending[1:] < ascending[:-1]).any():
-        mended = np.argsort(ascending, kind="stable")
-        order, ascending = order[mended], ascending[mended]
-    first, places = run_starts(ascending), np.empty(len(hashes), np.int32)
+    if len(falls := np.flatnonzero(ascending[1:] < ascending[:-1])):
+        high_bits = np.unique(ascending[falls] & ~low_bits)
+        starts = np.searchsorted(ascending, high_bits)
+        lengths = np.searchsorted(ascending, high_bits | low_bits, "right") - starts
+        mixed = np.repeat(starts, lengths) + positions_in(lengths)
+        mended = mixed[np.argsort(ascending[mixed], kind="stable")]
+        order[mixed], ascending[mixed] = order[mended], ascending[mended]
+    return ascending, order.astype(np.int32)
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes ascending, each hash's place among them, and where each first occurs."""
+    hashes, order = _sorted_hashes(hashes)
+    first, places = run_starts(hashes), np.empty(len(hashes), np.int32)
     places[order] = np.cumsum(first, dtype=np.int32) - 1
-    return ascending.compress(first), places, order.compress(first)
+    return hashes[first], places, order[first]
 
 
 def find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

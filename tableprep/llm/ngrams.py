@@ -142,28 +142,38 @@ class Block:
         if order == 1:
             keys, places, _ = distinct_hashes(self._hashes)
             return keys, places.take(self._tokens), None
+        return distinct_hashes(self._ngram_hashes(order))
+
+    def _ngram_hashes(self, order: int) -> np.ndarray:
         ngrams = words = self._hashes.take(self._tokens)
         for _ in range(1, order):
-            ngrams = chain_hash(np.roll(ngrams, 1), words)
+            ngrams = np.roll(ngrams, 1)
+            ngrams = chain_hash(ngrams, words)
             ngrams[self._starts] = START
-        return distinct_hashes(ngrams)
+        return ngrams
 
     def own_counts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The keys of all n-grams here, and how often each occurs in the texts to learn from."""
         keys, at, _ = self._distinct(order)
         return keys, np.bincount(at[np.repeat(self._learned, self._lengths)], minlength=len(keys))
 
+    def _order_above(self, lower: _Order | None, discounting: Discounting) -> _Order:
+        order = lower.order + 1 if lower else 1
+        keys, at, example = self._distinct(order)
+        counts = packets.answers(self._received, "count", order)
+        known = np.flatnonzero((counts > 0) & (keys != START))
+        answers_for = known.compress(counts[known] & 1).astype(np.int32)
+        counts >>= 1
+        shares = discounting.discounted(order, counts[known])
+        shares /= lower.counts[lower.at[example[known] - 1]] if lower else discounting.tokens
+        probabilities = np.zeros(len(keys))
+        probabilities[known] = shares
+        return _Order(order, keys, at, example, counts, answers_for, probabilities)
+
     def _orders(self, discounting: Discounting) -> Iterator[_Order]:
         lower = None
-        for order in discounting.orders:
-            keys, at, example = self._distinct(order)
-            replies = packets.answers(self._received, "count", order)
-            counts, known = replies >> 1, np.flatnonzero((replies > 0) & (keys != START))
-            totals = lower.counts[lower.at[example[known] - 1]] if lower else discounting.tokens
-            probabilities = np.zeros(len(keys))
-            probabilities[known] = discounting.discounted(order, counts[known]) / totals
-            answers_for = known.compress(replies[known] & 1)
-            yield (lower := _Order(order, keys, at, example, counts, answers_for, probabilities))
+        for _ in discounting.orders:
+            yield (lower := self._order_above(lower, discounting))
 
     def context_masses(self, discounting: Discounting, order: int) -> list[np.ndarray]:
         """The contexts that may have a weight in this order, and this block's parts of it.
@@ -192,16 +202,20 @@ class Block:
         logs = np.log10(np.where(lower.probabilities > 0, lower.probabilities, discounting.unknown))
         logs = logs[lower.at]
         for upper in orders:
-            weights = np.zeros(len(lower.keys))
-            steps = packets.answers(self._received, "weight", upper.order)
-            asked = lower.counts >= discounting.min_counts[upper.order - 1]
-            weights[asked] = (steps * _WEIGHT_STEP - _WEIGHT_SHIFT) * (steps > 0)
-            logs += weights.take(np.roll(lower.at, 1))
-            known = np.flatnonzero((upper.probabilities > 0).take(upper.at))
-            logs[known] = np.log10(upper.probabilities[upper.at[known]])
+            logs += self._log_weights(lower, discounting)[np.roll(lower.at, 1)]
+            known = (upper.probabilities > 0)[upper.at]
+            np.log10(upper.probabilities[upper.at], out=logs, where=known)
             lower = upper
         return columns | {"score": self._per_text(logs)}
 
+    def _log_weights(self, contexts: _Order, discounting: Discounting) -> np.ndarray:
+        """Each n-gram's backoff weight as a context of the next order."""
+        steps = packets.answers(self._received, "weight", contexts.order + 1)
+        asked = contexts.counts >= discounting.min_counts[contexts.order]
+        weights = np.zeros(len(contexts.keys))
+        weights[asked] = (steps * _WEIGHT_STEP - _WEIGHT_SHIFT) * (steps > 0)
+        return weights
+
     def _per_text(self, values: np.ndarray) -> np.ndarray:
         values[self._starts] = 0
         return np.add.reduceat(values, self._starts)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableprep.llm import katz
+from tableprep.llm.arrays import distinct_hashes
 from tableprep.llm.katz import KatzModel, fit_and_score
 from tableprep.llm.ngrams import good_turing_ratios
 from tableprep.llm.packets import Route, pack, scatter, unpack
@@ -87,6 +88,15 @@ def test_good_turing_ratios_worked_by_hand():
     assert good_turing_ratios(np.array([0, 0, 4])) == [0.999, 0.999]
 
 
+@pytest.mark.parametrize("size", [0, 1, 7, 5000])
+def test_hashes_that_differ_only_in_their_low_bits_are_told_apart(size):
+    draw = np.random.default_rng(size)
+    hashes = draw.choice(draw.integers(2**64, size=size // 3 + 1, dtype=np.uint64), size)
+    hashes ^= draw.integers(4, size=size, dtype=np.uint64)
+    keys, firsts, places = np.unique(hashes, return_index=True, return_inverse=True)
+    assert all(map(np.array_equal, distinct_hashes(hashes), (keys, places, firsts)))
+
+
 def test_packing_keeps_every_value():
     for values in ([], [0], [255, 256], [2**64 - 1, 0, 3] * 3):
         assert unpack(pack(np.array(values, np.uint64))).tolist() == values
