@@ -18,11 +18,12 @@ from tableprep.llm.tasks import map_batches, map_groups, map_partitions
 from tableprep.llm.text import utf8_bytes
 from tableprep.session import materialize
 
-# A pair is no candidate if its signatures agree this many standard deviations too little.
+# A pair is unlikely if its signatures agree this many standard deviations too little.
 _DEVIATIONS = 5
-_SCORED = pa.schema({"id": pa.int64(), "other": pa.int64(), "agreement": pa.float64()})
+_PAIRS = pa.schema({"id": pa.int64(), "other": pa.int64(), "crowded": pa.bool_()})
+_SCORED = _PAIRS.append(pa.field("agreement", pa.float64()))
 # Either a pair of ids, or a leaf from the edge of a partition with its key.
-_FOUND = pa.schema({"id": pa.int64(), "other": pa.int64(), "key": pa.binary()})
+_FOUND = _PAIRS.append(pa.field("key", pa.binary()))
 
 
 def _byte_matrix(values: pa.Array) -> np.ndarray:
@@ -35,7 +36,8 @@ class Forest:
 
     A leaf's candidates are the leaves beside it, and its ``neighbours`` with the longest common
     prefix. The depth thus adapts to the region, from ``max_depth`` in a crowd of similar texts
-    down to ``min_depth`` where texts are far apart.
+    down to ``min_depth`` where texts are far apart. That pairs up all leaves with the same prefix
+    of ``min_depth`` only if they are ``neighbours + 1`` at most. A larger region is crowded.
     """
 
     trees: int = 32
@@ -65,7 +67,11 @@ class Forest:
         return signatures
 
     def candidates(self, signed: DataFrame, similarity: float) -> DataFrame:
-        """Turn ``(id, signature)`` into the pairs ``(id, other, agreement)`` worth confirming."""
+        """Turn ``(id, signature)`` into pairs ``(id, other, crowded, agreement, likely)``.
+
+        The ``likely`` pairs are worth confirming. The ``crowded`` ones, whatever their agreement,
+        name every leaf of a crowded region: those may be similar without being paired here.
+        """
         tree = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree")
         path = f"substring(signature || signature, tree * {self.stride} + 1, {self.max_depth})"
         leaves = signed.select("id", "signature", tree)
@@ -76,12 +82,14 @@ class Forest:
         # A few leaves per partition are enough to find the pairs that its borders cut.
         edges = found.where("key IS NOT NULL").withColumn("tree", F.substring("key", 1, 1))
         across = map_groups(edges, ["tree"], self._join_edges, _FOUND)
-        pairs = found.union(across).where("id != other").select("id", "other").distinct()
+        pairs = found.union(across).where("id != other")
+        pairs = pairs.groupBy("id", "other").agg(F.max("crowded").alias("crowded"))
 
         both = pairs.join(signed, "id").join(signed.toDF("other", "other_signature"), "other")
         deviation = math.sqrt(similarity * (1 - similarity) / self.length)
         scored = map_batches(both, _agreement, _SCORED)
-        return scored.where(F.col("agreement") >= similarity - _DEVIATIONS * deviation)
+        likely = F.col("agreement") >= similarity - _DEVIATIONS * deviation
+        return scored.withColumn("likely", likely).where("likely OR crowded")
 
     def _pairs(self, leaves: pa.RecordBatch, asking: slice | np.ndarray) -> dict:
         """The candidates of the ``asking`` leaves among sorted ones."""
@@ -99,7 +107,14 @@ class Forest:
         near = (shared >= self.min_depth) & ((shared >= region_depth) | (abs(steps) == 1))
         asker, step = np.nonzero(near)
         ends = np.stack([ids[rows[asker]], ids[rows[asker] + steps[step]]])
-        return {"id": ends.max(axis=0), "other": ends.min(axis=0), "key": pa.nulls(len(asker))}
+        # A crowded region's first and last leaf cannot tell, but are paired with leaves that can.
+        crowded = (shared >= self.min_depth).sum(axis=1) > self.neighbours
+        return {
+            "id": ends.max(axis=0),
+            "other": ends.min(axis=0),
+            "crowded": crowded[asker],
+            "key": pa.nulls(len(asker)),
+        }
 
     def _walk(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         """The pairs within one partition, and the leaves at both of its ends.
@@ -117,6 +132,7 @@ class Forest:
         yield {
             "id": [leaf for leaf, _ in edges],
             "other": [leaf if waits else None for (leaf, _), waits in zip(edges, waiting)],
+            "crowded": pa.nulls(len(edges)),
             "key": [key for _, key in edges],
         }
 
@@ -131,4 +147,4 @@ def _both_ends(values: pa.Array, count: int) -> list:
 
 def _agreement(pairs: pa.RecordBatch) -> dict:
     equal = _byte_matrix(pairs["signature"]) == _byte_matrix(pairs["other_signature"])
-    return {"id": pairs["id"], "other": pairs["other"], "agreement": equal.mean(axis=1)}
+    return {name: pairs[name] for name in _PAIRS.names} | {"agreement": equal.mean(axis=1)}

@@ -4,9 +4,11 @@
 2. An LSH forest sorts the signatures in many orders. Neighbours with a long common prefix are
    the candidates, so a text has a bounded number of them however many look like it.
 3. Each text's likeliest candidates are confirmed on the full sets, and the links are joined up.
-4. Where other candidates still connect different groups, all those groups form a family, whose
+4. Where more texts share a prefix than are neighbours, all of them go through the exact filter of
+   ``crowds``. The pairs that it leaves are confirmed, and where they are many, it bridges groups.
+5. Where bridges or other candidates connect different groups, all those groups form a family, whose
    members are compared exactly, in bounded tiles. Only members outside the family's largest group
-   are compared with the rest, so a crowd of near copies that is joined already costs nothing.
+   are compared with the rest, so a crowd of near copies that is joined already needs no tiles.
 
 Shingles are compared as 64-bit hashes. With the default forest, a pair at similarity 0.8 lacks a
 long enough prefix in all orders less than once in ten million.
@@ -32,6 +34,7 @@ from tableprep.llm.arrays import (
     run_starts,
 )
 from tableprep.llm.components import LINKS, connected_components, least_in_component, spanning_links
+from tableprep.llm.crowds import possible_links
 from tableprep.llm.forest import Forest
 from tableprep.llm.tasks import map_batches, map_groups
 from tableprep.llm.text import doc_id, hashed_words, text_or_empty
@@ -48,6 +51,9 @@ _FIRST_CHOICES = 2
 # Ids may repeat, so a row is known by its id and a hash of its text.
 _ROW = ["doc_id", "text_hash"]
 _SETS = pa.schema({"id": pa.int64(), "shingles": pa.binary()})
+_MEMBERS = pa.schema(
+    {"id": pa.int64(), "group": pa.int64(), "size": pa.int64(), "shingles": pa.list_(pa.int64())}
+)
 _SKETCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -102,6 +108,12 @@ def _unpack(packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(value.as_buffer(), np.uint64) for value in packed]
 
 
+def _listed(members: pa.RecordBatch) -> dict:
+    sets = [own.view(np.int64) for own in _unpack(members["shingles"])]
+    sizes = [len(own) for own in sets]
+    return {"id": members["id"], "group": members["group"], "size": sizes, "shingles": sets}
+
+
 def _similar(shared: np.ndarray, both_sizes: np.ndarray, min_percent: int) -> np.ndarray:
     return (shared > 0) & (100 * shared >= min_percent * (both_sizes - shared))
 
@@ -129,6 +141,12 @@ def _confirm_tile(tile: pa.Table, min_percent: int) -> dict:
     return spanning_links(low_ids[rows], high_ids[columns])
 
 
+def _links_among(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs ``(id, other)`` whose full sets are similar."""
+    both = pairs.join(sets, "id").join(sets.toDF("other", "other_shingles"), "other")
+    return map_batches(both, partial(_confirm_pairs, min_percent=min_percent), LINKS)
+
+
 def _first_links(candidates: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Confirm each text's candidates whose signatures agree most."""
     by_agreement = Window.partitionBy("end").orderBy(F.desc("agreement"), "id", "other")
@@ -139,8 +157,11 @@ def _first_links(candidates: DataFrame, sets: DataFrame, min_percent: int) -> Da
         .select("id", "other")
         .distinct()
     )
-    pairs = likeliest.join(sets, "id").join(sets.toDF("other", "other_shingles"), "other")
-    return map_batches(pairs, partial(_confirm_pairs, min_percent=min_percent), LINKS)
+    return _links_among(likeliest, sets, min_percent)
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct()
 
 
 def _family_tiles(members: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
@@ -169,26 +190,34 @@ def _family_tiles(members: DataFrame, sets: DataFrame, tile_shingles: int) -> Da
 def _confirmed_groups(
     candidates: DataFrame, sets: DataFrame, min_percent: int, tile_shingles: int
 ) -> DataFrame:
-    """Steps 3 and 4: the components, as ``(id, component_id)``, of the texts with candidates."""
-    components = connected_components(_first_links(candidates, sets, min_percent))
+    """Steps 3 to 5: the components, as ``(id, component_id)``, of the texts with candidates."""
+    likely, crowded = candidates.where("likely"), candidates.where("crowded")
+    components = connected_components(_first_links(likely, sets, min_percent))
     groups = sets.select("id").join(components, "id", "left")
     groups = groups.selectExpr("id", "nvl(component_id, id) AS group")
-    bridges = materialize(
-        candidates.join(groups, "id")
+    bridges = (
+        likely.join(groups, "id")
         .join(groups.toDF("other", "other_group"), "other")
         .where("group != other_group")
         .selectExpr("group AS id", "other_group AS other")
     )
+    links = components.toDF(*LINKS.names)
+    if not crowded.isEmpty():
+        crowd = map_batches(sets.join(groups.join(_ends(crowded), "id"), "id"), _listed, _MEMBERS)
+        pairs, crowd_bridges = possible_links(materialize(crowd), min_percent)
+        links = links.union(_links_among(pairs, sets, min_percent))
+        bridges = bridges.union(crowd_bridges)
+    bridges = materialize(bridges)
     if bridges.isEmpty():
-        return components
+        return connected_components(links)
 
     families = connected_components(bridges).toDF("group", "family")
     families = families.union(families.select("family", "family").distinct())
     members = skew_join(groups, families, ["group"], "inner")
     tiles = _family_tiles(members, sets, tile_shingles)
     confirm = partial(_confirm_tile, min_percent=min_percent)
-    links = map_groups(tiles, ["family", "low", "high"], confirm, LINKS)
-    return connected_components(links.union(components))
+    tile_links = map_groups(tiles, ["family", "low", "high"], confirm, LINKS)
+    return connected_components(tile_links.union(links))
 
 
 def _candidate_sets(
@@ -223,8 +252,7 @@ def _first_of_groups(
 
     signed = distinct.select("id", "signature")
     candidates = materialize(forest.candidates(signed, min_percent / 100))
-    ends = candidates.select(F.explode(F.array("id", "other")).alias("id")).distinct()
-    involved = materialize(distinct.select("id", "first.*").join(ends, "id"))
+    involved = materialize(distinct.select("id", "first.*").join(_ends(candidates), "id"))
     sets = _candidate_sets(texts, sketches, involved, shingle_words)
     components = _confirmed_groups(candidates, sets, min_percent, tile_shingles)
 

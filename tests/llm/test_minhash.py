@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tableprep.llm import crowds
 from tableprep.llm.components import connected_components
 from tableprep.llm.forest import Forest
 from tableprep.llm.minhash import drop_near_duplicates, near_duplicate_groups
@@ -54,6 +55,34 @@ def test_a_crowd_near_the_limit_loses_no_link(spark, as_if_large):
     assert_rows(found, all_pairs(texts, 5))
 
 
+def with_own_words(passage: str, owner: int, count: int) -> str:
+    return " ".join([passage, *(f"own{owner}x{at}" for at in range(count))])
+
+
+@pytest.mark.parametrize("hidden", [2, 20])
+def test_similar_texts_hidden_in_a_crowd_that_shares_their_passage_are_linked(spark, hidden):
+    passage, crowd = " ".join(f"word{at}" for at in range(100)), 10_000
+    texts = [with_own_words(passage, i, 12 if i < hidden else 70) for i in range(hidden + crowd)]
+    # In few and shallow trees, a crowd of this size is enough to sort between the similar texts.
+    forest = Forest(trees=4, stride=64, min_depth=2, max_depth=2)
+    found = near_duplicate_groups(documents(spark, texts), forest=forest)
+    dropped = found.where("NOT kept").select("doc_id", "component_id")
+    assert_rows(dropped, [(i, 0) for i in range(1, hidden)])
+
+
+@pytest.mark.parametrize("min_percent", [50, 80])
+def test_the_crowd_filter_loses_no_similar_pair(spark, monkeypatch, min_percent):
+    monkeypatch.setattr(crowds, "PAIRED_SETS", 300)
+    draw = random.Random(min_percent)
+    sets = [set(draw.sample(range(-7, 7), draw.randint(1, 12))) for _ in range(300)]
+    given = [(i, i, len(own), list(own)) for i, own in enumerate(sets)]
+    schema = "id bigint, group bigint, size bigint, shingles array<bigint>"
+    pairs, _ = crowds.possible_links(small_table(spark, given, schema), min_percent)
+    every = itertools.combinations(enumerate(sets), 2)
+    similar = {(j, i) for (i, a), (j, b) in every if 100 * len(a & b) >= min_percent * len(a | b)}
+    assert similar and similar <= set(rows(pairs))
+
+
 def test_odd_short_and_long_texts_and_the_exact_limit(spark):
     long = prose(4, 40_000)
     limit = ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v"]
@@ -100,6 +129,10 @@ def test_candidates_are_bounded_and_do_not_depend_on_partitions_or_batches(spark
     forest = Forest(trees=4)
     whole = sorted(rows(forest.candidates(signed, 0.8)))
     assert 300 <= len(whole) <= 300 * forest.trees * forest.neighbours
+    prefixes = [[(at, *own[at : at + 4]) for at in range(0, 32, 8)] for own in signatures.tolist()]
+    regions = Counter(itertools.chain(*prefixes))
+    crowded = {i for i, own in enumerate(prefixes) if max(map(regions.get, own)) > 3}
+    assert {end for pair in whole if pair[2] for end in pair[:2]} == crowded
     scattered = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "37",
