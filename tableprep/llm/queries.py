@@ -55,9 +55,9 @@ def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a trigram model of four fifths of them."""
+    """Score every document with a model of all the trigrams in four fifths of them."""
     docs = read_table(spark, data_dir, "documents")
-    model, scores = katz.fit_and_score(docs, learn_from=~in_fold(1, folds=5))
+    model, scores = katz.fit_and_score(docs, learn_from=~in_fold(1, folds=5), min_counts=(1, 1, 1))
     tokens = f"{model.discounting.tokens}L AS train_tokens"
     return scores.selectExpr(
         "doc_id", "NOT learned AS held_out", "n_tokens", "n_known", tokens, "base_score", "score"

@@ -170,10 +170,16 @@ def test_empty_tables_null_ids_and_nothing_to_learn(spark):
     assert Counter(rows(scores)) == {(None, False, 3, 0, 0, 0): 1, (-7, False, 1, 0, 0, 0): 2}
 
 
+def test_trigrams_seen_once_keep_their_own_probability(spark, tmp_path):
+    texts = ["a b c a b d a b c e"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_figures(by_id(backoff_scores(spark, str(tmp_path))), texts, Textbook(texts, (1, 1, 1)))
+
+
 def test_the_sample_corpus_is_scored_by_its_training_part(spark, small_dir):
     texts = list(source(small_dir, "documents").sort_values("doc_id").text)
     held_out = [zlib.crc32(b"%d" % i) % 5 == 1 for i in range(len(texts))]
-    textbook = Textbook([text for text, out in zip(texts, held_out) if not out], (1, 1, 2))
+    textbook = Textbook([text for text, out in zip(texts, held_out) if not out], (1, 1, 1))
     found = by_id(backoff_scores(spark, small_dir))
     assert_figures(found, texts, textbook)
     assert [found[i].held_out for i in range(len(texts))] == held_out
