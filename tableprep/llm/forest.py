@@ -70,7 +70,8 @@ class Forest:
         """Turn ``(id, signature)`` into pairs ``(id, other, crowded, agreement, likely)``.
 
         The ``likely`` pairs are worth confirming. The ``crowded`` ones, whatever their agreement,
-        name every leaf of a crowded region: those may be similar without being paired here.
+        name every leaf of a crowded region: those may be similar without being paired here. They
+        are at most twice as many as the texts that they name, however many trees there are.
         """
         tree = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree")
         path = f"substring(signature || signature, tree * {self.stride} + 1, {self.max_depth})"
@@ -89,7 +90,8 @@ class Forest:
         deviation = math.sqrt(similarity * (1 - similarity) / self.length)
         scored = map_batches(both, _agreement, _SCORED)
         likely = F.col("agreement") >= similarity - _DEVIATIONS * deviation
-        return scored.withColumn("likely", likely).where("likely OR crowded")
+        scored = materialize(scored.withColumn("likely", likely).where("likely OR crowded"))
+        return scored.where("NOT crowded").unionByName(_closest(scored.where("crowded")))
 
     def _pairs(self, leaves: pa.RecordBatch, asking: slice | np.ndarray) -> dict:
         """The candidates of the ``asking`` leaves among sorted ones."""
@@ -141,6 +143,16 @@ class Forest:
         return self._pairs(in_order.to_batches()[0], in_order["other"].is_valid().to_numpy())
 
 
+def _closest(pairs: DataFrame) -> DataFrame:
+    """Each text's pair of most agreement with a smaller id, and that with a greater one.
+
+    Every text stays in a pair, and looking both ways chains near copies into few groups.
+    """
+    best = F.max(F.struct("agreement", "id", "other", "crowded", "likely")).alias("best")
+    down, up = (pairs.groupBy(end).agg(best).select("best.*") for end in ("id", "other"))
+    return down.union(up).distinct()
+
+
 def _both_ends(values: pa.Array, count: int) -> list:
     return values[:count].to_pylist() + values[count:][-count:].to_pylist()
 

@@ -2,7 +2,8 @@
 
 1. Every text gets a MinHash signature, and texts with equal shingle sets are reduced to one.
 2. An LSH forest sorts the signatures in many orders. Neighbours with a long common prefix are
-   the candidates, so a text has a bounded number of them however many look like it.
+   the candidates, so a text has a bounded number of them however many look like it. In a crowd,
+   which step 4 covers in full, each text keeps only two.
 3. Each text's likeliest candidates are confirmed on the full sets, and the links are joined up.
 4. Where more texts share a prefix than are neighbours, all of them go through the exact filter of
    ``crowds``. The pairs that it leaves are confirmed, and where they are many, it bridges groups.

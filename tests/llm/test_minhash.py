@@ -142,6 +142,15 @@ def test_candidates_are_bounded_and_do_not_depend_on_partitions_or_batches(spark
         assert sorted(rows(forest.candidates(signed, 0.8))) == whole
 
 
+@pytest.mark.parametrize("copies", [40, 400])
+def test_a_crowd_of_near_copies_is_named_in_full_by_two_pairs_per_text(spark, copies):
+    signatures = (np.random.default_rng(2).random((copies, Forest().length)) < 0.05).view(np.uint8)
+    signed = small_table(spark, enumerate(map(bytes, signatures)), "id bigint, signature binary")
+    pairs = rows(Forest().candidates(signed, 0.8).where("crowded").select("id", "other"))
+    assert len(pairs) <= 2 * copies
+    assert set(smallest_reachable(range(copies), pairs).values()) == {0}
+
+
 @pytest.mark.parametrize("links_per_task", [150, 10_000])
 def test_components_of_chains_stars_and_random_links(spark, links_per_task):
     draw = random.Random(7)
