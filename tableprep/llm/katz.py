@@ -14,6 +14,10 @@ each order, one exchange at a time so that its shuffle files can go before the n
 Each block then evaluates the recursion for its own tokens. No task holds a vocabulary or all that
 follows a frequent word, and nothing is broadcast. Where shards are many, ``relays`` combine the
 packets on their way, so that the number of packets stays in proportion to the corpus.
+
+To spare the disk, blocks are stored anew with their totals, so that step 2 need not shuffle them,
+and get only the weights that they use. A large corpus makes its largest shuffles in turns, a part
+of the blocks or shards at a time.
 """
 
 import math
@@ -29,12 +33,20 @@ from pyspark.sql import functions as F
 
 from tableprep.llm import packets
 from tableprep.llm.arrays import find
-from tableprep.llm.ngrams import SCORES, START, Block, Discounting, backoff_weights, encode_block
+from tableprep.llm.ngrams import (
+    SCORES,
+    START,
+    Block,
+    Discounting,
+    backoff_weights,
+    encode_block,
+    with_totals,
+)
 from tableprep.llm.packets import Route
-from tableprep.llm.relays import exchange, lane_of, of_kind
+from tableprep.llm.relays import exchange, lane_of, of_kind, store
 from tableprep.llm.tasks import map_groups, map_partitions, row_slices
 from tableprep.llm.text import doc_id, text_or_empty
-from tableprep.session import materialize, shuffle_partitions
+from tableprep.session import materialize, shuffle_partitions, temporary_copy
 from tableprep.sources.tables import StoredTable
 from tableprep.sources.versions import Versions
 
@@ -46,6 +58,9 @@ BLOCK_BYTES = 11 << 20
 TOKENS_PER_SHARD = 1_500_000
 # The most packets that a block or relay sends in one exchange.
 FAN_OUT = 1024
+# Each turn of step 2 works through all blocks again, so their number does not grow with the corpus.
+TOKENS_PER_TURN = 10_000_000
+MAX_TURNS = 3
 
 _BLOCKS = packets.SCHEMA.append(pa.field("tokens", pa.int64()))
 _COUNTED = packets.SCHEMA.append(pa.field("tallies", pa.list_(pa.int64())))
@@ -58,12 +73,16 @@ def _tokenise(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[d
         yield packets.columns([packet]) | {"tokens": [tokens]}
 
 
-def _send_counts(batches: Iterable[pa.RecordBatch], order: int, route: Route) -> Iterator[dict]:
+def _each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for row in range(len(batch)):
-            block = Block(packets.read(batch.slice(row, 1)))
-            sent = packets.scatter("ask", block.number, order, route, *block.own_counts(order))
-            yield packets.columns(sent)
+            yield Block(packets.read(batch.slice(row, 1)))
+
+
+def _send_counts(batches: Iterable[pa.RecordBatch], order: int, route: Route) -> Iterator[dict]:
+    for block in _each_block(batches):
+        sent = packets.scatter("ask", block.number, order, route, *block.own_counts(order))
+        yield packets.columns(sent)
 
 
 def _add_counts(shard: pa.Table, min_count: int, reliable: int) -> dict:
@@ -86,20 +105,36 @@ def _add_counts(shard: pa.Table, min_count: int, reliable: int) -> dict:
     return packets.columns([table, *merged.replies("count", answers)]) | {"tallies": tallies}
 
 
-def _send_masses(rows: pa.Table, discounting: Discounting, order: int, route: Route) -> dict:
-    block = Block(packets.read(rows))
-    masses = block.context_masses(discounting, order)
-    return packets.columns(packets.scatter("ask", block.number, order, route, *masses))
+def _take_totals(rows: pa.Table, orders: range) -> dict:
+    return packets.columns([with_totals(packets.read(rows), orders)])
+
+
+def _send_masses(
+    batches: Iterable[pa.RecordBatch],
+    discounting: Discounting,
+    order: int,
+    route: Route,
+    turn: int = 0,
+    turns: int = 1,
+) -> Iterator[dict]:
+    def requests(block: Block) -> dict:
+        masses = block.context_masses(discounting, order)
+        due = route.addresses(masses[0]) % turns == turn
+        sent = packets.scatter("ask", block.number, order, route, *(own[due] for own in masses))
+        return packets.columns(sent)
+
+    return map(requests, _each_block(batches))
 
 
 def _weigh_contexts(shard: pa.Table) -> dict:
     """Add up what each context's known continuations take, here and one order lower."""
     asked = packets.read(shard)
     merged = packets.Gathered(asked)
-    weights = backoff_weights(*merged.totals())
+    taken, taken_below, _ = merged.totals()
+    weights, wanted = backoff_weights(taken, taken_below), merged.values[-1] > 0
     stored = packets.keyed(merged.keys[weights > 0], weights[weights > 0])
     table = asked[0]._replace(kind="table", block=None, arrays=stored)
-    return packets.columns([table, *merged.replies("weight", weights[merged.slots])])
+    return packets.columns([table, *merged.replies("weight", weights[merged.slots] * wanted)])
 
 
 def _look_up(shard: pa.Table, kind: str, scale: int) -> dict:
@@ -122,33 +157,41 @@ def _evaluate(rows: pa.Table, discounting: Discounting) -> dict:
 def _blocks(docs: DataFrame, learn_from: Column, block_bytes: int) -> DataFrame:
     learned = F.coalesce(learn_from, F.lit(False)).alias("learned")
     rows = docs.select(doc_id(), learned, text_or_empty().alias("text"))
-    return materialize(map_partitions(rows, partial(_tokenise, block_bytes=block_bytes), _BLOCKS))
+    return map_partitions(rows, partial(_tokenise, block_bytes=block_bytes), _BLOCKS)
 
 
-def _shards_needed(blocks: DataFrame) -> int:
-    by_size = blocks.selectExpr(f"nvl(ceil(sum(tokens) / {TOKENS_PER_SHARD}), 0)").first()[0]
-    return max(by_size, shuffle_partitions(blocks.sparkSession))
+def _shards_and_turns(blocks: DataFrame) -> tuple[int, int]:
+    tokens = blocks.agg(F.sum("tokens")).first()[0] or 1
+    shards = max(math.ceil(tokens / TOKENS_PER_SHARD), shuffle_partitions(blocks.sparkSession))
+    return shards, min(math.ceil(tokens / TOKENS_PER_TURN), MAX_TURNS)
 
 
 def _count_requests(blocks: DataFrame, order: int, route: Route) -> DataFrame:
     return map_partitions(blocks, partial(_send_counts, order=order, route=route), packets.SCHEMA)
 
 
-def _mass_requests(
-    counted: DataFrame, discounting: Discounting, order: int, route: Route
-) -> DataFrame:
-    send = partial(_send_masses, discounting=discounting, order=order, route=route)
-    return map_groups(counted.where(F.col("order") <= order), ["block"], send, packets.SCHEMA)
-
-
 def _by_shard(
     apply: Callable[[pa.Table], dict], schema: pa.Schema = packets.SCHEMA
 ) -> Callable[[DataFrame], DataFrame]:
     return partial(map_groups, keys=["shard"], apply=apply, schema=schema)
 
 
-def _scores(answered: DataFrame, discounting: Discounting) -> DataFrame:
-    return map_groups(answered, ["block"], partial(_evaluate, discounting=discounting), SCORES)
+def _by_block(
+    rows: DataFrame, apply: Callable[[pa.Table], dict], schema: pa.Schema, turns: int
+) -> DataFrame:
+    parts = (rows.where(lane_of(turns) == turn) for turn in range(turns))
+    done = [store(map_groups(part, ["block"], apply, schema)) for part in parts]
+    return reduce(DataFrame.union, done)
+
+
+def _counted(blocks: DataFrame, totals: Sequence[DataFrame], turns: int) -> DataFrame:
+    """The blocks, each in one row with the totals of its n-grams of all orders."""
+    take = partial(_take_totals, orders=range(1, len(totals) + 1))
+    return _by_block(reduce(DataFrame.union, totals, blocks), take, packets.SCHEMA, turns)
+
+
+def _scores(answered: DataFrame, discounting: Discounting, turns: int) -> DataFrame:
+    return _by_block(answered, partial(_evaluate, discounting=discounting), SCORES, turns)
 
 
 @dataclass(frozen=True)
@@ -168,12 +211,10 @@ class KatzModel:
         They may be any number of times as many as the model has learned from: each shard is then
         copied to as many tasks as its requests need.
         """
-        stored = _blocks(docs, F.lit(False), block_bytes)
-        route = Route.to(self.shards, fan_out, math.ceil(_shards_needed(stored) / self.shards))
-        every_lane = F.explode(F.sequence(F.lit(0), F.lit(route.copies - 1)))
 
-        def look_up(requests: DataFrame, order: int, kind: str) -> DataFrame:
+        def look_up(requests: DataFrame, route: Route, order: int, kind: str) -> DataFrame:
             table, scale = (self.counts, 2) if kind == "count" else (self.weights, 1)
+            every_lane = F.explode(F.sequence(F.lit(0), F.lit(route.copies - 1)))
             copies = table.where(F.col("order") == order).withColumn("lane", every_lane)
             from_table = partial(_look_up, kind=kind, scale=scale)
 
@@ -183,15 +224,17 @@ class KatzModel:
 
             return exchange(requests, route, answer, kind)[1]
 
-        counted = blocks = of_kind(stored, "text")
-        for order in self.discounting.orders:
-            requests = _count_requests(blocks, order, route)
-            counted = counted.union(look_up(requests, order, "count"))
-        answered = counted
-        for order in self.discounting.orders[1:]:
-            requests = _mass_requests(counted, self.discounting, order, route)
-            answered = answered.union(look_up(requests, order, "weight"))
-        return _scores(answered, self.discounting)
+        orders = self.discounting.orders
+        stored = materialize(_blocks(docs, F.lit(False), block_bytes))
+        blocks, (shards, turns) = of_kind(stored, "text"), _shards_and_turns(stored)
+        route = Route.to(self.shards, fan_out, math.ceil(shards / self.shards))
+        totals = [look_up(_count_requests(blocks, n, route), route, n, "count") for n in orders]
+        answered = counted = _counted(blocks, totals, turns)
+        for order in orders[1:]:
+            send = partial(_send_masses, discounting=self.discounting, order=order, route=route)
+            requests = map_partitions(counted, send, packets.SCHEMA)
+            answered = answered.union(look_up(requests, route, order, "weight"))
+        return _scores(answered, self.discounting, turns)
 
     def save(self, path: str) -> None:
         """Store the model in a folder of its own."""
@@ -230,28 +273,34 @@ def fit_and_score(
     """
     if list(min_counts) != sorted(min_counts) or list(min_counts[:1]) != [1]:
         raise ValueError("min_counts must start at 1 and must not fall")
-    stored = _blocks(docs, F.lit(True) if learn_from is None else learn_from, block_bytes)
-    blocks, shards = of_kind(stored, "text"), _shards_needed(stored)
-    route = Route.to(shards, fan_out)
+    tokenised = _blocks(docs, F.lit(True) if learn_from is None else learn_from, block_bytes)
+    with temporary_copy(tokenised) as stored:
+        blocks, (shards, turns) = of_kind(stored, "text"), _shards_and_turns(stored)
+        route = Route.to(shards, fan_out)
+
+        def count(order: int, min_count: int) -> tuple[DataFrame, DataFrame]:
+            add = partial(_add_counts, min_count=min_count, reliable=reliable_count)
+            requests = _count_requests(blocks, order, route)
+            return exchange(requests, route, _by_shard(add, _COUNTED), "count", once=1)
 
-    def count(order: int, min_count: int) -> tuple[DataFrame, DataFrame]:
-        add = partial(_add_counts, min_count=min_count, reliable=reliable_count)
-        requests = _count_requests(blocks, order, route)
-        return exchange(requests, route, _by_shard(add, _COUNTED), "count", once=1)
+        by_order, totals = zip(*(count(*entry) for entry in enumerate(min_counts, 1)))
+        answered = counted = _counted(blocks, totals, turns)
 
-    by_order = [count(*entry) for entry in enumerate(min_counts, 1)]
-    counts, totals = (reduce(DataFrame.union, parts) for parts in zip(*by_order))
+    counts = reduce(DataFrame.union, by_order)
     tallies = np.zeros((len(min_counts), reliable_count + 3), np.int64)
     sums = counts.select("order", F.posexplode("tallies")).groupBy("order", "pos").sum("col")
     for order, position, total in sums.collect():
         tallies[order - 1, position] = total
     discounting = Discounting.from_tallies(tallies, min_counts)
 
-    answered = counted = blocks.union(totals)
-    weights = blocks.limit(0)
+    weights = counted.limit(0)
     for order in reversed(discounting.orders[1:]):
-        masses = _mass_requests(counted, discounting, order, route)
-        weighed, replies = exchange(masses, route, _by_shard(_weigh_contexts), "weight")
-        weights, answered = weights.union(weighed), answered.union(replies)
+        send = partial(_send_masses, discounting=discounting, order=order, route=route)
+        # The contexts of bigrams are single words, which are few enough for one turn.
+        parts = turns if order > 2 else 1
+        for turn in range(parts):
+            masses = map_partitions(counted, partial(send, turn=turn, turns=parts), packets.SCHEMA)
+            weighed, replies = exchange(masses, route, _by_shard(_weigh_contexts), "weight")
+            weights, answered = weights.union(weighed), answered.union(replies)
     model = KatzModel(discounting, shards, of_kind(counts, "table"), of_kind(weights, "table"))
-    return model, _scores(answered, discounting)
+    return model, _scores(answered, discounting, turns)

@@ -111,6 +111,13 @@ def encode_block(number: int, rows: pa.RecordBatch) -> tuple[Packet, int]:
     return Packet("text", number, 0, 0, [*map(packets.pack, arrays)]), len(tokens)
 
 
+def with_totals(received: Sequence[Packet], orders: range) -> Packet:
+    """Append the counts that a block has received to its own packet, as one array per order."""
+    (text,) = (packet for packet in received if packet.kind == "text")
+    totals = [packets.pack(packets.answers(received, "count", order)) for order in orders]
+    return text._replace(arrays=[*text.arrays, *totals])
+
+
 class _Order(NamedTuple):
     """A block's distinct n-grams of one length, by ascending key.
 
@@ -126,12 +133,26 @@ class _Order(NamedTuple):
     probabilities: np.ndarray
 
 
+def _contexts(lower: _Order, upper: _Order, discounting: Discounting) -> tuple[np.ndarray, ...]:
+    """Mark the n-grams of ``lower`` that a block sends as contexts, and those it backs off from.
+
+    It needs the weights of the latter alone. The others are sent for the mass that it adds to them.
+    """
+    wanted = np.zeros(len(lower.keys), bool)
+    wanted[lower.at[upper.example[upper.counts == 0] - 1]] = True
+    wanted &= lower.counts >= discounting.min_counts[lower.order]
+    sent = wanted.copy()
+    sent[lower.at[upper.example[upper.answers_for] - 1]] = True
+    return sent, wanted
+
+
 class Block:
     """A block's texts, together with the replies that it has received so far."""
 
     def __init__(self, received: Sequence[Packet]):
         (text,) = (packet for packet in received if packet.kind == "text")
-        ids, no_id, learned, lengths, hashes, self._tokens = text.unpacked()
+        ids, no_id, learned, lengths, hashes, self._tokens = map(packets.unpack, text.arrays[:6])
+        self._totals = text.arrays[6:]
         self.number, self._received, self._hashes = text.block, received, hashes.astype(np.uint64)
         self._ids = pa.array(ids.astype(np.int64), mask=no_id.astype(bool))
         self._learned, self._lengths = learned.astype(bool), lengths.astype(np.int64)
@@ -160,7 +181,7 @@ class Block:
     def _order_above(self, lower: _Order | None, discounting: Discounting) -> _Order:
         order = lower.order + 1 if lower else 1
         keys, at, example = self._distinct(order)
-        counts = packets.answers(self._received, "count", order)
+        counts = packets.unpack(self._totals[order - 1]).astype(np.int64)
         known = np.flatnonzero((counts > 0) & (keys != START))
         answers_for = known.compress(counts[known] & 1).astype(np.int32)
         counts >>= 1
@@ -176,16 +197,16 @@ class Block:
             yield (lower := self._order_above(lower, discounting))
 
     def context_masses(self, discounting: Discounting, order: int) -> list[np.ndarray]:
-        """The contexts that may have a weight in this order, and this block's parts of it.
+        """This block's contexts in an order, its parts of their weights, and if it needs each one.
 
-        Those are the probability of the n-grams that it answers for, and of their shorter forms.
+        The parts are the probability of the n-grams it answers for, and of their shorter forms.
         """
         lower, upper = islice(self._orders(discounting), order - 2, order)
         ends = upper.example[upper.answers_for]
         masses = upper.probabilities[upper.answers_for], lower.probabilities[lower.at[ends]]
         sums = [np.bincount(lower.at[ends - 1], own, len(lower.keys)) for own in masses]
-        asked = lower.counts >= discounting.min_counts[order - 1]
-        return [lower.keys[asked], *(np.round(own[asked] / _MASS_STEP) for own in sums)]
+        sent, wanted = _contexts(lower, upper, discounting)
+        return [lower.keys[sent], *(np.round(own[sent] / _MASS_STEP) for own in sums), wanted[sent]]
 
     def scores(self, discounting: Discounting) -> dict:
         """The columns of ``SCORES``, from the backoff recursion at every token."""
@@ -202,18 +223,18 @@ class Block:
         logs = np.log10(np.where(lower.probabilities > 0, lower.probabilities, discounting.unknown))
         logs = logs[lower.at]
         for upper in orders:
-            logs += self._log_weights(lower, discounting)[np.roll(lower.at, 1)]
+            logs += self._log_weights(lower, upper, discounting)[np.roll(lower.at, 1)]
             known = (upper.probabilities > 0)[upper.at]
             np.log10(upper.probabilities[upper.at], out=logs, where=known)
             lower = upper
         return columns | {"score": self._per_text(logs)}
 
-    def _log_weights(self, contexts: _Order, discounting: Discounting) -> np.ndarray:
-        """Each n-gram's backoff weight as a context of the next order."""
-        steps = packets.answers(self._received, "weight", contexts.order + 1)
-        asked = contexts.counts >= discounting.min_counts[contexts.order]
-        weights = np.zeros(len(contexts.keys))
-        weights[asked] = (steps * _WEIGHT_STEP - _WEIGHT_SHIFT) * (steps > 0)
+    def _log_weights(self, lower: _Order, upper: _Order, discounting: Discounting) -> np.ndarray:
+        """The backoff weight of each n-gram of ``lower`` that this block backs off from."""
+        steps = packets.answers(self._received, "weight", upper.order)
+        sent, _ = _contexts(lower, upper, discounting)
+        weights = np.zeros(len(lower.keys))
+        weights[sent] = (steps * _WEIGHT_STEP - _WEIGHT_SHIFT) * (steps > 0)
         return weights
 
     def _per_text(self, values: np.ndarray) -> np.ndarray:

@@ -113,13 +113,17 @@ class Route(NamedTuple):
         """The next hop."""
         return self._replace(stride=self.stride // self.width)
 
+    def addresses(self, keys: np.ndarray) -> np.ndarray:
+        """The run of shards to which each key goes in this hop."""
+        homes = (keys >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)
+        return homes // np.uint64(self.stride)
+
 
 def scatter(
     kind: str, block: int, order: int, route: Route, keys: np.ndarray, *values: np.ndarray
 ) -> list[Packet]:
     """Cut a block's ascending keys and their values into a packet for each address concerned."""
-    homes = (keys >> np.uint64(32)) * np.uint64(route.shards) >> np.uint64(32)
-    numbers, starts = np.unique(homes // np.uint64(route.stride), return_index=True)
+    numbers, starts = np.unique(route.addresses(keys), return_index=True)
     parts = zip(numbers.tolist(), *(np.split(array, starts[1:]) for array in (keys, *values)))
     return [Packet(kind, block, order, shard, keyed(*arrays)) for shard, *arrays in parts]
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -81,6 +82,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
+    """Store ``df`` in a new folder as ``materialize`` does, and remove that folder afterwards."""
+    spark = df.sparkSession
+    location = new_folder(spark, "temporary")
+    df.write.parquet(location)
+    try:
+        yield spark.read.schema(df.schema).parquet(location)
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, keeping its partitions and their order."""
     context = df.sparkSession.sparkContext

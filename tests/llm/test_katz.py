@@ -4,6 +4,8 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -15,7 +17,7 @@ from tableprep.llm.katz import KatzModel, fit_and_score
 from tableprep.llm.ngrams import good_turing_ratios
 from tableprep.llm.packets import Route, pack, scatter, unpack
 from tableprep.llm.queries import backoff_scores
-from tableprep.session import small_table
+from tableprep.session import materialize, small_table, temporary_copy
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_extras, words
 from tests.support import rows, source
 
@@ -156,6 +158,50 @@ def test_a_small_model_scores_a_large_corpus_in_more_groups_than_it_has_shards(
     assert lookups[0].count() > 3 * model.shards
 
 
+@pytest.mark.parametrize("fan_out", [3, katz.FAN_OUT])
+def test_turns_shrink_the_largest_exchange_and_change_no_weight(spark, monkeypatch, fan_out):
+    docs, sizes, exchange = documents(spark, TEXTS).repartition(3), [], katz.exchange
+
+    def watched(requests, route, answer, kind, once=0):
+        if kind == "weight":
+            sent = requests.where("`order` = 3").collect()
+            sizes.append(sum(len(unpack(packet.arrays[0])) for packet in sent))
+        return exchange(requests, route, answer, kind, once)
+
+    whole, _ = fit_and_score(docs, F.col("doc_id") % 4 != 1, (1, 1, 1))
+    monkeypatch.setattr(katz, "exchange", watched)
+    monkeypatch.setattr(katz, "TOKENS_PER_TURN", 100)
+    model, scores = fit_and_score(docs, F.col("doc_id") % 4 != 1, (1, 1, 1), fan_out=fan_out)
+    assert max(sizes) < sum(sizes) / 2
+    assert sorted(model.weights.collect()) == sorted(whole.weights.collect())
+    textbook = Textbook([text for i, text in enumerate(TEXTS) if i % 4 != 1], (1, 1, 1))
+    assert_figures(by_id(scores), TEXTS, textbook)
+
+
+def test_weights_that_no_text_uses_are_stored_but_not_sent_back(spark, monkeypatch):
+    received, exchange = [], katz.exchange
+
+    def watched(*arguments, **options):
+        stored, replies = exchange(*arguments, **options)
+        received.extend(unpack(row.arrays[0]) for row in replies.where("kind = 'weight'").collect())
+        return stored, replies
+
+    with monkeypatch.context() as patch:
+        patch.setattr(katz, "exchange", watched)
+        model, _ = fit_and_score(documents(spark, TEXTS), min_counts=(1, 1, 1))
+    assert not np.concatenate(received).any()
+    new = ["the very same x y", prose(99, 300, "a b c d z")]
+    assert_figures(by_id(model.score(documents(spark, new))), new, Textbook(TEXTS, (1, 1, 1)))
+
+
+def test_a_temporary_copy_takes_only_its_own_folder_with_it(spark):
+    lasting = materialize(spark.range(3))
+    with temporary_copy(lasting) as copy:
+        folder = Path(urlparse(copy.inputFiles()[0]).path).parent
+        assert folder.is_dir() and sorted(rows(copy)) == [(0,), (1,), (2,)]
+    assert not folder.exists() and lasting.count() == 3
+
+
 def test_a_stored_model_scores_new_texts(spark, tmp_path):
     fit_and_score(documents(spark, TEXTS))[0].save(str(tmp_path))
     new = [None, "the very same x y", prose(99, 300, "a b c d z")]
