stream_single_family_extract: shuffle the homes once, not per batch

Symptom: Once the homes outgrew a broadcast, every large batch shuffled all of them again, so shuffle grew with batches times homes.
Evidence: Spark's event log on 12.1 million transactions and 8 million properties shows 167 MB of homes shuffled per batch, a join run only to measure its size, and each batch deduplicated twice because its second mention in the plan missed the cache.
Fix: Store the homes in buckets by parcel when the first large batch arrives, and shuffle only the batch to them; hot parcels stay in their tasks. Sizes are bounded from the batch's rows, and a plan names the batch once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1539 -> 1034 s, shuffle 1.14 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.42 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 143 -> 69 MB; at 6 GB of input CPU 3782 -> 2350 s, shuffle 7.76 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 10.99 -> 13.34 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 80 MB; with hot keys, at 1 GB of input CPU 1546 -> 1083 s, shuffle 1.41 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 2.58 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 69 MB.

@@ -1,6 +1,7 @@
 """Joins and per-key reductions that stay balanced when one key holds much of the table."""
 
 import math
+import uuid
 from collections.abc import Sequence
 from typing import Literal
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tableprep.functions.expressions import column, fold_sql, quoted, unused_name
 from tableprep.operators.columns import scalar_columns
-from tableprep.session import shuffle_partitions
+from tableprep.session import checkpoint, new_folder, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 # A session that switches broadcasts off still gets them for lookups as small as a list of codes.
@@ -19,6 +20,8 @@ CODE_LIST_BYTES = 64 * 1024
 HOT_KEYS = 500
 # Each task makes its own sketch, so beyond this many, tasks take more rows instead.
 MAX_SKETCHES = 20_000
+# A task sorts one bucket of a stored lookup, so larger lookups get more buckets.
+BUCKET_BYTES = 64 * 1024 * 1024
 
 _SALTS_PER_TASK = 8
 _ROW_OVERHEAD_BYTES = 32
@@ -141,6 +144,38 @@ def _salted_join(
     return salted.join(replicated, [*keys, salt], how).drop(salt)
 
 
+def store_in_buckets(lookup: DataFrame, key: str, size_bytes: int) -> DataFrame:
+    """Store a lookup of this measured size in buckets, so that joins on ``key`` never shuffle it.
+
+    Spark keeps track of buckets only for a named table. The returned rows need just the files,
+    which lie in the shared folder, so the name is given up at once.
+    """
+    spark, name = lookup.sparkSession, f"tableprep_{uuid.uuid4().hex}"
+    buckets = max(shuffle_partitions(spark), math.ceil(size_bytes / BUCKET_BYTES))
+    writer = lookup.repartition(buckets, column(key)).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def bucket_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner ``lookup_join`` to the result of ``store_in_buckets``; only ``rows`` are shuffled.
+
+    A salt would undo the buckets. The rows of hot keys therefore stay in their tasks, and their
+    few lookup rows come to them.
+    """
+    lookup = _joinable(rows, lookup, [key], "_right")
+    shares = _hot_key_shares(rows, [key])
+    if not shares:
+        return rows.join(lookup, key)
+    is_hot = F.xxhash64(column(key)).isin(list(shares))
+    # Named twice in one plan, a stream's batch is computed again even if it is cached.
+    hot = lookup_join(checkpoint(rows.where(is_hot)), lookup.where(is_hot), [key], "inner")
+    return rows.where(~is_hot).join(lookup, key).union(hot)
+
+
 def flag_membership(df: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean ``flag``: whether the row's unique ``key`` occurs in ``members``.
 

@@ -1,10 +1,20 @@
 """Streams of transactions, which arrive late, out of order and more than once."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableprep.operators.columns import conform
 from tableprep.operators.filters import require_present
-from tableprep.operators.joins import fits_broadcast, lookup_join, measure_bytes
+from tableprep.operators.joins import (
+    bucket_join,
+    fits_broadcast,
+    lookup_join,
+    measure_bytes,
+    store_in_buckets,
+)
 from tableprep.operators.outliers import Fences
 from tableprep.plans.housing import (
     HOME_COLUMNS,
@@ -15,6 +25,7 @@ from tableprep.plans.housing import (
     read_transactions,
     single_family_homes,
 )
+from tableprep.session import checkpoint
 from tableprep.sources.tables import GrowingTable, KeyedTable
 from tableprep.sources.workspace import Workspace
 from tableprep.streaming.runner import (
@@ -47,16 +58,27 @@ def keep_latest(transactions: DataFrame, workspace: Workspace) -> StreamJob:
     return StreamJob(workspace, records, store, table.compact)
 
 
-def join_homes(batch: DataFrame, homes: DataFrame, homes_bytes: int) -> DataFrame:
-    """Join a batch of transactions to its homes.
+def join_homes(
+    batch: DataFrame,
+    homes: DataFrame,
+    homes_bytes: int,
+    in_buckets: Callable[[DataFrame, str, int], DataFrame] = store_in_buckets,
+) -> DataFrame:
+    """Join a batch of transactions to its homes, with a shuffle of the batch at most.
 
-    Homes that are too many to broadcast are first cut down to the batch's own parcels, so that
-    it shuffles no more of them than it needs.
+    Homes that are too many to broadcast are cut down to a small batch's own parcels. A large
+    batch goes to the homes instead, which ``in_buckets`` has stored by parcel.
     """
     if fits_broadcast(homes.sparkSession, homes_bytes):
         return lookup_join(batch, homes, [PARCEL], "inner", homes_bytes)
-    sold = lookup_join(homes, batch.select(PARCEL).distinct(), [PARCEL], "inner")
-    return lookup_join(batch, sold, [PARCEL], "inner")
+    # One home per transaction bounds the size of those sold, without a join to measure them.
+    sold_bytes = measure_bytes(conform(batch, homes.schema.toDDL()))
+    if not fits_broadcast(homes.sparkSession, sold_bytes):
+        return bucket_join(batch, in_buckets(homes, PARCEL, homes_bytes), PARCEL)
+    # Named twice in one plan, the batch would miss its cache and be deduplicated again.
+    parcels = checkpoint(batch.select(PARCEL)).distinct()
+    sold = lookup_join(homes, parcels, [PARCEL], "inner", sold_bytes)
+    return lookup_join(batch, sold, [PARCEL], "inner", sold_bytes)
 
 
 def extend_extract(
@@ -64,10 +86,10 @@ def extend_extract(
 ) -> StreamJob:
     """Append each new transaction of a single-family home to the table ``single_family``.
 
-    The homes are picked out once, and stored for all batches.
+    The homes are picked out once, and stored for all batches; so are their buckets, if needed.
     """
     homes = workspace.save("homes", single_family_homes(properties))
-    homes_bytes = measure_bytes(homes)
+    homes_bytes, in_buckets = measure_bytes(homes), cache(store_in_buckets)
     table = GrowingTable(workspace.spark, workspace.path("single_family"))
     records = require_present(transactions, [PARCEL]).selectExpr(
         "id AS transaction_id", PARCEL, "transactiondate"
@@ -77,7 +99,7 @@ def extend_extract(
 
     @computed_once
     def store(batch: DataFrame, number: int) -> None:
-        table.append(join_homes(batch, homes, homes_bytes).select(columns), number)
+        table.append(join_homes(batch, homes, homes_bytes, in_buckets).select(columns), number)
 
     return StreamJob(workspace, first_deliveries(records, "transaction_id"), store, table.read)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableprep.operators import joins, ordering
 from tableprep.session import small_table
-from tests.support import assert_rows, plan_of, rows, values
+from tests.support import assert_rows, plan_of, rows, settings, values
 
 
 def largest_task_share(df) -> float:
@@ -57,6 +57,17 @@ def test_a_large_lookup_without_hot_keys_or_rows(as_if_large, names):
     assert joins.lookup_join(names.select("key").limit(0), names, ["key"]).count() == 0
 
 
+def test_a_lookup_in_buckets_is_not_shuffled_and_hot_keys_stay_spread(spark, skewed, names):
+    stored = joins.store_in_buckets(names, "key", size_bytes=20 * joins.BUCKET_BYTES)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for own in (skewed, names.select("key")):
+            joined = joins.bucket_join(own, stored, "key")
+            plan = plan_of(joined)
+            assert plan.count(" Exchange ") == 1 and "20 out of 20" in plan
+            assert_rows(joined, rows(own.join(names, "key")))
+            assert largest_task_share(joined) < 0.3
+
+
 def test_a_small_lookup_is_broadcast(skewed, names):
     assert "BroadcastHashJoin" in plan_of(joins.lookup_join(skewed, names, ["key"]))
 

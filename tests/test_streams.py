@@ -1,5 +1,6 @@
 """Streams resume after a stop without losing or doubling input, and take late records."""
 
+import re
 import shutil
 from dataclasses import replace
 from datetime import date, datetime
@@ -10,10 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tableprep.jobs import JOBS
+from tableprep.operators import joins
+from tableprep.plans.housing import HOME_MEASURES, single_family_homes
 from tableprep.session import small_table
 from tableprep.sources.csv_archives import archived_records, lay_out_new_lines
 from tableprep.sources.csv_files import records
-from tableprep.sources.tables import read_table
+from tableprep.sources.tables import GrowingTable, read_table
 from tableprep.streaming import monitoring, runner, transactions
 from tests.support import assert_matches_sql, assert_rows, plan_of, rows, settings, started_early
 from tests.test_results_match_sql import STATEMENTS
@@ -81,6 +84,46 @@ def test_a_batch_does_not_shuffle_homes_that_are_too_many_to_broadcast(spark):
     assert plan.count(" Exchange ") == 1 and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1_000, 1_000_000], ids=["large", "small"])
+def test_batches_are_deduplicated_once_and_shuffle_no_homes(
+    spark, workspace, tmp_path, monkeypatch, broadcast_bytes
+):
+    # Parcels 0 to 9 are listed twice, and one property has no parcel number.
+    properties = spark.range(30_011).selectExpr(
+        "if(id = 30010, NULL, id % 30000) AS parcelid",
+        *[f"double(nullif(id % 5, 0)) AS {name}" for name in [*HOME_MEASURES, "fips"]],
+        "if(id % 4 = 0, 246L, 261L) AS propertylandusetypeid",
+    )
+    parcel = "CASE WHEN id % 5 = 0 THEN 7 WHEN id % 11 > 0 THEN id * 7 END AS parcelid"
+    sales = spark.range(6000).selectExpr("id", parcel, "string(nullif(id % 9, 0)) transactiondate")
+    landing = str(tmp_path / "in")
+    for arrival in ("id < 4000", "id >= 2000", "false"):
+        sales.where(arrival).coalesce(1).write.mode("append").parquet(landing)
+    stream = runner.in_batches(spark, files=3).schema(sales.schema).parquet(landing)
+    append, plans = GrowingTable.append, []
+
+    def append_and_note(table, df, number):
+        plans.append(plan_of(df))
+        append(table, df, number)
+
+    monkeypatch.setattr(GrowingTable, "append", append_and_note)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        job = transactions.extend_extract(stream, properties, workspace)
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+
+    updates = sum(own.stateOperators[0].numRowsUpdated for own in query.recentProgress)
+    assert updates == sales.where("parcelid IS NOT NULL").count()
+    extract, expected = job.result(), sales.join(single_family_homes(properties), "parcelid")
+    assert_rows(extract, rows(expected.select("id", *extract.columns[1:])))
+    assert len(plans) == 3
+    assert all(plan.count("Exchange hashpartitioning(parcelid") <= 1 for plan in plans)
+    stored = set(re.findall(r"spark_catalog\.default\.\w+", "".join(plans)))
+    assert len(stored) == (broadcast_bytes == 1_000)
+    assert not any(spark.catalog.tableExists(name) for name in stored)
+
+
 # The table that grows under each job, and how many of its four files are there at first.
 GROWING = {
     "stream_latest_transaction": ("predictions_2017", 1),
