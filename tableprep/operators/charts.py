@@ -18,7 +18,7 @@ from tableprep.operators.cells import SLOTS, name_columns, numeric_cells, typed_
 from tableprep.operators.columns import set_aside, with_sql
 from tableprep.operators.filters import require_present
 from tableprep.operators.fitted import Fitted
-from tableprep.operators.profile import Extremes, aggregate_each, extremes, sample_std
+from tableprep.operators.profile import Extremes, Outline, aggregate_each, extremes, sample_std
 from tableprep.session import checkpoint
 
 BINS = 10
@@ -109,12 +109,14 @@ def scatter_grid(
     by: Sequence[str] = (),
     bins: int = BINS,
     whole_axes: bool = False,
+    outlines: Mapping[str, Outline] | None = None,
 ) -> ScatterGrid:
     """Count the rows that have both a column and the target in a grid, for each column.
 
     Axes span the plotted points, or with ``whole_axes`` the whole columns, so that they match
     the columns' histograms. The guides ``x_mean`` and ``y_mean`` are means of the whole columns.
-    Groups are counted separately, but share their axes and guides.
+    Groups are counted separately, but share their axes and guides. With ``whole_axes``, giving
+    the ``outlines`` of the columns and the target saves a scan.
     """
     y = number_sql(target)
     axes = {"y": y}
@@ -124,7 +126,12 @@ def scatter_grid(
             axes[f"x{i}_plotted"] = f"nvl2({y}, {x}, NULL)"
             axes[f"y{i}_plotted"] = f"nvl2({x}, {y}, NULL)"
     measured = df.selectExpr(*[f"{sql} AS {name}" for name, sql in axes.items()])
-    found = aggregate_each(measured, list(axes), "min", "max", "avg")
+    found = {}
+    if outlines:
+        known = {"y": outlines[target]} | {f"x{i}": outlines[x] for i, x in enumerate(columns)}
+        found = {axis: [own.low, own.high, own.mean] for axis, own in known.items()}
+    unknown = [axis for axis in axes if axis not in found]
+    found |= aggregate_each(measured, unknown, "min", "max", "avg")
 
     def edges_of(plotted: str, whole: str) -> Edges:
         low, high, _ = found.get(plotted, found[whole])

@@ -13,7 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tableprep.functions.expressions import DOUBLE_BITS, array_sql, coarsen_sql, number_sql, pick
+from tableprep.functions.expressions import (
+    DOUBLE_BITS,
+    array_sql,
+    coarsen_sql,
+    constant_array,
+    number_sql,
+    pick,
+)
 from tableprep.operators.joins import fits_broadcast, lookup_join, skew_join
 from tableprep.operators.missing import count_filled
 from tableprep.operators.ordering import running_totals
@@ -21,6 +28,8 @@ from tableprep.session import materialize
 
 _FIRST_BITS = 11
 _STEP_BITS = 7
+# Spark searches a map entry by entry, so longer rank lists are joined instead.
+_MAP_ENTRIES = 32
 
 
 @dataclass(frozen=True)
@@ -124,6 +133,17 @@ def _with_long_ranks(rows: DataFrame, table: DataFrame, long: list[int]) -> Data
     )
 
 
+def _with_tiny_ranks(rows: DataFrame, table: DataFrame, tiny: list[int]) -> DataFrame:
+    """Add the ranks of columns with few values. One scan fetches their lists; none is joined."""
+    entries = table.where(F.col("column_no").isin(tiny)).collect()
+    ranks = {}
+    for i in tiny:
+        own = {entry.cell: entry.ranks for entry in entries if entry.column_no == i}
+        cells, lists = constant_array(own, "double"), constant_array(own.values(), "array<double>")
+        ranks[f"ranks{i}"] = F.try_element_at(F.map_from_arrays(cells, lists), F.col(f"cell{i}"))
+    return rows.withColumns(ranks)
+
+
 def _ranked_rows(df: DataFrame, columns: Sequence[str], ranks: _Ranks) -> DataFrame:
     """Rows that each stand for so many ``copies``, with their ``ranks`` by column and scope."""
     numbers = range(len(columns))
@@ -134,7 +154,9 @@ def _ranked_rows(df: DataFrame, columns: Sequence[str], ranks: _Ranks) -> DataFr
         *[f"{coarsen_sql(number_sql(columns[i]), ranks.bits[i])} AS cell{i}" for i in numbers]
     )
     rows = _with_long_ranks(rows, ranks.table, long) if long else rows.selectExpr("*", "1 copies")
-    for i in sorted(set(numbers) - set(long)):
+    tiny = [i for i in numbers if i not in long and sizes[i] <= _MAP_ENTRIES * cell_bytes]
+    rows = _with_tiny_ranks(rows, ranks.table, tiny) if tiny else rows
+    for i in sorted(set(numbers) - {*long, *tiny}):
         own = ranks.table.where(f"column_no = {i}").selectExpr(f"cell cell{i}", f"ranks ranks{i}")
         rows = lookup_join(rows, own, [f"cell{i}"], lookup_bytes=sizes[i])
     return rows.selectExpr("copies", f"{array_sql(f'ranks{i}' for i in numbers)} AS ranks")
@@ -182,12 +204,14 @@ def _correlate(df: DataFrame, columns: Sequence[str], ranks: _Ranks) -> DataFram
     )
 
 
-def spearman(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def spearman(df: DataFrame, columns: Sequence[str], gappy: list[str] | None = None) -> DataFrame:
     """The lower triangle of the exact correlation matrix: ``column_a, column_b, n, rho``.
 
     Equal values share their average rank. ``rho`` is null where either column is constant.
+    Naming the ``gappy`` columns, all of those with missing values, saves a scan.
     """
-    ranks = _rank(df, columns, _with_gaps(df, columns), [DOUBLE_BITS] * len(columns))
+    gappy = _with_gaps(df, columns) if gappy is None else gappy
+    ranks = _rank(df, columns, gappy, [DOUBLE_BITS] * len(columns))
     return _correlate(df, columns, ranks)
 
 

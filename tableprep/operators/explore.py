@@ -1,6 +1,6 @@
 """Charting every column by its role: bars for categories, bins for continuous measures."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,8 +12,8 @@ from tableprep.operators.columns import numeric_columns, scalar_columns
 from tableprep.operators.correlation import spearman
 from tableprep.operators.filters import require_present
 from tableprep.operators.ordering import number_values
-from tableprep.operators.profile import continuous_columns
-from tableprep.session import run_together
+from tableprep.operators.profile import Outline, continuous_columns, outline_columns
+from tableprep.session import checkpoint, run_together
 
 
 class Roles(NamedTuple):
@@ -23,10 +23,19 @@ class Roles(NamedTuple):
     numeric: list[str]
 
 
-def classify_columns(df: DataFrame, min_distinct: int, exclude: Sequence[str] = ()) -> Roles:
-    """Class columns as numeric from ``min_distinct`` values on, and otherwise as categorical."""
+def classify_columns(
+    df: DataFrame,
+    min_distinct: int,
+    exclude: Sequence[str] = (),
+    at_least: Mapping[str, int] | None = None,
+    counted: Collection[str] = (),
+) -> Roles:
+    """Class columns as numeric from ``min_distinct`` values on, and otherwise as categorical.
+
+    ``at_least`` and ``counted`` save scans, as they do for ``continuous_columns``.
+    """
     columns = scalar_columns(df, exclude)
-    numeric = continuous_columns(df, min_distinct, columns)
+    numeric = continuous_columns(df, min_distinct, columns, at_least, counted)
     return Roles([name for name in columns if name not in numeric], numeric)
 
 
@@ -36,6 +45,18 @@ def _ordered_bars(df: DataFrame, columns: Sequence[str], target: str | None) ->
     return name_columns(ordered, columns)
 
 
+def _roles_and_bars(
+    df: DataFrame, target: str, min_distinct: int, outlines: Mapping[str, Outline]
+) -> tuple[Roles, DataFrame]:
+    """Make bars for every column that may be categorical; their number settles whether it is."""
+    at_least = {name: outlines[name].distinct_at_least for name in numeric_columns(df)}
+    candidates = scalar_columns(df, [name for name, n in at_least.items() if n >= min_distinct])
+    bars = checkpoint(_ordered_bars(df, candidates, target))
+    at_least |= dict(bars.groupBy("column_name").count().collect())
+    roles = classify_columns(df, min_distinct, at_least=at_least, counted=candidates)
+    return roles, bars.where(bars["column_name"].isin(roles.categorical))
+
+
 def _univariate_table(bars: DataFrame, bins: DataFrame) -> DataFrame:
     categorical = bars.selectExpr(
         "column_name", "'categorical' AS column_role", "slot", "text_value", "num_value", "n"
@@ -129,20 +150,19 @@ def explore(
 
     The correlation map covers the numeric columns other than ``uncorrelated``.
     """
-    spark = df.sparkSession
+    outlines = outline_columns(df, [target, *numeric_columns(df, [target])])
+    correlated = numeric_columns(df, uncorrelated)
+    gappy = [name for name in correlated if outlines[name].missing]
 
     def charts() -> tuple[Roles, DataFrame, DataFrame]:
-        roles = classify_columns(df, min_distinct)
+        roles, bars = _roles_and_bars(df, target, min_distinct, outlines)
         features = [name for name in roles.numeric if name != target]
-        bars, bins, grid = run_together(
-            spark,
-            lambda: _ordered_bars(df, roles.categorical, target),
-            lambda: histogram(df, roles.numeric),
-            lambda: scatter_grid(df, features, target, whole_axes=True),
-        )
+        ends = {name: [own.low, own.high] for name, own in outlines.items()}
+        bins = histogram(df, roles.numeric, known_extremes=ends)
+        grid = scatter_grid(df, features, target, whole_axes=True, outlines=outlines)
         return roles, _univariate_table(bars, bins), _bivariate_table(bars, grid.cells)
 
     charted, correlations = run_together(
-        spark, charts, lambda: spearman(df, numeric_columns(df, uncorrelated))
+        df.sparkSession, charts, lambda: spearman(df, correlated, gappy)
     )
     return Exploration(*charted, correlations)

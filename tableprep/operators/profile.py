@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +41,35 @@ def extremes(df: DataFrame, columns: Sequence[str]) -> Extremes:
     return aggregate_each(df, columns, "min", "max")
 
 
+class Outline(NamedTuple):
+    """A numeric column's extremes, mean and missing cells, and a bound of its distinct values."""
+
+    low: float | None
+    high: float | None
+    mean: float | None
+    missing: int
+    distinct_at_least: int
+
+
+def _distinct_at_least_sql(name: str) -> str:
+    return f"coalesce(bit_count(bit_or(shiftleft(1L, hash({quoted(name)})))) - 2, 0)"
+
+
+def outline_columns(df: DataFrame, columns: Sequence[str]) -> dict[str, Outline]:
+    """Measure in one scan what several steps on the same table would each scan it for."""
+    if not columns:
+        return {}
+
+    def outline_sql(name: str) -> str:
+        x = number_sql(name)
+        # Unlike avg, this mean shares its count with the missing cells.
+        mean, missing = f"try_divide(sum({x}), count({x}))", f"count(*) - count({x})"
+        return f"struct(min({x}), max({x}), {mean}, {missing}, {_distinct_at_least_sql(name)})"
+
+    found = df.selectExpr(array_sql(map(outline_sql, columns))).collect()[0][0]
+    return {name: Outline(*own) for name, own in zip(columns, found)}
+
+
 def _cut(cuts: Cuts, j: int) -> Column:
     return pick([own and own[j] for own in cuts.values()], "double")
 
@@ -141,21 +171,29 @@ def with_enough_values(
 
 
 def continuous_columns(
-    df: DataFrame, min_distinct: int, columns: Sequence[str] | None = None
+    df: DataFrame,
+    min_distinct: int,
+    columns: Sequence[str] | None = None,
+    at_least: Mapping[str, int] | None = None,
+    counted: Collection[str] = (),
 ) -> list[str]:
     """The numeric columns with at least ``min_distinct`` values. All others are categorical.
 
     The answer is exact, yet no long list of values is shuffled. Each value sets one of 64 bits.
     The bits set, less one each for null and NaN, are a lower bound of the distinct count, and
     only columns whose bound falls short are counted.
+
+    Giving such bounds as ``at_least`` saves the first scan. Columns that have been ``counted``
+    already, so that their bounds are exact, are left out of the second.
     """
     numeric = numeric_columns(df)
     columns = numeric if columns is None else [name for name in columns if name in numeric]
     if not columns:
         return []
-    bits = [f"bit_count(bit_or(shiftleft(1L, hash({quoted(name)})))) - 2" for name in columns]
-    bounds = df.selectExpr(array_sql(bits)).collect()[0][0]
-    return with_enough_values(df, min_distinct, {c: n or 0 for c, n in zip(columns, bounds)})
+    if at_least is None:
+        bounds = df.selectExpr(array_sql(map(_distinct_at_least_sql, columns))).collect()[0][0]
+        at_least = dict(zip(columns, bounds))
+    return with_enough_values(df, min_distinct, {name: at_least[name] for name in columns}, counted)
 
 
 def cuts_and_continuous(

@@ -10,6 +10,7 @@ from unittest.mock import patch
 
 import duckdb
 import pandas as pd
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from tableprep.operators import joins
@@ -70,6 +71,18 @@ def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
     return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same table, and a counter of the rows that have been read from it."""
+    rows_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator) -> Iterator:
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), rows_read
+
+
 @contextmanager
 def large_table_paths(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: no broadcasts, and many partitions."""

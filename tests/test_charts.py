@@ -5,12 +5,12 @@ import pandas as pd
 import pytest
 
 from tableprep.operators import bootstrap, joins
-from tableprep.operators.charts import histogram, scatter_grid
+from tableprep.operators.charts import category_bars, histogram, scatter_grid
 from tableprep.operators.correlation import estimate_spearman, spearman
 from tableprep.operators.evaluate import error_totals
 from tableprep.operators.explore import explore
 from tableprep.operators.outliers import Fences, box_points
-from tests.support import NAN, assert_rows, doubles, plan_of, rows
+from tests.support import NAN, assert_rows, counting_reads, doubles, plan_of, rows
 
 EVEN = list(range(11))
 ON_EDGES = [i / 10 for i in range(31)]
@@ -45,6 +45,43 @@ def test_exploring_only_categories_or_only_measures(spark):
         assert figures[figures.report == report].n.sum() == 2 * size
 
 
+@pytest.mark.parametrize("size", [0, 300])
+def test_exploring_shares_its_scans_and_agrees_with_the_single_charts(spark, size):
+    once = spark.range(0, size, 1, 2).selectExpr(
+        "if(id % 7 = 0, NULL, double(id % 9)) AS nine",
+        "if(id % 7 = 1, double('NaN'), id % 10) AS ten",
+        "double(NULL) AS absent",
+        "string(nullif(id % 12, 0)) AS text",
+        "double(nullif(id * id % 101, 1)) AS y",
+    )
+    df = once.union(once)
+    watched, rows_read = counting_reads(df)
+    found = explore(watched, "y")
+    figures = found.figures().collect()
+    assert rows_read.value == 6 * df.count()
+    assert found.roles == ((["nine", "absent", "text"], ["ten", "y"]) if size else (df.columns, []))
+
+    def report(name: str, *columns: str) -> list[tuple]:
+        return [tuple(row[own] for own in columns) for row in figures if row.report == name]
+
+    bars = category_bars(df, found.roles.categorical, "y").select("n", "mean_target")
+    assert_rows(bars, report("category", "n", "stat"))
+    bins = histogram(df, found.roles.numeric).select("column_name", "bin", "n")
+    assert_rows(bins, report("histogram", "column_name", "x_index", "n"))
+    guides = ["x_lower_edge", "y_upper_edge", "n", "x_mean", "y_mean"]
+    cells = scatter_grid(df, ["ten"], "y", whole_axes=True).cells.select(guides)
+    assert_rows(found.bivariate.where("column_role = 'numeric'").select(guides), rows(cells))
+    assert_rows(found.correlations, rows(spearman(df, ["nine", "ten", "absent", "y"])))
+
+
+def test_columns_with_few_values_are_ranked_without_a_join(spark):
+    odd = [-np.inf, -0.0, 0.0, 5e-324, 0.1, np.inf, NAN, None, 0.1]
+    plain = [1, 2, 2, 3, 4, 5, None, None, 4]
+    found = spearman(doubles(spark, a=odd, b=plain, c=[None] * 9), ["a", "b", "c"])
+    assert "Join" not in plan_of(found)
+    assert_rows(found, [("b", "a", 7, 1.0), ("c", "a", 0, None), ("c", "b", 0, None)])
+
+
 @pytest.fixture(scope="module")
 def related() -> pd.DataFrame:
     random = np.random.default_rng(2)
