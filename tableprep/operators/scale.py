@@ -47,9 +47,13 @@ class MinMaxScaler(LinearScaler):
     extremes: Extremes
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> Self:
-        """Find the extremes in one scan."""
-        return cls(extremes(df, columns))
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], known_extremes: Extremes | None = None
+    ) -> Self:
+        """Find the extremes in one scan, which giving the columns' ``known_extremes`` saves."""
+        known = known_extremes or {}
+        found = known | extremes(df, [name for name in columns if name not in known])
+        return cls({name: found[name] for name in columns})
 
     def centres_and_spreads(self) -> dict[str, tuple[float | None, float | None]]:
         """The minimum and the range."""

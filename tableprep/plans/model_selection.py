@@ -31,7 +31,7 @@ def _scaled_splits(
     workspace: Workspace, data_dir: str, settings: dict
 ) -> tuple[DataFrame, MinMaxScaler]:
     """The model's scaled columns beside the unscaled target ``y``, and the scaler."""
-    if settings or not workspace.table("splits").exists():
+    if settings or not (workspace.table("splits").exists() and workspace.has_fit("scaler")):
         chosen = Settings(**settings)
         split_and_scale(prepare(workspace, data_dir, chosen).imputed(), workspace, chosen.seed)
     fitted = workspace.load_fit("scaler").extremes

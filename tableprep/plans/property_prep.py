@@ -18,7 +18,12 @@ from tableprep.operators.filters import exclude_values
 from tableprep.operators.impute import Imputer
 from tableprep.operators.missing import drop_sparse, filled_cells
 from tableprep.operators.outliers import Fences
-from tableprep.operators.profile import column_facts, continuous_columns, cuts_and_continuous
+from tableprep.operators.profile import (
+    column_facts,
+    continuous_columns,
+    cuts_and_continuous,
+    outline_columns,
+)
 from tableprep.operators.quantiles import Cuts
 from tableprep.operators.scale import MinMaxScaler
 from tableprep.operators.split import SEED, split_exactly, train_rows
@@ -168,18 +173,17 @@ def prepare(workspace: Workspace, data_dir: str, settings: Settings = Settings()
 
 def split_and_scale(prepared: DataFrame, workspace: Workspace, seed: int = SEED) -> DataFrame:
     """Store the three splits, as they are and scaled by train's extremes; return the scaled."""
-    split, measures = run_together(
-        workspace.spark,
-        lambda: split_exactly(prepared, [PARCEL], seed),
-        lambda: continuous_columns(prepared, 5, numeric_columns(prepared, [PARCEL, *NEVER_SCALED])),
-    )
-    scaler = workspace.save_fit("scaler", MinMaxScaler.fit(train_rows(split), measures))
-    _, scaled = run_together(
-        workspace.spark,
-        lambda: workspace.save_splits("splits", split),
-        lambda: workspace.save_splits("scaled_splits", scaler.transform(split)),
-    )
-    return scaled
+    split = split_exactly(prepared, [PARCEL], seed)
+    stored = workspace.save_splits("splits", split)
+    train, candidates = train_rows(stored), numeric_columns(prepared, [PARCEL, *NEVER_SCALED])
+    # One scan of train's folder gives its extremes, and bounds the distinct values of all splits.
+    outlines = outline_columns(train, candidates)
+    at_least = {name: own.distinct_at_least for name, own in outlines.items()}
+    ends = {name: [own.low, own.high] for name, own in outlines.items()}
+    measures = continuous_columns(stored, 5, candidates, at_least)
+    scaler = workspace.save_fit("scaler", MinMaxScaler.fit(train, measures, ends))
+    # A writing task sorts its rows by split, and would get more of them from the stored table.
+    return workspace.save_splits("scaled_splits", scaler.transform(split))
 
 
 def property_clean(

@@ -79,6 +79,10 @@ class Workspace:
         """Fit an encoder that keeps its categories here, in a folder that no refit touches."""
         return OneHotEncoder.fit(df, columns, folder=self.path(f"categories/{uuid.uuid4().hex}"))
 
+    def has_fit(self, name: str) -> bool:
+        """Whether statistics have been saved under this name."""
+        return self._documents("fits", name).latest() is not None
+
     def load_fit(self, name: str) -> Fitted:
         """The statistics last saved under this name."""
         document = self._documents("fits", name).latest()

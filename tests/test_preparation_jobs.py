@@ -2,6 +2,7 @@
 
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tableprep.__main__ import main
+from tableprep.operators.split import split_exactly
 from tableprep.operators.summary import Summary
 from tableprep.plans import (
     acquisition,
@@ -17,6 +19,7 @@ from tableprep.plans import (
     cleaning,
     customers,
     features,
+    model_selection,
     property_prep,
     regression_prep,
 )
@@ -36,6 +39,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     count_jobs,
+    counting_reads,
     plan_of,
     rows,
     run_sql,
@@ -110,6 +114,33 @@ def test_the_three_summaries_are_right_and_share_their_passes(spark, small_dir,
         assert values(bins, "n") == list(table.taxamount.value_counts(bins=10, sort=False))
 
 
+@pytest.mark.parametrize("size", [0, 200])
+def test_scaling_is_fitted_on_the_stored_splits(spark, workspace, size):
+    keys = spark.range(0, size, 1, 2).toDF("parcelid")
+    held_out = values(split_exactly(keys, ["parcelid"]).where("split = 'test'"), "parcelid")
+    table = keys.selectExpr(
+        "parcelid",
+        "CASE parcelid % 9 WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE parcelid END AS many",
+        "double(nullif(parcelid % 5, 0)) AS four",
+        f"if(parcelid = {max(held_out, default=0)}, 9D, parcelid % 4) AS fifth_in_test",
+        "double(NULL) AS absent",
+    )
+    watched, rows_read = counting_reads(table)
+    found = property_prep.split_and_scale(watched, workspace).orderBy("parcelid").toPandas()
+    assert len(found) == size and rows_read.value <= 4 * size
+    scaled = list(workspace.load_fit("scaler").extremes)
+    assert scaled == (["many", "fifth_in_test"] if size else [])
+    for name in scaled:
+        assert_scaled_by_train(table.toPandas()[name], found[name], found.split)
+
+
+def test_splits_without_their_scaler_are_prepared_again(spark, workspace, monkeypatch):
+    workspace.save_splits("splits", spark.range(1).selectExpr("id parcelid", "'train' split"))
+    monkeypatch.setattr(model_selection, "prepare", Mock(side_effect=RuntimeError("preparing")))
+    with pytest.raises(RuntimeError, match="preparing"):
+        model_selection.property_model_selection(spark, "unread", workspace.root)
+
+
 def test_the_fences_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull" in plan_of(cleaning.remove_outliers(spark, small_dir))
 
